@@ -1,0 +1,84 @@
+"""Rehearsals: run the scoring stream on archived messages through the events it must survive.
+
+Each takes a working folder of its own and returns the table that the stream leaves behind.
+"""
+
+from pyspark.errors import StreamingQueryException
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.jobs.score import BatchReport, predictions_table, start_scoring
+from starsift.sources.models import ModelStore
+from starsift.sources.topics import ArchivedTopic
+from starsift.streaming.runner import DRAIN
+
+
+class PlannedStop(Exception):
+    """Ends a stream after it has stored a batch and before it records the batch as done."""
+
+
+def in_arrival_order(messages: DataFrame, parts: int) -> list[DataFrame]:
+    """The messages in consecutive stretches of offsets, of which the first and last are never empty."""
+    offset = F.col("message_offset")
+    lowest, highest = messages.agg(F.min(offset), F.max(offset)).first()
+    if lowest is None:
+        return [messages] * parts
+    ends = [lowest + (highest - lowest) * part // parts for part in range(1, parts + 1)]
+    stretches = [offset <= ends[0], *((offset > low) & (offset <= high) for low, high in zip(ends, ends[1:]))]
+    return [messages.where(stretch) for stretch in stretches]
+
+
+def rehearse_restart(messages: DataFrame, model_path: str, folder: str) -> DataFrame:
+    """Run the stream three times, and return its table with the ``run_no`` that stored each row.
+
+    Run 1 sees part of the messages and is stopped in mid-batch. Run 2 does that batch again and takes
+    the rest. Run 3 finds nothing new.
+    """
+    spark = messages.sparkSession
+    topic, table_path = ArchivedTopic(spark, f"{folder}/topic"), f"{folder}/streaming_predictions"
+    early, late = in_arrival_order(messages, 2)
+    interrupted: list[int] = []
+
+    def stop(report: BatchReport) -> None:
+        interrupted.append(report.batch_no)
+        raise PlannedStop(f"rehearsing a stop in batch {report.batch_no}")
+
+    def run(**options) -> None:
+        start_scoring(spark, topic, model_path, table_path, interval=DRAIN, **options).awaitTermination()
+
+    topic.publish(early)
+    try:
+        run(on_batch=stop)
+    except StreamingQueryException:
+        if not interrupted:
+            raise
+    topic.publish(late)
+    run()
+    run()
+
+    run_no = F.when(F.col("batch_no") <= max(interrupted, default=-1), 1).otherwise(2)
+    return predictions_table(spark, table_path).read().withColumn("run_no", run_no)
+
+
+def rehearse_model_swap(
+    messages: DataFrame, first: PipelineModel, second: PipelineModel, folder: str
+) -> DataFrame:
+    """Score with ``first``, save ``second`` while the stream runs, and return the stream's table."""
+    spark = messages.sparkSession
+    topic, table_path = ArchivedTopic(spark, f"{folder}/topic"), f"{folder}/streaming_predictions"
+    model_path = f"{folder}/model"
+    models = ModelStore(spark, model_path)
+    early, late = in_arrival_order(messages, 2)
+
+    models.save(first)
+    topic.publish(early)
+    query = start_scoring(spark, topic, model_path, table_path, interval="100 milliseconds", follow_model=True)
+    try:
+        query.processAllAvailable()
+        models.save(second)
+        topic.publish(late)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return predictions_table(spark, table_path).read()
