@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.operators import corpus, deliveries
+from starsift.operators.ordering import highest_first
 from starsift.session import cached
 from starsift.sources.tables import replace_table
 from starsift.sources.upserts import KeyedTable
 
-# A stored review also says which change wrote it, and how. Both are null for the first rows.
-_STORED_REVIEWS = f"{schemas.REVIEWS}, origin string, change_no bigint"
+# A stored review also names the change that added it, and the change and line that last wrote it.
+_STORED_REVIEWS = f"{schemas.REVIEWS}, added_in bigint, written_in bigint, line_id bigint"
+_FIRST_LOAD = -1
 
 
 def ingest_delivery(lines: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
@@ -23,30 +25,39 @@ def ingest_delivery(lines: DataFrame, records_path: str, quarantine_path: str) -
 
 
 def review_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored reviews, keyed by ``review_id``."""
-    return KeyedTable(spark, path, _STORED_REVIEWS, "review_id")
+    """The stored reviews, keyed by ``review_id``. The last line of the last delivery wins."""
+    order = [highest_first("written_in"), highest_first("line_id")]
+    return KeyedTable(spark, path, _STORED_REVIEWS, "review_id", order, {"added_in": F.min})
+
+
+def _as_change(reviews: DataFrame, change: int) -> DataFrame:
+    return reviews.withColumns({"added_in": F.lit(change), "written_in": F.lit(change)})
 
 
 def load_reviews(reviews: DataFrame, table_path: str) -> None:
-    """Start a review table from an export."""
-    first_rows = reviews.withColumns({"origin": F.lit(None), "change_no": F.lit(None)})
+    """Start a review table from an export with unique ids."""
+    first_rows = _as_change(reviews, _FIRST_LOAD).withColumn("line_id", F.lit(None))
     review_table(reviews.sparkSession, table_path).load(first_rows)
 
 
 def merge_delivery(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Upsert a delivery into the review table, and return the table.
 
-    Its ``origin`` tells what this delivery did to each review: ``inserted``, ``updated`` or ``kept``.
-    Lines that cannot be merged are quarantined. Merging a delivery again changes no review.
+    A delivered review replaces the stored one entirely. ``origin`` tells what this delivery did to
+    each review: ``inserted``, ``updated`` or ``kept``. The lines that cannot be merged become the
+    quarantine table. Merging a delivery again changes no review.
     """
     table = review_table(lines.sparkSession, table_path)
     change = table.next_change()
     with cached(deliveries.parse_lines(lines)) as parsed:
         replace_table(deliveries.unmergeable_lines(parsed), quarantine_path)
-        delivered = deliveries.delivered_reviews(parsed).withColumn("change_no", F.lit(change))
-        table.merge(delivered, deliveries.apply_delivery, change)
-    origin = F.when(F.col("change_no") == change, F.col("origin")).otherwise("kept")
-    return table.read().withColumn("origin", origin).drop("change_no")
+        table.merge(_as_change(deliveries.delivered_reviews(parsed), change), change)
+    origin = (
+        F.when(F.col("added_in") == change, "inserted")
+        .when(F.col("written_in") == change, "updated")
+        .otherwise("kept")
+    )
+    return table.read().withColumn("origin", origin).drop("added_in", "written_in", "line_id")
 
 
 def store_corpus(reviews: DataFrame, corpus_path: str) -> DataFrame:

@@ -33,4 +33,4 @@ def republish_missing(
 
 
 def _send(rows: DataFrame, topic: str | Topic) -> None:
-    open_topic(rows.sparkSession, topic).publish(encode_holdout(rows))
+    open_topic(rows.sparkSession, topic).publish(encode_holdout(rows), order="seq_no")

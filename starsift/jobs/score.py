@@ -12,6 +12,7 @@ from starsift import schemas
 from starsift.functions.labels import class_name
 from starsift.model.classifier import score_text
 from starsift.sources.models import ModelStore
+from starsift.sources.tables import spread
 from starsift.sources.topics import Topic, open_topic
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.scoring import score_messages
@@ -62,7 +63,7 @@ def start_scoring(
 
     def handle(messages: DataFrame, batch_no: int) -> None:
         version, model = models.load() if follow_model else first_model
-        records = score_messages(model, messages).withColumn("model_version", F.lit(version))
+        records = score_messages(model, spread(messages)).withColumn("model_version", F.lit(version))
         stored = table.append(records, batch_no)
         sent = feed_topic is not None and relay(stored, feed_topic, batch_no)
         counts = stored.agg(F.max("model_version"), F.count("*"), F.count_if(~F.col("readable")))

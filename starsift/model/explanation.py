@@ -1,14 +1,14 @@
 """Reading a fitted model: its weights, its strongest terms and the reasons for a prediction."""
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift import schemas
 from starsift.functions.labels import CLASS_NAMES, class_name
 from starsift.functions.rows import as_rows
-from starsift.functions.text import terms
-from starsift.model.classifier import score
-from starsift.operators.features import with_bucket
+from starsift.operators.features import drop_stop_terms, with_bucket
 from starsift.operators.ordering import top_rows_per_group
 from starsift.operators.vocabulary import terms_used
 from starsift.sources.tables import small_table
@@ -39,18 +39,14 @@ def _with_pushes(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return hashed.join(F.broadcast(one_per_bucket), "bucket_no", "left")
 
 
-def _is_stop_word(term: Column, model: PipelineModel) -> Column:
-    return term.isin([word.lower() for word in model.stages[1].getStopWords()])
-
-
 def strongest_terms(
     model: PipelineModel, corpus: DataFrame, limit: int = 20, min_percent: int = 1
 ) -> DataFrame:
     """The terms that push hardest toward each class, of those in ``min_percent`` of the reviews."""
     n_corpus = corpus.agg(F.count("*")).scalar()
+    stop_words = small_table(corpus.sparkSession, zip(model.stages[1].getStopWords()), schemas.STOP_WORDS)
     common = (
-        terms_used(corpus)
-        .where(~_is_stop_word(F.col("term"), model))
+        drop_stop_terms(terms_used(corpus), "term", stop_words)
         .groupBy("term")
         .agg(F.count("*").alias("n_reviews"))
         .where(F.col("n_reviews") * 100 >= n_corpus * min_percent)
@@ -63,16 +59,19 @@ def strongest_terms(
     return ranked.select("sentiment", "term", "rank_no", "push", "n_reviews")
 
 
-def _counted_terms(sorted_terms: Column) -> Column:
-    """A sorted array's different terms with their counts, in time linear in its length."""
-    places = F.transform(sorted_terms, lambda _, place: place)
-    run_ends = F.filter(places, lambda i: ~F.get(sorted_terms, i).eqNullSafe(F.get(sorted_terms, i + 1)))
-    return F.zip_with(
-        run_ends,
-        F.array_prepend(run_ends, -1),
-        lambda end, previous_end: F.struct(
-            F.get(sorted_terms, end).alias("term"), (end - previous_end).alias("term_count")
-        ),
+def _word_rows(scored: DataFrame, *keys: str) -> DataFrame:
+    """One row per different non-empty word in ``kept_tokens``, or a single null ``term``.
+
+    The words are counted within their row, as the lengths of the runs in the sorted array.
+    """
+    words, ends = F.col("words"), F.col("run_ends")
+    places = F.transform(words, lambda _, place: place)
+    runs = scored.withColumn("words", F.sort_array(F.array_remove("kept_tokens", ""))).withColumn(
+        "run_ends", F.filter(places, lambda i: ~F.get(words, i).eqNullSafe(F.get(words, i + 1)))
+    )
+    previous_end = F.coalesce(F.get(ends, F.col("run") - 1), F.lit(-1))
+    return runs.select("*", F.posexplode_outer(ends).alias("run", "end")).select(
+        *keys, F.get(words, F.col("end")).alias("term"), (F.col("end") - previous_end).alias("term_count")
     )
 
 
@@ -83,25 +82,19 @@ def explain_predictions(model: PipelineModel, documents: DataFrame, limit: int =
     three scores. A review without words that the model reads has one row with a null ``term``.
     Words are counted within the row and ranked within the task, so only the answer is shuffled.
     """
-    read_terms = F.filter(terms(F.col("clean_text")), lambda term: ~_is_stop_word(term, model))
-    scored = score(model, documents).select(
-        "review_id",
-        "prediction",
-        F.array_max("probability").alias("confidence"),
-        F.sort_array(read_terms).alias("terms"),
+    scored = model.transform(documents).select(
+        "review_id", "prediction", F.array_max(vector_to_array("probability")).alias("confidence"), "kept_tokens"
     )
-    counted = F.filter(_counted_terms(F.col("terms")), lambda each: each["term"].isNotNull())
-    words = scored.select("review_id", "prediction", "confidence", F.inline_outer(counted))
+    words = _word_rows(scored, "review_id", "prediction", "confidence")
     contribution = F.col("term_count") * F.get("pushes", F.col("prediction").cast("int"))
-    weighed = _with_pushes(words.withColumn("term", F.coalesce("term", F.lit(""))), model).select(
+    weighed = _with_pushes(words, model).withColumn("contribution", contribution)
+    order = [F.desc("contribution"), F.asc("term")]
+    return top_rows_per_group(weighed, "review_id", order, limit, "rank_no").select(
         "review_id",
         class_name(F.col("prediction")).alias("predicted_sentiment"),
         "confidence",
-        F.nullif(F.col("term"), F.lit("")).alias("term"),
+        "rank_no",
+        "term",
         "term_count",
-        contribution.alias("contribution"),
-    )
-    order = [F.desc("contribution"), F.asc("term")]
-    return top_rows_per_group(weighed, "review_id", order, limit, "rank_no").select(
-        "review_id", "predicted_sentiment", "confidence", "rank_no", "term", "term_count", "contribution"
+        "contribution",
     )

@@ -1,10 +1,9 @@
-"""Deliveries of review CSV lines: checking each line, and merging it into the stored reviews."""
+"""Deliveries of review CSV lines, in which a broken line must not harm its neighbours."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import parse_digits
-from starsift.operators.ordering import first_per_key
 from starsift.sources.review_csv import HEADER
 
 OK, MALFORMED = "ok", "malformed"
@@ -60,18 +59,6 @@ def unmergeable_lines(parsed: DataFrame) -> DataFrame:
 
 
 def delivered_reviews(parsed: DataFrame) -> DataFrame:
-    """One review per delivered id: that of its last line."""
-    keyed = parsed.select(_review_id().alias("review_id"), "line_id", *FIELDS[1:])
-    with_id = keyed.where(F.col("review_id").isNotNull())
-    return first_per_key(with_id, "review_id", [F.bitwise_not("line_id")]).drop("line_id")
-
-
-def apply_delivery(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored reviews with the delivered ones put in whole, marked ``inserted`` or ``updated``.
-
-    Only ids are joined to the other side, so a small delivery moves no stored text.
-    """
-    untouched = stored.join(delivered.select("review_id"), "review_id", "left_anti")
-    known = stored.select("review_id", F.lit("updated").alias("origin"))
-    changed = delivered.join(known, "review_id", "left").fillna({"origin": "inserted"})
-    return untouched.unionByName(changed)
+    """The reviews on the lines that have a numeric id, each with its ``line_id``."""
+    keyed = parsed.select(_review_id().alias("review_id"), *FIELDS[1:], "line_id")
+    return keyed.where(F.col("review_id").isNotNull())

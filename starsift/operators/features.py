@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import total
+from starsift.functions.text import or_empty
 
 BUCKETS = 10_000
 
@@ -58,8 +59,7 @@ def remove_stop_words(
     used = tokenized.select("review_id", F.explode(F.array_distinct("tokens")).alias("token"))
     listed = used.join(stop_words.select(F.lower("word").alias("token")), "token", "left_semi")
     per_review = listed.groupBy("review_id").agg(F.collect_list("token").alias("_listed"))
-    is_listed = lambda token: F.coalesce(F.array_contains("_listed", token), F.lit(False))
-    kept = F.filter("tokens", lambda token: ~is_listed(token))
+    kept = F.filter("tokens", lambda token: ~F.array_contains("_listed", token).eqNullSafe(True))
     return tokenized.join(per_review, "review_id", "left").withColumn("kept_tokens", kept).drop("_listed")
 
 
@@ -83,7 +83,7 @@ def bucket_rows(counted: DataFrame, *keys: str) -> DataFrame:
 
 def with_bucket(rows: DataFrame, column: str, buckets: int = BUCKETS) -> DataFrame:
     """Add ``bucket_no``, the bucket of the term in ``column``. SQL's ``hash`` would differ."""
-    hashed = term_counter(buckets).transform(rows.withColumn("kept_tokens", F.array(column)))
+    hashed = term_counter(buckets).transform(rows.withColumn("kept_tokens", F.array(or_empty(F.col(column)))))
     bucket = F.get(F.unwrap_udt(F.col("term_counts"))["indices"], 0)
     return hashed.select(*rows.columns, bucket.alias("bucket_no"))
 

@@ -29,7 +29,7 @@ FEED_COLUMNS = {
 
 
 def encode_holdout(holdout: DataFrame) -> DataFrame:
-    """One ``payload`` per holdout row, ascending by ``seq_no`` within each partition.
+    """Each holdout row's ``seq_no`` and its message, ``payload``.
 
     All five fields are strings. ``score`` carries the class rather than the stars.
     """
@@ -43,7 +43,7 @@ def encode_holdout(holdout: DataFrame) -> DataFrame:
         F.lit("").alias("summary"),
         or_empty(F.col("clean_text")).alias("text"),
     )
-    return holdout.sortWithinPartitions("seq_no").select(F.to_json(message).alias("payload"))
+    return holdout.select("seq_no", F.to_json(message).alias("payload"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ranks, sequence numbers and running totals that never sort a table in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from starsift.session import pinned
 from starsift.sources.tables import small_table
 
+# Columns, each with the aggregate that combines its values, such as ``{"n_versions": F.sum}``.
+Folds = Mapping[str, Callable[[str], Column]]
+
 
 def top_rows(df: DataFrame, order: Sequence[Column], limit: int, place: str) -> DataFrame:
     """The first ``limit`` rows, numbered from 1 in column ``place``.
@@ -74,16 +77,22 @@ def running_totals(df: DataFrame, order: str, block: Column, totals: dict[str, s
 
 
 def first_per_key(
-    df: DataFrame, key: str, order: Sequence[Column], sums: Sequence[str] = ()
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], folded: Folds | None = None
 ) -> DataFrame:
-    """Each key's first row in ascending ``order``; the ``sums`` are added up over all its rows.
+    """Each key's first row in ascending ``order``, with ``folded`` columns taken over all its rows.
 
     This is an aggregate and not a window, so the copies of a hot key collapse before the shuffle.
     """
-    kept = [column for column in df.columns if column != key and column not in sums]
+    folded = folded or {}
+    kept = [column for column in df.columns if column not in (*keys, *folded)]
     first = F.min_by(F.struct(*kept), F.struct(*order)).alias("_first")
-    reduced = df.groupBy(key).agg(first, *(F.sum(column).alias(column) for column in sums))
-    return reduced.select(key, "_first.*", *sums).select(*df.columns)
+    reduced = df.groupBy(*keys).agg(first, *(fold(column).alias(column) for column, fold in folded.items()))
+    return reduced.select(*keys, "_first.*", *folded).select(*df.columns)
+
+
+def highest_first(column: Column | str) -> Column:
+    """An order for ``first_per_key``: by an integer, descending. Unlike a minus it cannot overflow."""
+    return F.bitwise_not(column)
 
 
 def nulls_last(*columns: str) -> list[Column]:

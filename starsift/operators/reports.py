@@ -1,6 +1,7 @@
 """Reports on stored predictions, and the two pages that are made of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +36,12 @@ def filter_predictions(
     return predictions.where(F.col(field) == F.lit(value)).select(*(columns or predictions.columns))
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The size of each of the named tables."""
+    sizes = (df.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")) for name, df in tables.items())
+    return reduce(DataFrame.union, sizes)
+
+
 def counters(sentiment: str = "predicted_sentiment") -> list[Column]:
     """Aggregates ``total`` and one count per class. Other names count in the total only."""
     return [F.count("*").alias("total"), *class_counts(F.col(sentiment))]

@@ -25,6 +25,11 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout's messages in the order of a replay, without publishing them."""
+    return messages.encode_holdout(open_table(spark, data_dir, "test_set").orderBy("seq_no"))
+
+
 def publish_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the holdout to a new topic, and return the messages that a reader finds there."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))

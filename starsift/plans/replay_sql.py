@@ -19,6 +19,8 @@ PUBLISH_HOLDOUT_JOB = f"""
                           'summary', summary, 'text', message_text)::VARCHAR AS payload
     FROM ({_HOLDOUT_FIELDS})"""
 
+REPLAY_ORDER = f"SELECT message_order::BIGINT AS seq_no, payload FROM ({PUBLISH_HOLDOUT_JOB}) ORDER BY seq_no"
+
 REPUBLISH_MISSING = f"""
     {_HOLDOUT_FIELDS}
     WHERE seq_no NOT IN (SELECT seq_no FROM streaming_predictions WHERE score IS NOT NULL)"""

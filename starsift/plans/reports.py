@@ -5,9 +5,17 @@ from pyspark.sql import functions as F
 
 from starsift.jobs import pages
 from starsift.operators import reports
+from starsift.operators.corpus import usable_reviews
 from starsift.sources.tables import open_table, table_path
 
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows at each step from raw reviews to stream predictions, to see where any went missing."""
+    names = ("reviews", "test_set", "test_predictions", "streaming_predictions")
+    tables = {name: open_table(spark, data_dir, name) for name in names}
+    return reports.row_counts({**tables, "corpus": usable_reviews(tables["reviews"])})
+
+
 def live_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live page: class counters, the series of the latest hundred and the latest ten."""
     return pages.build_live_page(spark, table_path(data_dir, "streaming_predictions"))

@@ -1,6 +1,6 @@
 """The results of ``plans.reports``, stated in SQL."""
 
-from starsift.plans.shared_sql import LATEST_FIRST, class_counts
+from starsift.plans.shared_sql import LATEST_FIRST, USABLE, class_counts
 
 
 def _percent(hundredths: str) -> str:
@@ -11,6 +11,13 @@ def _stored_percent(share: str) -> str:
     return _percent(f"(round({share}::VARCHAR::DECIMAL(30, 20), 4) * 10000)::BIGINT")
 
 
+ROW_COUNT = f"""
+    SELECT 'reviews' AS table_name, count(*) AS n_rows FROM reviews
+    UNION ALL SELECT 'corpus', count(*) FROM reviews WHERE {USABLE}
+    UNION ALL SELECT 'test_set', count(*) FROM test_set
+    UNION ALL SELECT 'test_predictions', count(*) FROM test_predictions
+    UNION ALL SELECT 'streaming_predictions', count(*) FROM streaming_predictions"""
+
 SENTIMENT_COUNTERS = f"SELECT count(*) AS total, {class_counts('predicted_sentiment')} FROM streaming_predictions"
 
 LATEST_PREDICTIONS = f"""

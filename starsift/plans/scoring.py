@@ -11,10 +11,11 @@ from starsift.model.classifier import DEFAULT_SETTINGS, counted_corpus, fit_coun
 from starsift.operators.corpus import TRAIN, build_corpus, split_name
 from starsift.session import scratch_folder, side_by_side
 from starsift.sources.models import ModelStore
-from starsift.sources.tables import open_table, open_texts, table_path
+from starsift.sources.tables import open_stream, open_table, open_texts, read_table, table_path
 from starsift.sources.topics import ArchivedTopic
 from starsift.streaming.learning import IncrementalLearner
-from starsift.streaming.runner import DRAIN
+from starsift.streaming.runner import DRAIN, append_to_table
+from starsift.streaming.scoring import score_messages
 from starsift.streaming.sinks import BatchTable
 
 _LEARNING_DELIVERIES = 5
@@ -37,6 +38,15 @@ def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leanest scoring stream: the model inside the streaming plan, straight into a file sink."""
+    table = scratch_folder(spark, "streaming_predictions")
+    model = train_on_reviews(open_texts(spark, data_dir))
+    scored = score_messages(model, open_stream(spark, data_dir, "review_messages"))
+    append_to_table(scored, table, DRAIN).awaitTermination()
+    return read_table(spark, table, schemas.SCORED_MESSAGES).drop("stored_at", "model_version")
+
+
 def stream_scoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the scoring stream in mid-batch and restart it; say how often each message was stored."""
     folder = scratch_folder(spark, "restart")

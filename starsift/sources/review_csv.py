@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import parse_long
+from starsift.operators.ordering import number_rows
 
 # The export's header, in order, with the column that each field becomes.
 HEADER = {
@@ -39,21 +40,20 @@ def write_review_csv(reviews: DataFrame, folder: str) -> None:
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
-def read_review_csv(
-    spark: SparkSession, path: str, multi_line: bool = True, line_end: str = "\n"
-) -> DataFrame:
+def read_review_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read review files, finding the fields by their header names. An empty field is null.
 
     All fields stay strings except ``review_id``. A record without a numeric ``Id`` is keyed by a
     hash of its content. Other fields may be absent, apart from product, score, time and text.
 
-    With ``multi_line`` a quoted field may hold line breaks, and records end in ``line_end``. Turn it
-    off for huge files with one record per line: Spark can then split each among many tasks.
+    With ``multi_line`` a quoted field may hold line breaks. Turn it off for huge files with one
+    record per line: Spark can then split each file among many tasks.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multi_line)
-    if multi_line:
-        reader = reader.option("lineSep", line_end)
-    records = reader.csv(path)
+    # Left to detect the line end itself, Spark would also rewrite the line breaks inside fields.
+    records = reader.csv(path, lineSep="\n" if multi_line else None)
+    if records.columns[-1].endswith("\r"):
+        records = reader.csv(path, lineSep="\r\n")
 
     missing = [name for name in _REQUIRED if name not in records.columns]
     if missing:
@@ -64,3 +64,16 @@ def read_review_csv(
     }
     fields["review_id"] = F.coalesce(parse_long(fields["review_id"]), F.xxhash64(*_REQUIRED))
     return records.select(*(field.alias(column) for column, field in fields.items()))
+
+
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines of a delivery's files, numbered by ``line_id`` in the order of file names."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place_in_task"),
+        F.col("value").alias("csv_line"),
+    )
+    numbered = number_rows(lines, [F.col("file_path"), F.col("block"), F.col("place_in_task")])
+    return numbered.select((F.col("seq_no") + 1).alias("line_id"), "file_name", "csv_line")

@@ -1,22 +1,28 @@
 """Parquet tables with declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift import schemas
 from starsift.sources.folders import Folder
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
+_ROWS_WORTH_A_TASK = 4_000
+
+
+@cache
+def _column_types(schema: str) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in the given schema."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in _column_types(schema).items())
+    return spark.range(0).selectExpr(*nulls)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -33,7 +39,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
     """Exactly the schema's columns, in its order and with its types."""
-    return df.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
+    return df.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in _column_types(schema).items()))
 
 
 def read_table(spark: SparkSession, path: str, schema: str, missing_ok: bool = False) -> DataFrame:
@@ -71,12 +77,15 @@ def stream_files(
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan with few splits, ahead of costly work on each row.
+    """Share out a scan that has too few splits to keep the cores busy, ahead of costly work per row.
 
-    A large table has more splits than the cluster has cores and is returned as it is.
+    A large table has more splits than the cluster has cores, and is returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * splits > cores:
+        return scan
+    tasks = min(cores, scan.count() // _ROWS_WORTH_A_TASK)
+    return scan.repartition(tasks, *keys) if tasks > splits else scan
 
 
 def table_path(data_dir: str, name: str) -> str:

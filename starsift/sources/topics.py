@@ -5,6 +5,7 @@ Every topic is read as rows of ``schemas.TOPIC`` and written from rows with a ``
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,12 @@ from starsift import schemas
 from starsift.sources.folders import Folder
 from starsift.sources.tables import conform, empty_table, read_table, stream_files
 
-_KAFKA_SCHEME = "kafka://"
+# Scoring is slow per byte, so an archive's files must be divisible among many tasks.
+_ARCHIVE_ROW_GROUP_BYTES = 4 * 2**20
+
+
+def _in_order(messages: DataFrame, order: str | None) -> DataFrame:
+    return messages if order is None else messages.sortWithinPartitions(order)
 
 
 class Topic(ABC):
@@ -28,10 +34,11 @@ class Topic(ABC):
         """The topic as a stream, from its earliest message."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
-        """Add the messages, in each partition's order, and return when all are written.
+    def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
+        """Add the messages, and return when all are written.
 
-        A folder ignores a second delivery under the same ``once_as`` name.
+        Within each file or partition of the topic they ascend by the column ``order``. A folder of
+        lines ignores a second delivery under the same ``once_as`` name.
         """
 
 
@@ -54,8 +61,8 @@ class FolderTopic(Topic):
             stream_files(self.spark, self.path, "text", "value string", self.files_per_batch)
         )
 
-    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
-        writer = messages.select(F.col("payload").cast("string")).write
+    def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
+        writer = _in_order(messages, order).select(F.col("payload").cast("string")).write
         if once_as is None:
             writer.mode("append").text(self.path)
             return
@@ -87,17 +94,22 @@ class ArchivedTopic(Topic):
     def stream(self) -> DataFrame:
         return stream_files(self.spark, self.path, "parquet", schemas.TOPIC, self.files_per_batch)
 
-    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
-        conform(messages, schemas.TOPIC).write.mode("append").parquet(self.path)
+    def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
+        writer = conform(_in_order(messages, order), schemas.TOPIC).write.mode("append")
+        writer.option("parquet.block.size", _ARCHIVE_ROW_GROUP_BYTES).parquet(self.path)
 
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A Kafka topic. Needs Spark's Kafka connector; delivery is at least once."""
+    """A Kafka topic with ``partitions`` partitions. Delivery is at least once.
+
+    The session needs Spark's Kafka connector.
+    """
 
     spark: SparkSession
     servers: str
     name: str
+    partitions: int = 1
     messages_per_batch: int = 10_000_000
 
     def read(self) -> DataFrame:
@@ -107,10 +119,18 @@ class KafkaTopic(Topic):
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return self._messages(reader)
 
-    def publish(self, messages: DataFrame, once_as: str | None = None) -> None:
-        writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
+    def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
+        writer = self.records(messages, order).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
+    def records(self, messages: DataFrame, order: str | None = None) -> DataFrame:
+        """What the connector is given. To keep an order, each partition is fed by a single task."""
+        value = F.col("payload").alias("value")
+        if order is None:
+            return messages.select(value)
+        dealt = messages.withColumn("partition", F.pmod(order, F.lit(self.partitions)).cast("int"))
+        return _in_order(dealt.repartitionById(self.partitions, "partition"), order).select(value, "partition")
+
     def _messages(self, reader) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
@@ -125,14 +145,19 @@ class KafkaTopic(Topic):
 
 
 def open_topic(spark: SparkSession, location: str | Topic) -> Topic:
-    """``kafka://host:port/name``, an archive ending in ``.parquet``, or else a folder of lines."""
+    """The topic at a location.
+
+    That is ``kafka://host:port/name`` with an optional ``?partitions=N``, an archive whose path ends
+    in ``.parquet``, or else a folder of lines.
+    """
     if isinstance(location, Topic):
         return location
-    if location.startswith(_KAFKA_SCHEME):
-        servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
-        if not (servers and name):
-            raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {location}")
-        return KafkaTopic(spark, servers, name)
+    url = urlsplit(location)
+    if url.scheme == "kafka":
+        name = url.path.strip("/")
+        if not (url.netloc and name):
+            raise ValueError(f"expected kafka://host:port/name, got {location}")
+        return KafkaTopic(spark, url.netloc, name, int(dict(parse_qsl(url.query)).get("partitions", 1)))
     if location.rstrip("/").endswith(".parquet"):
         return ArchivedTopic(spark, location)
     return FolderTopic(spark, location)

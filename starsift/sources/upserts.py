@@ -5,11 +5,12 @@ first written in full beside the table and only then copied in, which can be rep
 Each table must have a single writer of such changes.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.ordering import Folds, first_per_key
 from starsift.session import cached
 from starsift.sources.folders import Folder, Numbered, OwnFolders
 from starsift.sources.tables import conform, read_table
@@ -53,7 +54,10 @@ class PartitionRewriter:
 
 
 class KeyedTable:
-    """A table with one row per integer key, into which new rows are merged.
+    """A table with one row per integer ``key``, into which new rows are merged.
+
+    Of the rows that share a key, the first in ascending ``order`` is kept, with the ``folded``
+    columns taken over all of them.
 
     Runs of ``run_length`` consecutive keys are dealt out over ``buckets`` partitions. Keys that
     arrive together are mostly close, so a merge reads and rewrites only a few partitions; yet no
@@ -66,11 +70,14 @@ class KeyedTable:
         path: str,
         schema: str,
         key: str,
+        order: Sequence[Column],
+        folded: Folds | None = None,
         buckets: int = 1024,
         run_length: int = 1_000_000,
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._bucket: Column = F.pmod(F.floor(F.col(key) / run_length), F.lit(buckets)).cast("int")
+        self._key, self._order, self._folded = key, order, folded
+        self._bucket = F.pmod(F.floor(F.col(key) / run_length), F.lit(buckets)).cast("int")
         self._stored_schema = f"{schema}, bucket int"
         self._rewriter = PartitionRewriter(spark, path, self._stored_schema, "bucket")
 
@@ -78,32 +85,31 @@ class KeyedTable:
         return self._stored().drop("bucket")
 
     def load(self, rows: DataFrame) -> None:
-        """Fill a new table with its first rows."""
-        bucketed = self._bucketed(conform(rows, self._schema))
-        bucketed.write.mode("errorifexists").partitionBy("bucket").parquet(self._path)
+        """Fill a new table with rows whose keys are already unique."""
+        bucketed = conform(rows, self._schema).withColumn("bucket", self._bucket)
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self._path)
 
     def next_change(self) -> int:
         """The number for a change that has not been merged yet."""
         return self._rewriter.next_change()
 
-    def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change: int
-    ) -> None:
-        """Merge change number ``change``, unless the table already has it.
+    def merge(self, rows: DataFrame, change: int) -> None:
+        """Merge the rows as change number ``change``, unless the table already has it.
 
-        ``combine(stored, incoming)`` gets the rows of the affected partitions and returns all that
-        those partitions hold afterwards.
+        Rows without a key are left out.
         """
         if change < self.next_change():
             return
-        with cached(incoming):
-            touched = [row[0] for row in incoming.select(self._bucket).distinct().collect()]
-            stored = self._stored().where(F.col("bucket").isin(touched)).drop("bucket")
-            self._rewriter.replace(self._bucketed(combine(stored, incoming)), change)
+        reduced = self._winners(conform(rows, self._schema), self._key)
+        with cached(reduced.withColumn("bucket", self._bucket)) as incoming:
+            buckets = {row.bucket for row in incoming.select("bucket").distinct().collect()} - {None}
+            both = self._stored().unionByName(incoming).where(F.col("bucket").isin(*buckets))
+            # No key has more than two rows here. One shuffle pairs them and lays out the new files.
+            in_key_order = both.repartitionByRange("bucket", self._key)
+            self._rewriter.replace(self._winners(in_key_order, "bucket", self._key), change)
+
+    def _winners(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return first_per_key(rows, keys, self._order, self._folded)
 
     def _stored(self) -> DataFrame:
         return read_table(self._spark, self._path, self._stored_schema, missing_ok=True)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing keeps a bucket's rows in few files but splits a large bucket among tasks.
-        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")

@@ -8,7 +8,7 @@ those sums, one per bucket, leave the executors.
 import json
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +20,7 @@ from starsift.operators.features import vector_entries
 from starsift.operators.messages import decode_messages
 from starsift.session import cached
 from starsift.sources.models import ModelStore
-from starsift.sources.tables import small_table
+from starsift.sources.tables import small_table, spread
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.sinks import BatchTable, RunningResult
 
@@ -31,18 +31,19 @@ _PREDICTIONS = (
 )
 
 
-def _probabilities(entries: Column, weights: np.ndarray) -> Column:
-    """The softmax of the class scores. ``weights`` has a row per bucket and a column per class."""
+def _class_scores(entries: Column, weights: np.ndarray) -> Column:
+    """Each class's weighted sum of the entries. ``weights`` has a row per bucket."""
     # Passed as JSON, which Spark folds to a constant: a list would be sent number by number.
     table = F.from_json(F.lit(json.dumps(weights.tolist())), "array<array<double>>")
 
     def add_entry(scores: Column, entry: Column) -> Column:
-        return F.array(*(scores[k] + entry["value"] * table[entry["bucket_no"]][k] for k in CLASS_INDEXES))
+        return F.zip_with(scores, table[entry["bucket_no"]], lambda s, w: s + entry["value"] * w)
 
-    def softmax(scores: Column) -> Column:
-        return F.array(*(1 / sum(F.exp(scores[j] - scores[k]) for j in CLASS_INDEXES) for k in CLASS_INDEXES))
+    return F.aggregate(entries, F.lit([0.0] * len(CLASS_NAMES)), add_entry)
 
-    return F.aggregate(entries, F.lit([0.0] * len(CLASS_NAMES)), add_entry, softmax)
+
+def _softmax(scores: Column) -> Column:
+    return F.transform(scores, lambda own: 1 / sum(F.exp(scores[k] - own) for k in CLASS_INDEXES))
 
 
 def _most_likely(probability: str) -> Column:
@@ -56,11 +57,10 @@ class IncrementalLearner:
     are stored, so a restart goes on from them and a repeated batch is not learned twice.
     """
 
-    def __init__(self, spark: SparkSession, model_path: str, path: str, damping: float = 200.0):
+    def __init__(self, spark: SparkSession, model_path: str, path: str, damping: float = 20.0):
         self._spark, self._path, self._damping = spark, path, damping
-        _, model = ModelStore(spark, model_path).load()
-        *text_steps, regression = model.stages
-        self._features = PipelineModel(text_steps)
+        _, self._model = ModelStore(spark, model_path).load()
+        regression = self._model.stages[-1]
         # The intercepts are the weights of one more bucket, which every message uses once.
         self._frozen = np.vstack([regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()])
         self._weights = RunningResult(spark, f"{path}/weights", _WEIGHTS)
@@ -90,27 +90,24 @@ class IncrementalLearner:
 
     def _score_and_learn(self, messages: DataFrame, batch_no: int) -> None:
         weights = self.weights(before=batch_no)
-        with cached(self._scored(messages, weights)) as scored:
+        with cached(self._scored(spread(messages), weights)) as scored:
             self.predictions.append(scored, batch_no)
             learned = weights - self._step(scored.where(F.col("label").isNotNull()))
         rows = ((bucket, *row) for bucket, row in enumerate(learned.tolist()))
         self._weights.replace(small_table(self._spark, rows, _WEIGHTS), batch_no)
 
     def _scored(self, messages: DataFrame, weights: np.ndarray) -> DataFrame:
-        featured = self._features.transform(with_clean_text(decode_messages(messages), "message_text"))
+        frozen = self._model.transform(with_clean_text(decode_messages(messages), "message_text"))
         intercept = F.struct(F.lit(len(weights) - 1).alias("bucket_no"), F.lit(1.0).alias("value"))
-        entries = F.col("entries")
-        return featured.select(
+        featured = frozen.select(
             "message_offset",
             "seq_no",
             sent_class(F.col("score")).alias("label"),
+            vector_to_array("probability").alias("frozen_probability"),
             F.array_append(vector_entries("features"), intercept).alias("entries"),
-        ).withColumns(
-            {
-                "probability": _probabilities(entries, weights),
-                "frozen_probability": _probabilities(entries, self._frozen),
-            }
         )
+        scored = featured.withColumn("scores", _class_scores(F.col("entries"), weights))
+        return scored.withColumn("probability", _softmax(F.col("scores"))).drop("scores")
 
     def _step(self, labelled: DataFrame) -> np.ndarray:
         """The batch's gradient, divided for each bucket by an upper bound on the loss's curvature.

@@ -6,6 +6,7 @@ the order of arrival or on how the rows fall into batches, and none drops a row
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from starsift.functions.labels import sent_class
 from starsift.functions.numbers import parse_long, total
 from starsift.functions.text import or_empty
 from starsift.operators.messages import decode_messages
-from starsift.operators.ordering import first_per_key, nulls_last, running_totals
+from starsift.operators.ordering import Folds, highest_first, nulls_last, running_totals
 from starsift.operators.reports import (
     LATEST_COLUMNS,
     SERIES_LENGTH,
@@ -254,23 +255,18 @@ class _OnePerNumber(View):
     The table is the only memory of the numbers seen, so it has no time limit and needs no state.
     """
 
-    _SCHEMA: str
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, order: Sequence[Column], folded: Folds | None = None
+    ):
         super().__init__(spark, path)
-        self._table = KeyedTable(spark, path, self._SCHEMA, "seq_no")
+        self._table = KeyedTable(spark, path, schema, "seq_no", order, folded)
 
     @abstractmethod
     def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch's rows in the table's schema."""
-
-    @abstractmethod
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        """One row per number. Winners may compete again with later candidates."""
+        """The batch with the table's columns."""
 
     def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        incoming = self._winners(conform(self._candidates(batch), self._SCHEMA))
-        self._table.merge(incoming, lambda stored, new: self._winners(stored.union(new)), batch_no)
+        self._table.merge(self._candidates(batch), batch_no)
 
     def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
         return for_each_batch(stream, self._merge, self.path, interval)
@@ -280,28 +276,27 @@ class _OnePerNumber(View):
 
 
 class FirstMessages(_OnePerNumber):
-    """The review topic without resends: each number's message with the lowest offset."""
+    """The review topic without resends: each integer ``order``'s message with the lowest offset."""
 
-    _SCHEMA = "seq_no bigint, message_offset bigint, score string, message_text string"
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "seq_no bigint, message_offset bigint, score string, message_text string"
+        super().__init__(spark, path, schema, [F.col("message_offset")])
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
         return decode_messages(batch).withColumn("seq_no", parse_long(F.col("message_order")))
 
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        return first_per_key(candidates, "seq_no", [F.col("message_offset")]).where(F.col("seq_no").isNotNull())
-
 
 class CurrentPredictions(_OnePerNumber):
     """Each number's prediction with the latest ``stored_at``, and how many it has had."""
 
-    _SCHEMA = (
-        "seq_no bigint, stored_at timestamp, short_text string, score string, "
-        "predicted_sentiment string, sentiment_value int, n_versions bigint"
-    )
+    def __init__(self, spark: SparkSession, path: str):
+        schema = (
+            "seq_no bigint, stored_at timestamp, short_text string, score string, "
+            "predicted_sentiment string, sentiment_value int, n_versions bigint"
+        )
+        ties = nulls_last("sentiment_value", "predicted_sentiment", "short_text", "score")
+        order = [highest_first(F.unix_micros("stored_at")), *ties]
+        super().__init__(spark, path, schema, order, {"n_versions": F.sum})
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
         return batch.withColumn("n_versions", F.lit(1))
-
-    def _winners(self, candidates: DataFrame) -> DataFrame:
-        ties = nulls_last("sentiment_value", "predicted_sentiment", "short_text", "score")
-        return first_per_key(candidates, "seq_no", [-F.unix_micros("stored_at"), *ties], ["n_versions"])
