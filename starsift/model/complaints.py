@@ -8,7 +8,7 @@ those TF-IDF weights, scaled to unit length so that long reviews do not form top
 import math
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorSlicer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,7 @@ from starsift.functions.draws import DEFAULT_SEED
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
 from starsift.operators.features import bucket_rows, vector_entries, with_bucket
 from starsift.operators.ordering import top_rows_per_group
-from starsift.session import cached, pinned
+from starsift.session import cached, pinned, side_by_side
 from starsift.sources.tables import small_table
 
 NO_TOPIC = 0
@@ -26,6 +26,7 @@ NO_TOPIC = 0
 # A complaint bucket occurs in this many negative reviews and this share of them, at least, and is
 # this many times as common there as in other reviews.
 _MIN_REVIEWS, _MIN_SHARE, _MIN_LIFT = 3, 0.005, 2.0
+_RUNS = 3
 
 
 def _complaint_weights(corpus: DataFrame, steps: PipelineModel) -> dict[int, float]:
@@ -42,6 +43,13 @@ def _complaint_weights(corpus: DataFrame, steps: PipelineModel) -> dict[int, flo
     }
 
 
+def _tightest_clusters(vectors: DataFrame, topics: int, seed: int) -> KMeansModel:
+    """The best of several runs: a single one often splits one topic and merges two others."""
+    seeds = range(seed, seed + _RUNS)
+    runs = side_by_side(vectors.sparkSession, lambda s: KMeans(k=topics, seed=s).fit(vectors), seeds, _RUNS)
+    return min(runs, key=lambda run: round(run.summary.trainingCost, 6))
+
+
 def assign_topics(
     corpus: DataFrame, topics: int = 8, settings: ModelSettings = DEFAULT_SETTINGS, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, list[int]]:
@@ -69,7 +77,7 @@ def assign_topics(
     )
     complains = F.size(vector_entries("features")) > 0
     with cached(to_unit_vectors.transform(negatives).drop("term_counts", "counts", "weights")) as vectors:
-        clusters = KMeans(k=topics, seed=seed).fit(vectors.where(complains))
+        clusters = _tightest_clusters(vectors.where(complains), topics, seed)
         topic = F.when(complains, F.col("prediction") + 1).otherwise(NO_TOPIC)
         return pinned(clusters.transform(vectors).withColumn("topic_no", topic).select(*kept)), list(weights)
 

@@ -8,7 +8,11 @@ from starsift.functions.labels import stream_label
 from starsift.functions.numbers import int_or_zero
 from starsift.functions.text import or_empty
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 
 # The fields of a review message, with the column that each becomes.
 MESSAGE_COLUMNS = {
@@ -46,29 +50,34 @@ def encode_holdout(holdout: DataFrame) -> DataFrame:
     return holdout.select("seq_no", F.to_json(message).alias("payload"))
 
 
+def _with_message(messages: DataFrame) -> DataFrame:
+    """Add the struct ``_message``, which is null unless the payload is exactly one JSON object.
+
+    Spark ignores whatever follows a first JSON value, and salvages parts of a broken one. So the
+    payload is parsed as the head of a list whose next element is a seal that it cannot contain, its
+    own hash. It is accepted if that seal is in its place and nothing had to be salvaged.
+    """
+    text, seal = F.col("payload").cast("string"), F.xxhash64("payload").cast("string")
+    sealed = F.concat(F.lit('{"list":['), text, F.lit(',{"id":"'), seal, F.lit('"}]}'))
+    schema = f"list array<struct<{schemas.MESSAGE_FIELDS}>>, broken string"
+    parsed = messages.withColumn("_parsed", F.from_json(F.when(F.is_valid_utf8(text), sealed), schema, _STRICT_JSON))
+    intact = F.col("_parsed.broken").isNull() & (F.get("_parsed.list", 1)["id"] == seal)
+    return parsed.withColumn("_message", F.when(intact, F.get("_parsed.list", 0)))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``readable``, the five message fields, ``seq_no`` and ``stream_label``; lose no message.
 
     A payload is readable if it is exactly one JSON object in UTF-8. Otherwise its fields are null.
     ``seq_no`` is the ``order`` field as an integer, or 0.
     """
-    text = F.col("payload").cast("string")
-    # Spark stops reading after the first JSON value. As the head of a two-element array, the
-    # payload has to be followed by our null, which exposes anything that trails the object.
-    enclosed = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",null]")))
-    values = F.from_json(enclosed, f"array<struct<{schemas.MESSAGE_FIELDS}>>", _STRICT_JSON)
-    alone = (F.size("_values") == 2) & F.get("_values", 1).isNull()
     message = F.col("_message")
-    return (
-        messages.withColumn("_values", values)
-        .withColumn("_message", F.when(alone, F.get("_values", 0)))
-        .select(
-            *messages.columns,
-            message.isNotNull().alias("readable"),
-            *(message[field].alias(column) for field, column in MESSAGE_COLUMNS.items()),
-            int_or_zero(message["order"]).alias("seq_no"),
-            stream_label(message["score"]).alias("stream_label"),
-        )
+    return _with_message(messages).select(
+        *messages.columns,
+        message.isNotNull().alias("readable"),
+        *(message[field].alias(column) for field, column in MESSAGE_COLUMNS.items()),
+        int_or_zero(message["order"]).alias("seq_no"),
+        stream_label(message["score"]).alias("stream_label"),
     )
 
 

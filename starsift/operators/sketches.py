@@ -62,8 +62,9 @@ def frequent_products(reviews: DataFrame, min_share: float = 0.005) -> DataFrame
             F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked).alias("sketch"),
         )
     )
-    merged = groups.agg(
-        total("n").alias("n_total"),
+    # Without a grouping key Spark would also combine when there are no sketches, and fail.
+    merged = groups.groupBy(F.lit(ALL)).agg(
+        F.sum("n").alias("n_total"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     items = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))

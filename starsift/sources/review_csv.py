@@ -25,6 +25,7 @@ _REQUIRED = ("ProductId", "Score", "Time", "Text")
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -2,14 +2,18 @@
 
 import json
 import math
+from collections import Counter
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift import schemas
+from tests import awkward
 
 
 def sql(data_dir: str, statement: str) -> pa.Table:
@@ -19,7 +23,7 @@ def sql(data_dir: str, statement: str) -> pa.Table:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -40,8 +44,12 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value or 0) if isinstance(value, int) else (value is None, 0, str(value))
-             for value in row if not isinstance(value, float)]
+    """Orders by the exact values first, so that rounding noise cannot misalign two results."""
+    exact = [
+        (value is None, value if isinstance(value, int) else 0, str(value))
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [value for value in row if isinstance(value, float)]
 
 
@@ -71,3 +79,51 @@ def _with_canonical_json(table: pa.Table) -> pa.Table:
 def plan_of(df: DataFrame) -> str:
     """The physical plan, as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A table of the given rows."""
+    return spark.createDataFrame(awkward.arrow_table(list(rows), schema), schema)
+
+
+def values(spark: SparkSession, function: Callable[[Column], Column], inputs: list, kind: str = "string") -> list:
+    """A column function's result for each input, in order."""
+    numbered = frame(spark, enumerate(inputs), f"position int, value {kind}")
+    results = records(numbered.select("position", function(F.col("value")).alias("result")))
+    return [row["result"] for row in sorted(results, key=lambda row: row["position"])]
+
+
+def reviews_of(spark: SparkSession, rated_texts: Iterable[tuple[str, str | None]]) -> DataFrame:
+    """Usable reviews, numbered from 0, from pairs of a score and a text."""
+    rows = [
+        (n, f"P{n % 7}", "user", "name", "0", "0", score, "1600000000", None, text)
+        for n, (score, text) in enumerate(rated_texts)
+    ]
+    return frame(spark, rows, schemas.REVIEWS)
+
+
+def clean(text: str | None) -> str:
+    """The cleaning rule in plain Python."""
+    return "".join(c for c in (text or "").lower() if "a" <= c <= "z" or c.isspace())
+
+
+def majority(labels: Iterable) -> float:
+    """The share of the commonest label."""
+    counts = Counter(labels)
+    return max(counts.values()) / counts.total()
+
+
+def data_files(folder: str | Path) -> dict[str, int]:
+    """The data files under a folder with their modification times, without Spark's own records."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("part-*") if path.is_file())
+    visible = (path for path in files if not any(part.startswith(("_", ".")) for part in path.parts))
+    return {str(path): (folder / path).stat().st_mtime_ns for path in visible}
+
+
+def forget_last_batch(output: str | Path) -> None:
+    """Leave a stream's progress as if it had stopped just before recording its last batch as done."""
+    commits = Path(output) / "_checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for path in commits.iterdir():
+        if path.name.strip(".").partition(".")[0] == str(last):
+            path.unlink()
