@@ -102,7 +102,8 @@ def backfill(spark: SparkSession, table_path: str, model_path: str) -> DataFrame
     """Score the stream's stored predictions again with the current model, in place; return the table.
 
     The table keeps only ``short_text``, so that is what is scored. ``old_sentiment`` holds what the
-    previous model said. A stop loses no row, and a rerun finishes the work.
+    previous model said. A stop loses no row, and a rerun finishes the work. A view that follows the
+    table would take the rewritten files for new rows, so start such views afresh.
     """
     version, model = ModelStore(spark, model_path).load()
     table = BatchTable(spark, table_path, f"{schemas.SCORED_MESSAGES}, old_sentiment string")

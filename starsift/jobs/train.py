@@ -11,7 +11,7 @@ from starsift.operators.corpus import TEST, TRAIN, VALIDATION, build_corpus, in_
 from starsift.session import cached, scratch_folder
 from starsift.sources.models import ModelStore
 from starsift.sources.review_csv import read_review_csv
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_table, spread
 
 
 def train(
@@ -30,14 +30,17 @@ def train(
     # The input is parsed and cleaned once. Each later step reads only the splits that it needs.
     corpus_path = scratch_folder(spark, "corpus")
     with_split(build_corpus(reviews), seed).write.partitionBy("split").parquet(corpus_path)
-    corpus = read_table(spark, corpus_path, schemas.SPLIT_CORPUS)
+    corpus = spread(read_table(spark, corpus_path, schemas.SPLIT_CORPUS), "review_id")
     training = corpus.where(in_split(TRAIN))
 
     model = fit_model(training, settings)
     ModelStore(spark, model_path).save(model)
 
     store = ResultStore(spark, results_path)
-    with cached(score(model, corpus.where(in_split(VALIDATION, TEST))).drop("probability")) as held_out:
+    scored = score(model, corpus).drop("probability")
+    # The export reads the test rows several times, and the training rows only to count them.
+    with cached(scored.where(in_split(TEST))) as test:
+        held_out = test.union(scored.where(in_split(VALIDATION)))
         export_results(held_out.unionByName(training, allowMissingColumns=True), store, export_limit)
 
     return store.read("model_metrics").withColumns(

@@ -5,6 +5,7 @@ the text, CSV and JSON is corrupted on purpose.
 import json
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,6 +36,7 @@ NUMBERS = [
     0, 0, 0, 0, 0, 1, 2, 5, 99, 100, 101, 65_436, 65_437, 65_535, 65_536, 65_537, 65_635, 65_636, 999_999,
     1_000_000, 2**32 - 1, 2**32, 2**48 + 7, LARGEST - 99, LARGEST, -1, -100, -65_537, SMALLEST, SMALLEST + 99,
 ]
+LABELS = [0.0, 1.0, 2.0, 2.9, -0.5, -1.5, 1e19, None, NAN, INFINITY]
 PROBABILITIES = [
     [1.0, 0.0, 0.0], [0.0, 0.0, 1.0], [0.3, 0.3, 0.4], [0.3, 0.3, 0.4], [0.1, 0.2, 0.7], [0.2, 0.6, 0.2],
     [-0.0, 0.5, 0.5], [1e-300, 0.1, 0.9], [], [0.5, 0.5], [0.25] * 4, [None, 0.5, 0.5], [NAN, 0.5, 0.5],
@@ -65,7 +67,10 @@ CSV_LINES = [
 
 def _tables() -> dict[str, list[tuple]]:
     pick = random.Random(7).choice
-    moment = lambda: START + timedelta(minutes=pick(range(80)), microseconds=pick([0, 0, -1, 59_999_999]))
+
+    def moment() -> datetime:
+        return START + timedelta(minutes=pick(range(80)), microseconds=pick([0, 0, -1, 59_999_999]))
+
     ids = [SMALLEST, -1, *range(1, 400), LARGEST]
     holdout_numbers = sorted({*NUMBERS[:20], 3, 4})
     payloads = UNREADABLE + ODD_OBJECTS + [
@@ -99,7 +104,7 @@ def _tables() -> dict[str, list[tuple]]:
         ],
         "test_set": [
             (n, text, label, pick(PRODUCTS), pick(TIMES))
-            for (n, text), label in zip(holdout_texts.items(), [0.0, 1.0, 2.0, 2.9, -0.5, -1.5, None, NAN, INFINITY] * 3)
+            for (n, text), label in zip(holdout_texts.items(), cycle(LABELS))
         ],
         "test_predictions": [
             (n, pick(TEXTS), pick(NAMES[2:]), pick(NAMES), pick([True, True, False, None]), pick(PRODUCTS), 0)

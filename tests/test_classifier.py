@@ -89,7 +89,8 @@ def test_training_on_nothing_is_refused(spark):
 def test_the_exported_weights_classify_the_exported_features(spark, data_dir):
     table = tuples(training.classifier_weights(spark, data_dir))
     assert [row[0] for row in table] == list(range(-1, 10_000)) and table[0][1] is None
-    labels = {row["review_id"]: row["label"] for row in records(open_table(spark, data_dir, "scored_reviews").where("split = 'train'"))}
+    train = open_table(spark, data_dir, "scored_reviews").where("split = 'train'")
+    labels = dict(tuples(train.select("review_id", "label")))
     unused = [row for row in table[1:] if row[1] == pytest.approx(math.log(len(labels) + 1))]
     assert unused and all(row[2:] == (0, 0, 0) for row in unused)
 
@@ -140,5 +141,5 @@ def test_product_sentiment_counts_the_models_predictions(spark, awkward_dir):
             }
         )
     del expected[None]
-    found = {row.pop("product_id"): Counter(row) for row in records(training.predicted_product_sentiment(spark, awkward_dir))}
-    assert found == expected
+    products = records(training.predicted_product_sentiment(spark, awkward_dir))
+    assert {row.pop("product_id"): Counter(row) for row in products} == expected

@@ -22,10 +22,11 @@ def test_accuracy_agrees_with_mllib(spark, data_dir):
 
 def test_auc_counts_every_pair_across_ranges_and_ties(spark):
     chance = random.Random(2)
-    rows = [
-        (chance.choice("ab"), float(chance.randrange(3)), 0.0, [chance.choice([1.0, 0.5, chance.random()]) for _ in range(3)])
-        for _ in range(900)
-    ]
+
+    def often_tied() -> list[float]:
+        return [chance.choice([1.0, 0.5, chance.random()]) for _ in CLASS_NAMES]
+
+    rows = [(chance.choice("ab"), float(chance.randrange(3)), 0.0, often_tied()) for _ in range(900)]
     with settings(spark, {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.enabled": "false"}):
         curves = tuples(evaluation.class_auc(frame(spark, rows, SCORED)))
     assert len(curves) == 6

@@ -118,7 +118,8 @@ def test_deliveries_are_merged_in_turn_and_a_repeat_changes_no_review(spark, tmp
         return tuples(merged.select("review_id", "review_text", "origin"))
 
     first = ["3,P,U,N,0,0,5,1,S,new", "1,P,U,N,0,0,5,1,S,edit", "3,P,U,N,0,0,5,1,S,", "x,P,U,N,0,0,5,1,S,T", "4,P", ""]
-    assert merge(*first) == [(1, "edit", "updated"), (2, "stored", "kept"), (3, None, "inserted"), (5_000_000, "stored", "kept")]
+    merged = [(1, "edit", "updated"), (2, "stored", "kept"), (3, None, "inserted"), (5_000_000, "stored", "kept")]
+    assert merge(*first) == merged
     assert tuples(spark.read.parquet(quarantine).select("line_id", "reason")) == [(3, "bad_id"), (4, "malformed")]
-    assert [row[:2] for row in merge(*first)] == [(1, "edit"), (2, "stored"), (3, None), (5_000_000, "stored")]
+    assert [row[:2] for row in merge(*first)] == [row[:2] for row in merged]
     assert merge("3,P,U,N,0,0,5,1,S,later")[:3] == [(1, "edit", "kept"), (2, "stored", "kept"), (3, "later", "updated")]

@@ -1,21 +1,21 @@
 """Every plan that SQL can state equals that statement: on the sample, on awkward rows and on none."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from starsift.cli import available_plans
 from tests.helpers import assert_same_rows, sql
 
-AREAS = ("corpus", "evaluation", "exports", "features", "files", "live", "replay", "reports", "trends")
-
 
 def _stated_plans():
-    for area in AREAS:
-        plans = import_module(f"starsift.plans.{area}")
-        for name, statement in vars(import_module(f"starsift.plans.{area}_sql")).items():
-            if name.isupper() and getattr(getattr(plans, name.lower(), None), "__module__", None) == plans.__name__:
-                if not name.startswith("_"):
-                    yield pytest.param(getattr(plans, name.lower()), statement, id=name.lower())
+    """A plan's statement is the constant of the same name in the ``_sql`` module beside it."""
+    for name, plan in available_plans().items():
+        if find_spec(f"{plan.__module__}_sql"):
+            statement = getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None)
+            if statement:
+                yield pytest.param(plan, statement, id=name)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])

@@ -11,7 +11,7 @@ from starsift.jobs import pages, rehearsals
 from starsift.jobs.score import backfill, predictions_table, start_feed, start_scoring
 from starsift.model.classifier import fit_model, score_text, train_on_reviews
 from starsift.operators.corpus import build_corpus
-from starsift.operators.messages import FEED_COLUMNS, decode_feed
+from starsift.operators.messages import FEED_COLUMNS, decode_feed, decode_messages
 from starsift.plans import scoring as plans
 from starsift.sources.models import ModelStore
 from starsift.sources.tables import open_table, stream_files, table_path
@@ -126,7 +126,8 @@ def test_a_running_stream_waits_for_its_model_and_feeds_pages_and_views(spark, m
             _send(spark, topic, "great", "awful")
             query.processAllAvailable()
             assert pages.build_live_page(spark, table).where("name = 'total'").first().amount == sent
-            counters.start(stream_files(spark, table, "parquet", schemas.STREAMING_PREDICTIONS), DRAIN).awaitTermination()
+            stored = stream_files(spark, table, "parquet", schemas.STREAMING_PREDICTIONS)
+            counters.start(stored, DRAIN).awaitTermination()
             assert counters.read().first().total == sent
     finally:
         query.stop()
@@ -178,20 +179,24 @@ def test_a_backfill_survives_a_stop_and_the_stream_goes_on(spark, model, contrar
 
 def test_a_backfill_changes_the_predictions_and_nothing_else(spark, awkward_dir):
     table = plans.backfill_predictions(spark, awkward_dir)
-    before = open_table(spark, awkward_dir, "streaming_predictions").withColumnRenamed("predicted_sentiment", "old_sentiment")
-    unchanged = ("seq_no", "stored_at", "short_text", "score", "old_sentiment")
-    assert tuples(table.select(*unchanged)) == tuples(before.select(*unchanged))
+    before = open_table(spark, awkward_dir, "streaming_predictions")
+    unchanged = ("seq_no", "stored_at", "short_text", "score")
+    assert tuples(table.select(*unchanged, "old_sentiment")) == tuples(before.select(*unchanged, "predicted_sentiment"))
     model = train_on_reviews(open_table(spark, awkward_dir, "reviews"))
     for row in records(score_text(model, table, "short_text")):
-        assert (row["sentiment_value"], row["predicted_sentiment"]) == (row["prediction"], CLASS_NAMES[int(row["prediction"])])
+        assert row["sentiment_value"] == row["prediction"] == CLASS_NAMES.index(row["predicted_sentiment"])
 
 
-@pytest.mark.parametrize("plan", [plans.stream_scoring_job, plans.stream_score, plans.stream_scoring_restart, plans.stream_model_swap])
-def test_streamed_predictions_beat_guessing(spark, data_dir, model, plan):
-    sent = {row["message_offset"]: row["score"] for row in records(score_messages(model, open_table(spark, data_dir, "review_messages")))}
+@pytest.mark.parametrize(
+    "plan", [plans.stream_scoring_job, plans.stream_score, plans.stream_scoring_restart, plans.stream_model_swap]
+)
+def test_streamed_predictions_beat_guessing(spark, data_dir, plan):
+    messages = decode_messages(open_table(spark, data_dir, "review_messages"))
+    sent = dict(tuples(messages.select("message_offset", "score")))
     rows = records(plan(spark, data_dir))
     assert Counter(row["message_offset"] for row in rows) == Counter(sent.keys())
     assert all(row.get("times_stored", 1) == 1 for row in rows)
     pairs = [(sent[row["message_offset"]], str(row["sentiment_value"])) for row in rows]
     labelled = [(label, value) for label, value in pairs if label in ("0", "1", "2")]
-    assert sum(label == value for label, value in labelled) / len(labelled) > majority(label for label, _ in labelled) + 0.05
+    accuracy = sum(label == value for label, value in labelled) / len(labelled)
+    assert accuracy > majority(label for label, _ in labelled) + 0.05

@@ -55,7 +55,8 @@ def test_tuning_chooses_by_validation_and_tests_only_the_winner(spark, data_dir)
         right = [row["label"] == row["prediction"] for row in scored if row["split"] == split]
         assert chosen[reported] == pytest.approx(statistics.fmean(right))
     assert chosen["test_accuracy"] > majority(row["label"] for row in scored)
-    assert (chosen["corpus_size"], chosen["val_size"]) == (len(scored), sum(row["split"] == "validation" for row in scored))
+    assert chosen["corpus_size"] == len(scored)
+    assert chosen["val_size"] == sum(row["split"] == "validation" for row in scored)
 
 
 def test_of_equally_good_models_the_simplest_wins(spark):
@@ -67,14 +68,16 @@ def test_of_equally_good_models_the_simplest_wins(spark):
 def test_cross_validation_beats_guessing_in_every_fold(spark, data_dir):
     predictions = training.cross_validate_classifier(spark, data_dir)
     rows = records(predictions)
-    assert len({row["review_id"] for row in rows}) == len(rows) == build_corpus(open_table(spark, data_dir, "reviews")).count()
+    corpus = build_corpus(open_table(spark, data_dir, "reviews"))
+    assert tuples(predictions.select("review_id", "label")) == tuples(corpus.select("review_id", "label"))
     accuracies = []
     for fold_no in range(1, 6):
         fold = [row for row in rows if row["fold_no"] == fold_no]
         accuracies.append(statistics.fmean(row["label"] == row["prediction"] for row in fold))
         assert 0.17 < len(fold) / len(rows) < 0.23 and accuracies[-1] > majority(row["label"] for row in fold)
     report = [row[3:] for row in tuples(selection.fold_accuracy(predictions))]
-    assert report == [pytest.approx((each, statistics.fmean(accuracies), statistics.stdev(accuracies))) for each in accuracies]
+    overall = statistics.fmean(accuracies), statistics.stdev(accuracies)
+    assert report == [pytest.approx((each, *overall)) for each in accuracies]
 
 
 def test_no_review_is_predicted_by_a_model_that_saw_it(spark):

@@ -93,7 +93,8 @@ def test_unreadable_messages_are_quarantined_once_and_unchanged(spark, tmp_path)
 def test_products_are_found_for_numbers_that_lie_far_apart(spark, tmp_path):
     numbers = [n << 30 for n in range(50)]
     holdout = frame(spark, [(n, "", 0.0, "P", "1") for n in numbers], schemas.TEST_SET)
-    arrivals, products = Arrivals(spark, tmp_path / "data", PREDICTIONS), views.ProductSentiment(spark, f"{tmp_path}/view", holdout)
+    arrivals = Arrivals(spark, tmp_path / "data", PREDICTIONS)
+    products = views.ProductSentiment(spark, f"{tmp_path}/view", holdout)
     arrivals.deliver([(n, "text", "0", "negatif", 0, awkward.START) for n in numbers])
     arrivals.catch_up(products)
     assert [(row["product_id"], row["total"]) for row in records(products.read())] == [("P", 50)]
