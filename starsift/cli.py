@@ -104,7 +104,9 @@ def _learn(spark, args) -> DataFrame:
 
 
 def _live_page(spark, args) -> DataFrame:
-    """Build the live page from the stream's table."""
+    """Build the live page from the stream's table, or from two live views of it."""
+    if args.views:
+        return pages.build_live_page_from_views(spark, *args.views)
     return pages.build_live_page(spark, args.table)
 
 
@@ -190,7 +192,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(_score_table, "model", source, output)
     command(_backfill, "table model")
     command(_learn, "topic model path", pace, output)
-    command(_live_page, "table", output)
+    page_source = command(_live_page, "", output).add_mutually_exclusive_group(required=True)
+    page_source.add_argument("--table")
+    page_source.add_argument("--views", nargs=2, metavar=("COUNTERS", "LATEST"))
     command(_evaluation_page, "results", output)
     command(_load, "table", source)
     command(_merge, "delivery table quarantine", output)

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
+from starsift.frames import empty_table
 from starsift.operators import records
-from starsift.sources.tables import empty_table, read_table, replace_table, table_path
+from starsift.sources.tables import read_table, replace_table, table_path
 
 RESULT_TABLES = {
     "test_set": schemas.EXPORTED_TEST_SET,

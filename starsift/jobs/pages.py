@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.operators import reports
 from starsift.sources.tables import read_table
+from starsift.streaming.views import Counters, Latest
 
 
 def build_live_page(spark: SparkSession, predictions_path: str) -> DataFrame:
@@ -12,9 +13,13 @@ def build_live_page(spark: SparkSession, predictions_path: str) -> DataFrame:
 
     The table's files are listed once, so all panels agree even while the stream appends.
     """
-    return reports.live_page(
-        read_table(spark, predictions_path, schemas.STREAMING_PREDICTIONS, missing_ok=True)
-    )
+    predictions = read_table(spark, predictions_path, schemas.STREAMING_PREDICTIONS, missing_ok=True)
+    return reports.live_page(reports.sentiment_counters(predictions), reports.latest_predictions(predictions))
+
+
+def build_live_page_from_views(spark: SparkSession, counters_path: str, latest_path: str) -> DataFrame:
+    """The same page from the ``Counters`` and ``Latest`` views: a hundred rows to read, at any table size."""
+    return reports.live_page(Counters(spark, counters_path).read(), Latest(spark, latest_path).read())
 
 
 def build_evaluation_page(spark: SparkSession, test_predictions_path: str, metrics_path: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
+from starsift.frames import spread
 from starsift.functions.labels import class_name
 from starsift.model.classifier import score_text
 from starsift.sources.models import ModelStore
-from starsift.sources.tables import spread
 from starsift.sources.topics import Topic, open_topic
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.scoring import score_messages

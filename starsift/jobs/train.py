@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.frames import spread
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.jobs.export import ResultStore, export_results
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings, fit_model, score
@@ -11,7 +12,7 @@ from starsift.operators.corpus import TEST, TRAIN, VALIDATION, build_corpus, in_
 from starsift.session import cached, scratch_folder
 from starsift.sources.models import ModelStore
 from starsift.sources.review_csv import read_review_csv
-from starsift.sources.tables import read_table, spread
+from starsift.sources.tables import read_table
 
 
 def train(

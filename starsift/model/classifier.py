@@ -8,10 +8,11 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,16 @@ class ModelSettings:
 DEFAULT_SETTINGS = ModelSettings()
 
 
+class Stages(NamedTuple):
+    """A model's stages by name: ``Stages(*model.stages)``."""
+
+    tokenizer: Tokenizer
+    remover: StopWordsRemover
+    counter: HashingTF
+    idf: IDFModel
+    regression: LogisticRegressionModel
+
+
 @contextmanager
 def counted_corpus(
     corpus: DataFrame, settings: ModelSettings, *kept: Column | str
@@ -105,7 +116,8 @@ def score_text(model: PipelineModel, df: DataFrame, text: str) -> DataFrame:
 
 def score_counted(model: PipelineModel, counted: DataFrame) -> DataFrame:
     """Like ``score``, for rows of ``counted_corpus``."""
-    return _tidied(PipelineModel(model.stages[-2:]).transform(counted))
+    stages = Stages(*model.stages)
+    return _tidied(stages.regression.transform(stages.idf.transform(counted)))
 
 
 def _tidied(scored: DataFrame) -> DataFrame:

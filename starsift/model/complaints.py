@@ -14,12 +14,12 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.frames import small_table
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
 from starsift.operators.features import bucket_rows, vector_entries, with_bucket
 from starsift.operators.ordering import top_rows_per_group
 from starsift.session import cached, pinned, side_by_side
-from starsift.sources.tables import small_table
 
 NO_TOPIC = 0
 

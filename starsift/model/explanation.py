@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.frames import small_table
 from starsift.functions.labels import CLASS_NAMES, class_name
 from starsift.functions.rows import as_rows
+from starsift.model.classifier import Stages
 from starsift.operators.features import drop_stop_terms, with_bucket
 from starsift.operators.ordering import top_rows_per_group
 from starsift.operators.vocabulary import terms_used
-from starsift.sources.tables import small_table
 
 INTERCEPT_BUCKET = -1
 WEIGHTS = "bucket_no int, idf double, " + ", ".join(f"w_{name} double" for name in CLASS_NAMES)
@@ -19,12 +20,10 @@ WEIGHTS = "bucket_no int, idf double, " + ", ".join(f"w_{name} double" for name
 
 def weights_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each bucket's ``idf`` and class weights. Bucket -1 holds the intercepts."""
-    *_, idf, regression = model.stages
-    coefficients = regression.coefficientMatrix.toArray().T.tolist()
-    rows = [(INTERCEPT_BUCKET, None, *regression.interceptVector.toArray().tolist())]
-    for bucket, (bucket_idf, weights) in enumerate(zip(idf.idf.toArray().tolist(), coefficients)):
-        rows.append((bucket, bucket_idf, *weights))
-    return small_table(spark, rows, WEIGHTS)
+    stages = Stages(*model.stages)
+    intercepts = (INTERCEPT_BUCKET, None, *stages.regression.interceptVector.toArray().tolist())
+    idf, class_weights = stages.idf.idf.toArray().tolist(), stages.regression.coefficientMatrix.toArray().tolist()
+    return small_table(spark, [intercepts, *zip(range(len(idf)), idf, *class_weights)], WEIGHTS)
 
 
 def _with_pushes(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -35,7 +34,7 @@ def _with_pushes(rows: DataFrame, model: PipelineModel) -> DataFrame:
     weights = [F.col(f"w_{name}") for name in CLASS_NAMES]
     pushes = F.array(*(F.col("idf") * (weight - sum(weights) / len(weights)) for weight in weights))
     one_per_bucket = weights_table(rows.sparkSession, model).select("bucket_no", pushes.alias("pushes"))
-    hashed = with_bucket(rows, "term", model.stages[2].getNumFeatures())
+    hashed = with_bucket(rows, "term", Stages(*model.stages).counter.getNumFeatures())
     return hashed.join(F.broadcast(one_per_bucket), "bucket_no", "left")
 
 
@@ -44,7 +43,8 @@ def strongest_terms(
 ) -> DataFrame:
     """The terms that push hardest toward each class, of those in ``min_percent`` of the reviews."""
     n_corpus = corpus.agg(F.count("*")).scalar()
-    stop_words = small_table(corpus.sparkSession, zip(model.stages[1].getStopWords()), schemas.STOP_WORDS)
+    listed = Stages(*model.stages).remover.getStopWords()
+    stop_words = small_table(corpus.sparkSession, [(word,) for word in listed], schemas.STOP_WORDS)
     common = (
         drop_stop_terms(terms_used(corpus), "term", stop_words)
         .groupBy("term")

@@ -8,12 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.frames import small_table
 from starsift.functions.draws import DEFAULT_SEED, uniform_draw
 from starsift.functions.labels import CLASS_INDEXES
 from starsift.functions.times import review_year
 from starsift.model.classifier import (
     DEFAULT_SETTINGS,
     ModelSettings,
+    Stages,
     counted_corpus,
     fit_counted,
     fit_model,
@@ -23,7 +25,6 @@ from starsift.model.classifier import (
 from starsift.operators.corpus import TEST, TRAIN, VALIDATION, in_split
 from starsift.operators.evaluation import accuracy_counts, held_out_tallies, majority_share
 from starsift.session import pinned, side_by_side
-from starsift.sources.tables import small_table
 
 # Each running fit keeps its own copy of the training vectors on the executors.
 FITS_AT_ONCE = 3
@@ -35,9 +36,9 @@ def _accuracy(scored: DataFrame) -> float | None:
 
 def loss_curve(corpus: DataFrame, iterations: int = 30) -> DataFrame:
     """The mean training loss before the first step and after each one."""
-    *_, idf, regression = fit_model(corpus, ModelSettings(iterations=iterations)).stages
-    n_reviews = idf.numDocs
-    rows = [(step, n_reviews, loss) for step, loss in enumerate(regression.summary.objectiveHistory)]
+    stages = Stages(*fit_model(corpus, ModelSettings(iterations=iterations)).stages)
+    n_reviews, losses = stages.idf.numDocs, stages.regression.summary.objectiveHistory
+    rows = [(step, n_reviews, loss) for step, loss in enumerate(losses)]
     return small_table(corpus.sparkSession, rows, "iteration_no int, n_reviews bigint, loss double")
 
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.frames import small_table
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.labels import CLASS_INDEXES, CLASS_NAMES, UNKNOWN, class_name, is_class
 from starsift.functions.rows import as_rows
@@ -14,7 +15,6 @@ from starsift.functions.times import review_year, year_name
 from starsift.operators.corpus import TEST, VALIDATION, in_split
 from starsift.operators.ordering import top_rows
 from starsift.operators.records import EVALUATION_TEXT_LENGTH
-from starsift.sources.tables import small_table
 
 SMALLEST_PROBABILITY = 1e-15
 CONFIDENCE_BANDS = 10

@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.frames import small_table
 from starsift.session import pinned
-from starsift.sources.tables import small_table
 
 # Columns, each with the aggregate that combines its values, such as ``{"n_versions": F.sum}``.
 Folds = Mapping[str, Callable[[str], Column]]

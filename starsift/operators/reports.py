@@ -7,12 +7,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.frames import conform
 from starsift.functions.labels import class_counts
 from starsift.functions.numbers import format_percent, rounded_share
 from starsift.functions.rows import as_rows
 from starsift.functions.text import or_empty, truncate_text
 from starsift.operators.ordering import top_rows
-from starsift.sources.tables import conform
 
 LIVE_PAGE = "panel string, row_no int, name string, seq_no bigint, amount bigint, preview string"
 EVALUATION_PAGE = "panel string, row_no int, name string, amount bigint, shown string"
@@ -85,9 +85,11 @@ def recent_feed(predictions: DataFrame, limit: int = FEED_LENGTH) -> DataFrame:
     )
 
 
-def live_page(predictions: DataFrame) -> DataFrame:
-    """The live page, one row per panel line: ``counters``, ``series`` and ``feed``."""
-    counted = sentiment_counters(predictions)
+def live_page(counted: DataFrame, latest: DataFrame) -> DataFrame:
+    """The live page of ``sentiment_counters`` and ``latest_predictions``, one row per panel line.
+
+    The panels are ``counters``, ``series`` and ``feed``.
+    """
     counter_lines = counted.select(
         as_rows(
             {"panel": "counters", "row_no": row_no, "name": name, "amount": F.col(name)}
@@ -95,10 +97,10 @@ def live_page(predictions: DataFrame) -> DataFrame:
         )
     )
     # The feed is the head of the series, so one scan for the latest rows serves both.
-    latest = latest_predictions(predictions).withColumn("position", _chart_position())
+    placed = latest.withColumn("position", _chart_position())
     series = {"panel": "series", "row_no": F.col("position"), "amount": F.col("sentiment_value")}
     feed = {"panel": "feed", "row_no": F.col("row_no"), "name": _feed_name(), "preview": _preview()}
-    latest_lines = latest.select("seq_no", as_rows([series, feed])).where(
+    latest_lines = placed.select("seq_no", as_rows([series, feed])).where(
         (F.col("panel") == "series") | (F.col("row_no") <= FEED_LENGTH)
     )
     return _page([counter_lines, latest_lines], LIVE_PAGE)

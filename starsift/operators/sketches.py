@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.frames import small_table
 from starsift.functions.labels import CLASS_NAMES, class_name
 from starsift.functions.numbers import total
 from starsift.functions.text import or_empty, terms
@@ -12,7 +13,6 @@ from starsift.functions.times import review_year, year_name
 from starsift.operators.corpus import usable_reviews
 from starsift.operators.features import drop_stop_terms
 from starsift.operators.records import STREAM_TEXT_LENGTH
-from starsift.sources.tables import small_table
 
 ALL = "all"
 

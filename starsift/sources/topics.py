@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.frames import conform, empty_table
 from starsift.sources.folders import Folder
-from starsift.sources.tables import conform, empty_table, read_table, stream_files
+from starsift.sources.tables import read_table, stream_files
 
 # Scoring is slow per byte, so an archive's files must be divisible among many tasks.
 _ARCHIVE_ROW_GROUP_BYTES = 4 * 2**20

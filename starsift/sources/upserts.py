@@ -6,14 +6,16 @@ Each table must have a single writer of such changes.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.frames import conform
 from starsift.operators.ordering import Folds, first_per_key
 from starsift.session import cached
 from starsift.sources.folders import Folder, Numbered, OwnFolders
-from starsift.sources.tables import conform, read_table
+from starsift.sources.tables import read_table
 
 _APPLIED = "_APPLIED"
 
@@ -53,15 +55,34 @@ class PartitionRewriter:
         return conform(rows, self._schema).write.mode("overwrite").partitionBy(self._partition)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Runs of ``run_length`` consecutive keys, dealt out over ``buckets`` partitions.
+
+    Keys that arrive together are mostly close, so a merge reads and rewrites only a few partitions;
+    yet no set of keys can make more than ``buckets`` of them. Choose enough buckets for one to be
+    cheap to rewrite when the table is full grown.
+    """
+
+    buckets: int = 1024
+    run_length: int = 1_000_000
+
+    def bucket(self, key: str) -> Column:
+        return F.pmod(F.floor(F.col(key) / self.run_length), F.lit(self.buckets)).cast("int")
+
+    def column(self) -> str:
+        """The partition column. It is named for the layout, which a table must keep for life."""
+        return f"bucket_{self.buckets}x{self.run_length}"
+
+
+DEFAULT_LAYOUT = Layout()
+
+
 class KeyedTable:
     """A table with one row per integer ``key``, into which new rows are merged.
 
     Of the rows that share a key, the first in ascending ``order`` is kept, with the ``folded``
     columns taken over all of them.
-
-    Runs of ``run_length`` consecutive keys are dealt out over ``buckets`` partitions. Keys that
-    arrive together are mostly close, so a merge reads and rewrites only a few partitions; yet no
-    set of keys can make more than ``buckets`` of them. A table must keep both numbers for life.
     """
 
     def __init__(
@@ -72,22 +93,21 @@ class KeyedTable:
         key: str,
         order: Sequence[Column],
         folded: Folds | None = None,
-        buckets: int = 1024,
-        run_length: int = 1_000_000,
+        layout: Layout = DEFAULT_LAYOUT,
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._key, self._order, self._folded = key, order, folded
-        self._bucket = F.pmod(F.floor(F.col(key) / run_length), F.lit(buckets)).cast("int")
-        self._stored_schema = f"{schema}, bucket int"
-        self._rewriter = PartitionRewriter(spark, path, self._stored_schema, "bucket")
+        self._layout, self._bucket = layout, layout.column()
+        self._stored_schema = f"{schema}, {self._bucket} int"
+        self._rewriter = PartitionRewriter(spark, path, self._stored_schema, self._bucket)
 
     def read(self) -> DataFrame:
-        return self._stored().drop("bucket")
+        return read_table(self._spark, self._path, self._schema, missing_ok=True)
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new table with rows whose keys are already unique."""
-        bucketed = conform(rows, self._schema).withColumn("bucket", self._bucket)
-        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(self._path)
+        bucketed = self._with_bucket(conform(rows, self._schema))
+        bucketed.hint("rebalance", self._bucket).write.partitionBy(self._bucket).parquet(self._path)
 
     def next_change(self) -> int:
         """The number for a change that has not been merged yet."""
@@ -100,16 +120,22 @@ class KeyedTable:
         """
         if change < self.next_change():
             return
-        reduced = self._winners(conform(rows, self._schema), self._key)
-        with cached(reduced.withColumn("bucket", self._bucket)) as incoming:
-            buckets = {row.bucket for row in incoming.select("bucket").distinct().collect()} - {None}
-            both = self._stored().unionByName(incoming).where(F.col("bucket").isin(*buckets))
+        with cached(self._with_bucket(self._winners(conform(rows, self._schema), self._key))) as incoming:
+            at_most_one_per_bucket = incoming.select(self._bucket).dropna().distinct().collect()
+            touched = F.col(self._bucket).isin([bucket for (bucket,) in at_most_one_per_bucket])
+            both = self._stored().unionByName(incoming).where(touched)
             # No key has more than two rows here. One shuffle pairs them and lays out the new files.
-            in_key_order = both.repartitionByRange("bucket", self._key)
-            self._rewriter.replace(self._winners(in_key_order, "bucket", self._key), change)
+            in_key_order = both.repartitionByRange(self._bucket, self._key)
+            self._rewriter.replace(self._winners(in_key_order, self._bucket, self._key), change)
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._bucket, self._layout.bucket(self._key))
 
     def _winners(self, rows: DataFrame, *keys: str) -> DataFrame:
         return first_per_key(rows, keys, self._order, self._folded)
 
     def _stored(self) -> DataFrame:
+        partitions = (name for name in Folder(self._spark, self._path).names() if not name.startswith(("_", ".")))
+        if any(name.partition("=")[0] != self._bucket for name in partitions):
+            raise ValueError(f"{self._path} is not laid out as {self._layout}")
         return read_table(self._spark, self._path, self._stored_schema, missing_ok=True)

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.frames import small_table, spread
 from starsift.functions.labels import CLASS_INDEXES, CLASS_NAMES, sent_class
+from starsift.model.classifier import Stages
 from starsift.operators.corpus import with_clean_text
 from starsift.operators.evaluation import log_loss
 from starsift.operators.features import vector_entries
 from starsift.operators.messages import decode_messages
 from starsift.session import cached
 from starsift.sources.models import ModelStore
-from starsift.sources.tables import small_table, spread
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.sinks import BatchTable, RunningResult
 
@@ -60,7 +61,7 @@ class IncrementalLearner:
     def __init__(self, spark: SparkSession, model_path: str, path: str, damping: float = 20.0):
         self._spark, self._path, self._damping = spark, path, damping
         _, self._model = ModelStore(spark, model_path).load()
-        regression = self._model.stages[-1]
+        regression = Stages(*self._model.stages).regression
         # The intercepts are the weights of one more bucket, which every message uses once.
         self._frozen = np.vstack([regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()])
         self._weights = RunningResult(spark, f"{path}/weights", _WEIGHTS)

@@ -6,9 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.frames import conform, empty_table
 from starsift.operators.messages import encode_feed
 from starsift.sources.folders import Folder, Numbered, OwnFolders
-from starsift.sources.tables import conform, empty_table, read_table
+from starsift.sources.tables import read_table
 from starsift.sources.topics import Topic
 from starsift.sources.upserts import PartitionRewriter
 from starsift.streaming.runner import last_finished_batch, stream_id

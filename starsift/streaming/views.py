@@ -2,67 +2,74 @@
 
 ``View(spark, path).start(stream)`` keeps a view current, and ``View(spark, path).read()`` gives its
 present rows in any process. Starting a view again at the same path resumes it. No view depends on
-the order of arrival or on how the rows fall into batches, and none drops a row for being late.
+the order of arrival or on how the rows fall into batches, and by default no row is too late.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
+from starsift.frames import conform
 from starsift.functions.labels import sent_class
 from starsift.functions.numbers import parse_long, total
 from starsift.functions.text import or_empty
 from starsift.operators.messages import decode_messages
-from starsift.operators.ordering import Folds, highest_first, nulls_last, running_totals
-from starsift.operators.reports import (
-    LATEST_COLUMNS,
-    SERIES_LENGTH,
-    counters,
-    latest_predictions,
-    sentiment_counters,
-)
+from starsift.operators.ordering import highest_first, nulls_last, running_totals
+from starsift.operators.reports import LATEST_COLUMNS, SERIES_LENGTH, counters, latest_predictions, sentiment_counters
 from starsift.session import cached
-from starsift.sources.tables import conform
-from starsift.sources.upserts import KeyedTable
+from starsift.sources.upserts import DEFAULT_LAYOUT, KeyedTable, Layout
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch, for_each_result
 from starsift.streaming.sinks import BatchTable, RunningResult
 
 _COUNTERS = "total bigint, positif bigint, neutre bigint, negatif bigint"
-_COUNTER_NAMES = ("total", "positif", "neutre", "negatif")
+
+
+def _folded_by(key: str, usual: Callable[[str], Column], **special: Callable[[str], Column]):
+    """A fold that groups by ``key`` and applies an aggregate to each other column."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        others = (column for column in rows.columns if column != key)
+        return rows.groupBy(key).agg(*(special.get(column, usual)(column).alias(column) for column in others))
+
+    return fold
 
 
 class View(ABC):
     """A result at ``path`` that a stream keeps current."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, path: str, store: RunningResult | KeyedTable):
+        self.path, self._store = path, store
 
-    @abstractmethod
     def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
         """Follow the stream, resuming from where the view last stood."""
+        return self._follow(stream, interval)
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The view's present rows."""
+        return self._store.read()
+
+    @abstractmethod
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        """Start the query that writes to the store."""
 
 
 class Counters(View):
     """The total and the three class counters of a stream of predictions."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._result = RunningResult(spark, path, _COUNTERS)
+        super().__init__(path, RunningResult(spark, path, _COUNTERS))
 
-    def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
-        counted = sentiment_counters(stream)
-        return for_each_result(counted, "complete", self._result.replace, self.path, interval, 1)
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        return for_each_result(sentiment_counters(stream), "complete", self._store.replace, self.path, interval)
 
     def read(self) -> DataFrame:
-        return self._result.read().agg(*(total(name).alias(name) for name in _COUNTER_NAMES))
+        stored = super().read()
+        return stored.agg(*(total(name).alias(name) for name in stored.columns))
 
 
 class Latest(View):
@@ -71,18 +78,14 @@ class Latest(View):
     _SCHEMA = "row_no int, seq_no bigint, sentiment_value int, predicted_sentiment string, short_text string"
 
     def __init__(self, spark: SparkSession, path: str, limit: int = SERIES_LENGTH):
-        super().__init__(spark, path)
-        self._top = lambda rows: latest_predictions(rows, limit)
-        self._result = RunningResult(spark, path, self._SCHEMA, self._top, max_parts=1)
-
-    def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
-        def add(batch: DataFrame, batch_no: int) -> None:
-            self._result.add(self._top(batch), batch_no)
+        self._top = partial(latest_predictions, limit=limit)
+        super().__init__(path, RunningResult(spark, path, self._SCHEMA, self._top, max_parts=1))
 
-        return for_each_batch(stream.select(*LATEST_COLUMNS), add, self.path, interval)
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        return for_each_batch(stream.select(*LATEST_COLUMNS), self._add, self.path, interval)
 
-    def read(self) -> DataFrame:
-        return self._result.read()
+    def _add(self, batch: DataFrame, batch_no: int) -> None:
+        self._store.add(self._top(batch), batch_no)
 
 
 class MinuteCounts(View):
@@ -95,16 +98,11 @@ class MinuteCounts(View):
     _SCHEMA = f"window_start timestamp, {_COUNTERS}, n_labelled bigint, n_correct bigint"
 
     def __init__(self, spark: SparkSession, path: str, lateness: str | None = None):
-        super().__init__(spark, path)
-        self._lateness = lateness
-        self._result = RunningResult(spark, path, self._SCHEMA, self._newest)
-
-    @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
         # Counts only grow, so a minute's newest figures are its largest.
-        return versions.groupBy("window_start").agg(*(F.max(c).alias(c) for c in versions.columns[1:]))
+        super().__init__(path, RunningResult(spark, path, self._SCHEMA, _folded_by("window_start", F.max)))
+        self._lateness = lateness
 
-    def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
         if self._lateness:
             stream = stream.withWatermark("stored_at", self._lateness)
         true_class = sent_class(F.col("score"))
@@ -114,10 +112,10 @@ class MinuteCounts(View):
             F.count_if(true_class == F.col("sentiment_value")).alias("n_correct"),
         )
         changed = minutes.withColumn("window_start", F.col("window.start"))
-        return for_each_result(changed, "update", self._result.add, self.path, interval)
+        return for_each_result(changed, "update", self._store.add, self.path, interval)
 
     def read(self) -> DataFrame:
-        minutes = self._result.read()
+        minutes = super().read()
         so_far = {"labelled_so_far": "n_labelled", "correct_so_far": "n_correct"}
         summed = running_totals(minutes, "window_start", F.to_date("window_start"), so_far)
         accuracy = F.try_divide("correct_so_far", "labelled_so_far")
@@ -141,20 +139,16 @@ class NegativeAlerts(View):
         min_rows: int = 5,
         min_percent: int = 30,
     ):
-        super().__init__(spark, path)
+        super().__init__(path, RunningResult(spark, path, self._SCHEMA))
         self._window = F.window("stored_at", window, slide)
-        rows = F.col("total")
-        self._is_surge = (rows >= min_rows) & (F.col("negatif") * 100 >= rows * min_percent)
-        self._result = RunningResult(spark, path, self._SCHEMA)
+        self._is_surge = (F.col("total") >= min_rows) & (F.col("negatif") * 100 >= F.col("total") * min_percent)
 
-    def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
-        alerts = stream.groupBy(self._window).agg(*counters()).where(self._is_surge).withColumns(
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        surges = stream.groupBy(self._window).agg(*counters()).where(self._is_surge)
+        alerts = surges.withColumns(
             {"window_start": F.col("window.start"), "negative_share": F.col("negatif") / F.col("total")}
         )
-        return for_each_result(alerts, "complete", self._result.replace, self.path, interval)
-
-    def read(self) -> DataFrame:
-        return self._result.read()
+        return for_each_result(alerts, "complete", self._store.replace, self.path, interval)
 
 
 class ProductSentiment(View):
@@ -169,40 +163,33 @@ class ProductSentiment(View):
     _STRETCH_BITS, _MAX_STRETCHES = 20, 32
 
     def __init__(self, spark: SparkSession, path: str, holdout: DataFrame | None = None):
-        super().__init__(spark, path)
         self._holdout = holdout
-        self._result = RunningResult(spark, path, self._SCHEMA, self._by_product)
+        self._by_product = _folded_by("product_id", F.sum, last_stored_at=F.max)
+        super().__init__(path, RunningResult(spark, path, self._SCHEMA, self._by_product))
 
-    @staticmethod
-    def _by_product(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("product_id").agg(
-            *(F.sum(name).alias(name) for name in _COUNTER_NAMES),
-            F.max("last_stored_at").alias("last_stored_at"),
-        )
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        if self._holdout is None:
+            raise ValueError("the holdout is needed to look up products")
+        readable = stream.where(F.col("score").isNotNull()).select("seq_no", "predicted_sentiment", "stored_at")
+        return for_each_batch(readable, self._add, self.path, interval)
+
+    def _add(self, batch: DataFrame, batch_no: int) -> None:
+        per_number = batch.groupBy("seq_no").agg(*counters(), F.max("stored_at").alias("last_stored_at"))
+        with cached(per_number):
+            products = self._holdout.where(self._near(per_number)).select("seq_no", "product_id")
+            looked_up = per_number.join(products, "seq_no", "left").drop("seq_no")
+            self._store.add(self._by_product(looked_up), batch_no)
 
     def _near(self, numbers: DataFrame) -> Column:
         bits = self._STRETCH_BITS
         stretches = numbers.select(F.shiftright("seq_no", bits)).distinct().take(self._MAX_STRETCHES + 1)
-        near = F.lit(len(stretches) > self._MAX_STRETCHES)
+        if len(stretches) > self._MAX_STRETCHES:
+            return F.lit(True)
+        near = F.lit(False)
         for (stretch,) in stretches:
             near |= F.col("seq_no").between(stretch << bits, ((stretch + 1) << bits) - 1)
         return near
 
-    def _add(self, batch: DataFrame, batch_no: int) -> None:
-        per_number = batch.groupBy("seq_no").agg(*counters(), F.max("stored_at").alias("last_stored_at"))
-        with cached(per_number):
-            products = self._holdout.where(self._near(per_number)).select("seq_no", "product_id")
-            self._result.add(self._by_product(per_number.join(products, "seq_no", "left")), batch_no)
-
-    def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
-        if self._holdout is None:
-            raise ValueError("the holdout is needed to look up products")
-        readable = stream.where(F.col("score").isNotNull()).select("seq_no", "predicted_sentiment", "stored_at")
-        return for_each_batch(readable, self._add, self.path, interval)
-
-    def read(self) -> DataFrame:
-        return self._result.read()
-
 
 class MessageAudit(View):
     """Throughput and faults of the review topic per ten minutes of ``sent_at``.
@@ -216,87 +203,65 @@ class MessageAudit(View):
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", schemas.TOPIC)
-        self._result = RunningResult(spark, f"{path}/windows", self._SCHEMA, self._by_window)
+        self._by_window = _folded_by("window_start", F.sum)
+        super().__init__(path, RunningResult(spark, f"{path}/windows", self._SCHEMA, self._by_window))
 
-    @classmethod
-    def _by_window(cls, rows: DataFrame) -> DataFrame:
-        counts = conform(rows, cls._SCHEMA)
-        return counts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        return for_each_batch(stream, self._add, self.path, interval)
 
     def _add(self, batch: DataFrame, batch_no: int) -> None:
         readable = F.col("readable")
+        faults = {
+            "n_unreadable": ~readable,
+            "n_bad_order": readable & parse_long(F.col("message_order")).isNull(),
+            "n_no_text": readable & (or_empty(F.col("message_text")) == ""),
+        }
         findings = decode_messages(batch).select(
-            "message_offset",
-            "sent_at",
-            F.when(~readable, F.col("payload")).alias("payload"),
             F.window("sent_at", "10 minutes")["start"].alias("window_start"),
             F.lit(1).alias("n_messages"),
             F.coalesce(F.octet_length("payload"), F.lit(0)).alias("n_bytes"),
-            (~readable).alias("n_unreadable"),
-            (readable & parse_long(F.col("message_order")).isNull()).alias("n_bad_order"),
-            (readable & (or_empty(F.col("message_text")) == "")).alias("n_no_text"),
+            *(fault.cast("int").alias(name) for name, fault in faults.items()),
+            F.when(~readable, F.struct(*batch.columns)).alias("unreadable"),
         )
         with cached(findings):
-            self.quarantine.append(findings.where("n_unreadable"), batch_no)
-            self._result.add(self._by_window(findings), batch_no)
-
-    def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
-        return for_each_batch(stream, self._add, self.path, interval)
-
-    def read(self) -> DataFrame:
-        return self._result.read()
+            self.quarantine.append(findings.where(F.col("n_unreadable") == 1).select("unreadable.*"), batch_no)
+            self._store.add(self._by_window(findings.drop("unreadable")), batch_no)
 
 
-class _OnePerNumber(View):
-    """A Parquet table with one row per ``seq_no``, into which every batch is merged.
+class FirstMessages(View):
+    """The review topic without resends: each integer ``order``'s message with the lowest offset.
 
-    The table is the only memory of the numbers seen, so it has no time limit and needs no state.
+    Every batch is merged into a Parquet table keyed by ``seq_no``. That table is the only memory of
+    the numbers seen, so it lasts across restarts and has no time limit.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, order: Sequence[Column], folded: Folds | None = None
-    ):
-        super().__init__(spark, path)
-        self._table = KeyedTable(spark, path, schema, "seq_no", order, folded)
-
-    @abstractmethod
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The batch with the table's columns."""
-
-    def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.merge(self._candidates(batch), batch_no)
-
-    def start(self, stream: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
-        return for_each_batch(stream, self._merge, self.path, interval)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+    _SCHEMA = "seq_no bigint, message_offset bigint, score string, message_text string"
 
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = DEFAULT_LAYOUT):
+        order = [F.col("message_offset")]
+        super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order, layout=layout))
 
-class FirstMessages(_OnePerNumber):
-    """The review topic without resends: each integer ``order``'s message with the lowest offset."""
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        numbered = decode_messages(stream).withColumn("seq_no", parse_long(F.col("message_order")))
+        return for_each_batch(conform(numbered, self._SCHEMA), self._store.merge, self.path, interval)
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = "seq_no bigint, message_offset bigint, score string, message_text string"
-        super().__init__(spark, path, schema, [F.col("message_offset")])
 
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        return decode_messages(batch).withColumn("seq_no", parse_long(F.col("message_order")))
+class CurrentPredictions(View):
+    """Each number's prediction with the latest ``stored_at``, and how many it has had.
 
+    Every batch is merged into a Parquet table keyed by ``seq_no``, so replays update its rows.
+    """
 
-class CurrentPredictions(_OnePerNumber):
-    """Each number's prediction with the latest ``stored_at``, and how many it has had."""
+    _SCHEMA = (
+        "seq_no bigint, stored_at timestamp, short_text string, score string, "
+        "predicted_sentiment string, sentiment_value int, n_versions bigint"
+    )
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "seq_no bigint, stored_at timestamp, short_text string, score string, "
-            "predicted_sentiment string, sentiment_value int, n_versions bigint"
-        )
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = DEFAULT_LAYOUT):
         ties = nulls_last("sentiment_value", "predicted_sentiment", "short_text", "score")
         order = [highest_first(F.unix_micros("stored_at")), *ties]
-        super().__init__(spark, path, schema, order, {"n_versions": F.sum})
+        super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order, {"n_versions": F.sum}, layout))
 
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        return batch.withColumn("n_versions", F.lit(1))
+    def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
+        return for_each_batch(stream.withColumn("n_versions", F.lit(1)), self._store.merge, self.path, interval)

@@ -31,6 +31,11 @@ def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path,
     run("live-page --table @predictions --out @page")
     assert spark.read.parquet(f"{tmp_path}/page").where("name = 'total'").first().amount == 12
 
+    for view in ("counters", "latest"):
+        run(f"view {view} --path @{view} --follow @predictions --drain")
+    run("live-page --views @counters @latest --out @quick_page")
+    assert tuples(spark.read.parquet(f"{tmp_path}/quick_page")) == tuples(spark.read.parquet(f"{tmp_path}/page"))
+
     run("view products --path @products --follow @predictions --holdout @results/test_set.parquet --drain")
     run("view products --path @products --out @by_product")
     assert sum(row["total"] for row in records(spark.read.parquet(f"{tmp_path}/by_product"))) == 12

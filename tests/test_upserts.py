@@ -3,15 +3,17 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.sources.upserts import KeyedTable, PartitionRewriter
+from starsift.sources.upserts import KeyedTable, Layout, PartitionRewriter
 from tests import awkward
 from tests.helpers import data_files, frame, tuples
 
 SCHEMA = "key bigint, rank int, seen bigint"
+LAYOUT = Layout(buckets=4, run_length=10)
+BUCKET = LAYOUT.column()
 
 
-def _table(spark, path):
-    return KeyedTable(spark, str(path), SCHEMA, "key", [F.col("rank")], {"seen": F.sum}, buckets=4, run_length=10)
+def _table(spark, path, layout=LAYOUT):
+    return KeyedTable(spark, str(path), SCHEMA, "key", [F.col("rank")], {"seen": F.sum}, layout)
 
 
 def _rows(spark, *keys, rank=5):
@@ -25,7 +27,7 @@ def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
     table.merge(_rows(spark, 11, 11, 12, None, rank=2), 1)
     assert tuples(table.read()) == [(1, 5, 1), (11, 2, 3), (12, 2, 1), (21, 5, 1)]
     replaced = before.items() - data_files(tmp_path).items()
-    assert {path.partition("/")[0] for path, _ in replaced} == {"bucket=1"}
+    assert {path.partition("/")[0] for path, _ in replaced} == {f"{BUCKET}=1"}
 
 
 def test_scattered_keys_make_no_more_partitions_than_buckets(spark, tmp_path):
@@ -33,7 +35,14 @@ def test_scattered_keys_make_no_more_partitions_than_buckets(spark, tmp_path):
     keys = sorted(set(awkward.NUMBERS))
     table.merge(_rows(spark, *keys), 0)
     assert [row[0] for row in tuples(table.read())] == keys
-    assert len(list(tmp_path.glob("bucket=*"))) <= 4
+    assert len(list(tmp_path.glob(f"{BUCKET}=*"))) <= 4
+
+
+def test_a_table_refuses_a_merge_under_another_layout(spark, tmp_path):
+    _table(spark, tmp_path).merge(_rows(spark, 11), 0)
+    with pytest.raises(ValueError, match="laid out"):
+        _table(spark, tmp_path, Layout(buckets=4, run_length=100)).merge(_rows(spark, 11), 1)
+    assert tuples(_table(spark, tmp_path).read()) == [(11, 5, 1)]
 
 
 def test_a_change_is_merged_only_once_even_by_a_new_process(spark, tmp_path):
@@ -46,7 +55,7 @@ def test_a_stop_that_destroys_a_partition_loses_nothing(spark, tmp_path, monkeyp
     _table(spark, tmp_path).merge(_rows(spark, 1, 2), 0)
 
     def stop_halfway(self, number):
-        shutil.rmtree(tmp_path / "bucket=0")
+        shutil.rmtree(tmp_path / f"{BUCKET}=0")
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
@@ -60,7 +69,7 @@ def test_a_stop_that_destroys_a_partition_loses_nothing(spark, tmp_path, monkeyp
 def test_a_half_staged_change_is_ignored_and_done_again(spark, tmp_path):
     table = _table(spark, tmp_path)
     table.merge(_rows(spark, 1), 0)
-    _rows(spark, 9).write.parquet(f"{tmp_path}/_changes/change=1/rows/bucket=0")
+    _rows(spark, 9).write.parquet(f"{tmp_path}/_changes/change=1/rows/{BUCKET}=0")
     assert table.next_change() == 1
     table.merge(_rows(spark, 12), 1)
     assert tuples(table.read()) == [(1, 5, 1), (12, 5, 1)]
