@@ -17,6 +17,7 @@ from starsift.jobs.export import ResultStore
 from starsift.jobs.train import train
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
 from starsift.session import build_session
+from starsift.sources.models import ModelStore
 from starsift.sources.review_csv import read_delivery, read_review_csv
 from starsift.sources.tables import read_table, replace_table, stream_files
 from starsift.sources.topics import open_topic
@@ -103,6 +104,11 @@ def _learn(spark, args) -> DataFrame:
     return learner.progress().orderBy("batch_no")
 
 
+def _promote(spark, args) -> None:
+    """Save what a learner has learned so far as the current model."""
+    ModelStore(spark, args.model).save(IncrementalLearner(spark, args.model, args.path).model())
+
+
 def _live_page(spark, args) -> DataFrame:
     """Build the live page from the stream's table, or from two live views of it."""
     if args.views:
@@ -192,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_score_table, "model", source, output)
     command(_backfill, "table model")
     command(_learn, "topic model path", pace, output)
+    command(_promote, "model path")
     page_source = command(_live_page, "", output).add_mutually_exclusive_group(required=True)
     page_source.add_argument("--table")
     page_source.add_argument("--views", nargs=2, metavar=("COUNTERS", "LATEST"))

@@ -10,11 +10,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
@@ -104,6 +106,36 @@ def train_on_reviews(
     return fit_model(build_corpus(reviews).where(split_name(seed) == TRAIN), settings)
 
 
+def weight_matrix(model: PipelineModel) -> np.ndarray:
+    """The regression's weights: a column per class, a row per bucket, and the intercepts last."""
+    regression = Stages(*model.stages).regression
+    return np.vstack([regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()])
+
+
+def with_weights(spark: SparkSession, model: PipelineModel, weights: np.ndarray) -> PipelineModel:
+    """The same model with another ``weight_matrix``.
+
+    MLlib makes regressions only by fitting. A fit whose lower and upper bounds coincide must return
+    just those values, so one placeholder row per class is enough.
+    """
+    buckets, classes = weights[:-1].shape
+    coefficients, intercepts = Matrices.dense(classes, buckets, weights[:-1].ravel()), Vectors.dense(weights[-1])
+    bounds = {
+        "lowerBoundsOnCoefficients": coefficients,
+        "upperBoundsOnCoefficients": coefficients,
+        "lowerBoundsOnIntercepts": intercepts,
+        "upperBoundsOnIntercepts": intercepts,
+    }
+    label = F.col("id").cast("double")
+    placeholders = spark.range(classes, numPartitions=1).select(
+        label.alias("label"), array_to_vector(F.array_repeat(label, buckets)).alias("features")
+    )
+    regression = LogisticRegression(family="multinomial", maxIter=0, **bounds).fit(placeholders)
+    for name in bounds:
+        regression.clear(regression.getParam(name))
+    return PipelineModel(list(Stages(*model.stages)._replace(regression=regression)))
+
+
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``prediction`` and the array ``probability`` to a table or stream with ``clean_text``."""
     return _tidied(model.transform(df))

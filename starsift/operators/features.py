@@ -14,6 +14,8 @@ from starsift.functions.numbers import total
 from starsift.functions.text import or_empty
 
 BUCKETS = 10_000
+# Tables with one row per bucket are collected and broadcast. This keeps them below 100 MB.
+MAX_BUCKETS = 2**20
 
 # A stop list of up to this many words travels with the tasks; a longer one is joined.
 INLINE_STOP_WORDS = 10_000
@@ -30,9 +32,15 @@ def stop_word_remover(words: Sequence[str] | None = None) -> StopWordsRemover:
     return remover if words is None else remover.setStopWords(list(words))
 
 
+def _checked(buckets: int) -> int:
+    if not 1 <= buckets <= MAX_BUCKETS:
+        raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, got {buckets}")
+    return buckets
+
+
 def term_counter(buckets: int = BUCKETS) -> HashingTF:
     """Counts tokens by hash bucket, which bounds the features without a vocabulary."""
-    return HashingTF(inputCol="kept_tokens", outputCol="term_counts", numFeatures=buckets)
+    return HashingTF(inputCol="kept_tokens", outputCol="term_counts", numFeatures=_checked(buckets))
 
 
 def token_rows(tokenized: DataFrame, *keys: str) -> DataFrame:
@@ -90,7 +98,7 @@ def with_bucket(rows: DataFrame, column: str, buckets: int = BUCKETS) -> DataFra
 
 def idf_table(counted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Every bucket's ``doc_freq`` among the N documents, and ``idf = ln((N + 1) / (doc_freq + 1))``."""
-    every_bucket = counted.sparkSession.range(buckets, numPartitions=1).select(
+    every_bucket = counted.sparkSession.range(_checked(buckets), numPartitions=1).select(
         F.col("id").cast("int").alias("bucket_no"), F.lit(0).alias("used")
     )
     uses = bucket_rows(counted).select("bucket_no", F.lit(1).alias("used"))

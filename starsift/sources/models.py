@@ -44,7 +44,13 @@ class ModelStore:
                 raise FileNotFoundError(f"no complete model in {self._versions.root.path}")
             time.sleep(_POLL_SECONDS)
         if self._loaded is None or self._loaded[0] != version:
-            log.info("loading model version %d from %s", version, self._versions.root.path)
-            reader = PipelineModel.read().session(self._spark)
-            self._loaded = (version, reader.load(self._versions[version].path))
+            self._loaded = (version, self.load_version(version))
         return self._loaded
+
+    def load_version(self, version: int) -> PipelineModel:
+        """The model of one version, whether or not it is still the current one."""
+        folder = self._versions[version]
+        if not folder.is_marked():
+            raise FileNotFoundError(f"no complete model in {folder.path}")
+        log.info("loading the model in %s", folder.path)
+        return PipelineModel.read().session(self._spark).load(folder.path)

@@ -1,5 +1,7 @@
 """Parquet tables with declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
@@ -16,6 +18,13 @@ def read_table(spark: SparkSession, path: str, schema: str, missing_ok: bool = F
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: str) -> DataFrame:
+    """Read any number of Parquet folders as one table."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
 def replace_table(df: DataFrame, path: str, schema: str | None = None) -> DataFrame:
     """Store ``df`` in place of whatever the table held, and return the stored table."""
     rows = conform(df, schema) if schema else df

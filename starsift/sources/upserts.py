@@ -5,7 +5,7 @@ first written in full beside the table and only then copied in, which can be rep
 Each table must have a single writer of such changes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +15,13 @@ from starsift.frames import conform
 from starsift.operators.ordering import Folds, first_per_key
 from starsift.session import cached
 from starsift.sources.folders import Folder, Numbered, OwnFolders
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_folders, read_table
 
 _APPLIED = "_APPLIED"
 
+# The keys of a merge of up to this many rows are broadcast; they take some tens of megabytes.
+BROADCAST_KEYS = 1_000_000
+
 
 class PartitionRewriter:
     """Replaces whole partitions of a table through numbered, staged changes."""
@@ -113,20 +116,30 @@ class KeyedTable:
         """The number for a change that has not been merged yet."""
         return self._rewriter.next_change()
 
-    def merge(self, rows: DataFrame, change: int) -> None:
+    def merge(self, rows: DataFrame, change: int, broadcast_keys: int = BROADCAST_KEYS) -> None:
         """Merge the rows as change number ``change``, unless the table already has it.
 
         Rows without a key are left out.
         """
         if change < self.next_change():
             return
-        with cached(self._with_bucket(self._winners(conform(rows, self._schema), self._key))) as incoming:
-            at_most_one_per_bucket = incoming.select(self._bucket).dropna().distinct().collect()
-            touched = F.col(self._bucket).isin([bucket for (bucket,) in at_most_one_per_bucket])
-            both = self._stored().unionByName(incoming).where(touched)
-            # No key has more than two rows here. One shuffle pairs them and lays out the new files.
-            in_key_order = both.repartitionByRange(self._bucket, self._key)
-            self._rewriter.replace(self._winners(in_key_order, self._bucket, self._key), change)
+        with cached(self._with_bucket(self._winners(conform(rows, self._schema), self._key))) as winners:
+            incoming = winners.dropna(subset=self._key)
+            keys_per_bucket = dict(incoming.groupBy(self._bucket).count().collect())
+            combine = self._patched if sum(keys_per_bucket.values()) <= broadcast_keys else self._resorted
+            self._rewriter.replace(combine(self._stored(keys_per_bucket), incoming), change)
+
+    def _patched(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """For few incoming rows: the stored rows that they leave alone are copied without a shuffle."""
+        keys = F.broadcast(incoming.select(self._key))
+        rivals = stored.join(keys, self._key, "left_semi").unionByName(incoming)
+        changed = self._winners(rivals, self._bucket, self._key).hint("rebalance", self._bucket)
+        return stored.join(keys, self._key, "left_anti").unionByName(changed)
+
+    def _resorted(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """For many: one shuffle pairs the at most two rows of each key and lays out the new files."""
+        in_key_order = stored.unionByName(incoming).repartitionByRange(self._bucket, self._key)
+        return self._winners(in_key_order, self._bucket, self._key)
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._bucket, self._layout.bucket(self._key))
@@ -134,8 +147,11 @@ class KeyedTable:
     def _winners(self, rows: DataFrame, *keys: str) -> DataFrame:
         return first_per_key(rows, keys, self._order, self._folded)
 
-    def _stored(self) -> DataFrame:
-        partitions = (name for name in Folder(self._spark, self._path).names() if not name.startswith(("_", ".")))
+    def _stored(self, buckets: Iterable[int]) -> DataFrame:
+        """The rows of these buckets. The files of the others are not even listed."""
+        table = Folder(self._spark, self._path)
+        partitions = {name for name in table.names() if not name.startswith(("_", "."))}
         if any(name.partition("=")[0] != self._bucket for name in partitions):
             raise ValueError(f"{self._path} is not laid out as {self._layout}")
-        return read_table(self._spark, self._path, self._stored_schema, missing_ok=True)
+        wanted = sorted(partitions & {f"{self._bucket}={bucket}" for bucket in buckets})
+        return self._with_bucket(read_folders(self._spark, [table / name for name in wanted], self._schema))

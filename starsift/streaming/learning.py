@@ -5,9 +5,8 @@ text steps and term weights stay as trained. Spark scores the rows and sums the
 those sums, one per bucket, leave the executors.
 """
 
-import json
-
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.frames import small_table, spread
 from starsift.functions.labels import CLASS_INDEXES, CLASS_NAMES, sent_class
-from starsift.model.classifier import Stages
+from starsift.model.classifier import Stages, weight_matrix, with_weights
 from starsift.operators.corpus import with_clean_text
 from starsift.operators.evaluation import log_loss
 from starsift.operators.features import vector_entries
@@ -25,28 +24,13 @@ from starsift.sources.models import ModelStore
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.sinks import BatchTable, RunningResult
 
-_WEIGHTS = "bucket_no int, " + ", ".join(f"w_{name} double" for name in CLASS_NAMES)
+_WEIGHTS = "base_version int, bucket_no int, " + ", ".join(f"w_{name} double" for name in CLASS_NAMES)
 _PREDICTIONS = (
     "message_offset bigint, seq_no bigint, label int, "
     "probability array<double>, frozen_probability array<double>"
 )
 
 
-def _class_scores(entries: Column, weights: np.ndarray) -> Column:
-    """Each class's weighted sum of the entries. ``weights`` has a row per bucket."""
-    # Passed as JSON, which Spark folds to a constant: a list would be sent number by number.
-    table = F.from_json(F.lit(json.dumps(weights.tolist())), "array<array<double>>")
-
-    def add_entry(scores: Column, entry: Column) -> Column:
-        return F.zip_with(scores, table[entry["bucket_no"]], lambda s, w: s + entry["value"] * w)
-
-    return F.aggregate(entries, F.lit([0.0] * len(CLASS_NAMES)), add_entry)
-
-
-def _softmax(scores: Column) -> Column:
-    return F.transform(scores, lambda own: 1 / sum(F.exp(scores[k] - own) for k in CLASS_INDEXES))
-
-
 def _most_likely(probability: str) -> Column:
     return F.array_position(probability, F.array_max(probability)) - 1
 
@@ -55,26 +39,34 @@ class IncrementalLearner:
     """Scores each batch with the weights so far, and then learns from its labelled messages.
 
     ``damping`` holds back buckets that few messages of a batch use. The weights after every batch
-    are stored, so a restart goes on from them and a repeated batch is not learned twice.
+    are stored, so a restart goes on from them and a repeated batch is not learned twice. They fit
+    only the model that they started from, so a learner stays with that version of the store.
     """
 
     def __init__(self, spark: SparkSession, model_path: str, path: str, damping: float = 20.0):
         self._spark, self._path, self._damping = spark, path, damping
-        _, self._model = ModelStore(spark, model_path).load()
-        regression = Stages(*self._model.stages).regression
-        # The intercepts are the weights of one more bucket, which every message uses once.
-        self._frozen = np.vstack([regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()])
         self._weights = RunningResult(spark, f"{path}/weights", _WEIGHTS)
         self.predictions = BatchTable(spark, f"{path}/predictions", _PREDICTIONS)
+        models = ModelStore(spark, model_path)
+        if resumed := self._weights.read().first():
+            self._base_version, self._base = resumed.base_version, models.load_version(resumed.base_version)
+        else:
+            self._base_version, self._base = models.load()
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
         """Follow a stream of topic messages."""
         return for_each_batch(messages, self._score_and_learn, self._path, interval)
 
     def weights(self, before: int | None = None) -> np.ndarray:
-        """The weights after the last batch, or the last one below ``before``."""
-        stored = self._weights.read(before).toArrow().sort_by("bucket_no").drop_columns("bucket_no")
-        return np.column_stack(stored.columns) if stored.num_rows else self._frozen
+        """The ``weight_matrix`` after the last batch, or the last one below ``before``."""
+        stored = self._weights.read(before).toArrow().sort_by("bucket_no")
+        if not stored.num_rows:
+            return weight_matrix(self._base)
+        return np.column_stack([stored[f"w_{name}"] for name in CLASS_NAMES])
+
+    def model(self) -> PipelineModel:
+        """The model as learned so far. Save it to a store to have the scoring jobs use it."""
+        return with_weights(self._spark, self._base, self.weights())
 
     def progress(self) -> DataFrame:
         """Per batch, how the updated and the frozen model did on messages that neither had seen."""
@@ -93,38 +85,39 @@ class IncrementalLearner:
         weights = self.weights(before=batch_no)
         with cached(self._scored(spread(messages), weights)) as scored:
             self.predictions.append(scored, batch_no)
-            learned = weights - self._step(scored.where(F.col("label").isNotNull()))
-        rows = ((bucket, *row) for bucket, row in enumerate(learned.tolist()))
+            learned = weights - self._step(scored.where(F.col("label").isNotNull()), len(weights))
+        rows = ((self._base_version, bucket, *row) for bucket, row in enumerate(learned.tolist()))
         self._weights.replace(small_table(self._spark, rows, _WEIGHTS), batch_no)
 
     def _scored(self, messages: DataFrame, weights: np.ndarray) -> DataFrame:
-        frozen = self._model.transform(with_clean_text(decode_messages(messages), "message_text"))
-        intercept = F.struct(F.lit(len(weights) - 1).alias("bucket_no"), F.lit(1.0).alias("value"))
-        featured = frozen.select(
+        frozen = self._base.transform(with_clean_text(decode_messages(messages), "message_text")).select(
             "message_offset",
             "seq_no",
             sent_class(F.col("score")).alias("label"),
             vector_to_array("probability").alias("frozen_probability"),
-            F.array_append(vector_entries("features"), intercept).alias("entries"),
+            "features",
         )
-        scored = featured.withColumn("scores", _class_scores(F.col("entries"), weights))
-        return scored.withColumn("probability", _softmax(F.col("scores"))).drop("scores")
+        updated = Stages(*with_weights(self._spark, self._base, weights).stages).regression
+        return updated.transform(frozen).select(*frozen.columns, vector_to_array("probability").alias("probability"))
 
-    def _step(self, labelled: DataFrame) -> np.ndarray:
+    def _step(self, labelled: DataFrame, n_weights: int) -> np.ndarray:
         """The batch's gradient, divided for each bucket by an upper bound on the loss's curvature.
 
         With that bound no step can raise the batch's loss, whatever the batch's size, so there is no
         learning rate to tune.
         """
+        # The intercepts are the weights of one more bucket, which every message uses once.
+        intercept = F.struct(F.lit(n_weights - 1).alias("bucket_no"), F.lit(1.0).alias("value"))
         errors = [F.col("probability")[k] - (F.col("label") == k).cast("int") for k in CLASS_INDEXES]
         row_mass = F.aggregate("entries", F.lit(0.0), lambda mass, entry: mass + entry["value"])
         one_per_bucket = (
-            labelled.select("entries", F.array(row_mass / 2, *errors).alias("factors"))
+            labelled.withColumn("entries", F.array_append(vector_entries("features"), intercept))
+            .select("entries", F.array(row_mass / 2, *errors).alias("factors"))
             .select("factors", F.inline("entries"))
             .groupBy("bucket_no")
             .agg(*(F.sum(F.col("value") * F.col("factors")[i]) for i in range(len(errors) + 1)))
         )
-        step = np.zeros_like(self._frozen)
-        for bucket, curvature, *gradient in one_per_bucket.collect():
-            step[bucket] = np.array(gradient) / (curvature + self._damping)
+        buckets, curvature, *gradient = (column.to_numpy() for column in one_per_bucket.toArrow().columns)
+        step = np.zeros((n_weights, len(errors)))
+        step[buckets] = np.column_stack(gradient) / (curvature + self._damping)[:, None]
         return step

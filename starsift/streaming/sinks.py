@@ -6,10 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.frames import conform, empty_table
+from starsift.frames import conform
 from starsift.operators.messages import encode_feed
 from starsift.sources.folders import Folder, Numbered, OwnFolders
-from starsift.sources.tables import read_table
+from starsift.sources.tables import read_folders, read_table
 from starsift.sources.topics import Topic
 from starsift.sources.upserts import PartitionRewriter
 from starsift.streaming.runner import last_finished_batch, stream_id
@@ -120,6 +120,4 @@ class RunningResult:
         return complete if snapshot is None else [self._snapshots[snapshot], *complete]
 
     def _read(self, folders: list[Folder]) -> DataFrame:
-        if not folders:
-            return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(folder.path for folder in folders))
+        return read_folders(self._spark, folders, self._schema)

@@ -3,14 +3,15 @@ import json
 import numpy as np
 import pytest
 
-from starsift.model.classifier import ModelSettings, fit_model
+from starsift.jobs.score import score_reviews
+from starsift.model.classifier import ModelSettings, fit_model, weight_matrix, with_weights
 from starsift.operators.corpus import build_corpus
 from starsift.plans import scoring
 from starsift.sources.models import ModelStore
 from starsift.sources.topics import FolderTopic
 from starsift.streaming.learning import IncrementalLearner
 from starsift.streaming.runner import DRAIN
-from tests.helpers import forget_last_batch, frame, records, reviews_of
+from tests.helpers import forget_last_batch, frame, records, reviews_of, tuples
 
 BUCKETS = 256
 
@@ -68,6 +69,27 @@ def test_a_new_word_is_learned_after_it_was_first_scored(spark, small_model, tmp
     assert batches[0]["log_loss"] > batches[1]["log_loss"] > batches[2]["log_loss"]
 
 
+def test_given_weights_survive_saving_and_loading_exactly(spark, small_model, tmp_path):
+    weights = np.random.default_rng(1).normal(size=(BUCKETS + 1, 3))
+    store = ModelStore(spark, str(tmp_path))
+    store.save(with_weights(spark, small_model[0], weights))
+    np.testing.assert_array_equal(weight_matrix(store.load()[1]), weights)
+
+
+def test_a_learner_stays_with_its_first_model_and_hands_on_what_it_learned(spark, small_model, tmp_path):
+    model_path = str(tmp_path / "model")
+    store = ModelStore(spark, model_path)
+    store.save(small_model[0])
+    _learn(spark, model_path, tmp_path, [("0", "yuck"), ("2", "tasty")] * 50)
+    store.save(fit_model(build_corpus(reviews_of(spark, [("5", "yuck"), ("1", "tea")])), ModelSettings(BUCKETS // 2)))
+    _learn(spark, model_path, tmp_path, [("0", "yuck"), ("2", "tasty")] * 50)
+    learner = _learn(spark, model_path, tmp_path, [(None, "unlabelled")])
+
+    store.save(learner.model())
+    scored = score_reviews(reviews_of(spark, [("5", "Yuck!"), ("1", "Tasty.")]), model_path)
+    assert tuples(scored.select("review_text", "predicted_sentiment")) == [("Tasty.", "positif"), ("Yuck!", "negatif")]
+
+
 def test_learning_lowers_the_loss_on_messages_not_yet_seen(spark, data_dir):
     batches = records(scoring.stream_incremental_training(spark, data_dir))
     assert len(batches) == 5 and sum(batch["n_messages"] for batch in batches) == 1500

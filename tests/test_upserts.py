@@ -3,7 +3,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.sources.upserts import KeyedTable, Layout, PartitionRewriter
+from starsift.sources.upserts import BROADCAST_KEYS, KeyedTable, Layout, PartitionRewriter
 from tests import awkward
 from tests.helpers import data_files, frame, tuples
 
@@ -20,16 +20,25 @@ def _rows(spark, *keys, rank=5):
     return frame(spark, [(key, rank, 1) for key in keys], SCHEMA)
 
 
-def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS, 1], ids=["few", "many"])
+def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path, broadcast_keys):
     table = _table(spark, tmp_path)
-    table.merge(_rows(spark, 1, 11, 21), 0)
+    table.merge(_rows(spark, 1, 11, 13, 21), 0, broadcast_keys)
     before = data_files(tmp_path)
-    table.merge(_rows(spark, 11, 11, 12, None, rank=2), 1)
-    assert tuples(table.read()) == [(1, 5, 1), (11, 2, 3), (12, 2, 1), (21, 5, 1)]
+    table.merge(_rows(spark, 11, 11, 12, None, rank=2), 1, broadcast_keys)
+    assert tuples(table.read()) == [(1, 5, 1), (11, 2, 3), (12, 2, 1), (13, 5, 1), (21, 5, 1)]
     replaced = before.items() - data_files(tmp_path).items()
     assert {path.partition("/")[0] for path, _ in replaced} == {f"{BUCKET}=1"}
 
 
+def test_a_merge_without_keys_changes_nothing(spark, tmp_path):
+    table = _table(spark, tmp_path)
+    table.merge(_rows(spark, None), 0)
+    table.merge(_rows(spark, 1), 1)
+    table.merge(_rows(spark, None), 2)
+    assert tuples(table.read()) == [(1, 5, 1)]
+
+
 def test_scattered_keys_make_no_more_partitions_than_buckets(spark, tmp_path):
     table = _table(spark, tmp_path)
     keys = sorted(set(awkward.NUMBERS))
