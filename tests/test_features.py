@@ -8,6 +8,11 @@ from starsift.sources.tables import open_table
 from tests.helpers import frame, records, tuples
 
 
+def test_the_number_of_buckets_is_bounded():
+    with pytest.raises(ValueError, match="buckets"):
+        features.term_counter(features.MAX_BUCKETS + 1)
+
+
 def _tokenized(spark, awkward_dir):
     return features.tokenizer().transform(with_clean_text(open_table(spark, awkward_dir, "reviews")))
 
