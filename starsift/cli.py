@@ -10,11 +10,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import plans, schemas
+from starsift.frames import spread
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.jobs import ingest, pages, publish, score
 from starsift.jobs.deploy import deploy
 from starsift.jobs.export import ResultStore
-from starsift.jobs.train import train
+from starsift.jobs.train import stage_reviews, train
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
 from starsift.session import build_session
 from starsift.sources.models import ModelStore
@@ -57,6 +58,11 @@ def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_table(spark, args.reviews, schemas.REVIEWS)
 
 
+def _training_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    reviews = _reviews(spark, args)
+    return stage_reviews(reviews) if args.csv else spread(reviews, "review_id")
+
+
 def _training_options(args: argparse.Namespace) -> dict:
     settings = ModelSettings(args.buckets, args.iterations, args.regularisation)
     return {"settings": settings, "seed": args.seed, "export_limit": args.export_limit}
@@ -64,12 +70,12 @@ def _training_options(args: argparse.Namespace) -> dict:
 
 def _train(spark, args) -> DataFrame:
     """Train, evaluate and save the model, and replace the result tables."""
-    return train(_reviews(spark, args), args.model, args.results, **_training_options(args))
+    return train(_training_reviews(spark, args), args.model, args.results, **_training_options(args))
 
 
 def _deploy(spark, args) -> DataFrame:
     """Train, publish the holdout, score it as a stream and build both pages."""
-    deployment = deploy(_reviews(spark, args), args.root, **_training_options(args))
+    deployment = deploy(_training_reviews(spark, args), args.root, **_training_options(args))
     return pages.build_live_page(spark, deployment.predictions_path)
 
 
@@ -89,7 +95,7 @@ def _score(spark, args) -> None:
 
 def _score_table(spark, args) -> DataFrame:
     """Score every review of a table or export."""
-    return score.score_reviews(_reviews(spark, args), args.model)
+    return score.score_reviews(spread(_reviews(spark, args), "review_id"), args.model)
 
 
 def _backfill(spark, args) -> None:

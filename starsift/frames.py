@@ -5,9 +5,11 @@ from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _ROWS_WORTH_A_TASK = 4_000
+_AMPLE_SPLITS_PER_CORE = 4
 
 
 @cache
@@ -38,12 +40,15 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share out a scan that has too few splits to keep the cores busy, ahead of costly work per row.
+    """Share out a scan that would leave most cores idle, ahead of costly work per row.
 
-    A large table has more splits than the cluster has cores, and is returned as it is.
+    Splits are a poor guide: all rows of a Parquet row group fall to one of them. So the rows of each
+    are counted, and shuffled if that at least halves the longest task. A large table has ample
+    splits, and is returned unexamined.
     """
-    splits, cores = scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * splits > cores:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > _AMPLE_SPLITS_PER_CORE * cores:
         return scan
-    tasks = min(cores, scan.count() // _ROWS_WORTH_A_TASK)
-    return scan.repartition(tasks, *keys) if tasks > splits else scan
+    sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = min(cores, sum(sizes) // _ROWS_WORTH_A_TASK)
+    return scan.repartition(tasks, *keys) if tasks and max(sizes) >= 2 * sum(sizes) / tasks else scan

@@ -114,5 +114,5 @@ def backfill(spark: SparkSession, table_path: str, model_path: str) -> DataFrame
         "sentiment_value": F.col("prediction"),
         "model_version": F.lit(version),
     }
-    table.rewrite(lambda rows: score_text(model, rows, "short_text").withColumns(updates))
+    table.rewrite(lambda rows: score_text(model, spread(rows), "short_text").withColumns(updates))
     return table.read()

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.frames import spread
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.jobs.export import ResultStore, export_results
@@ -12,7 +11,7 @@ from starsift.operators.corpus import TEST, TRAIN, VALIDATION, build_corpus, in_
 from starsift.session import cached, scratch_folder
 from starsift.sources.models import ModelStore
 from starsift.sources.review_csv import read_review_csv
-from starsift.sources.tables import read_table
+from starsift.sources.tables import replace_table
 
 
 def train(
@@ -25,13 +24,11 @@ def train(
 ) -> DataFrame:
     """Fit the model to the training split, save it and replace the three result tables.
 
-    Returns the stored metrics row with ``corpus_size`` and ``exported_rows``.
+    Returns the stored metrics row with ``corpus_size`` and ``exported_rows``. The reviews are scanned
+    once per split, and each text is cleaned once; ``stage_reviews`` first if they are dear to scan.
     """
     spark = reviews.sparkSession
-    # The input is parsed and cleaned once. Each later step reads only the splits that it needs.
-    corpus_path = scratch_folder(spark, "corpus")
-    with_split(build_corpus(reviews), seed).write.partitionBy("split").parquet(corpus_path)
-    corpus = spread(read_table(spark, corpus_path, schemas.SPLIT_CORPUS), "review_id")
+    corpus = with_split(build_corpus(reviews), seed)
     training = corpus.where(in_split(TRAIN))
 
     model = fit_model(training, settings)
@@ -52,8 +49,17 @@ def train(
     )
 
 
+def stage_reviews(reviews: DataFrame) -> DataFrame:
+    """The fields that training needs, read once into a Parquet table in the shared folder.
+
+    A CSV file may have to be parsed by a single task, so that task is given nothing else to do.
+    """
+    needed = reviews.select("review_id", "product_id", "score", "review_time", "review_text")
+    return spread(replace_table(needed, scratch_folder(reviews.sparkSession, "reviews")), "review_id")
+
+
 def train_from_csv(
     spark: SparkSession, csv_path: str, model_path: str, results_path: str, **options
 ) -> DataFrame:
     """``train`` on review CSV files with a header."""
-    return train(read_review_csv(spark, csv_path), model_path, results_path, **options)
+    return train(stage_reviews(read_review_csv(spark, csv_path)), model_path, results_path, **options)

@@ -63,5 +63,5 @@ def class_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_term_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how much of the topic's text uses terms that the corpus never had."""
-    messages = decode_messages(open_table(spark, data_dir, "review_messages"))
+    messages = decode_messages(open_texts(spark, data_dir, "review_messages"))
     return vocabulary.unseen_term_rate(messages, build_corpus(open_texts(spark, data_dir)))

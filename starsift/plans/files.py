@@ -20,7 +20,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivery's records, quarantine its malformed lines, and say what each line was."""
     folder = scratch_folder(spark, "delivery")
-    lines = open_table(spark, data_dir, "review_lines")
+    lines = open_texts(spark, data_dir, "review_lines")
     parsed = ingest.ingest_delivery(lines, f"{folder}/records", f"{folder}/quarantine")
     return parsed.select("line_id", "status", "raw_id", *_SHOWN_FIELDS)
 
@@ -29,6 +29,6 @@ def merge_review_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivery into a copy of the reviews, and return the merged table."""
     folder = scratch_folder(spark, "merge")
     ingest.load_reviews(open_table(spark, data_dir, "reviews"), f"{folder}/reviews")
-    lines = open_table(spark, data_dir, "review_lines")
+    lines = open_texts(spark, data_dir, "review_lines")
     merged = ingest.merge_delivery(lines, f"{folder}/reviews", f"{folder}/quarantine")
     return merged.select("review_id", "origin", "product_id", "score", "review_time", "review_text")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from starsift.jobs import publish
 from starsift.operators import messages, replay
 from starsift.session import scratch_folder
-from starsift.sources.tables import open_table, table_path
+from starsift.sources.tables import open_table, open_texts, table_path
 from starsift.sources.topics import FolderTopic
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message with its five fields, its integer order and the stream's coarse label."""
-    return messages.decode_messages(open_table(spark, data_dir, "review_messages")).select(
+    return messages.decode_messages(open_texts(spark, data_dir, "review_messages")).select(
         "message_offset",
         "readable",
         "message_id",

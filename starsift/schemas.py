@@ -14,8 +14,7 @@ DELIVERED_REVIEWS = (
 STOP_WORDS = "word string"
 
 CORPUS = "review_id bigint, clean_text string, label double, product_id string, review_time string"
-SPLIT_CORPUS = f"{CORPUS}, split string"
-SCORED_REVIEWS = f"{SPLIT_CORPUS}, prediction double, probability array<double>"
+SCORED_REVIEWS = f"{CORPUS}, split string, prediction double, probability array<double>"
 
 TEST_SET = "seq_no bigint, clean_text string, label double, product_id string, review_time string"
 TEST_PREDICTIONS = (

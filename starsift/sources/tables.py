@@ -63,8 +63,9 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def open_texts(spark: SparkSession, data_dir: str, name: str = "reviews") -> DataFrame:
-    """A table of reviews whose texts are about to be processed, spread over all cores."""
-    return spread(open_table(spark, data_dir, name), "review_id")
+    """A table whose texts are about to be processed, spread over all cores by its leading id."""
+    table = open_table(spark, data_dir, name)
+    return spread(table, table.columns[0])
 
 
 def open_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
-from starsift.frames import conform
+from starsift.frames import spread
 from starsift.functions.labels import sent_class
 from starsift.functions.numbers import parse_long, total
 from starsift.functions.text import or_empty
@@ -217,7 +217,7 @@ class MessageAudit(View):
             "n_bad_order": readable & parse_long(F.col("message_order")).isNull(),
             "n_no_text": readable & (or_empty(F.col("message_text")) == ""),
         }
-        findings = decode_messages(batch).select(
+        findings = decode_messages(spread(batch)).select(
             F.window("sent_at", "10 minutes")["start"].alias("window_start"),
             F.lit(1).alias("n_messages"),
             F.coalesce(F.octet_length("payload"), F.lit(0)).alias("n_bytes"),
@@ -243,8 +243,11 @@ class FirstMessages(View):
         super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order, layout=layout))
 
     def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
-        numbered = decode_messages(stream).withColumn("seq_no", parse_long(F.col("message_order")))
-        return for_each_batch(conform(numbered, self._SCHEMA), self._store.merge, self.path, interval)
+        return for_each_batch(stream, self._add, self.path, interval)
+
+    def _add(self, batch: DataFrame, batch_no: int) -> None:
+        decoded = decode_messages(spread(batch))
+        self._store.merge(decoded.withColumn("seq_no", parse_long(F.col("message_order"))), batch_no)
 
 
 class CurrentPredictions(View):
