@@ -5,12 +5,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift import schemas
 from starsift.frames import small_table
 from starsift.functions.labels import CLASS_NAMES, class_name
 from starsift.functions.rows import as_rows
 from starsift.model.classifier import Stages
-from starsift.operators.features import drop_stop_terms, with_bucket
+from starsift.operators.features import with_bucket
 from starsift.operators.ordering import top_rows_per_group
 from starsift.operators.vocabulary import terms_used
 
@@ -43,10 +42,10 @@ def strongest_terms(
 ) -> DataFrame:
     """The terms that push hardest toward each class, of those in ``min_percent`` of the reviews."""
     n_corpus = corpus.agg(F.count("*")).scalar()
-    listed = Stages(*model.stages).remover.getStopWords()
-    stop_words = small_table(corpus.sparkSession, [(word,) for word in listed], schemas.STOP_WORDS)
+    stop_words = [word.lower() for word in Stages(*model.stages).remover.getStopWords()]
     common = (
-        drop_stop_terms(terms_used(corpus), "term", stop_words)
+        terms_used(corpus)
+        .where(~F.col("term").isin(stop_words))
         .groupBy("term")
         .agg(F.count("*").alias("n_reviews"))
         .where(F.col("n_reviews") * 100 >= n_corpus * min_percent)

@@ -50,22 +50,35 @@ def token_rows(tokenized: DataFrame, *keys: str) -> DataFrame:
     return exploded.where(F.col("token_no").isNotNull())
 
 
-def drop_stop_terms(rows: DataFrame, column: str, stop_words: DataFrame) -> DataFrame:
+def _listed_words(stop_words: DataFrame, column: str) -> DataFrame:
+    return stop_words.select(F.lower("word").alias(column))
+
+
+def _short_list(stop_words: DataFrame, limit: int) -> list[str] | None:
+    """The lower-cased words, or None if there are more than ``limit``."""
+    words = [word for (word,) in _listed_words(stop_words, "word").take(limit + 1)]
+    return words if len(words) <= limit else None
+
+
+def drop_stop_terms(
+    rows: DataFrame, column: str, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
+) -> DataFrame:
     """The rows whose lower-case ``column`` is not on the stop list."""
-    return rows.join(stop_words.select(F.lower("word").alias(column)), column, "left_anti")
+    if (words := _short_list(stop_words, inline_limit)) is not None:
+        return rows.where(~F.col(column).isin(words))
+    return rows.join(_listed_words(stop_words, column), column, "left_anti").select(*rows.columns)
 
 
 def remove_stop_words(
     tokenized: DataFrame, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
 ) -> DataFrame:
     """Add ``kept_tokens``: each review's tokens without the listed words, in order, with repeats."""
-    words = [row.word for row in stop_words.select("word").limit(inline_limit + 1).collect()]
-    if len(words) <= inline_limit:
+    if (words := _short_list(stop_words, inline_limit)) is not None:
         return stop_word_remover(words).transform(tokenized)
 
     # A review brings each token once, and common ones are spread by adaptive skew handling.
     used = tokenized.select("review_id", F.explode(F.array_distinct("tokens")).alias("token"))
-    listed = used.join(stop_words.select(F.lower("word").alias("token")), "token", "left_semi")
+    listed = used.join(_listed_words(stop_words, "token"), "token", "left_semi")
     per_review = listed.groupBy("review_id").agg(F.collect_list("token").alias("_listed"))
     kept = F.filter("tokens", lambda token: ~F.array_contains("_listed", token).eqNullSafe(True))
     return tokenized.join(per_review, "review_id", "left").withColumn("kept_tokens", kept).drop("_listed")

@@ -1,8 +1,9 @@
 """Estimates from mergeable sketches: one scan, fixed memory, and no shuffle of the rows."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.frames import small_table
@@ -22,8 +23,6 @@ _REGISTER_BITS = 14
 _TRACKED_ITEMS = 10_000
 # The tasks' sketches are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 128
-# Percentiles are off by at most one in this many ranks.
-_PERCENTILE_ACCURACY = 10_000
 
 
 def _merge_group() -> Column:
@@ -82,7 +81,8 @@ def distinct_reach(reviews: DataFrame) -> DataFrame:
     """
     cells = (
         usable_reviews(reviews)
-        .groupBy(review_year(F.col("review_time")).alias("year"), "label")
+        .select("label", "product_id", "user_id", review_year(F.col("review_time")).alias("year"), _merge_group())
+        .groupBy("year", "label", "merge_group")
         .agg(
             F.count("*").alias("n"),
             _distinct_sketch("product_id").alias("products"),
@@ -103,7 +103,8 @@ def vocabulary_size(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
     occurrences = corpus.select("label", F.explode(terms(F.col("clean_text"))).alias("term"))
     classes = (
         drop_stop_terms(occurrences, "term", stop_words)
-        .groupBy("label")
+        .select("label", "term", _merge_group())
+        .groupBy("label", "merge_group")
         .agg(F.count("*").alias("n"), _distinct_sketch("term").alias("terms"))
         .withColumn("sentiment", class_name(F.col("label")))
     )
@@ -114,18 +115,24 @@ def vocabulary_size(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
     return totals.select(_or_all("sentiment"), "n_occurrences", "est_terms")
 
 
-def length_quantiles(reviews: DataFrame) -> DataFrame:
-    """Per class: estimated percentiles of the raw text length, and how many the stream would cut."""
-    percents = (50, 90, 99)
-    lengths = usable_reviews(reviews).select("label", F.length(or_empty(F.col("review_text"))).alias("length"))
-    classes = lengths.groupBy("label").agg(
-        F.count("*").alias("n_reviews"),
-        F.count_if(F.col("length") > STREAM_TEXT_LENGTH).alias(f"n_over_{STREAM_TEXT_LENGTH}"),
-        F.max("length").alias("max_length"),
-        F.percentile_approx("length", [p / 100 for p in percents], _PERCENTILE_ACCURACY).alias("at"),
+def length_quantiles(reviews: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per class: percentiles of the raw text length, and how many texts the stream would cut.
+
+    The summary here is a count per length. It is as small as a quantile sketch, but exact, and the
+    tasks' counts are added up by all reducers rather than by one for each class.
+    """
+    length, n = F.col("length"), F.col("n")
+    histogram = (
+        usable_reviews(reviews)
+        .groupBy("label", F.length(or_empty(F.col("review_text"))).alias("length"))
+        .agg(F.count("*").alias("n"))
     )
-    return classes.select(
-        class_name(F.col("label")).alias("sentiment"),
-        *classes.columns[1:-1],
-        *(F.get("at", position).alias(f"p{percent}") for position, percent in enumerate(percents)),
+    in_class = Window.partitionBy("label")
+    percent_up_to = 100 * F.sum(n).over(in_class.orderBy(length)) / F.sum(n).over(in_class)
+    classes = histogram.withColumn("percent_up_to", percent_up_to).groupBy("label").agg(
+        F.sum(n).alias("n_reviews"),
+        total(F.when(length > STREAM_TEXT_LENGTH, n)).alias(f"n_over_{STREAM_TEXT_LENGTH}"),
+        F.max(length).alias("max_length"),
+        *(F.min(F.when(F.col("percent_up_to") >= percent, length)).alias(f"p{percent}") for percent in percents),
     )
+    return classes.select(class_name(F.col("label")).alias("sentiment"), *classes.columns[1:])

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, CountVectorizer, Tokenizer
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASS_NAMES
+from starsift.jobs.score import score_reviews
 from starsift.model.classifier import ModelSettings, fit_model, score, score_text, train_on_reviews
 from starsift.operators.corpus import build_corpus, with_split
 from starsift.plans import features, training
@@ -125,6 +126,18 @@ def test_only_a_complete_model_becomes_the_current_one(spark, model, tmp_path):
     assert loaded.stages[4].coefficientMatrix == model.stages[4].coefficientMatrix
 
 
+def test_a_pipeline_trained_elsewhere_can_be_served(spark, tmp_path):
+    reviews = reviews_of(spark, [("1", "Stale!"), ("3", "Okay"), ("5", "Tasty.")])
+    stages = [
+        Tokenizer(inputCol="clean_text", outputCol="words"),
+        CountVectorizer(inputCol="words", outputCol="bag"),
+        LogisticRegression(featuresCol="bag", maxIter=2),
+    ]
+    ModelStore(spark, str(tmp_path)).save(Pipeline(stages=stages).fit(build_corpus(reviews)))
+    scored = score_reviews(reviews, str(tmp_path)).select("score", "predicted_sentiment")
+    assert tuples(scored) == [("1", "negatif"), ("3", "neutre"), ("5", "positif")]
+
+
 def test_product_sentiment_counts_the_models_predictions(spark, awkward_dir):
     reviews = open_table(spark, awkward_dir, "reviews")
     star_classes = {"1": 0, "2": 0, "3": 1, "4": 2, "5": 2}

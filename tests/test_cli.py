@@ -40,6 +40,10 @@ def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path,
     run("view products --path @products --out @by_product")
     assert sum(row["total"] for row in records(spark.read.parquet(f"{tmp_path}/by_product"))) == 12
 
+    run("learn --topic @topic --model @model --path @learner --drain")
+    run("promote --model @model --path @learner")
+    assert (tmp_path / "model" / "version=2" / "_SUCCESS").exists()
+
     run("score-table --csv @export --model @model --out @scored")
     scored = spark.read.parquet(f"{tmp_path}/scored").select("score", "predicted_sentiment").distinct()
     assert tuples(scored) == [("1", "negatif"), ("5", "positif")]

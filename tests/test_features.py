@@ -30,6 +30,11 @@ def test_a_long_stop_list_is_joined_with_the_same_result(spark, awkward_dir, wor
     assert tuples(joined.select(*inlined.columns)) == tuples(inlined)
     assert any(row["kept_tokens"] != row["tokens"] for row in records(joined))
 
+    tokens = features.token_rows(tokenized, "review_id")
+    kept = [row for row in tuples(tokens) if row[-1] not in {word.lower() for word in words}]
+    for inline_limit in (1, len(words)):
+        assert tuples(features.drop_stop_terms(tokens, "token", stop_words, inline_limit)) == kept
+
 
 def test_the_idf_table_holds_the_weights_that_the_model_fits(spark, awkward_dir):
     documents = with_clean_text(open_table(spark, awkward_dir, "reviews"))
