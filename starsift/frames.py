@@ -18,9 +18,9 @@ def _column_types(schema: str) -> dict[str, str]:
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in the given schema."""
+    """No rows, in the given schema. The optimizer sees that, and drops joins and unions with it."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in _column_types(schema).items())
-    return spark.range(0).selectExpr(*nulls)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -66,10 +66,11 @@ def counted_corpus(
     """``label``, ``term_counts`` and the ``kept`` columns, cached inside the block.
 
     A fit reads its rows three times and model selection fits often. Tokenizing is the dearest
-    step, so it is done once for all of them.
+    step, so it is done once for all of them, and before any two can race to do it.
     """
     counted = PipelineModel(settings.text_steps()).transform(corpus)
     with cached(counted.select("label", "term_counts", *kept)) as rows:
+        rows.count()
         yield rows
 
 

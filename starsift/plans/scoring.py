@@ -42,8 +42,10 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leanest scoring stream: the model inside the streaming plan, straight into a file sink."""
     table = scratch_folder(spark, "streaming_predictions")
     model = train_on_reviews(open_texts(spark, data_dir))
-    scored = score_messages(model, open_stream(spark, data_dir, "review_messages"))
-    append_to_table(scored, table, DRAIN).awaitTermination()
+    # A streaming plan cannot look at a batch's splits first, so it always deals the messages out.
+    cores = spark.sparkContext.defaultParallelism
+    messages = open_stream(spark, data_dir, "review_messages").repartition(cores, "message_offset")
+    append_to_table(score_messages(model, messages), table, DRAIN).awaitTermination()
     return read_table(spark, table, schemas.SCORED_MESSAGES).drop("stored_at", "model_version")
 
 

@@ -20,13 +20,13 @@ log = logging.getLogger(__name__)
 _GRACE_BATCHES = 60
 
 
-def _write_once(rows: DataFrame, folder: Folder) -> None:
+def _write_once(rows: DataFrame, folder: Folder) -> bool:
+    """Store the rows unless the folder is complete already, and say whether they were stored now."""
     if folder.is_marked():
-        # The rows are stored already, but a stateful stream advances only if they are computed.
-        rows.write.format("noop").mode("overwrite").save()
-        return
+        return False
     rows.write.mode("overwrite").parquet(folder.path)
     folder.mark()
+    return True
 
 
 class BatchTable:
@@ -39,7 +39,7 @@ class BatchTable:
         self._batches = Numbered(self._folder, "batch_no")
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch, unless it is there already, and return it as stored."""
+        """Store a batch of a stateless stream, unless it is there already, and return it as stored."""
         _write_once(conform(rows, self._schema), self._batches[batch_no])
         return read_table(self._spark, self._batches[batch_no].path, self._schema)
 
@@ -107,7 +107,9 @@ class RunningResult:
         return self._fold(self._read(self._current(before)))
 
     def _write(self, rows: DataFrame, folder: Folder, batch_no: int) -> None:
-        _write_once(conform(rows, self._schema), self._own.claim(folder, age=batch_no))
+        if not _write_once(conform(rows, self._schema), self._own.claim(folder, age=batch_no)):
+            # The rows are stored already, but a stateful stream advances only if they are computed.
+            rows.write.format("noop").mode("overwrite").save()
 
     def _current(self, before: int | None) -> list[Folder]:
         snapshot = self._snapshots.latest(before)
