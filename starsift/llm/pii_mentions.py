@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.rows import KEY, keyed_texts
+from starsift.llm.rows import KEY, computed_once, keyed_texts
 
 # The kinds with a fixed format, in the order in which spans with the same start are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -63,7 +63,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         gaps, values = F.split("text", _PATTERNS[kind]), F.regexp_extract_all("text", F.lit(_PATTERNS[kind]), 0)
         return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), values.alias("value")).alias("found"))
 
-    by_kind = texts.select(*KEY, F.inline(F.array(*map(scan, KINDS))))
+    by_kind = computed_once(texts).select(*KEY, F.inline(F.array(*map(scan, KINDS))))
     matches = by_kind.select(*KEY, "kind", F.posexplode("found").alias("nth", "match")).where("match.value IS NOT NULL")
     return matches.select(
         *KEY, "kind", "nth", "match.value",

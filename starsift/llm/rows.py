@@ -43,6 +43,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(), or_empty("text").alias("text"))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, for an explode to follow.
+
+    Generated code computes a column where it is first used, which would be once for each exploded
+    row. Passing the columns through a generator of one row makes it compute them here.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def packed(df: DataFrame, **working: Column) -> DataFrame:
     """The input columns out of harm's way in the struct ``row``, beside any ``working`` columns."""
     return df.select(*(column.alias(name) for name, column in working.items()), F.struct("*").alias("row"))
