@@ -10,7 +10,16 @@ long lists of common words are never shuffled, and a hash collision cannot make
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.rows import KEY, ascii_lower, broadcast_if_small, keyed_rows, keyed_texts, or_empty, unpacked
+from starsift.llm.rows import (
+    KEY,
+    ascii_lower,
+    broadcast_if_small,
+    computed_once,
+    keyed_rows,
+    keyed_texts,
+    or_empty,
+    unpacked,
+)
 from starsift.llm.storage import Workspace, keep, store, workspace
 
 POSTINGS = "doc long, tag int, position int, term long"
@@ -34,7 +43,7 @@ def index_words(text: Column) -> Column:
 
 def build_index(docs: DataFrame, path: str) -> DataFrame:
     """Write the ``POSTINGS`` of every word of every document to a new folder, and return them."""
-    words = keyed_texts(docs).select(*KEY, F.posexplode(raw_words(F.col("text"))).alias("position", "word"))
+    words = computed_once(keyed_texts(docs)).select(*KEY, F.posexplode(raw_words(F.col("text"))).alias("position", "word"))
     return store(words.select(*KEY, "position", F.xxhash64(ascii_lower(F.col("word"))).alias("term")), path)
 
 
