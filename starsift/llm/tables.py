@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.sources.tables import read_table, table_path
 
 TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 
 
