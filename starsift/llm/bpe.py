@@ -10,7 +10,6 @@ import os
 import re
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -36,10 +35,14 @@ _NEWER_CODE_POINTS = """
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-_BEYOND_CYRILLIC = re.compile("[\u0530-\U0010ffff]")
+_BASIC_PLANE = 0x10000
+_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 _BYTES = 256
-_CACHED_ENTRIES = 300_000
+
+# Together the two memos of a Python worker stay below 200 MB.
+_CACHED_PIECES = 700_000
 _CACHED_PIECE_LENGTH = 32
+_CACHED_PAIRS = 500_000
 
 
 def _byte_of_symbol() -> dict[int, int]:
@@ -49,10 +52,22 @@ def _byte_of_symbol() -> dict[int, int]:
     return {byte: byte for byte in visible} | {_BYTES + n: byte for n, byte in enumerate(hidden)}
 
 
-def _unicode_16_pattern() -> str:
-    """``PIECE_PATTERN`` without the newer letters and numbers. It is slower, and seldom differs."""
+def _piece_patterns() -> tuple["regex.Pattern", re.Pattern]:
+    """``PIECE_PATTERN`` as of Unicode 16: for any text, and a faster one for text in the basic plane."""
     newer = "".join("-".join(chr(int(end, 16)) for end in run.split("-")) for run in _NEWER_CODE_POINTS.split())
-    return "(?V1)" + re.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", PIECE_PATTERN)
+    kinds = {r"\p{L}": f"[\\p{{L}}--[{newer}]]", r"\p{N}": f"[\\p{{N}}--[{newer}]]", r"\s": r"\s"}
+    plane = "".join(map(chr, range(_BASIC_PLANE)))
+    letters, numbers, spaces = (
+        "".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(f"(?V1){kind}+", plane))
+        for kind in kinds.values()
+    )
+    general = re.sub(r"\\p\{[LN]\}", lambda kind: kinds[kind[0]], PIECE_PATTERN)
+    spelled_out = {
+        r"[^\s\p{L}\p{N}]": f"[^{spaces}{letters}{numbers}]", r"\p{L}": f"[{letters}]", r"\p{N}": f"[{numbers}]",
+        r"\s": f"[{spaces}]", r"\S": f"[^{spaces}]",
+    }
+    basic = re.sub("|".join(map(re.escape, spelled_out)), lambda kind: spelled_out[kind[0]], PIECE_PATTERN)
+    return regex.compile(general, regex.V1), re.compile(basic)
 
 
 @dataclass(frozen=True)
@@ -97,14 +112,14 @@ class Vocabulary:
 class _Memo(dict):
     """Answers computed on demand. It starts afresh when full, which bounds its memory."""
 
-    def __init__(self, compute, is_worth_keeping=None):
+    def __init__(self, compute, capacity: int, is_worth_keeping=None):
         super().__init__()
-        self._compute, self._is_worth_keeping = compute, is_worth_keeping
+        self._compute, self._capacity, self._is_worth_keeping = compute, capacity, is_worth_keeping
 
     def __missing__(self, key):
         value = self._compute(key)
         if self._is_worth_keeping is None or self._is_worth_keeping(key):
-            if len(self) >= _CACHED_ENTRIES:
+            if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
         return value
@@ -114,20 +129,25 @@ class Codec:
     """The encoder and decoder of a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._ids, self._special_ids = vocabulary.ids, vocabulary.special_ids
+        # Ids are held as packed bytes, so that a text's pieces are put together by one join.
+        self._ids = [np.int32(token_id).tobytes() for token_id in vocabulary.ids]
+        self._special_ids = {token: np.int32(token_id).tobytes() for token, token_id in vocabulary.special_ids.items()}
         self._parts = [(byte, byte) for byte in range(_BYTES)] + vocabulary.merges
         self._merged = {pair: _BYTES + n for n, pair in enumerate(vocabulary.merges)}
         self._lengths = [len(spelling) for spelling in vocabulary.spellings]
-        self._compatible = _Memo(self._stays_apart)
-        self._encoded = _Memo(self._encode_piece, lambda piece: len(piece) <= _CACHED_PIECE_LENGTH)
-        self._pieces, self._unicode_16_pieces = regex.compile(PIECE_PATTERN), regex.compile(_unicode_16_pattern())
+        self._compatible = _Memo(self._stays_apart, _CACHED_PAIRS)
+        self._encoded = _Memo(self._encode_piece, _CACHED_PIECES, lambda piece: len(piece) <= _CACHED_PIECE_LENGTH)
+        self._any_pieces, self._basic_pieces = _piece_patterns()
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._index_tokens(vocabulary.spellings)
         self._lay_out_bytes(vocabulary)
 
     def _index_tokens(self, spellings: list[str]) -> None:
-        """Build the automaton, and link each token to the longest token that it starts with."""
+        """Build the automaton, and link each token to the longest token that it starts with.
+
+        The automaton reads backwards, so the matches that end at a place are the tokens that start there.
+        """
         rank_of = {}
         for rank, spelling in enumerate(spellings):
             left, right = self._parts[rank]
@@ -138,7 +158,7 @@ class Codec:
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self._shorter = [None] * len(spellings)
         for spelling, rank in rank_of.items():
-            self._automaton.add_word(spelling, rank)
+            self._automaton.add_word(spelling[::-1], rank)
             prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
             self._shorter[rank] = next((rank_of[prefix] for prefix in prefixes if prefix in rank_of), None)
         self._automaton.make_automaton()
@@ -167,37 +187,35 @@ class Codec:
                 until, right = right + 1, self._parts[right][0]
         return False
 
-    def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        spelled = piece.encode().decode("latin-1")
+    def _encode_piece(self, piece: str) -> bytes:
+        backwards = piece.encode()[::-1].decode("latin-1")
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest = [None] * (len(spelled) + 1)
-        for last, rank in self._automaton.iter(spelled):
-            longest[last + 1 - lengths[rank]] = rank
-
-        # Only one compatible sequence reaches a position, so a dead end need never be tried again.
-        dead_end = bytearray(len(spelled) + 1)
-        ranks, position, token = [], 0, longest[0]
-        while position < len(spelled):
+        # A place is the number of bytes after it. Of its matches the longest comes first, and is kept.
+        longest = dict(reversed([(-1, None), *self._automaton.iter(backwards)]))
+
+        # Only one compatible sequence reaches a place, so a dead end need never be tried again.
+        dead_ends, ranks, place = set(), [], len(backwards) - 1
+        token = longest[place]
+        while place >= 0:
             if token is None:
-                dead_end[position] = True
+                dead_ends.add(place)
                 previous = ranks.pop()
-                position, token = position - lengths[previous], shorter[previous]
-            elif not dead_end[position + lengths[token]] and (not ranks or compatible[ranks[-1], token]):
+                place, token = place + lengths[previous], shorter[previous]
+            elif (not ranks or compatible[ranks[-1], token]) and (after := place - lengths[token]) not in dead_ends:
                 ranks.append(token)
-                position += lengths[token]
-                token = longest[position]
+                place, token = after, longest[after]
             else:
                 token = shorter[token]
-        return tuple(map(self._ids.__getitem__, ranks))
+        return b"".join(map(self._ids.__getitem__, ranks))
 
     def encode(self, text: str) -> np.ndarray:
         """The text's token ids. The spelling of a special token becomes its id."""
-        may_be_newer = not text.isascii() and _BEYOND_CYRILLIC.search(text)
-        pieces_of = (self._unicode_16_pieces if may_be_newer else self._pieces).findall
+        is_basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
+        pieces_of = (self._basic_pieces if is_basic else self._any_pieces).findall
         encoded = []
         for n, part in enumerate(self._specials.split(text)):
-            encoded += [(self._special_ids[part],)] if n % 2 else map(self._encoded.__getitem__, pieces_of(part))
-        return np.fromiter(chain.from_iterable(encoded), np.int32)
+            encoded += [self._special_ids[part]] if n % 2 else map(self._encoded.__getitem__, pieces_of(part))
+        return np.frombuffer(b"".join(encoded), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids. Unknown ids are skipped, and broken characters become U+FFFD."""
