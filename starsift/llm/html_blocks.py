@@ -10,7 +10,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that structure running text, and those that divide a page.
 TEXT_BLOCKS = HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre section summary table tbody tfoot thead tr ul".split()
+    """blockquote caption dd dl dt figcaption figure hgroup li ol p pre section summary table tbody tfoot
+    thead tr ul""".split()
 )
 CONTAINERS = frozenset("address article body center details div fieldset header html legend main td th".split())
 

@@ -45,7 +45,7 @@ def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often the corpus has each ``pattern``, whatever follows it."""
     tokens = docs.select(context_tokens(or_empty("text")).alias("last"))
     pairs = tokens.select(F.inline(F.arrays_zip(F.array_prepend("last", "").alias("before"), "last")))
-    hashes = pairs.selectExpr("stack(2, xxhash64(last), xxhash64(before, last)) AS hash", "last").where("last IS NOT NULL")
+    hashes = pairs.where("last IS NOT NULL").selectExpr("stack(2, xxhash64(last), xxhash64(before, last)) AS hash")
     wanted = patterns.withColumn("hash", F.xxhash64(F.split("pattern", " ")))
     counts = hashes.join(broadcast_if_small(wanted.select("hash")), "hash", "left_semi").groupBy("hash").count()
     return wanted.join(counts, "hash").select("pattern", F.col("count").alias("occurrences"))
@@ -55,7 +55,8 @@ def _trusted_values(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap,
     """``value`` and ``confidence`` of the seeds and of all that the rounds have discovered."""
     spark = docs.sparkSession
     given = small_table(spark, zip(bootstrap.seed_values), "value string")
-    seeds = mentions.where(F.col("kind") != IDENTIFIER).select("value").union(given).withColumn("confidence", F.lit(1.0))
+    formatted = mentions.where(F.col("kind") != IDENTIFIER).select("value")
+    seeds = formatted.union(given).withColumn("confidence", F.lit(1.0))
     cues = small_table(spark, ((cue, 1.0) for cue in bootstrap.seed_patterns), "pattern string, confidence double")
 
     # One place counts once for a pattern, even if several kinds start there.

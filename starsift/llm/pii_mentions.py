@@ -61,7 +61,9 @@ def _matches(docs: DataFrame) -> DataFrame:
 
     def scan(kind: str) -> Column:
         gaps, values = F.split("text", _PATTERNS[kind]), F.regexp_extract_all("text", F.lit(_PATTERNS[kind]), 0)
-        return F.struct(F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), values.alias("value")).alias("found"))
+        return F.struct(
+            F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), values.alias("value")).alias("found")
+        )
 
     by_kind = computed_once(texts).select(*KEY, F.inline(F.array(*map(scan, KINDS))))
     matches = by_kind.select(*KEY, "kind", F.posexplode("found").alias("nth", "match")).where("match.value IS NOT NULL")

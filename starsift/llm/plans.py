@@ -117,7 +117,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return find_personal_data(_documents(spark, data_dir)).select(
         "doc_id",

@@ -43,7 +43,9 @@ def index_words(text: Column) -> Column:
 
 def build_index(docs: DataFrame, path: str) -> DataFrame:
     """Write the ``POSTINGS`` of every word of every document to a new folder, and return them."""
-    words = computed_once(keyed_texts(docs)).select(*KEY, F.posexplode(raw_words(F.col("text"))).alias("position", "word"))
+    words = computed_once(keyed_texts(docs)).select(
+        *KEY, F.posexplode(raw_words(F.col("text"))).alias("position", "word")
+    )
     return store(words.select(*KEY, "position", F.xxhash64(ascii_lower(F.col("word"))).alias("term")), path)
 
 
@@ -104,10 +106,14 @@ def with_matches(docs: DataFrame, queries: DataFrame, slack: int = 0, index: Dat
     rows = keyed_rows(docs).join(candidates, KEY, "left")
     rows = rows.withColumn("words", F.when(F.col("candidates").isNotNull(), raw_words(or_empty("row.text"))))
     # As an argument of a function, the words are split once and not again for each candidate.
-    held = F.transform(F.array("words"), lambda words: F.filter("candidates", lambda each: _holds(words, each, slack)))[0]
+    held = F.transform(
+        F.array("words"), lambda words: F.filter("candidates", lambda each: _holds(words, each, slack))
+    )[0]
 
     def match(each: Column) -> Column:
-        return F.struct(each["start"].alias("start"), F.size(each["words"]).alias("length"), each["query_id"].alias("query_id"))
+        return F.struct(
+            each["start"].alias("start"), F.size(each["words"]).alias("length"), each["query_id"].alias("query_id")
+        )
 
     return rows.select(*KEY, "row", F.coalesce(F.array_sort(F.transform(held, match)), F.array()).alias("matches"))
 

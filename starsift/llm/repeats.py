@@ -78,7 +78,9 @@ def _int32(values: np.ndarray) -> np.ndarray:
     return values.astype(np.int32)
 
 
-def _cut_pieces(to_units: Callable, gram: int, window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(
+    to_units: Callable, gram: int, window: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """``_SEEDS`` for ``_PIECE`` and ``content``. Long pieces are cut in overlapping parts."""
     winnower = Winnower(gram, window, capacity=2 * _UNITS_PER_CUT + window)
     for batch in batches:
@@ -111,7 +113,9 @@ def _fetch_contents(to_units: Callable, batches: Iterator[pa.RecordBatch]) -> It
             begins = start.to_numpy() - rows["piece"].to_numpy()[owner]
             places = zip(owner.tolist(), begins.tolist(), length.to_pylist())
             contents = pa.array([units[n][begin : begin + size].tobytes() for n, begin, size in places], pa.binary())
-            yield _record_batch(rows["doc"].take(owner), rows["tag"].take(owner), start, anchor_at, anchor, crowded, contents)
+            yield _record_batch(
+                rows["doc"].take(owner), rows["tag"].take(owner), start, anchor_at, anchor, crowded, contents
+            )
 
 
 def _compare_groups(search: RepeatSearch, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

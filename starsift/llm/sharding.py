@@ -55,9 +55,13 @@ def _subtree(name: str, children: list[Node]) -> Node:
     return Node(name, sum(child.weight for child in children), tuple(children))
 
 
-def weighted_tree(regions: Mapping[str, Mapping[str, Mapping[int, float]]], vacant: frozenset[int] = frozenset()) -> Node:
+def weighted_tree(
+    regions: Mapping[str, Mapping[str, Mapping[int, float]]], vacant: frozenset[int] = frozenset()
+) -> Node:
     """The tree of ``{region: {rack: {shard: weight}}}``, with the ``vacant`` shards out of service."""
-    shards = [(shard, weight) for racks in regions.values() for rack in racks.values() for shard, weight in rack.items()]
+    shards = [
+        (shard, weight) for racks in regions.values() for rack in racks.values() for shard, weight in rack.items()
+    ]
     numbers = {shard for shard, _ in shards}
     if len(numbers) < len(shards) or numbers <= vacant or any(weight <= 0 for _, weight in shards):
         raise ValueError("shards need distinct numbers and positive weights, and one must be in service")

@@ -55,9 +55,8 @@ def _tiles(fingerprints: DataFrame, radius: int, cell_size: int, tile_size: int)
         mask = F.lit(int.from_bytes(bits.to_bytes(8, "big"), "big", signed=True))
         return F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), F.lit(cells)) * bands + band
 
-    dealt = fingerprints.select(
-        "fingerprint", F.bit_count("fingerprint").alias("ones"), F.explode(F.array(*map(cell, range(bands)))).alias("cell")
-    )
+    in_each_band = F.explode(F.array(*map(cell, range(bands))))
+    dealt = fingerprints.select("fingerprint", F.bit_count("fingerprint").alias("ones"), in_each_band.alias("cell"))
     cuts = dealt.groupBy("cell", "ones").agg(F.ceil(F.count("*") / tile_size).alias("cuts")).where("cuts > 1")
     tile = F.pmod(F.xxhash64(F.lit("tile"), "fingerprint"), F.coalesce("cuts", F.lit(1)))
     cut = join_summary(dealt, cuts, ["cell", "ones"], "left").withColumn("tile", tile)
@@ -103,7 +102,9 @@ def _links(tiles: DataFrame, radius: int) -> DataFrame:
     return pairs.select("members", "others").mapInArrow(partial(_compare_tiles, radius), "left long, right long")
 
 
-def _classes(docs: DataFrame, work: Workspace, shingle_words: int, radius: int, cell_size: int, tile_size: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, work: Workspace, shingle_words: int, radius: int, cell_size: int, tile_size: int
+) -> DataFrame:
     """``KEY`` with ``fingerprint`` and with the key of its group's first document, as ``first``."""
     fingerprint = per_row(partial(fingerprint_text, shingle_words), "long", F.col("text").cast("binary"))
     hashed = work.store(keyed_texts(docs).select(*KEY, fingerprint.alias("fingerprint")).distinct(), "fingerprints")

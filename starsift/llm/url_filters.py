@@ -72,11 +72,14 @@ def _token_statistics(examples: DataFrame, least: int, blocked_share: float) ->
 
 def _baskets(examples: DataFrame, statistics: DataFrame, size: int) -> DataFrame:
     """One basket for each example: its verdict and its most telling tokens."""
-    tokens = examples.select("url", "blocked", F.explode_outer("tokens").alias("token")).join(statistics, "token", "left")
+    tokens = examples.select("url", "blocked", F.explode_outer("tokens").alias("token"))
+    tokens = tokens.join(statistics, "token", "left")
     ranked = F.when(F.col("tie").isNotNull(), F.struct(-F.col("tie"), "token"))
     best = F.slice(F.array_sort(F.collect_list(ranked)), 1, size).getField("token")
     verdict = F.concat(F.lit(_VERDICT_ITEM), F.when(F.col("blocked"), BLOCK).otherwise(ALLOW))
-    return tokens.groupBy("url", "blocked").agg(best.alias("best")).select(F.array_append("best", verdict).alias("items"))
+    return tokens.groupBy("url", "blocked").agg(best.alias("best")).select(
+        F.array_append("best", verdict).alias("items")
+    )
 
 
 def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:

@@ -144,4 +144,6 @@ def quality_figures(text: str | None) -> tuple:
     repeats = len(covered((n for n, window in enumerate(windows(words, 8)) if counts[window] > 1), 8))
     duplicates = sum(bool(words_of(line)) and line in lines[:n] for n, line in enumerate(lines))
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(words), len("".join(words)), symbols, duplicates, repeats, len(words) < 20 or 100 * repeats > 30 * len(words)
+    return len(words), len(
+        "".join(words)
+    ), symbols, duplicates, repeats, len(words) < 20 or 100 * repeats > 30 * len(words)

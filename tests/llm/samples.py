@@ -21,7 +21,9 @@ def prose(chance: random.Random, words: int, vocabulary: int = 5000) -> str:
     def word(number: int) -> str:
         return "".join("aeikmnorsü"[int(digit)] for digit in str(number))
 
-    return " ".join(word(chance.randrange(vocabulary)) + ("." if n % 9 == 8 or n == words - 1 else "") for n in range(words))
+    return " ".join(
+        word(chance.randrange(vocabulary)) + ("." if n % 9 == 8 or n == words - 1 else "") for n in range(words)
+    )
 
 
 def odd_documents() -> list[tuple]:
@@ -49,7 +51,9 @@ def assert_clashes_survive(result, replaced=()) -> None:
     """Every added column is there once, and unchanged unless a result has replaced it."""
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     kept = [name for name in CLASHING if name.lower() not in replaced]
-    assert {tuple(row.values()) for row in records(result.select(*(f"`{name}`" for name in kept)))} == {("mine",) * len(kept)}
+    assert {
+        tuple(row.values()) for row in records(result.select(*(f"`{name}`" for name in kept)))
+    } == {("mine",) * len(kept)}
 
 
 def rows_of(df, *columns) -> Counter:

@@ -24,10 +24,12 @@ LAYOUTS = {
         <section id="comments">{f'<article class="comment"><p>{LONG}</p></article>' * 20}</section></article>
         <form><label>Name, please.</label><button>Send</button></form></main><footer><p>{LONG}</p></footer>""",
     "named": f"""<body class="has-sidebar"><div id="topNav">{MENU}</div><div class="post"><h1>Tea</h1>
-        <div class="text">{BODY}<div class="ad-slot">{LONG}</div></div></div><div class="sidebar"><p>{LONG * 5}</p></div>""",
+        <div class="text">{BODY}<div class="ad-slot">{LONG}</div></div></div>
+        <div class="sidebar"><p>{LONG * 5}</p></div>""",
     "unnamed": f"""<div class="a">{MENU}</div><div class="b"><h1>Tea</h1>{BODY}</div><div class="c"><p>{ASIDE}</p></div>
         <div class="d">{f'<div class="e"><p>{ASIDE}</p></div>' * 30}</div>""",
-    "table": f"<table><tr><td class=left>{MENU}<td class=middle><h1>Tea</h1>{BODY}<tr><td class=last>Made in 1999</table>",
+    "table": f"""<table><tr><td class=left>{MENU}<td class=middle><h1>Tea</h1>{BODY}
+        <tr><td class=last>Made in 1999</table>""",
     "all in a form": f"<form><nav>{MENU}</nav><div><h1>Tea</h1>{BODY}</div><footer>{ASIDE}</footer></form>",
 }
 
@@ -38,7 +40,9 @@ def _text(page: str) -> str:
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_and_nothing_else_is_found(layout):
-    assert _text(f"<title>Title, here.</title><style>p{{}}</style><script>x='</p>'</script>{LAYOUTS[layout]}") == ARTICLE
+    assert _text(
+        f"<title>Title, here.</title><style>p{{}}</style><script>x='</p>'</script>{LAYOUTS[layout]}"
+    ) == ARTICLE
 
 
 @pytest.mark.parametrize(
@@ -58,7 +62,9 @@ def test_markup(page, text):
     assert _text(page) == text
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "<!", "[", "&#", "p", "a href", "li", "nav", "td", "script", " x.", "'"])))
+@given(
+    st.lists(st.sampled_from(["<", ">", "</", "<!", "[", "&#", "p", "a href", "li", "nav", "td", "script", " x.", "'"]))
+)
 def test_any_markup_gives_trimmed_lines(pieces):
     assert all(line == " ".join(line.split()) for line in _text("".join(pieces)).split("\n"))
 
@@ -69,7 +75,9 @@ def test_odd_rows_have_defined_texts(spark):
     pages = with_clashes(frame(spark, rows, "page_id bigint, html string")).selectExpr("*", "1 AS Text")
     texts = ["", "", "é🍵", "é🍵", "", "\n".join([LONG] * 30_000)]
     extracted = extract_main_text(pages)
-    assert rows_of(extracted, "page_id", "text", "n_chars") == as_counter((n, t, len(t)) for (n, _), t in zip(rows, texts))
+    assert rows_of(extracted, "page_id", "text", "n_chars") == as_counter(
+        (n, t, len(t)) for (n, _), t in zip(rows, texts)
+    )
     assert_clashes_survive(extracted)
     assert extract_main_text(pages.limit(0)).isEmpty()
 

@@ -46,7 +46,9 @@ def test_base_spans_equal_brute_force_on_scraps_and_odd_rows(spark):
 
 
 def test_long_runs_neither_overflow_nor_take_quadratic_time(spark):
-    docs = [(1, "1 " * 300_000), (2, "a" * 600_000 + " 1"), (3, "a@" + "b." * 200_000 + "c"), (4, "é 10.0.0.1 " * 20_000)]
+    docs = [
+        (1, "1 " * 300_000), (2, "a" * 600_000 + " 1"), (3, "a@" + "b." * 200_000 + "c"), (4, "é 10.0.0.1 " * 20_000)
+    ]
     redacted = dict(rows_of(redact_personal_data(documents(spark, docs)), "*").keys())
     assert redacted == {1: docs[0][1], 2: docs[1][1], 3: "[EMAIL]", 4: "é [IP] " * 20_000}
 
@@ -74,11 +76,17 @@ def test_copies_of_one_seed_teach_nothing_but_given_seeds_do(spark):
 
 def test_redaction_covers_overlapping_spans_and_keeps_the_columns(spark):
     texts = ["é🍵 a@b.example, +1 555 010 0199 é", "10.0.0.1@b.example!", "version 3.1 of 2024", None, ""]
-    docs = frame(spark, [(n, text, "en", -1) for n, text in enumerate(texts)], "doc_id bigint, text string, lang string, n_chars bigint")
+    docs = frame(
+        spark,
+        [(n, text, "en", -1) for n, text in enumerate(texts)],
+        "doc_id bigint, text string, lang string, n_chars bigint",
+    )
     expected = ["é🍵 [EMAIL], [PHONE] é", "[EMAIL]!", *texts[2:]]
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns
-    assert rows_of(redacted, "*") == as_counter((n, t, "en", None if t is None else len(t)) for n, t in enumerate(expected))
+    assert rows_of(redacted, "*") == as_counter(
+        (n, t, "en", None if t is None else len(t)) for n, t in enumerate(expected)
+    )
     assert redact_personal_data(documents(spark, [])).isEmpty()
 
 

@@ -40,9 +40,13 @@ def _patchwork(seed: int) -> list[tuple]:
 
     def scrap() -> str:
         start = chance.randrange(40)
-        return " ".join(chance.choice(cloths)[start : start + chance.randrange(5, 30)]) + chance.choice(["", " x", "\ny"])
+        return " ".join(
+            chance.choice(cloths)[start : start + chance.randrange(5, 30)]
+        ) + chance.choice(["", " x", "\ny"])
 
-    return [(doc_id, " ".join(scrap() for _ in range(chance.randrange(4)))) for doc_id in chance.sample(range(500), 120)]
+    return [
+        (doc_id, " ".join(scrap() for _ in range(chance.randrange(4)))) for doc_id in chance.sample(range(500), 120)
+    ]
 
 
 @given(st.lists(st.binary(min_size=12, max_size=60).map(lambda raw: bytes(b % 3 for b in raw)), min_size=1, max_size=4))
@@ -62,7 +66,11 @@ def test_the_cover_has_every_difference():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 40, b"a" * 150, b"abcdefg" * 20]), min_size=1, max_size=25))
+@given(
+    st.lists(
+        st.sampled_from([b"a", b"\x00", b"\xff", b"ab" * 40, b"a" * 150, b"abcdefg" * 20]), min_size=1, max_size=25
+    )
+)
 def test_suffixes_are_sorted_through_long_ties(parts):
     text, depth = b"".join(parts), 300
     sorter = SuffixSorter(np.frombuffer(text, np.uint8), depth, bucket_size=64)
@@ -117,4 +125,6 @@ def test_the_plans_equal_brute_force_on_the_sample(spark, data_dir):
         (plans.substring_dedup, brute_force.without_passages(docs, 50)),
         (plans.suffix_array_dedup, brute_force.without_repeated_bytes(docs, 400)),
     ):
-        assert rows_of(plan(spark, data_dir), "*") == as_counter((*row[:-1], brute_force.sha256(row[-1])) for row in expected)
+        assert rows_of(plan(spark, data_dir), "*") == as_counter(
+            (*row[:-1], brute_force.sha256(row[-1])) for row in expected
+        )

@@ -45,7 +45,9 @@ def test_one_more_shard_takes_a_fair_share_and_only_into_itself(shards):
 
 
 def test_shares_follow_the_weights_of_the_shards_in_service():
-    assert np.bincount(_shards(weighted_tree(_regions()))) / len(KEYS) == pytest.approx([0.1, 0.2, 0.1, 0.3, 0.1, 0.2], rel=0.03)
+    assert np.bincount(_shards(weighted_tree(_regions()))) / len(KEYS) == pytest.approx(
+        [0.1, 0.2, 0.1, 0.3, 0.1, 0.2], rel=0.03
+    )
     without = _shards(weighted_tree(_regions(), vacant=frozenset({1, 3})))
     assert np.bincount(without) / len(KEYS) == pytest.approx([0.2, 0, 0.2, 0, 0.2, 0.4], rel=0.03)
 
@@ -56,14 +58,18 @@ def test_a_heavier_shard_moves_rows_only_into_the_subtrees_above_it():
     assert moves == {(1, 0), (2, 0), (2, 1), *((source, target) for source in (3, 4, 5) for target in (0, 1, 2))}
 
 
-@pytest.mark.parametrize("regions", [{}, {"r": {"a": {}}}, {"r": {"a": {0: 0.0}}}, {"r": {"a": {0: 1.0}, "b": {0: 1.0}}}])
+@pytest.mark.parametrize(
+    "regions", [{}, {"r": {"a": {}}}, {"r": {"a": {0: 0.0}}}, {"r": {"a": {0: 1.0}, "b": {0: 1.0}}}]
+)
 def test_an_unusable_tree_is_refused(regions):
     with pytest.raises(ValueError):
         weighted_tree(regions)
 
 
 def test_odd_rows_get_the_same_places_under_any_layout(spark):
-    first, second = (assign_shards(with_clashes(documents(spark, odd_documents(), n)), even_tree(3), ranges=2) for n in (1, 5))
+    first, second = (
+        assign_shards(with_clashes(documents(spark, odd_documents(), n)), even_tree(3), ranges=2) for n in (1, 5)
+    )
     assert rows_of(first, "doc_id", "text", "shard", "slot") == rows_of(second, "doc_id", "text", "shard", "slot")
     assert rows_of(first, "doc_id", "text") == as_counter(odd_documents())
     assert len(rows_of(first, "doc_id", "shard")) == len(rows_of(first, "doc_id"))
@@ -73,7 +79,9 @@ def test_odd_rows_get_the_same_places_under_any_layout(spark):
 
 
 def test_each_written_file_is_a_run_of_slots(spark, tmp_path):
-    write_shards(documents(spark, [(n, "text") for n in range(300)]), even_tree(2), f"{tmp_path}/shards", rows_per_file=40)
+    write_shards(
+        documents(spark, [(n, "text") for n in range(300)]), even_tree(2), f"{tmp_path}/shards", rows_per_file=40
+    )
     runs = [pq.read_table(path)["slot"].to_pylist() for path in (tmp_path / "shards").glob("shard=*/*.parquet")]
     assert sum(map(len, runs)) == 300
     assert all(run[0] % 40 == 0 and run == list(range(run[0], run[0] + len(run))) for run in runs)
@@ -82,7 +90,9 @@ def test_each_written_file_is_a_run_of_slots(spark, tmp_path):
 def test_the_plan_places_every_document_of_the_sample(spark, data_dir):
     rows = records(plans.shard_assignment(spark, data_dir))
     encoded = [(n, (text or "").encode()) for n, text in sample_table(data_dir, "documents", "doc_id", "text")]
-    assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in rows) == sorted((n, len(t) + 1, zlib.crc32(t)) for n, t in encoded)
+    assert sorted(
+        (r["doc_id"], r["size"], r["text_crc32"]) for r in rows
+    ) == sorted((n, len(t) + 1, zlib.crc32(t)) for n, t in encoded)
     assert {row["shard"] for row in rows} == set(range(16))
     assert {row["grown_shard"] for row in rows if row["grown_shard"] != row["shard"]} == {16}
     _assert_gapless(rows)
