@@ -41,6 +41,12 @@ def sent_class(score: Column) -> Column:
     return F.when(score.isin(*map(str, CLASS_INDEXES)), score.try_cast("int"))
 
 
+def rated_class(score: Column, kind: Column) -> Column:
+    """The true class of a message whose ``kind`` says that its score is a ``class`` or ``stars``, else null."""
+    kind = F.lower(kind)
+    return F.when(kind == "class", sent_class(score)).when(kind == "stars", sentiment_label(score).cast("int"))
+
+
 def is_class(index: Column) -> Column:
     """Whether the number is the index of a class."""
     return index.isin(*CLASS_INDEXES)

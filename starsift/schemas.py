@@ -30,6 +30,7 @@ EXPORTED_TEST_SET = f"review_id bigint, {TEST_SET}"
 EXPORTED_TEST_PREDICTIONS = f"review_id bigint, {TEST_PREDICTIONS}"
 
 TOPIC = "message_offset bigint, sent_at timestamp, payload binary"
+RATED_TOPIC = "message_offset bigint, sent_at timestamp, score_kind string, payload binary"
 MESSAGE_FIELDS = "id string, order string, score string, summary string, text string"
 FEED_FIELDS = (
     "order bigint, text string, score string, predicted_sentiment string, sentiment_value int"
@@ -39,9 +40,10 @@ STREAMING_PREDICTIONS = (
     "seq_no bigint, short_text string, score string, predicted_sentiment string, "
     "sentiment_value int, stored_at timestamp"
 )
-# The scoring stream also records where each prediction came from.
+# The scoring stream also records where each prediction came from, and a backfill what it replaced.
 SCORED_MESSAGES = (
-    f"{STREAMING_PREDICTIONS}, message_offset bigint, readable boolean, model_version int"
+    f"{STREAMING_PREDICTIONS}, message_offset bigint, readable boolean, model_version int, "
+    "confidence double, old_sentiment string"
 )
 
 TABLES = {
@@ -54,4 +56,6 @@ TABLES = {
     "streaming_predictions": STREAMING_PREDICTIONS,
     "model_metrics": MODEL_METRICS,
     "stop_words": STOP_WORDS,
+    "recent_reviews": REVIEWS,
+    "rated_messages": RATED_TOPIC,
 }

@@ -1,9 +1,13 @@
 """Folders on whatever file system a path names: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from starsift.session import scratch_folder
+
 # Spark writes this file last, so a folder that holds it is complete.
 COMPLETE = "_SUCCESS"
 
@@ -38,6 +42,22 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in system.listStatus(location)]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        system, location = _locate(self.spark, self.path)
+        return system.getContentSummary(location).getLength()
+
+    def write_text(self, text: str) -> None:
+        """Make this a small new file."""
+        system, location = _locate(self.spark, self.path)
+        with closing(system.create(location, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        system, location = _locate(self.spark, self.path)
+        with closing(system.open(location)) as file:
+            return bytes(file.readAllBytes()).decode()
+
     def create(self) -> None:
         system, location = _locate(self.spark, self.path)
         system.mkdirs(location)
@@ -82,15 +102,39 @@ class OwnFolders:
     def __init__(self) -> None:
         self._created: dict[str, tuple[int, Folder]] = {}
 
-    def claim(self, folder: Folder, age: int) -> Folder:
+    def claim(self, folder: Folder, age: int = 0) -> Folder:
         """Note a folder that is about to be written. One that already exists is not ours."""
         if not folder.exists():
             self._created[folder.path] = (age, folder)
         return folder
 
+    def move(self, folder: Folder, target: Folder) -> None:
+        """Give one of our folders a new name, in one step where the file system can."""
+        age, _ = self._created[folder.path]
+        system, location = _locate(folder.spark, folder.path)
+        if target.exists() or not system.rename(location, _locate(target.spark, target.path)[1]):
+            raise OSError(f"cannot rename {folder.path} to {target.path}")
+        del self._created[folder.path]
+        self._created[target.path] = (age, target)
+
+    def remove(self, folder: Folder) -> None:
+        """Remove the folder if it is ours."""
+        if self._created.pop(folder.path, None):
+            system, location = _locate(folder.spark, folder.path)
+            system.delete(location, True)
+
     def remove_before(self, age: int) -> None:
-        for path, (own_age, folder) in list(self._created.items()):
+        for own_age, folder in list(self._created.values()):
             if own_age < age:
-                system, location = _locate(folder.spark, path)
-                system.delete(location, True)
-                del self._created[path]
+                self.remove(folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """A new place in the shared folder, which is removed at the end of the block."""
+    own = OwnFolders()
+    folder = own.claim(Folder(spark, scratch_folder(spark, purpose)))
+    try:
+        yield folder
+    finally:
+        own.remove(folder)

@@ -1,8 +1,9 @@
-"""Parquet tables with declared schemas."""
+"""Tables with declared schemas, in Parquet or another of Spark's file formats."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from starsift import schemas
 from starsift.frames import conform, empty_table, spread
@@ -10,36 +11,70 @@ from starsift.sources.folders import Folder
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
+# By default a stream skips, without a word, any file that is a week older than the newest.
+_NO_FILE_IS_TOO_OLD = "36500d"
 
-def read_table(spark: SparkSession, path: str, schema: str, missing_ok: bool = False) -> DataFrame:
+# What a format needs to give back exactly what it was given, or else to fail.
+_LOSSLESS_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}}
+
+
+@dataclass(frozen=True)
+class TableFormat:
+    """A Spark file format, such as ``orc`` or ``json``, and the options of its readers and writers."""
+
+    name: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def applied(self, reader_or_writer):
+        return reader_or_writer.format(self.name).options(**{**_LOSSLESS_OPTIONS.get(self.name, {}), **self.options})
+
+    def reader(self, spark: SparkSession, schema: str) -> DataFrameReader:
+        return self.applied(spark.read.schema(schema))
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self.applied(rows.write)
+
+
+PARQUET = TableFormat()
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: str, missing_ok: bool = False, table_format: TableFormat = PARQUET
+) -> DataFrame:
     """Read the schema's columns. With ``missing_ok``, a table not yet written counts as empty."""
     if missing_ok and not Folder(spark, path).exists():
         return empty_table(spark, schema)
-    return conform(spark.read.schema(schema).parquet(path), schema)
+    return conform(table_format.reader(spark, schema).load(path), schema)
 
 
-def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: str) -> DataFrame:
-    """Read any number of Parquet folders as one table."""
+def read_folders(
+    spark: SparkSession, folders: Sequence[Folder], schema: str, table_format: TableFormat = PARQUET
+) -> DataFrame:
+    """Read any number of folders as one table."""
     if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+    return table_format.reader(spark, schema).load([folder.path for folder in folders])
 
 
-def replace_table(df: DataFrame, path: str, schema: str | None = None) -> DataFrame:
+def replace_table(
+    df: DataFrame, path: str, schema: str | None = None, table_format: TableFormat = PARQUET
+) -> DataFrame:
     """Store ``df`` in place of whatever the table held, and return the stored table."""
     rows = conform(df, schema) if schema else df
-    rows.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(rows.schema).parquet(path)
+    table_format.writer(rows).mode("overwrite").save(path)
+    return table_format.reader(df.sparkSession, rows.schema).load(path)
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, file_format: str | TableFormat, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the files of a folder, or one file, as a stream, oldest first.
+    """Follow the files of a folder, or one file, as a stream: oldest first, and however late they come.
 
     A backlog is worked off in batches of about one task per core, unless ``files_per_batch`` is set.
     """
-    reader = spark.readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    table_format = TableFormat(file_format) if isinstance(file_format, str) else file_format
+    reader = table_format.applied(spark.readStream.schema(schema))
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_FILE_IS_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -52,9 +87,9 @@ def stream_files(
     return reader.load(path)
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, table_format: TableFormat = PARQUET) -> str:
     """Where a data folder keeps one of the tables of ``schemas.TABLES``."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}.{table_format.name}"
 
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,4 +105,4 @@ def open_texts(spark: SparkSession, data_dir: str, name: str = "reviews") -> Dat
 
 def open_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder, as a stream."""
-    return stream_files(spark, table_path(data_dir, name), "parquet", schemas.TABLES[name])
+    return stream_files(spark, table_path(data_dir, name), PARQUET, schemas.TABLES[name])

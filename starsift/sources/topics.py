@@ -1,10 +1,12 @@
 """Topics of unkeyed messages: Kafka, or a folder that stands in for it.
 
-Every topic is read as rows of ``schemas.TOPIC`` and written from rows with a ``payload`` column.
+Every topic is written from rows with a ``payload`` column, and read as rows of ``schemas.TOPIC`` with
+a ``message_partition``: the part of the topic within which messages keep their order.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.frames import conform, empty_table
 from starsift.sources.folders import Folder
-from starsift.sources.tables import read_table, stream_files
+from starsift.sources.tables import PARQUET, TableFormat, read_table, stream_files
 
 # Scoring is slow per byte, so an archive's files must be divisible among many tasks.
 _ARCHIVE_ROW_GROUP_BYTES = 4 * 2**20
@@ -45,7 +47,11 @@ class Topic(ABC):
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """A folder of files with one message per line. Such messages have no offsets."""
+    """A folder of files with one message per line.
+
+    Such messages have no offsets. They came in the order of ``sent_at``, their file's time, then of
+    ``message_partition``, which names their stretch of the file, and then of the rows.
+    """
 
     spark: SparkSession
     path: str
@@ -53,7 +59,7 @@ class FolderTopic(Topic):
 
     def read(self) -> DataFrame:
         if not Folder(self.spark, self.path).exists():
-            return empty_table(self.spark, schemas.TOPIC)
+            return empty_table(self.spark, f"{schemas.TOPIC}, message_partition string")
         return self._messages(self.spark.read.text(self.path, recursiveFileLookup=True))
 
     def stream(self) -> DataFrame:
@@ -78,50 +84,59 @@ class FolderTopic(Topic):
             F.lit(None).cast("long").alias("message_offset"),
             F.col("_metadata.file_modification_time").alias("sent_at"),
             F.col("value").cast("binary").alias("payload"),
+            F.format_string("%s@%019d", "_metadata.file_path", "_metadata.file_block_start").alias("message_partition"),
         )
 
 
 @dataclass(frozen=True)
 class ArchivedTopic(Topic):
-    """A Parquet copy of a topic. It takes only messages that bring their offsets and times."""
+    """A copy of a topic as a table. It takes only messages that bring their offsets and times."""
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    table_format: TableFormat = PARQUET
 
     def read(self) -> DataFrame:
-        return read_table(self.spark, self.path, schemas.TOPIC)
+        return self._messages(read_table(self.spark, self.path, schemas.TOPIC, table_format=self.table_format))
 
     def stream(self) -> DataFrame:
-        return stream_files(self.spark, self.path, "parquet", schemas.TOPIC, self.files_per_batch)
+        return self._messages(
+            stream_files(self.spark, self.path, self.table_format, schemas.TOPIC, self.files_per_batch)
+        )
 
     def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
-        writer = conform(_in_order(messages, order), schemas.TOPIC).write.mode("append")
-        writer.option("parquet.block.size", _ARCHIVE_ROW_GROUP_BYTES).parquet(self.path)
+        writer = self.table_format.writer(conform(_in_order(messages, order), schemas.TOPIC))
+        writer.option("parquet.block.size", _ARCHIVE_ROW_GROUP_BYTES).mode("append").save(self.path)
+
+    @staticmethod
+    def _messages(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("message_partition", F.lit("0"))
 
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """A Kafka topic with ``partitions`` partitions. Delivery is at least once.
+    """A Kafka topic. Delivery is at least once, and the session needs Spark's Kafka connector.
 
-    The session needs Spark's Kafka connector.
+    ``options`` go to the connector. To publish in order, give the topic's number of ``partitions``.
     """
 
     spark: SparkSession
     servers: str
     name: str
-    partitions: int = 1
+    partitions: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
     messages_per_batch: int = 10_000_000
 
     def read(self) -> DataFrame:
-        return self._messages(self.spark.read)
+        return self.messages(self._load(self.spark.read))
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return self._messages(reader)
+        return self.messages(self._load(reader))
 
     def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
-        writer = self.records(messages, order).write.format("kafka")
+        writer = self.records(messages, order).write.format("kafka").options(**self.options)
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def records(self, messages: DataFrame, order: str | None = None) -> DataFrame:
@@ -129,36 +144,48 @@ class KafkaTopic(Topic):
         value = F.col("payload").alias("value")
         if order is None:
             return messages.select(value)
+        if self.partitions is None:
+            raise ValueError(f"to publish in order, say how many partitions {self.name} has: ?partitions=N")
         dealt = messages.withColumn("partition", F.pmod(order, F.lit(self.partitions)).cast("int"))
         return _in_order(dealt.repartitionById(self.partitions, "partition"), order).select(value, "partition")
 
-    def _messages(self, reader) -> DataFrame:
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-        }
-        return reader.format("kafka").options(**options).load().select(
+    @staticmethod
+    def messages(records: DataFrame) -> DataFrame:
+        """The connector's records as messages. An offset is unique only within its partition."""
+        return records.select(
             F.col("offset").alias("message_offset"),
             F.col("timestamp").alias("sent_at"),
             F.col("value").alias("payload"),
+            F.col("partition").cast("string").alias("message_partition"),
         )
 
+    def _load(self, reader) -> DataFrame:
+        defaults = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "minPartitions": self.spark.sparkContext.defaultParallelism,
+        }
+        return reader.format("kafka").options(**{**defaults, **self.options}).load()
+
 
 def open_topic(spark: SparkSession, location: str | Topic) -> Topic:
     """The topic at a location.
 
-    That is ``kafka://host:port/name`` with an optional ``?partitions=N``, an archive whose path ends
-    in ``.parquet``, or else a folder of lines.
+    That is ``kafka://host:port/name``, an archive whose path ends in ``.parquet`` or ``.orc``, or else
+    a folder of lines. Options follow as ``?name=value&...``: for Kafka ``partitions`` and those of
+    the connector, for an archive a ``format`` and those of that format.
     """
     if isinstance(location, Topic):
         return location
-    url = urlsplit(location)
+    path, _, query = location.partition("?")
+    url, options = urlsplit(path), dict(parse_qsl(query))
     if url.scheme == "kafka":
-        name = url.path.strip("/")
+        name, partitions = url.path.strip("/"), options.pop("partitions", None)
         if not (url.netloc and name):
             raise ValueError(f"expected kafka://host:port/name, got {location}")
-        return KafkaTopic(spark, url.netloc, name, int(dict(parse_qsl(url.query)).get("partitions", 1)))
-    if location.rstrip("/").endswith(".parquet"):
-        return ArchivedTopic(spark, location)
+        return KafkaTopic(spark, url.netloc, name, partitions and int(partitions), options)
+    suffix = path.rstrip("/").rpartition(".")[2]
+    if name := options.pop("format", suffix if suffix in ("parquet", "orc") else None):
+        return ArchivedTopic(spark, path, table_format=TableFormat(name, options))
     return FolderTopic(spark, location)

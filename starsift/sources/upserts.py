@@ -1,91 +1,27 @@
-"""Changing a partitioned Parquet table in place, safely.
+"""A table with one row per key, into which a merge writes no more than it brings.
 
-Spark can overwrite single partitions, but a stop in the middle of that loses rows. So a change is
-first written in full beside the table and only then copied in, which can be repeated at will.
-Each table must have a single writer of such changes.
+A merge appends its own winners as a batch and touches no stored row, so its cost does not depend on
+the size of the table or on where its keys lie. Rows of one key are settled when batches are
+compacted, and on reading. Each table must have a single writer.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.frames import conform
 from starsift.operators.ordering import Folds, first_per_key
-from starsift.session import cached
-from starsift.sources.folders import Folder, Numbered, OwnFolders
-from starsift.sources.tables import read_folders, read_table
+from starsift.sources.batches import BatchTable
+from starsift.sources.tables import PARQUET, TableFormat
 
-_APPLIED = "_APPLIED"
-
-# The keys of a merge of up to this many rows are broadcast; they take some tens of megabytes.
-BROADCAST_KEYS = 1_000_000
-
-
-class PartitionRewriter:
-    """Replaces whole partitions of a table through numbered, staged changes."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str):
-        self._spark, self._path, self._schema, self._partition = spark, path, schema, partition
-        self._changes = Numbered(Folder(spark, path) / "_changes", "change")
-        self._own = OwnFolders()
-
-    def next_change(self) -> int:
-        """Finish a change that a stop interrupted, and return the number for the next one."""
-        last = self._changes.latest()
-        if last is None:
-            return 0
-        if not self._changes[last].is_marked(_APPLIED):
-            self._apply(last)
-        return last + 1
-
-    def replace(self, rows: DataFrame, number: int) -> None:
-        """Replace the partitions in which ``rows`` lie. They may be read from the table itself."""
-        change = self._own.claim(self._changes[number], age=number)
-        staged = self._own.claim(change / "rows", age=number - 1)
-        self._writer(rows).option("partitionOverwriteMode", "static").parquet(staged.path)
-        change.mark()
-        self._apply(number)
-        self._own.remove_before(number)
-
-    def _apply(self, number: int) -> None:
-        staged = read_table(self._spark, (self._changes[number] / "rows").path, self._schema)
-        self._writer(staged).option("partitionOverwriteMode", "dynamic").parquet(self._path)
-        self._changes[number].mark(_APPLIED)
-
-    def _writer(self, rows: DataFrame):
-        return conform(rows, self._schema).write.mode("overwrite").partitionBy(self._partition)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Runs of ``run_length`` consecutive keys, dealt out over ``buckets`` partitions.
-
-    Keys that arrive together are mostly close, so a merge reads and rewrites only a few partitions;
-    yet no set of keys can make more than ``buckets`` of them. Choose enough buckets for one to be
-    cheap to rewrite when the table is full grown.
-    """
-
-    buckets: int = 1024
-    run_length: int = 1_000_000
-
-    def bucket(self, key: str) -> Column:
-        return F.pmod(F.floor(F.col(key) / self.run_length), F.lit(self.buckets)).cast("int")
-
-    def column(self) -> str:
-        """The partition column. It is named for the layout, which a table must keep for life."""
-        return f"bucket_{self.buckets}x{self.run_length}"
-
-
-DEFAULT_LAYOUT = Layout()
+MAX_LOOSE_CHANGES = 16
 
 
 class KeyedTable:
-    """A table with one row per integer ``key``, into which new rows are merged.
+    """Of the rows that share a ``key``, the first in ascending ``order`` counts.
 
-    Of the rows that share a key, the first in ascending ``order`` is kept, with the ``folded``
-    columns taken over all of them.
+    The ``folded`` columns are taken over all of them, by an aggregate that can be applied in steps.
     """
 
     def __init__(
@@ -96,62 +32,48 @@ class KeyedTable:
         key: str,
         order: Sequence[Column],
         folded: Folds | None = None,
-        layout: Layout = DEFAULT_LAYOUT,
+        table_format: TableFormat = PARQUET,
+        max_loose_changes: int = MAX_LOOSE_CHANGES,
     ):
-        self._spark, self._path, self._schema = spark, path, schema
-        self._key, self._order, self._folded = key, order, folded
-        self._layout, self._bucket = layout, layout.column()
-        self._stored_schema = f"{schema}, {self._bucket} int"
-        self._rewriter = PartitionRewriter(spark, path, self._stored_schema, self._bucket)
+        self._path, self._schema, self._max_loose_changes = path, schema, max_loose_changes
+        self._key, self._order, self._folded = key, order, folded or {}
+        self._changes = BatchTable(spark, path, schema, table_format)
 
     def read(self) -> DataFrame:
-        return read_table(self._spark, self._path, self._schema, missing_ok=True)
+        """The current rows. Filters on the key reach the files; a consolidated table needs no shuffle."""
+        rows, pieces = self._changes.read(), sum(self._changes.pieces())
+        return conform(self._settled(rows) if pieces > 1 else rows, self._schema)
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new table with rows whose keys are already unique."""
-        bucketed = self._with_bucket(conform(rows, self._schema))
-        bucketed.hint("rebalance", self._bucket).write.partitionBy(self._bucket).parquet(self._path)
+        if self.next_change():
+            raise FileExistsError(f"{self._path} has rows already")
+        self._changes.append(rows, 0)
 
     def next_change(self) -> int:
         """The number for a change that has not been merged yet."""
-        return self._rewriter.next_change()
+        last = self._changes.last_batch()
+        return 0 if last is None else last + 1
 
-    def merge(self, rows: DataFrame, change: int, broadcast_keys: int = BROADCAST_KEYS) -> None:
+    def merge(self, rows: DataFrame, change: int) -> None:
         """Merge the rows as change number ``change``, unless the table already has it.
 
         Rows without a key are left out.
         """
         if change < self.next_change():
             return
-        with cached(self._with_bucket(self._winners(conform(rows, self._schema), self._key))) as winners:
-            incoming = winners.dropna(subset=self._key)
-            keys_per_bucket = dict(incoming.groupBy(self._bucket).count().collect())
-            combine = self._patched if sum(keys_per_bucket.values()) <= broadcast_keys else self._resorted
-            self._rewriter.replace(combine(self._stored(keys_per_bucket), incoming), change)
-
-    def _patched(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """For few incoming rows: the stored rows that they leave alone are copied without a shuffle."""
-        keys = F.broadcast(incoming.select(self._key))
-        rivals = stored.join(keys, self._key, "left_semi").unionByName(incoming)
-        changed = self._winners(rivals, self._bucket, self._key).hint("rebalance", self._bucket)
-        return stored.join(keys, self._key, "left_anti").unionByName(changed)
-
-    def _resorted(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """For many: one shuffle pairs the at most two rows of each key and lays out the new files."""
-        in_key_order = stored.unionByName(incoming).repartitionByRange(self._bucket, self._key)
-        return self._winners(in_key_order, self._bucket, self._key)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._bucket, self._layout.bucket(self._key))
-
-    def _winners(self, rows: DataFrame, *keys: str) -> DataFrame:
-        return first_per_key(rows, keys, self._order, self._folded)
-
-    def _stored(self, buckets: Iterable[int]) -> DataFrame:
-        """The rows of these buckets. The files of the others are not even listed."""
-        table = Folder(self._spark, self._path)
-        partitions = {name for name in table.names() if not name.startswith(("_", "."))}
-        if any(name.partition("=")[0] != self._bucket for name in partitions):
-            raise ValueError(f"{self._path} is not laid out as {self._layout}")
-        wanted = sorted(partitions & {f"{self._bucket}={bucket}" for bucket in buckets})
-        return self._with_bucket(read_folders(self._spark, [table / name for name in wanted], self._schema))
+        # Exploding the key drops the nulls. A filter would be pushed down, and compute a dear key twice.
+        keyed = conform(rows, self._schema).withColumn(self._key, F.explode(F.array_compact(F.array(self._key))))
+        self._changes.append(first_per_key(keyed, [self._key], self._order, self._folded), change)
+        if self._changes.pieces()[1] >= self._max_loose_changes:
+            # What the previous compaction superseded has stayed until now, so readers could finish with it.
+            self._changes.remove_own_superseded()
+            self._changes.compact(self._settled)
+
+    def consolidate(self) -> None:
+        """Rewrite the table as one segment with a row per key, for reading it many times."""
+        if sum(self._changes.pieces()) > 1:
+            self._changes.rewrite(self._settled)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, [self._key], self._order, {**self._folded, "batch_no": F.max})

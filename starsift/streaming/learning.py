@@ -12,17 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.frames import small_table, spread
-from starsift.functions.labels import CLASS_INDEXES, CLASS_NAMES, sent_class
+from starsift.frames import small_table
+from starsift.functions.labels import CLASS_INDEXES, CLASS_NAMES, rated_class, sent_class
+from starsift.functions.text import Cleaner, cleaning
 from starsift.model.classifier import Stages, weight_matrix, with_weights
 from starsift.operators.corpus import with_clean_text
 from starsift.operators.evaluation import log_loss
 from starsift.operators.features import vector_entries
 from starsift.operators.messages import decode_messages
 from starsift.session import cached
+from starsift.sources.batches import BatchTable
 from starsift.sources.models import ModelStore
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
-from starsift.streaming.sinks import BatchTable, RunningResult
+from starsift.streaming.sinks import RunningResult
 
 _WEIGHTS = "base_version int, bucket_no int, " + ", ".join(f"w_{name} double" for name in CLASS_NAMES)
 _PREDICTIONS = (
@@ -41,13 +43,18 @@ class IncrementalLearner:
     ``damping`` holds back buckets that few messages of a batch use. The weights after every batch
     are stored, so a restart goes on from them and a repeated batch is not learned twice. They fit
     only the model that they started from, so a learner stays with that version of the store.
+
+    A message's ``score`` is taken for its class, unless the stream has a column ``score_kind`` that
+    says what it is.
     """
 
-    def __init__(self, spark: SparkSession, model_path: str, path: str, damping: float = 20.0):
-        self._spark, self._path, self._damping = spark, path, damping
+    def __init__(
+        self, spark: SparkSession, model_path: str, path: str, damping: float = 20.0, cleaner: Cleaner | None = None
+    ):
+        self._spark, self._path, self._damping, self._clean = spark, path, damping, cleaning(cleaner)
         self._weights = RunningResult(spark, f"{path}/weights", _WEIGHTS)
         self.predictions = BatchTable(spark, f"{path}/predictions", _PREDICTIONS)
-        models = ModelStore(spark, model_path)
+        models = ModelStore(spark, model_path, cleaner)
         if resumed := self._weights.read().first():
             self._base_version, self._base = resumed.base_version, models.load_version(resumed.base_version)
         else:
@@ -83,17 +90,20 @@ class IncrementalLearner:
 
     def _score_and_learn(self, messages: DataFrame, batch_no: int) -> None:
         weights = self.weights(before=batch_no)
-        with cached(self._scored(spread(messages), weights)) as scored:
-            self.predictions.append(scored, batch_no)
+        with cached(self._scored(messages, weights)) as scored:
+            if self.predictions.append(scored, batch_no) is None:
+                return
             learned = weights - self._step(scored.where(F.col("label").isNotNull()), len(weights))
         rows = ((self._base_version, bucket, *row) for bucket, row in enumerate(learned.tolist()))
         self._weights.replace(small_table(self._spark, rows, _WEIGHTS), batch_no)
 
     def _scored(self, messages: DataFrame, weights: np.ndarray) -> DataFrame:
-        frozen = self._base.transform(with_clean_text(decode_messages(messages), "message_text")).select(
+        score = F.col("score")
+        label = rated_class(score, F.col("score_kind")) if "score_kind" in messages.columns else sent_class(score)
+        frozen = self._base.transform(with_clean_text(decode_messages(messages), "message_text", self._clean)).select(
             "message_offset",
             "seq_no",
-            sent_class(F.col("score")).alias("label"),
+            label.alias("label"),
             vector_to_array("probability").alias("frozen_probability"),
             "features",
         )

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.session import settings
 from starsift.sources.folders import Folder
+from starsift.sources.tables import PARQUET, TableFormat
 
 EVERY_FIVE_SECONDS = "5 seconds"
 DRAIN = None
@@ -30,25 +31,22 @@ def _start(writer: DataStreamWriter, output: Folder, interval: str | None) -> St
     return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
 
 
-def append_to_table(stream: DataFrame, table: str, interval: str | None) -> StreamingQuery:
-    """Append every row to a Parquet table exactly once, with Spark's own file sink."""
-    writer = stream.writeStream.format("parquet").option("path", table)
+def append_to_table(
+    stream: DataFrame, table: str, interval: str | None, table_format: TableFormat = PARQUET
+) -> StreamingQuery:
+    """Append every row to a table exactly once, with Spark's own file sink."""
+    writer = table_format.applied(stream.writeStream).option("path", table)
     return _start(writer, Folder(stream.sparkSession, table), interval)
 
 
 def for_each_batch(
     stream: DataFrame, handle: BatchHandler, output: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``handle(rows, batch_no)`` for each batch that has rows.
+    """Call ``handle(rows, batch_no)`` for each batch, which may be empty and has not been read yet.
 
     After a stop the last batch may be handed over again, with the same number and rows.
     """
-
-    def handle_unless_empty(batch: DataFrame, batch_no: int) -> None:
-        if not batch.isEmpty():
-            handle(batch, batch_no)
-
-    writer = stream.writeStream.foreachBatch(handle_unless_empty)
+    writer = stream.writeStream.foreachBatch(handle)
     return _start(writer, Folder(stream.sparkSession, output), interval)
 
 
@@ -74,11 +72,3 @@ def for_each_result(
 def stream_id(spark: SparkSession) -> str:
     """Inside a batch handler: the id of the stream, which it keeps across restarts."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-
-
-def last_finished_batch(output: Folder) -> int | None:
-    """The last batch that the output's stream will never do again; None if no stream writes there."""
-    progress = output / _PROGRESS
-    if not progress.exists():
-        return None
-    return max((int(name) for name in (progress / "commits").names() if name.isdigit()), default=-1)

@@ -4,15 +4,13 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.frames import conform
 from starsift.operators.messages import encode_feed
 from starsift.sources.folders import Folder, Numbered, OwnFolders
-from starsift.sources.tables import read_folders, read_table
+from starsift.sources.tables import read_folders
 from starsift.sources.topics import Topic
-from starsift.sources.upserts import PartitionRewriter
-from starsift.streaming.runner import last_finished_batch, stream_id
+from starsift.streaming.runner import stream_id
 
 log = logging.getLogger(__name__)
 
@@ -29,32 +27,6 @@ def _write_once(rows: DataFrame, folder: Folder) -> bool:
     return True
 
 
-class BatchTable:
-    """An append-only Parquet table that is partitioned by ``batch_no``."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._spark, self._schema = spark, schema
-        self._partitioned_schema = f"{schema}, batch_no bigint"
-        self._folder = Folder(spark, path)
-        self._batches = Numbered(self._folder, "batch_no")
-
-    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch of a stateless stream, unless it is there already, and return it as stored."""
-        _write_once(conform(rows, self._schema), self._batches[batch_no])
-        return read_table(self._spark, self._batches[batch_no].path, self._schema)
-
-    def read(self) -> DataFrame:
-        return read_table(self._spark, self._folder.path, self._partitioned_schema, missing_ok=True)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Put ``change(rows)`` in place of the rows. The stream may go on appending meanwhile."""
-        rewriter = PartitionRewriter(self._spark, self._folder.path, self._partitioned_schema, "batch_no")
-        number = rewriter.next_change()
-        finished = last_finished_batch(self._folder)
-        rows = self.read() if finished is None else self.read().where(F.col("batch_no") <= finished)
-        rewriter.replace(change(rows), number)
-
-
 def relay(predictions: DataFrame, feed: Topic, batch_no: int) -> bool:
     """Send a stored batch to the feed and say whether that worked. A failure is only logged."""
     delivery = f"{stream_id(predictions.sparkSession)}-{batch_no:012d}"

@@ -2,7 +2,7 @@
 
 ``View(spark, path).start(stream)`` keeps a view current, and ``View(spark, path).read()`` gives its
 present rows in any process. Starting a view again at the same path resumes it. No view depends on
-the order of arrival or on how the rows fall into batches, and by default no row is too late.
+the order of arrival or on how the rows fall into batches, and no row is too late.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
-from starsift.frames import spread
 from starsift.functions.labels import sent_class
 from starsift.functions.numbers import parse_long, total
 from starsift.functions.text import or_empty
@@ -22,9 +21,10 @@ from starsift.operators.messages import decode_messages
 from starsift.operators.ordering import highest_first, nulls_last, running_totals
 from starsift.operators.reports import LATEST_COLUMNS, SERIES_LENGTH, counters, latest_predictions, sentiment_counters
 from starsift.session import cached
-from starsift.sources.upserts import DEFAULT_LAYOUT, KeyedTable, Layout
+from starsift.sources.batches import BatchTable
+from starsift.sources.upserts import KeyedTable
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch, for_each_result
-from starsift.streaming.sinks import BatchTable, RunningResult
+from starsift.streaming.sinks import RunningResult
 
 _COUNTERS = "total bigint, positif bigint, neutre bigint, negatif bigint"
 
@@ -91,20 +91,16 @@ class Latest(View):
 class MinuteCounts(View):
     """Class counts for each minute of ``stored_at``, and the accuracy up to that minute.
 
-    The state holds one row per minute. To bound it, pass ``lateness``, such as ``"7 days"``: rows
-    that come later than that are then ignored.
+    The state holds one row per minute, which is half a million a year.
     """
 
     _SCHEMA = f"window_start timestamp, {_COUNTERS}, n_labelled bigint, n_correct bigint"
 
-    def __init__(self, spark: SparkSession, path: str, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         # Counts only grow, so a minute's newest figures are its largest.
         super().__init__(path, RunningResult(spark, path, self._SCHEMA, _folded_by("window_start", F.max)))
-        self._lateness = lateness
 
     def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
-        if self._lateness:
-            stream = stream.withWatermark("stored_at", self._lateness)
         true_class = sent_class(F.col("score"))
         minutes = stream.groupBy(F.window("stored_at", "1 minute")).agg(
             *counters(),
@@ -217,7 +213,7 @@ class MessageAudit(View):
             "n_bad_order": readable & parse_long(F.col("message_order")).isNull(),
             "n_no_text": readable & (or_empty(F.col("message_text")) == ""),
         }
-        findings = decode_messages(spread(batch)).select(
+        findings = decode_messages(batch).select(
             F.window("sent_at", "10 minutes")["start"].alias("window_start"),
             F.lit(1).alias("n_messages"),
             F.coalesce(F.octet_length("payload"), F.lit(0)).alias("n_bytes"),
@@ -232,28 +228,37 @@ class MessageAudit(View):
 class FirstMessages(View):
     """The review topic without resends: each integer ``order``'s message with the lowest offset.
 
-    Every batch is merged into a Parquet table keyed by ``seq_no``. That table is the only memory of
-    the numbers seen, so it lasts across restarts and has no time limit.
+    Where offsets are missing, as in a folder of lines, or equal, the message that came first stays.
+    Every batch is merged into a table keyed by ``seq_no``. That table is the only memory of the
+    numbers seen, so it lasts across restarts and has no time limit.
     """
 
-    _SCHEMA = "seq_no bigint, message_offset bigint, score string, message_text string"
+    _SCHEMA = (
+        "seq_no bigint, message_offset bigint, score string, message_text string, "
+        "arrival struct<batch_no: bigint, sent_at: timestamp, message_partition: string, row_no: bigint>"
+    )
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = DEFAULT_LAYOUT):
-        order = [F.col("message_offset")]
-        super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order, layout=layout))
+    def __init__(self, spark: SparkSession, path: str):
+        order = [F.col("message_offset"), F.col("arrival")]
+        super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order))
+
+    def read(self) -> DataFrame:
+        return super().read().drop("arrival")
 
     def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
         return for_each_batch(stream, self._add, self.path, interval)
 
     def _add(self, batch: DataFrame, batch_no: int) -> None:
-        decoded = decode_messages(spread(batch))
+        partition = F.col("message_partition") if "message_partition" in batch.columns else F.lit("")
+        arrival = F.struct(F.lit(batch_no), "sent_at", partition, F.monotonically_increasing_id())
+        decoded = decode_messages(batch.withColumn("arrival", arrival))
         self._store.merge(decoded.withColumn("seq_no", parse_long(F.col("message_order"))), batch_no)
 
 
 class CurrentPredictions(View):
     """Each number's prediction with the latest ``stored_at``, and how many it has had.
 
-    Every batch is merged into a Parquet table keyed by ``seq_no``, so replays update its rows.
+    Every batch is merged into a table keyed by ``seq_no``, so replays update its rows.
     """
 
     _SCHEMA = (
@@ -261,10 +266,10 @@ class CurrentPredictions(View):
         "predicted_sentiment string, sentiment_value int, n_versions bigint"
     )
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout = DEFAULT_LAYOUT):
+    def __init__(self, spark: SparkSession, path: str):
         ties = nulls_last("sentiment_value", "predicted_sentiment", "short_text", "score")
         order = [highest_first(F.unix_micros("stored_at")), *ties]
-        super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order, {"n_versions": F.sum}, layout))
+        super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order, {"n_versions": F.sum}))
 
     def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
         return for_each_batch(stream.withColumn("n_versions", F.lit(1)), self._store.merge, self.path, interval)

@@ -87,7 +87,7 @@ def _tables() -> dict[str, list[tuple]]:
          pick(NAMES), pick([0, 1, 2, 2, 7, None]), moment())
         for number in NUMBERS * 6
     ]
-    return {
+    tables = {
         "reviews": [
             (n, pick(PRODUCTS), pick(["u1", "u2", "", None]), pick(TEXTS), "0", None, pick(SCORES), pick(TIMES),
              pick(TEXTS), pick(TEXTS))
@@ -114,6 +114,11 @@ def _tables() -> dict[str, list[tuple]]:
         "model_metrics": [("Zeta", 0.1, 0.2, 1, 1, 1), ("Alpha", 0.81055, 1.0, 8, 1, 1)],
         "stop_words": [("the",), ("The",), ("ALSO",), ("don't",), ("i",), ("a ",), ("it",), ("it",)],
     }
+    kinds = cycle(["class", "stars", "STARS", "thumbs", None])
+    return tables | {
+        "recent_reviews": [(1000 + n, *review[1:]) for n, review in enumerate(tables["reviews"][:60])],
+        "rated_messages": [(offset, at, next(kinds), payload) for offset, at, payload in tables["review_messages"]],
+    }
 
 
 TABLES = _tables()

@@ -94,3 +94,10 @@ def test_learning_lowers_the_loss_on_messages_not_yet_seen(spark, data_dir):
     batches = records(scoring.stream_incremental_training(spark, data_dir))
     assert len(batches) == 5 and sum(batch["n_messages"] for batch in batches) == 1500
     assert sum(batch["log_loss"] for batch in batches) < sum(batch["frozen_log_loss"] for batch in batches)
+
+
+def test_learning_follows_a_drifting_vocabulary_and_tells_stars_from_classes(spark, data_dir):
+    batches = sorted(records(scoring.stream_drift_training(spark, data_dir)), key=lambda batch: batch["batch_no"])
+    assert sum(batch["n_labelled"] for batch in batches) > 0.9 * sum(batch["n_messages"] for batch in batches)
+    assert batches[0]["accuracy"] == batches[0]["frozen_accuracy"] > 0.7
+    assert batches[-1]["log_loss"] < batches[-1]["frozen_log_loss"]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.jobs import publish
 from starsift.operators import messages
-from starsift.sources.tables import table_path
+from starsift.plans import replay
+from starsift.sources.tables import TableFormat, table_path
 from starsift.sources.topics import ArchivedTopic, FolderTopic, KafkaTopic, open_topic
 from tests import awkward
 from tests.helpers import data_files, frame, records, tuples
@@ -46,6 +47,22 @@ def test_exactly_the_single_json_objects_are_readable(spark):
         assert row["message_text"] == (expected or {}).get("text") or not isinstance(expected["text"], str)
 
 
+def test_values_that_are_no_strings_count_as_their_json_text(spark):
+    values = ["7", "-0.25", "true", '[1,{"a":null}]', "4.50", "1e2"]
+    topic = frame(
+        spark, [(n, f'{{"text": {value}}}'.encode()) for n, value in enumerate(values)], "n int, payload binary"
+    )
+    # Spark's JSON parser writes a number with a fraction or an exponent in its shortest form.
+    expected = [*values[:4], "4.5", "100.0"]
+    assert [text for _, text in tuples(messages.decode_messages(topic).select("n", "message_text"))] == expected
+
+
+def test_a_replay_lists_the_messages_in_ascending_order(spark, tmp_path):
+    rows = [(n, "text", 0.0, "P", "1") for n in random.Random(2).sample(range(-50, 450), 500)]
+    frame(spark, rows, schemas.TEST_SET).repartition(4).write.parquet(table_path(str(tmp_path), "test_set"))
+    assert [row.seq_no for row in replay.replay_order(spark, str(tmp_path)).collect()] == list(range(-50, 450))
+
+
 def _holdout(spark, tmp_path, count):
     rows = [(n, f"text {n}", float(n % 3), "P", "1") for n in range(count)]
     random.Random(1).shuffle(rows)
@@ -74,6 +91,23 @@ def test_messages_ascend_within_each_kafka_partition(spark, tmp_path):
     assert all(len(feeding) == 1 for feeding in tasks.values())
 
 
+def test_kafka_is_never_fed_by_one_task_unasked(spark):
+    topic, sent = KafkaTopic(
+        spark, "broker:9092", "reviews"
+    ), spark.range(8, numPartitions=4).selectExpr("id", "'m' AS payload")
+    assert topic.records(sent).select(F.spark_partition_id()).distinct().count() == 4
+    with pytest.raises(ValueError, match="partitions"):
+        topic.records(sent, "id")
+
+
+def test_a_kafka_message_is_placed_by_its_partition_and_offset(spark):
+    rows = [(partition, 7, awkward.START, b"m") for partition in (0, 1)]
+    received = KafkaTopic.messages(
+        frame(spark, rows, "partition int, offset bigint, timestamp timestamp, value binary")
+    )
+    assert tuples(received.select("message_partition", "message_offset")) == [("0", 7), ("1", 7)]
+
+
 def test_nothing_is_published_without_a_holdout(spark, empty_dir, tmp_path):
     for holdout in (f"{tmp_path}/not_written", table_path(empty_dir, "test_set")):
         assert not publish.publish_holdout(spark, holdout, f"{tmp_path}/topic")
@@ -99,6 +133,8 @@ def test_a_named_delivery_reaches_a_folder_once(spark, tmp_path):
 def test_a_location_names_its_kind_of_topic(spark):
     assert open_topic(spark, "kafka://a:1,b:2/reviews?partitions=6") == KafkaTopic(spark, "a:1,b:2", "reviews", 6)
     assert open_topic(spark, "s3a://data/topic.parquet/") == ArchivedTopic(spark, "s3a://data/topic.parquet/")
+    assert open_topic(spark, "kafka://a:1/r?kafka.security.protocol=SSL").options == {"kafka.security.protocol": "SSL"}
+    assert open_topic(spark, "/t.orc?compression=zlib").table_format == TableFormat("orc", {"compression": "zlib"})
     assert open_topic(spark, "/data/topic") == FolderTopic(spark, "/data/topic")
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://a:1")

@@ -1,34 +1,42 @@
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.sources.upserts import BROADCAST_KEYS, KeyedTable, Layout, PartitionRewriter
+from starsift.sources.folders import Folder
+from starsift.sources.upserts import KeyedTable
 from tests import awkward
-from tests.helpers import data_files, frame, tuples
+from tests.helpers import data_files, frame, plan_of, tuples
 
 SCHEMA = "key bigint, rank int, seen bigint"
-LAYOUT = Layout(buckets=4, run_length=10)
-BUCKET = LAYOUT.column()
 
 
-def _table(spark, path, layout=LAYOUT):
-    return KeyedTable(spark, str(path), SCHEMA, "key", [F.col("rank")], {"seen": F.sum}, layout)
+def _table(spark, path, **options):
+    return KeyedTable(spark, str(path), SCHEMA, "key", [F.col("rank")], {"seen": F.sum}, **options)
 
 
 def _rows(spark, *keys, rank=5):
     return frame(spark, [(key, rank, 1) for key in keys], SCHEMA)
 
 
-@pytest.mark.parametrize("broadcast_keys", [BROADCAST_KEYS, 1], ids=["few", "many"])
-def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path, broadcast_keys):
+def test_a_merge_updates_and_inserts_without_touching_a_stored_file(spark, tmp_path):
     table = _table(spark, tmp_path)
-    table.merge(_rows(spark, 1, 11, 13, 21), 0, broadcast_keys)
+    table.merge(_rows(spark, 1, 11, 13, 21), 0)
     before = data_files(tmp_path)
-    table.merge(_rows(spark, 11, 11, 12, None, rank=2), 1, broadcast_keys)
+    table.merge(_rows(spark, 11, 11, 12, None, rank=2), 1)
     assert tuples(table.read()) == [(1, 5, 1), (11, 2, 3), (12, 2, 1), (13, 5, 1), (21, 5, 1)]
-    replaced = before.items() - data_files(tmp_path).items()
-    assert {path.partition("/")[0] for path, _ in replaced} == {f"{BUCKET}=1"}
+    assert before.items() < data_files(tmp_path).items()
+
+
+def test_a_merge_writes_as_much_into_a_large_table_as_into_a_small_one(spark, tmp_path):
+    def written(rows: int) -> int:
+        folder = tmp_path / str(rows)
+        table = _table(spark, folder)
+        table.load(spark.range(rows).selectExpr("id AS key", "hash(id) AS rank", "1 AS seen"))
+        before = Folder(spark, str(folder)).size()
+        table.merge(_rows(spark, 0, -7, rows - 1, rows + 1), table.next_change())
+        assert table.read().count() == rows + 2
+        return Folder(spark, str(folder)).size() - before
+
+    assert written(200_000) == pytest.approx(written(20_000), rel=0.05)
 
 
 def test_a_merge_without_keys_changes_nothing(spark, tmp_path):
@@ -39,55 +47,62 @@ def test_a_merge_without_keys_changes_nothing(spark, tmp_path):
     assert tuples(table.read()) == [(1, 5, 1)]
 
 
-def test_scattered_keys_make_no_more_partitions_than_buckets(spark, tmp_path):
+def test_scattered_keys_make_no_more_files_than_close_ones(spark, tmp_path):
     table = _table(spark, tmp_path)
     keys = sorted(set(awkward.NUMBERS))
     table.merge(_rows(spark, *keys), 0)
     assert [row[0] for row in tuples(table.read())] == keys
-    assert len(list(tmp_path.glob(f"{BUCKET}=*"))) <= 4
+    assert len(data_files(tmp_path)) == 1
 
 
-def test_a_table_refuses_a_merge_under_another_layout(spark, tmp_path):
+def test_only_a_new_table_can_be_loaded(spark, tmp_path):
     _table(spark, tmp_path).merge(_rows(spark, 11), 0)
-    with pytest.raises(ValueError, match="laid out"):
-        _table(spark, tmp_path, Layout(buckets=4, run_length=100)).merge(_rows(spark, 11), 1)
-    assert tuples(_table(spark, tmp_path).read()) == [(11, 5, 1)]
+    with pytest.raises(FileExistsError):
+        _table(spark, tmp_path).load(_rows(spark, 12))
 
 
-def test_a_change_is_merged_only_once_even_by_a_new_process(spark, tmp_path):
-    for _ in range(2):
-        _table(spark, tmp_path).merge(_rows(spark, 1), 0)
-    assert tuples(_table(spark, tmp_path).read()) == [(1, 5, 1)]
+def test_a_change_is_merged_only_once_even_by_a_new_process_after_a_compaction(spark, tmp_path):
+    for change in (0, 0, 1, 1, 0):
+        _table(spark, tmp_path, max_loose_changes=2).merge(_rows(spark, 1), change)
+    assert tuples(_table(spark, tmp_path).read()) == [(1, 5, 2)]
 
 
-def test_a_stop_that_destroys_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped", ["_staging", "_segments"], ids=["merge", "compaction"])
+def test_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, stopped):
     _table(spark, tmp_path).merge(_rows(spark, 1, 2), 0)
+    mark = Folder.mark
 
-    def stop_halfway(self, number):
-        shutil.rmtree(tmp_path / f"{BUCKET}=0")
-        raise InterruptedError
+    def stop_before_completing(self):
+        if stopped in self.path:
+            (tmp_path / self.path / "_SUCCESS").unlink()
+            raise InterruptedError
+        mark(self)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(PartitionRewriter, "_apply", stop_halfway)
-        _table(spark, tmp_path).merge(_rows(spark, 2, 3), 1)
+        patched.setattr(Folder, "mark", stop_before_completing)
+        _table(spark, tmp_path, max_loose_changes=2).merge(_rows(spark, 2, 3), 1)
 
-    _table(spark, tmp_path).merge(_rows(spark, 2, 3), 1)
+    _table(spark, tmp_path, max_loose_changes=2).merge(_rows(spark, 2, 3), 1)
     assert tuples(_table(spark, tmp_path).read()) == [(1, 5, 1), (2, 5, 2), (3, 5, 1)]
 
 
-def test_a_half_staged_change_is_ignored_and_done_again(spark, tmp_path):
+def test_a_half_written_change_is_ignored_and_done_again(spark, tmp_path):
     table = _table(spark, tmp_path)
     table.merge(_rows(spark, 1), 0)
-    _rows(spark, 9).write.parquet(f"{tmp_path}/_changes/change=1/rows/{BUCKET}=0")
-    assert table.next_change() == 1
+    _rows(spark, 9).write.parquet(f"{tmp_path}/batch_no=1")
+    (tmp_path / "batch_no=1" / "_SUCCESS").unlink()
+    assert table.next_change() == 1 and tuples(table.read()) == [(1, 5, 1)]
     table.merge(_rows(spark, 12), 1)
     assert tuples(table.read()) == [(1, 5, 1), (12, 5, 1)]
 
 
-def test_staged_copies_are_cleared_away_but_only_by_their_maker(spark, tmp_path):
+def test_superseded_changes_are_cleared_away_but_only_by_their_maker(spark, tmp_path):
     _table(spark, tmp_path).merge(_rows(spark, 1), 0)
-    later = _table(spark, tmp_path)
-    for change in (1, 2, 3):
-        later.merge(_rows(spark, change), change)
-    assert sorted(path.name for path in (tmp_path / "_changes").iterdir()) == ["change=0", "change=3"]
-    assert not list((tmp_path / "_changes").rglob("*.parquet"))
+    later = _table(spark, tmp_path, max_loose_changes=2)
+    for change in range(1, 6):
+        later.merge(_rows(spark, 1, change + 1), change)
+    assert sorted(path.name for path in tmp_path.glob("batch_no=*")) == ["batch_no=0", "batch_no=4", "batch_no=5"]
+    expected = [(1, 5, 6), *((key, 5, 1) for key in range(2, 7))]
+    assert tuples(later.read()) == expected
+    later.consolidate()
+    assert tuples(later.read()) == expected and "Exchange" not in plan_of(later.read())

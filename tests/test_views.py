@@ -1,3 +1,5 @@
+import os
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.plans import live_sql
 from starsift.sources.tables import open_table, stream_files
+from starsift.sources.topics import FolderTopic
 from starsift.streaming import sinks, views
 from starsift.streaming.runner import DRAIN
 from tests import awkward
@@ -33,9 +36,10 @@ class Arrivals:
         self.spark, self.schema, self.table = spark, schemas.TABLES[table], folder / f"{table}.parquet"
         self.folder = awkward.write_tables(folder, {**awkward.TABLES, table: []}, files=1)
 
-    def deliver(self, rows):
-        name = f"part-{len(list(self.table.iterdir()))}.parquet"
-        pq.write_table(awkward.arrow_table(rows, self.schema), self.table / name)
+    def deliver(self, rows, days_old=0):
+        file = self.table / f"part-{len(list(self.table.iterdir()))}.parquet"
+        pq.write_table(awkward.arrow_table(rows, self.schema), file)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
     def catch_up(self, view):
         stream = stream_files(self.spark, str(self.table), "parquet", self.schema, files_per_batch=1)
@@ -43,15 +47,15 @@ class Arrivals:
 
 
 @pytest.mark.parametrize("view_type", VIEWS, ids=lambda view_type: view_type.__name__)
-def test_a_view_is_right_after_each_run_whatever_the_batches_and_stops(spark, tmp_path, view_type):
+def test_a_view_is_right_after_each_run_whatever_the_batches_stops_and_file_ages(spark, tmp_path, view_type):
     table, statement = VIEWS[view_type]
     arrivals, path = Arrivals(spark, tmp_path / "data", table), f"{tmp_path}/view"
     options = {"holdout": open_table(spark, arrivals.folder, "test_set")} if view_type is views.ProductSentiment else {}
     backwards = awkward.TABLES[table][::-1]
 
-    for deliveries in ([backwards[:30], backwards[30::2]], [backwards[31::2]]):
+    for days_old, deliveries in {0: [backwards[:30], backwards[30::2]], 30: [backwards[31::2]]}.items():
         for rows in deliveries:
-            arrivals.deliver(rows)
+            arrivals.deliver(rows, days_old)
         arrivals.catch_up(view_type(spark, path, **options))
         assert_same_rows(view_type(spark, path).read(), sql(arrivals.folder, statement))
         forget_last_batch(path)
@@ -71,13 +75,29 @@ def test_late_rows_can_withdraw_an_alert(spark, tmp_path):
     assert alerts.read().isEmpty()
 
 
-def test_a_bound_on_lateness_ignores_only_older_rows(spark, tmp_path):
-    arrivals = Arrivals(spark, tmp_path / "data", PREDICTIONS)
-    minutes = views.MinuteCounts(spark, f"{tmp_path}/view", lateness="1 hour")
-    for hours in (0, 5, 5, 0, 4.5):
-        arrivals.deliver(_predictions(1, "neutre", awkward.START + timedelta(hours=hours)))
-        arrivals.catch_up(minutes)
-    assert [row[1] for row in tuples(minutes.read())] == [1, 1, 2]
+def test_no_row_is_too_late_for_its_minute(spark, tmp_path):
+    arrivals, minutes = Arrivals(spark, tmp_path / "data", PREDICTIONS), views.MinuteCounts(spark, f"{tmp_path}/view")
+    for days in (0, 900, 900, 0):
+        arrivals.deliver(_predictions(1, "neutre", awkward.START + timedelta(days=days)))
+    arrivals.catch_up(minutes)
+    assert [row[1] for row in tuples(minutes.read())] == [2, 2]
+
+
+def test_the_first_copy_stays_on_a_topic_without_offsets(spark, tmp_path):
+    topic, first = FolderTopic(spark, f"{tmp_path}/topic"), views.FirstMessages(spark, f"{tmp_path}/view")
+    (tmp_path / "topic").mkdir()
+
+    def send(name: str, age: int, *texts: str) -> None:
+        file = tmp_path / "topic" / name
+        file.write_text("".join(f'{{"order": "{n}", "text": "{text}"}}\n' for text in texts for n in range(200)))
+        os.utime(file, (time.time() - age,) * 2)
+
+    send("b", 60, "original", "again in the same file")
+    send("a", 30, "in a later file")
+    first.start(topic.stream(), DRAIN).awaitTermination()
+    send("0", 90, "a file that comes late")
+    first.start(topic.stream(), DRAIN).awaitTermination()
+    assert tuples(first.read().select("seq_no", "message_text")) == [(n, "original") for n in range(200)]
 
 
 def test_unreadable_messages_are_quarantined_once_and_unchanged(spark, tmp_path):
