@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.frames import conform
 from starsift.operators import corpus, deliveries
 from starsift.operators.ordering import highest_first
 from starsift.session import cached
+from starsift.sources.folders import Folder
+from starsift.sources.review_csv import quarantine_lines
 from starsift.sources.tables import replace_table
 from starsift.sources.upserts import KeyedTable
 
@@ -20,7 +23,7 @@ def ingest_delivery(lines: DataFrame, records_path: str, quarantine_path: str) -
     status = F.col("status")
     with cached(deliveries.parse_lines(lines)) as parsed:
         replace_table(parsed.where(status == deliveries.OK), records_path, schemas.DELIVERED_REVIEWS)
-        replace_table(parsed.where(status == deliveries.MALFORMED), quarantine_path, schemas.REVIEW_LINES)
+        quarantine_lines(conform(parsed.where(status == deliveries.MALFORMED), schemas.REVIEW_LINES), quarantine_path)
     return parsed
 
 
@@ -30,6 +33,13 @@ def review_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _STORED_REVIEWS, "review_id", order, {"added_in": F.min})
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a review table, whether deliveries are merged into it or it is plain Parquet."""
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"no review table at {path}")
+    return conform(review_table(spark, path).read(), schemas.REVIEWS)
+
+
 def _as_change(reviews: DataFrame, change: int) -> DataFrame:
     return reviews.withColumns({"added_in": F.lit(change), "written_in": F.lit(change)})
 
@@ -44,13 +54,15 @@ def merge_delivery(lines: DataFrame, table_path: str, quarantine_path: str) -> D
     """Upsert a delivery into the review table, and return the table.
 
     A delivered review replaces the stored one entirely. ``origin`` tells what this delivery did to
-    each review: ``inserted``, ``updated`` or ``kept``. The lines that cannot be merged become the
-    quarantine table. Merging a delivery again changes no review.
+    each review: ``inserted``, ``updated`` or ``kept``. The lines that cannot be merged are added to
+    the quarantine. Merging a delivery again changes no review.
     """
     table = review_table(lines.sparkSession, table_path)
     change = table.next_change()
+    if not change and not table.read().isEmpty():
+        raise ValueError(f"{table_path} is a plain table; start one that takes deliveries with load_reviews")
     with cached(deliveries.parse_lines(lines)) as parsed:
-        replace_table(deliveries.unmergeable_lines(parsed), quarantine_path)
+        quarantine_lines(deliveries.unmergeable_lines(parsed), quarantine_path)
         table.merge(_as_change(deliveries.delivered_reviews(parsed), change), change)
     origin = (
         F.when(F.col("added_in") == change, "inserted")

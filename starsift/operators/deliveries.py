@@ -3,22 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.csv import is_whole, raw_fields, unquoted
 from starsift.functions.numbers import parse_digits
 from starsift.sources.review_csv import HEADER
 
 OK, MALFORMED = "ok", "malformed"
 FIELDS = ("raw_id", *list(HEADER.values())[1:])
 
-# A field and its comma, right after the previous one: wholly quoted with inner quotes doubled, or
-# free of quotes and commas. Spark's CSV reader would repair the bad lines that we need to find.
-# The possessive quantifiers keep the match linear, however long a field is.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the ten string fields, reading each ``csv_line`` on its own.
@@ -27,18 +18,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Values are neither trimmed nor validated; an empty field is null.
     """
     line, pieces = F.col("csv_line"), F.col("_pieces")
-    split = lines.withColumn(
-        "_pieces", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    )
-    whole_line = F.octet_length(F.array_join(pieces, ",")) == F.octet_length(line)
+    split = lines.withColumn("_pieces", raw_fields(line))
     status = (
         F.when(line == "", "blank")
         .when(line.startswith("Id,ProductId,"), "header")
-        .when((F.size(pieces) == len(FIELDS)) & whole_line, OK)
+        .when(is_whole(line, pieces, len(FIELDS)), OK)
         .otherwise(MALFORMED)
     )
     fields = {
-        name: F.when(F.col("status") == OK, _unquoted(F.get(pieces, position)))
+        name: F.when(F.col("status") == OK, unquoted(F.get(pieces, position)))
         for position, name in enumerate(FIELDS)
     }
     return split.withColumn("status", status).withColumns(fields).drop("_pieces")

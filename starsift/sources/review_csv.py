@@ -1,10 +1,22 @@
 """Review exports as CSV files with a header."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import logging
+import re
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift import schemas
+from starsift.frames import empty_table
+from starsift.functions.csv import can_continue_field, can_start_record, is_whole, raw_fields, split_records, unquoted
 from starsift.functions.numbers import parse_long
 from starsift.operators.ordering import number_rows
+from starsift.sources.folders import Folder, Numbered
+
+log = logging.getLogger(__name__)
 
 # The export's header, in order, with the column that each field becomes.
 HEADER = {
@@ -41,30 +53,130 @@ def write_review_csv(reviews: DataFrame, folder: str) -> None:
     writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
 
 
-def read_review_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read review files, finding the fields by their header names. An empty field is null.
+def _location(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _as_pattern(path: str) -> str:
+    """Readers take every path for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
-    All fields stay strings except ``review_id``. A record without a numeric ``Id`` is keyed by a
-    hash of its content. Other fields may be absent, apart from product, score, time and text.
 
-    With ``multi_line`` a quoted field may hold line breaks. Turn it off for huge files with one
-    record per line: Spark can then split each file among many tasks.
+def _survey(spark: SparkSession, path: str) -> list[tuple[str, bool, list[str]]]:
+    """The files, grouped by header line and by whether their quotes are damaged.
+
+    In a sound file each line with a quote either starts a record or continues a field, and as many
+    lines leave a field open as close one.
     """
-    reader = spark.read.options(**_DIALECT, enforceSchema=False, multiLine=multi_line)
-    # Left to detect the line end itself, Spark would also rewrite the line breaks inside fields.
-    records = reader.csv(path, lineSep="\n" if multi_line else None)
-    if records.columns[-1].endswith("\r"):
-        records = reader.csv(path, lineSep="\r\n")
+    text = spark.read.text(path, lineSep="\n")
+    line, place = F.col("value"), F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    lines = text.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    starts, continues = can_start_record(line), can_continue_field(line)
+    header = line.contains("ProductId")
+    figures = lines.where(header | line.contains('"')).groupBy("file").agg(
+        F.min_by(line, F.when(header, F.col("place"))).alias("header"),
+        F.count_if(~starts & ~continues).alias("broken"),
+        F.count_if(is_odd).alias("odd"),
+        F.count_if(is_odd & ~continues).alias("opening"),
+        F.count_if(is_odd & ~starts).alias("closing"),
+    )
+    damaged = F.expr("broken > 0 OR odd % 2 = 1 OR 2 * greatest(opening, closing) > odd")
+    groups = figures.where("header IS NOT NULL").groupBy("header", damaged).agg(F.collect_list("file")).collect()
+    surveyed = {_location(file) for *_, files in groups for file in files}
+    for file in set(map(_location, text.inputFiles())) - surveyed:
+        if Folder(spark, file).size():
+            raise ValueError(f"{file} has no header with the fields {list(_REQUIRED)}")
+    return [
+        (header, is_damaged, [_as_pattern(_location(file)) for file in files]) for header, is_damaged, files in groups
+    ]
 
-    missing = [name for name in _REQUIRED if name not in records.columns]
+
+def _as_reviews(records: DataFrame, names: list[str], fields: list[Column], malformed: Column) -> DataFrame:
+    missing = [name for name in _REQUIRED if name not in names]
     if missing:
-        raise ValueError(f"{path} lacks the fields {missing}; its header is {records.columns}")
-    fields = {
-        column: F.col(name) if name in records.columns else F.lit(None).cast("string")
-        for name, column in HEADER.items()
-    }
-    fields["review_id"] = F.coalesce(parse_long(fields["review_id"]), F.xxhash64(*_REQUIRED))
-    return records.select(*(field.alias(column) for column, field in fields.items()))
+        raise ValueError(f"a review file lacks the fields {missing}; its header is {names}")
+    named = dict(zip(names, fields))
+    columns = {column: named.get(name, F.lit(None).cast("string")) for name, column in HEADER.items()}
+    columns["review_id"] = F.coalesce(parse_long(columns["review_id"]), F.xxhash64(*map(named.get, _REQUIRED)))
+    return records.select(
+        *(field.alias(name) for name, field in columns.items()), "file_name", malformed.alias("malformed")
+    )
+
+
+def _scan_sound(spark: SparkSession, files: list[str], header: str, names: list[str]) -> DataFrame:
+    """With Spark's reader, which streams through a file of any size."""
+    numbered = [f"field{n}" for n in range(len(names))]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in (*numbered, "raw"))).options(
+        **_DIALECT, multiLine=True, columnNameOfCorruptRecord="raw", unescapedQuoteHandling="RAISE_ERROR"
+    )
+    # Left to detect the line end itself, Spark would also rewrite the line breaks inside fields.
+    records = reader.csv(files, lineSep="\r\n" if header.endswith("\r") else "\n")
+    return _as_reviews(records.select("*", "_metadata.file_name"), names, list(map(F.col, numbered)), F.col("raw"))
+
+
+def _scan_strictly(spark: SparkSession, files: list[str], header: str, names: list[str], multi_line: bool) -> DataFrame:
+    """Record by record, so that a bad line cannot swallow the ones after it."""
+    text = spark.read.text(files, wholetext=multi_line, lineSep="\n")
+    record = F.explode(split_records(F.col("value"), len(names))) if multi_line else F.col("value")
+    records = text.select("_metadata.file_name", record.alias("raw"))
+    records = records.withColumn("raw", F.regexp_replace("raw", r"\A\x{FEFF}|\r\z", ""))
+    records = records.where(~F.col("raw").isin("", header.strip("\ufeff\r")))
+    records = records.withColumn("fields", raw_fields(F.col("raw")))
+    fields = [unquoted(F.get("fields", n)) for n in range(len(names))]
+    return _as_reviews(
+        records, names, fields, F.when(~is_whole(F.col("raw"), F.col("fields"), len(names)), F.col("raw"))
+    )
+
+
+def scan_review_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Every record of review files, with its ``file_name``, and as written in ``malformed`` if it is.
+
+    Each file's fields are found by its own header, and it may have either line end. An empty field
+    is null. All fields stay strings except ``review_id``; a record without a numeric ``Id`` is keyed
+    by a hash of its content. Other fields may be absent, apart from product, score, time and text.
+
+    With ``multi_line`` a quoted field may hold line breaks. One task then reads each file, and holds
+    it whole if its quotes are damaged. Turn it off for huge files with one record per line.
+    """
+    scans = [empty_table(spark, f"{schemas.REVIEWS}, file_name string, malformed string")]
+    for header, is_damaged, files in _survey(spark, path):
+        [names] = csv.reader([header.strip("\ufeff\r")])
+        if multi_line and not is_damaged:
+            scans.append(_scan_sound(spark, files, header, names))
+        else:
+            scans.append(_scan_strictly(spark, files, header, names, multi_line))
+    return reduce(DataFrame.union, scans)
+
+
+def quarantine_lines(lines: DataFrame, quarantine_path: str) -> int:
+    """Add rows to a quarantine, as a partition ``delivery=N`` of their own; return their number."""
+    deliveries = Numbered(Folder(lines.sparkSession, quarantine_path), "delivery")
+    folder = deliveries[deliveries.unused()]
+    lines.write.parquet(folder.path)
+    count = lines.sparkSession.read.schema(lines.schema).parquet(folder.path).count()
+    if count:
+        log.warning("%d malformed or unusable lines are in %s", count, folder.path)
+    return count
+
+
+def sound_records(scanned: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """The well-formed records of a scan. The others are quarantined now, or else fail the job that reads on."""
+    is_sound = F.col("malformed").isNull()
+    if quarantine_path is None:
+        complaint = F.format_string("malformed record in %s: %s", "file_name", F.left("malformed", F.lit(200)))
+        is_sound = F.when(is_sound, True).otherwise(F.raise_error(complaint).cast("boolean"))
+    else:
+        # Spark refuses to read the text of malformed records without any of their fields.
+        quarantine_lines(scanned.where(~is_sound).select("file_name", "review_id", "malformed"), quarantine_path)
+    return scanned.where(is_sound).drop("file_name", "malformed")
+
+
+def read_review_csv(
+    spark: SparkSession, path: str, multi_line: bool = True, quarantine_path: str | None = None
+) -> DataFrame:
+    """The reviews of ``scan_review_csv``. No record is lost silently: see ``sound_records``."""
+    return sound_records(scan_review_csv(spark, path, multi_line), quarantine_path)
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:

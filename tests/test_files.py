@@ -63,6 +63,40 @@ def test_fields_are_found_by_name_in_files_from_other_tools(spark, tmp_path, lin
     assert tuples(found) == [(7, "5", 'two\nlines, "quoted"', None), (8, "1", "plain", None)]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_file_may_have_its_own_column_order_and_line_end(spark, tmp_path, multi_line):
+    (tmp_path / "a [1].csv").write_bytes(b'Id,ProductId,Score,Time,Text\n1,P,5,10,"good, ""very"""\n')
+    (tmp_path / "b %20.csv").write_bytes(b"Text,Time,Score,ProductId,Id\r\nbad,20,1,Q,2\r\n\r\n")
+    (tmp_path / "c.csv").write_bytes(b"Id,ProductId,Score,Time,Text\r\n3,R,3,30,fine")
+    (tmp_path / "empty.csv").touch()
+    found = read_review_csv(spark, str(tmp_path), multi_line).select("review_id", "product_id", "score", "review_text")
+    assert tuples(found) == [(1, "P", "5", 'good, "very"'), (2, "Q", "1", "bad"), (3, "R", "3", "fine")]
+
+
+@pytest.mark.parametrize(
+    "broken",
+    [
+        ['900,P,5,1,"unclosed'],
+        ['900,P,5,1,"unclosed', '901,P,5,1,"again'],
+        ["900,P,5", "901,P,5,1,too,long"],
+        ['900,P,5,1,"a"b'],
+    ],
+    ids=["unclosed quote", "two of them", "field counts", "stray quote"],
+)
+def test_every_record_is_read_or_quarantined_or_else_reported(spark, tmp_path, broken):
+    texts = [f"line\n{n}" if n % 100 == 50 else f"text {n}" for n in range(300)]
+    lines = [f'{n},P,5,1,"{text}"' if n % 50 == 0 else f"{n},P,5,1,{text}" for n, text in enumerate(texts)]
+    (tmp_path / "export.csv").write_text("\n".join(["Id,ProductId,Score,Time,Text", *lines[:10], *broken, *lines[10:]]))
+
+    reviews = read_review_csv(spark, f"{tmp_path}/export.csv", quarantine_path=f"{tmp_path}/quarantine")
+    assert tuples(reviews.select("review_id", "review_text")) == list(enumerate(texts))
+    assert [
+        line.strip() for (line,) in tuples(spark.read.parquet(f"{tmp_path}/quarantine").select("malformed"))
+    ] == broken
+    with pytest.raises(Exception, match="malformed record in export.csv: 900"):
+        read_review_csv(spark, f"{tmp_path}/export.csv").select("review_id").collect()
+
+
 def test_reviews_without_an_id_get_a_repeatable_one(spark, tmp_path):
     (tmp_path / "export.csv").write_text("ProductId,Score,Time,Text\nP,5,1,good\nP,1,1,bad\n")
     first = tuples(read_review_csv(spark, str(tmp_path)))
@@ -74,6 +108,9 @@ def test_a_file_without_a_needed_field_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text("Id,ProductId,Time,Text\n1,P,1,good\n")
     with pytest.raises(ValueError, match="Score"):
         read_review_csv(spark, str(tmp_path))
+    (tmp_path / "export.csv").write_text("1,P,5,1,no header\n")
+    with pytest.raises(ValueError, match="no header"):
+        read_review_csv(spark, str(tmp_path))
 
 
 def test_lines_that_a_csv_writer_makes_are_parsed_back(spark):
@@ -105,7 +142,7 @@ def test_ingesting_stores_the_records_and_quarantines_the_malformed_lines(spark,
     assert tuples(stored) == tuples(parsed.where("status = 'ok'").select(*FIELDS))
     malformed = {row["line_id"] for row in records(parsed) if row["status"] == "malformed"}
     unchanged = [line for line in awkward.TABLES["review_lines"] if line[0] in malformed]
-    assert unchanged and tuples(spark.read.parquet(f"{tmp_path}/quarantine")) == unchanged
+    assert unchanged and tuples(spark.read.parquet(f"{tmp_path}/quarantine").drop("delivery")) == unchanged
 
 
 def test_deliveries_are_merged_in_turn_and_a_repeat_changes_no_review(spark, tmp_path):
@@ -123,3 +160,4 @@ def test_deliveries_are_merged_in_turn_and_a_repeat_changes_no_review(spark, tmp
     assert tuples(spark.read.parquet(quarantine).select("line_id", "reason")) == [(3, "bad_id"), (4, "malformed")]
     assert [row[:2] for row in merge(*first)] == [row[:2] for row in merged]
     assert merge("3,P,U,N,0,0,5,1,S,later")[:3] == [(1, "edit", "kept"), (2, "stored", "kept"), (3, "later", "updated")]
+    assert tuples(spark.read.parquet(quarantine).groupBy("delivery").count()) == [(1, 2), (2, 2)]
