@@ -1,116 +1,149 @@
-"""Recurring complaints: clusters of negative reviews in the classifier's own feature space.
+"""Recurring complaints: groups of words that negative reviews use together.
 
-Most words of a negative review are not about the complaint. So only the buckets that negative
-reviews use markedly more than the others are kept; the reviews are then clustered by k-means on
-those TF-IDF weights, scaled to unit length so that long reviews do not form topics of their own.
+Most words of a negative review are not about the complaint, so only those are kept that negative
+reviews use markedly more than the others do. Two of them are linked if they share many of their
+reviews, far more than chance would give, and linked words form a topic. However rare a fault is,
+its words occur with each other and hardly ever apart, so it is found beside the common complaints.
+
+Everything follows from exact counts, so the topics do not depend on the layout of the table.
 """
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import ElementwiseProduct, Normalizer, VectorSlicer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.frames import small_table
-from starsift.functions.draws import DEFAULT_SEED
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
-from starsift.operators.features import bucket_rows, vector_entries, with_bucket
 from starsift.operators.ordering import top_rows_per_group
-from starsift.session import cached, pinned, side_by_side
+from starsift.session import pinned
 
 NO_TOPIC = 0
 
-# A complaint bucket occurs in this many negative reviews and this share of them, at least, and is
-# this many times as common there as in other reviews.
-_MIN_REVIEWS, _MIN_SHARE, _MIN_LIFT = 3, 0.005, 2.0
-_RUNS = 3
+# The complaint words and the links between them are collected and broadcast. This bounds both.
+MAX_WORDS = 2000
+
+
+@dataclass(frozen=True)
+class TopicRules:
+    """What makes a complaint word, a link between two of them, and a product of a topic."""
+
+    min_reviews: int = 3
+    min_lift: float = 2.0
+    # The G statistic against equal use. Chance passes 15 for one word in ten thousand.
+    min_evidence: float = 15.0
+    # Linked words share this part of the reviews that have either, and this many times what chance gives.
+    min_overlap: float = 0.2
+    min_pair_lift: float = 1.5
+
+
+def _evidence(hits: Column, trials: Column, usual_rate: Column | float) -> Column:
+    """The G statistic of ``hits`` in ``trials`` against a usual rate; negative if they are fewer."""
+
+    def term(observed: Column, expected: Column) -> Column:
+        return F.coalesce(observed * F.ln(F.try_divide(observed, expected)), F.lit(0.0))
+
+    expected = trials * usual_rate
+    return 2 * F.signum(hits - expected) * (term(hits, expected) + term(trials - hits, trials - expected))
+
 
+def _complaint_words(worded: DataFrame, n_negative: int, n_other: int, rules: TopicRules) -> dict[str, int]:
+    """The words with the strongest evidence, each with its number of negative reviews."""
+    uses = worded.select("negative", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("negative").alias("n"), F.count("*").alias("n_all")
+    )
+    n, elsewhere = F.col("n"), F.col("n_all") - F.col("n")
+    rated = uses.withColumn("evidence", _evidence(n, F.col("n_all"), n_negative / (n_negative + n_other)))
+    telling = rated.where(
+        (n >= rules.min_reviews)
+        & (n / n_negative * n_other >= rules.min_lift * elsewhere)
+        & (F.col("evidence") >= rules.min_evidence)
+    )
+    return dict(telling.orderBy(F.desc("evidence"), "word").select("word", "n").take(MAX_WORDS))
+
+
+def _word_groups(negatives: DataFrame, words: dict[str, int], n_negative: int, rules: TopicRules) -> list[list[str]]:
+    """The groups of linked words, those first that are the most closely knit."""
+    first = negatives.select(F.explode("words").alias("left"), "words")
+    pairs = first.select("left", F.explode("words").alias("right")).where("left < right")
+    counted = pairs.groupBy("left", "right").count()
+    uses = F.broadcast(small_table(negatives.sparkSession, words.items(), "word string, n double"))
+    for side in ("left", "right"):
+        counted = counted.join(uses.toDF(side, f"n_{side}"), side)
+    both, n_left, n_right = F.col("count"), F.col("n_left"), F.col("n_right")
+    links = counted.withColumn("lift", both / n_left / n_right * n_negative).where(
+        (both >= rules.min_reviews)
+        & (F.col("lift") >= rules.min_pair_lift)
+        & (both >= rules.min_overlap * (n_left + n_right - both))
+    )
 
-def _complaint_weights(corpus: DataFrame, steps: PipelineModel) -> dict[int, float]:
-    """The inverse document frequency among negative reviews of each complaint bucket."""
-    negative = F.col("label") == 0
-    sides = [F.count_if(negative), F.count_if(~negative)]
-    n_negative, n_other = corpus.agg(*sides).first()
-    one_per_bucket = bucket_rows(steps.transform(corpus), "label").groupBy("bucket_no").agg(*sides)
-    return {
-        bucket: math.log((n_negative + 1) / in_negative)
-        for bucket, in_negative, in_other in sorted(one_per_bucket.collect())
-        if in_negative >= max(_MIN_REVIEWS, _MIN_SHARE * n_negative)
-        and in_negative * n_other >= _MIN_LIFT * in_other * n_negative
-    }
+    group_of, cohesion = {word: {word} for word in words}, dict.fromkeys(words, 0.0)
+    for left, right, lift in sorted(links.select("left", "right", "lift").collect()):
+        joined = group_of[left] | group_of[right]
+        group_of |= dict.fromkeys(joined, joined)
+        cohesion[left] += math.log(lift)
+    groups = {tuple(sorted(group)) for group in group_of.values()}
 
+    def merit(group: tuple[str, ...]) -> tuple:
+        return -sum(map(cohesion.get, group)), -max(map(words.get, group)), group
 
-def _tightest_clusters(vectors: DataFrame, topics: int, seed: int) -> KMeansModel:
-    """The best of several runs: a single one often splits one topic and merges two others."""
-    seeds = range(seed, seed + _RUNS)
-    runs = side_by_side(vectors.sparkSession, lambda s: KMeans(k=topics, seed=s).fit(vectors), seeds, _RUNS)
-    return min(runs, key=lambda run: round(run.summary.trainingCost, 6))
+    return [list(group) for group in sorted(groups, key=merit)]
 
 
 def assign_topics(
-    corpus: DataFrame, topics: int = 8, settings: ModelSettings = DEFAULT_SETTINGS, seed: int = DEFAULT_SEED
-) -> tuple[DataFrame, list[int]]:
-    """Every negative review's ``topic_no`` and ``words``, and the complaint buckets.
+    corpus: DataFrame, topics: int = 20, settings: ModelSettings = DEFAULT_SETTINGS, rules: TopicRules = TopicRules()
+) -> DataFrame:
+    """Every negative review's ``topic_no``, from 1, and its complaint ``words``.
 
-    Topics count from 1. A review without any complaint word gets ``NO_TOPIC``.
+    A review goes to the topic whose words in it are the rarest in sum, or to ``NO_TOPIC``.
     """
-    steps = PipelineModel(settings.text_steps())
-    weights = _complaint_weights(corpus, steps)
-    negatives = steps.transform(corpus.where(F.col("label") == 0)).select(
-        "review_id", "product_id", F.array_distinct("kept_tokens").alias("words"), "term_counts"
-    )
-    kept = ["review_id", "product_id", "words", "topic_no"]
-    if not weights:
-        return negatives.withColumn("topic_no", F.lit(NO_TOPIC)).select(*kept), []
-
-    to_unit_vectors = PipelineModel(
-        [
-            VectorSlicer(inputCol="term_counts", outputCol="counts", indices=list(weights)),
-            ElementwiseProduct(
-                inputCol="counts", outputCol="weights", scalingVec=Vectors.dense(list(weights.values()))
-            ),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
+    tokenized = PipelineModel(settings.text_steps()[:2]).transform(corpus)
+    words = F.array_remove(F.array_distinct("kept_tokens"), "").alias("words")
+    worded = tokenized.select("review_id", "product_id", (F.col("label") == 0).alias("negative"), words)
+    n_negative, n_all = worded.agg(F.count_if("negative"), F.count("*")).first()
+    complaints = _complaint_words(worded, n_negative, n_all - n_negative, rules) if n_negative else {}
+
+    is_complaint = F.filter("words", lambda word: word.isin(*complaints)) if complaints else F.slice("words", 1, 0)
+    negatives = pinned(worded.where("negative").select("review_id", "product_id", is_complaint.alias("words")))
+    weights = [
+        (word, topic_no, round(1000 * math.log((n_negative + 1) / complaints[word])))
+        for topic_no, group in enumerate(_word_groups(negatives, complaints, n_negative, rules)[:topics], 1)
+        for word in group
+    ]
+    topic_words = F.broadcast(small_table(corpus.sparkSession, weights, "word string, topic_no int, weight bigint"))
+    votes = negatives.select("review_id", F.explode("words").alias("word")).join(topic_words, "word")
+    totals = votes.groupBy("review_id", "topic_no").agg(F.sum("weight").alias("weight"))
+    best = totals.groupBy("review_id").agg(
+        F.min_by("topic_no", F.struct(-F.col("weight"), "topic_no")).alias("topic_no")
     )
-    complains = F.size(vector_entries("features")) > 0
-    with cached(to_unit_vectors.transform(negatives).drop("term_counts", "counts", "weights")) as vectors:
-        clusters = _tightest_clusters(vectors.where(complains), topics, seed)
-        topic = F.when(complains, F.col("prediction") + 1).otherwise(NO_TOPIC)
-        return pinned(clusters.transform(vectors).withColumn("topic_no", topic).select(*kept)), list(weights)
+    return negatives.join(best, "review_id", "left").fillna({"topic_no": NO_TOPIC})
 
 
-def _leaders(counts: DataFrame, item: str, merit: Column, limit: int) -> DataFrame:
-    ranked = top_rows_per_group(counts, "topic_no", [merit.desc(), F.asc(item)], limit, "rank_no")
+def _leaders(mentions: DataFrame, sizes: DataFrame, item: str, limit: int, rules: TopicRules) -> DataFrame:
+    """For each topic, the items whose lift over the other topics is best supported."""
+    counts = mentions.groupBy("topic_no", item).agg(F.count("*").alias("n"))
+    overall = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy(item))).join(F.broadcast(sizes), "topic_no")
+    evidence = F.round(_evidence(F.col("n"), F.col("n_all"), F.col("share")), 6)
+    supported = overall.withColumn("evidence", evidence).where(F.col("n") >= rules.min_reviews)
+    ranked = top_rows_per_group(supported, "topic_no", [F.desc("evidence"), F.desc("n"), F.asc(item)], limit, "rank_no")
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", item)))[item]
     return ranked.groupBy("topic_no").agg(F.array_join(in_order, ", ").alias(f"top_{item}s"))
 
 
 def complaint_topics(
     corpus: DataFrame,
-    topics: int = 8,
+    topics: int = 20,
     words: int = 8,
     products: int = 5,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    rules: TopicRules = TopicRules(),
 ) -> DataFrame:
-    """One row per topic: its reviews, its most telling words and the products it concerns most.
-
-    A word is telling if much of the topic uses it and little of its use lies in other topics.
-    """
-    assigned, buckets = assign_topics(corpus, topics, settings)
+    """One row per topic: its reviews, and the words and products that set it apart from the others."""
+    assigned = pinned(assign_topics(corpus, topics, settings, rules))
     sizes = assigned.groupBy("topic_no").agg(F.count("*").alias("n_reviews"))
-
-    uses = assigned.select("topic_no", F.explode("words").alias("word")).groupBy("topic_no", "word").count()
-    complaint_buckets = small_table(corpus.sparkSession, [(b,) for b in buckets], "bucket_no int")
-    complaint_uses = with_bucket(uses, "word", settings.buckets).join(complaint_buckets, "bucket_no")
-    everywhere = F.sum("count").over(Window.partitionBy("word"))
-    telling = complaint_uses.withColumn("merit", F.col("count") * (F.col("count") / everywhere))
-
-    mentions = assigned.groupBy("topic_no", F.col("product_id").alias("product")).count()
-    return (
-        sizes.withColumn("share", F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy()))
-        .join(_leaders(telling, "word", F.col("merit"), words), "topic_no", "left")
-        .join(_leaders(mentions, "product", F.col("count"), products), "topic_no", "left")
-    )
+    sizes = sizes.withColumn("share", F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy()))
+    top_words = _leaders(assigned.select("topic_no", F.explode("words").alias("word")), sizes, "word", words, rules)
+    top_products = _leaders(assigned.selectExpr("topic_no", "product_id AS product"), sizes, "product", products, rules)
+    return sizes.join(top_words, "topic_no", "left").join(top_products, "topic_no", "left")

@@ -5,6 +5,7 @@ from functools import cache
 
 import pytest
 
+from starsift import schemas
 from starsift.functions.labels import CLASS_NAMES
 from starsift.model import complaints, explanation
 from starsift.model.classifier import score
@@ -12,7 +13,7 @@ from starsift.operators.corpus import build_corpus, with_clean_text
 from starsift.plans import training
 from starsift.sources.tables import open_table
 from tests import awkward
-from tests.helpers import records, reviews_of, tuples
+from tests.helpers import frame, records, reviews_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,53 @@ def test_planted_complaints_are_found_among_filler(spark):
     found = {frozenset((topic["top_words"] or "").replace(",", "").split()): topic["n_reviews"] for topic in topics}
     assert found == {frozenset(): 3, **{frozenset(words.split()): n for words, n in planted.items()}}
     assert sum(topic["share"] for topic in topics) == pytest.approx(1)
-    assert all(len(topic["top_products"].split(", ")) == 2 for topic in topics)
+    assert all(len(topic["top_products"].split(", ")) == 2 for topic in topics if topic["topic_no"])
+
+
+def test_a_rare_fault_is_found_with_its_product_under_any_layout(spark):
+    chance = random.Random(9)
+    common = [f"gripe{letter}" for letter in "abcdefghijklmnopqrstuvwxyz"]
+    fault = ["glass", "shards", "splinter", "gums"]
+
+    def product() -> str:
+        return "HOT" if chance.random() < 0.4 else f"P{chance.randrange(50)}"
+
+    rows = [(" ".join(chance.sample(common, 3)), 0.0, product()) for _ in range(9990)]
+    rows += [
+        (" ".join([*chance.sample(fault, 3), chance.choice(common)]), 0.0, "NEW" if n < 4 else "HOT") for n in range(10)
+    ]
+    rows += [("tasty tea", 2.0, product()) for _ in range(30_000)]
+    corpus = frame(spark, [(n, *row, "1") for n, row in enumerate(rows)], schemas.CORPUS)
+
+    first, *others = (tuples(complaints.complaint_topics(corpus.repartition(n), topics=5)) for n in (1, 4, 16))
+    assert others == [first, first]
+    [(_, n_reviews, _, words, products)] = [topic for topic in first if "glass" in (topic[3] or "")]
+    assert (n_reviews, set(words.split(", ")[:4]), products) == (10, set(fault), "NEW, HOT")
+
+
+def test_the_strongest_terms_of_the_sample_are_typical_of_their_class(spark, data_dir):
+    reviews = [
+        (row["label"], set(row["clean_text"].split()))
+        for row in records(build_corpus(open_table(spark, data_dir, "reviews")))
+    ]
+    terms = records(training.strongest_terms(spark, data_dir))
+    for index, name in enumerate(CLASS_NAMES):
+        own, others = ([words for label, words in reviews if (label == index) == side] for side in (True, False))
+        listed = [row["term"] for row in terms if row["sentiment"] == name]
+        typical = [
+            sum(term in w for w in own) / len(own) > sum(term in w for w in others) / len(others) for term in listed
+        ]
+        assert len(listed) == 20 and sum(typical) >= 12
+
+
+def test_every_review_of_the_sample_is_explained(spark, data_dir):
+    explained = defaultdict(list)
+    for review_id, _, _, place, _, _, contribution in tuples(training.explain_predictions(spark, data_dir)):
+        explained[review_id].append((place, contribution))
+    assert len(explained) == open_table(spark, data_dir, "reviews").count()
+    for parts in explained.values():
+        places, contributions = zip(*sorted(parts))
+        assert places == (1, 2, 3, 4, 5)[: len(parts)] and list(contributions) == sorted(contributions, reverse=True)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
