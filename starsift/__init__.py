@@ -7,6 +7,7 @@
 ``streaming``  the scoring stream and the live views
 ``jobs``       entry points that take input and output locations
 ``plans``      ready-made analyses over a folder of tables
+``llm``        preparing a text corpus for language models; optional
 ``cli``        the command line
 """
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import plans, schemas
 from starsift.frames import spread
 from starsift.functions.draws import DEFAULT_SEED
-from starsift.jobs import ingest, pages, publish, score
+from starsift.jobs import ingest, pages, publish, score, stores, train
 from starsift.jobs.deploy import deploy
 from starsift.jobs.export import ResultStore
-from starsift.jobs.train import stage_reviews, train
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
 from starsift.session import build_session
 from starsift.sources.models import ModelStore
 from starsift.sources.review_csv import read_delivery, read_review_csv
-from starsift.sources.tables import read_table, replace_table, stream_files
+from starsift.sources.tables import TableFormat, read_table, replace_table, stream_files
 from starsift.sources.topics import open_topic
 from starsift.streaming import views
 from starsift.streaming.learning import IncrementalLearner
@@ -52,80 +52,124 @@ def available_plans() -> dict[str, Plan]:
     return found
 
 
+def _format(args: argparse.Namespace) -> TableFormat:
+    return TableFormat(args.format, dict(option.split("=", 1) for option in args.option))
+
+
 def _reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.csv:
-        return read_review_csv(spark, args.csv, multi_line=not args.one_record_per_line)
-    return read_table(spark, args.reviews, schemas.REVIEWS)
+        return read_review_csv(spark, args.csv, not args.one_record_per_line, args.quarantine)
+    return spread(ingest.read_reviews(spark, args.reviews), "review_id")
+
+
+def _training_reviews(spark: SparkSession, args: argparse.Namespace) -> AbstractContextManager[DataFrame]:
+    if args.csv:
+        return train.staged_reviews(spark, args.csv, args.quarantine, not args.one_record_per_line)
+    return nullcontext(_reviews(spark, args))
 
 
-def _training_reviews(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    reviews = _reviews(spark, args)
-    return stage_reviews(reviews) if args.csv else spread(reviews, "review_id")
+def _serving_options(args: argparse.Namespace) -> dict:
+    return {"cleaner": args.cleaner, "table_format": _format(args)}
 
 
 def _training_options(args: argparse.Namespace) -> dict:
     settings = ModelSettings(args.buckets, args.iterations, args.regularisation)
-    return {"settings": settings, "seed": args.seed, "export_limit": args.export_limit}
+    return {"settings": settings, "seed": args.seed, **_serving_options(args)}
 
 
 def _train(spark, args) -> DataFrame:
     """Train, evaluate and save the model, and replace the result tables."""
-    return train(_training_reviews(spark, args), args.model, args.results, **_training_options(args))
+    with _training_reviews(spark, args) as reviews:
+        return train.train(reviews, args.model, args.results, **_training_options(args))
+
+
+def _tune(spark, args) -> DataFrame:
+    """Choose buckets and regularisation on the validation split, and save the winner."""
+    with _training_reviews(spark, args) as reviews:
+        return train.tune(reviews, args.model, args.seed, args.cleaner)
+
+
+def _retrain(spark, args) -> DataFrame:
+    """Merge a delivery, train a candidate, and serve it if it beats the current model."""
+    delivery = read_delivery(spark, args.delivery)
+    return train.retrain_and_promote(args.table, delivery, args.model, args.results, **_training_options(args))
 
 
 def _deploy(spark, args) -> DataFrame:
     """Train, publish the holdout, score it as a stream and build both pages."""
-    deployment = deploy(_training_reviews(spark, args), args.root, **_training_options(args))
-    return pages.build_live_page(spark, deployment.predictions_path)
+    with _training_reviews(spark, args) as reviews:
+        deployment = deploy(reviews, args.root, **_training_options(args))
+    return pages.build_live_page(spark, deployment.predictions_path, _format(args))
 
 
 def _publish(spark, args) -> None:
     """Publish the holdout to the review topic."""
     if args.skip_stored:
-        publish.republish_missing(spark, args.holdout, args.skip_stored, args.topic)
-    elif not publish.publish_holdout(spark, args.holdout, args.topic):
+        publish.republish_missing(spark, args.holdout, args.skip_stored, args.topic, _format(args))
+    elif not publish.publish_holdout(spark, args.holdout, args.topic, _format(args)):
         raise SystemExit(f"{args.holdout} has no rows to publish yet")
 
 
 def _score(spark, args) -> None:
     """Score the review topic as a stream."""
     options = {"interval": args.interval, "follow_model": args.follow_model, "wait_seconds": args.wait}
-    score.start_scoring(spark, args.topic, args.model, args.table, args.feed, **options).awaitTermination()
+    query = score.start_scoring(
+        spark, args.topic, args.model, args.table, args.feed, **options, **_serving_options(args)
+    )
+    query.awaitTermination()
 
 
 def _score_table(spark, args) -> DataFrame:
     """Score every review of a table or export."""
-    return score.score_reviews(spread(_reviews(spark, args), "review_id"), args.model)
+    return score.score_reviews(_reviews(spark, args), args.model, args.cleaner)
 
 
 def _backfill(spark, args) -> None:
     """Score the stream's stored predictions again with the current model."""
-    score.backfill(spark, args.table, args.model)
+    score.backfill(spark, args.table, args.model, **_serving_options(args))
+
+
+def _compact(spark, args) -> None:
+    """Gather the finished batches of the predictions table, and list the folders that this supersedes."""
+    score.compact_predictions(spark, args.table, _format(args))
+    for folder in score.predictions_table(spark, args.table, _format(args)).superseded():
+        print(folder.path)
+
+
+def _copy_results(spark, args) -> DataFrame:
+    """Bring a folder of result tables into a store of another format, and check every column."""
+    source = ResultStore(spark, args.results, TableFormat(args.from_format))
+    target = ResultStore(spark, args.to, _format(args))
+    stores.copy_results(source, target)
+    return stores.reconcile_stores(source, target)
 
 
 def _learn(spark, args) -> DataFrame:
     """Keep updating the model's weights from the topic's labelled messages."""
-    learner = IncrementalLearner(spark, args.model, args.path)
+    learner = IncrementalLearner(spark, args.model, args.path, cleaner=args.cleaner)
     learner.start(open_topic(spark, args.topic).stream(), args.interval).awaitTermination()
     return learner.progress().orderBy("batch_no")
 
 
 def _promote(spark, args) -> None:
     """Save what a learner has learned so far as the current model."""
-    ModelStore(spark, args.model).save(IncrementalLearner(spark, args.model, args.path).model())
+    learned = IncrementalLearner(spark, args.model, args.path, cleaner=args.cleaner).model()
+    ModelStore(spark, args.model, args.cleaner).save(learned)
 
 
 def _live_page(spark, args) -> DataFrame:
     """Build the live page from the stream's table, or from two live views of it."""
     if args.views:
         return pages.build_live_page_from_views(spark, *args.views)
-    return pages.build_live_page(spark, args.table)
+    return pages.build_live_page(spark, args.table, _format(args))
 
 
 def _evaluation_page(spark, args) -> DataFrame:
     """Build the evaluation page from the result tables."""
-    store = ResultStore(spark, args.results)
-    return pages.build_evaluation_page(spark, store.path("test_predictions"), store.path("model_metrics"))
+    store = ResultStore(spark, args.results, _format(args))
+    return pages.build_evaluation_page(
+        spark, store.path("test_predictions"), store.path("model_metrics"), _format(args)
+    )
 
 
 def _load(spark, args) -> None:
@@ -141,13 +185,15 @@ def _merge(spark, args) -> DataFrame:
 
 def _view(spark, args) -> DataFrame:
     """Show a live view; with --follow, keep it current."""
-    options = {"holdout": read_table(spark, args.holdout, schemas.TEST_SET)} if args.holdout else {}
+    options = {
+        "holdout": read_table(spark, args.holdout, schemas.TEST_SET, False, _format(args))
+    } if args.holdout else {}
     view = _VIEWS[args.name](spark, args.path, **options)
     if args.follow:
         if args.name in _TOPIC_VIEWS:
             stream = open_topic(spark, args.follow).stream()
         else:
-            stream = stream_files(spark, args.follow, "parquet", schemas.STREAMING_PREDICTIONS)
+            stream = stream_files(spark, args.follow, _format(args), schemas.STREAMING_PREDICTIONS)
         view.start(stream, args.interval).awaitTermination()
     return view.read()
 
@@ -158,31 +204,38 @@ def _run(spark, args) -> DataFrame:
 
 
 def _option_groups() -> tuple[argparse.ArgumentParser, ...]:
-    source, training, pace, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, seed, training, cleaner, store, pace, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
 
     one_source = source.add_mutually_exclusive_group(required=True)
     one_source.add_argument("--csv", help="review CSV files with a header")
     one_source.add_argument("--reviews", help="a Parquet table of reviews")
     source.add_argument("--one-record-per-line", action="store_true", help="lets Spark split large CSV files")
+    source.add_argument("--quarantine", help="where malformed CSV records go; without it they fail the job")
 
     training.add_argument("--buckets", type=int, default=DEFAULT_SETTINGS.buckets)
     training.add_argument("--iterations", type=int, default=DEFAULT_SETTINGS.iterations)
     training.add_argument("--regularisation", type=float, default=DEFAULT_SETTINGS.regularisation)
-    training.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the split")
-    training.add_argument("--export-limit", type=int, help="export only a sample of the test split")
+    seed.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides the split")
+
+    cleaner.add_argument(
+        "--cleaner", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION", help="your own text cleaner"
+    )
+
+    store.add_argument("--format", default="parquet", help="the file format of the result tables")
+    store.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of that format")
 
     pace.add_argument("--interval", default=EVERY_FIVE_SECONDS, help="time between batches")
     pace.add_argument("--drain", dest="interval", action="store_const", const=DRAIN, help="catch up, then stop")
 
     output.add_argument("--out", help="store the result as this Parquet table instead of showing it")
     output.add_argument("--rows", type=int, default=120, help="how many rows to show")
-    return source, training, pace, output
+    return source, seed, training, cleaner, store, pace, output
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description="Sentiment analytics for rated text.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    source, training, pace, output = _option_groups()
+    source, seed, training, cleaner, store, pace, output = _option_groups()
 
     def command(action: Callable, locations: str, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = action.__name__.strip("_").replace("_", "-")
@@ -192,26 +245,30 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{location}", required=True)
         return added
 
-    command(_train, "model results", source, training, output)
-    command(_deploy, "root", source, training, output)
-    command(_publish, "holdout topic").add_argument(
+    command(_train, "model results", source, seed, training, cleaner, store, output)
+    command(_tune, "model", source, seed, cleaner, output)
+    command(_retrain, "table delivery model results", seed, training, cleaner, store, output)
+    command(_deploy, "root", source, seed, training, cleaner, store, output)
+    command(_publish, "holdout topic", store).add_argument(
         "--skip-stored", metavar="TABLE", help="send only the rows that this predictions table lacks"
     )
-    scoring = command(_score, "topic model table", pace)
+    scoring = command(_score, "topic model table", cleaner, store, pace)
     scoring.add_argument("--feed", help="a second topic that gets every prediction as JSON")
     scoring.add_argument("--follow-model", action="store_true", help="move to each newly saved model")
     scoring.add_argument("--wait", type=float, default=0, help="seconds to wait for a first model")
-    command(_score_table, "model", source, output)
-    command(_backfill, "table model")
-    command(_learn, "topic model path", pace, output)
-    command(_promote, "model path")
-    page_source = command(_live_page, "", output).add_mutually_exclusive_group(required=True)
+    command(_score_table, "model", source, cleaner, output)
+    command(_backfill, "table model", cleaner, store)
+    command(_compact, "table", store)
+    command(_copy_results, "results to", store, output).add_argument("--from-format", default="parquet")
+    command(_learn, "topic model path", cleaner, pace, output)
+    command(_promote, "model path", cleaner)
+    page_source = command(_live_page, "", store, output).add_mutually_exclusive_group(required=True)
     page_source.add_argument("--table")
     page_source.add_argument("--views", nargs=2, metavar=("COUNTERS", "LATEST"))
-    command(_evaluation_page, "results", output)
+    command(_evaluation_page, "results", store, output)
     command(_load, "table", source)
     command(_merge, "delivery table quarantine", output)
-    viewing = command(_view, "path", pace, output)
+    viewing = command(_view, "path", store, pace, output)
     viewing.add_argument("name", choices=_VIEWS)
     viewing.add_argument("--follow", metavar="SOURCE", help="the predictions table or topic to follow")
     viewing.add_argument("--holdout", help="the holdout table, for the products view")

@@ -1,5 +1,7 @@
 """Cleaning, splitting and shortening text."""
 
+import hashlib
+import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -10,6 +12,17 @@ from pyspark.sql import functions as F
 # Java matches the named property about five times faster than the same set written as ranges.
 _NOT_LETTER_OR_SPACE = r"[^a-z\p{IsWhite_Space}\x1C-\x1F]"
 
+# A caller's own cleaning rule. It also receives nulls, as ``None``.
+Cleaner = Callable[[str | None], str | None]
+
+# Texts on which cleaners tend to differ: in case, marks, markup, digits, accents and spacing.
+_PROBES = (
+    "",
+    "Not good, don't!",
+    "  GREAT tea.<br /><br />It cost $4.50 - see http://shop.example/a_b?c=1 &amp; the \"reviews\"...\n",
+    "Crème brûlée\tÆ ß İ 茶 🍵\u00a0was sooo disappointing; I wouldn’t buy these boxes again :(",
+)
+
 
 def or_empty(text: Column) -> Column:
     """The text, with null read as the empty string."""
@@ -35,7 +48,7 @@ def truncate_text(text: Column, length: int) -> Column:
     return F.substring(or_empty(text), 1, length)
 
 
-def text_cleaner(clean: Callable[[str | None], str | None]) -> Callable[[Column], Column]:
+def text_cleaner(clean: Cleaner) -> Callable[[Column], Column]:
     """Turn a Python string function into a replacement for ``normalize_text``.
 
     The function also receives nulls, as ``None``. Texts reach it in Arrow batches.
@@ -46,3 +59,16 @@ def text_cleaner(clean: Callable[[str | None], str | None]) -> Callable[[Column]
         return pd.Series([clean(t if isinstance(t, str) else None) for t in texts], dtype=object)
 
     return clean_batch
+
+
+def cleaning(cleaner: Cleaner | None) -> Callable[[Column], Column]:
+    """The rule that prepares text for a model: ``cleaner``, or else the built-in one. It gives no null."""
+    return normalize_text if cleaner is None else lambda text: or_empty(text_cleaner(cleaner)(text))
+
+
+def cleaner_name(cleaner: Cleaner | None) -> str:
+    """Tells cleaners apart, in any process: by name, and by what they make of a few probing texts."""
+    if cleaner is None:
+        return "built-in"
+    behaviour = hashlib.sha256(json.dumps([cleaner(probe) for probe in _PROBES]).encode()).hexdigest()
+    return f"{getattr(cleaner, '__name__', type(cleaner).__name__)}:{behaviour[:16]}"

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.functions.text import Cleaner
 from starsift.jobs.export import ResultStore
 from starsift.jobs.pages import build_evaluation_page, build_live_page
 from starsift.jobs.publish import publish_holdout
@@ -11,7 +12,7 @@ from starsift.jobs.score import predictions_table, start_scoring
 from starsift.jobs.train import train
 from starsift.sources.folders import Folder, Numbered
 from starsift.sources.models import ModelStore
-from starsift.sources.tables import replace_table
+from starsift.sources.tables import PARQUET, TableFormat, replace_table
 from starsift.streaming.runner import DRAIN
 
 
@@ -26,6 +27,7 @@ class Deployment:
     spark: SparkSession
     root: str
     folder: str
+    table_format: TableFormat = PARQUET
 
     @property
     def model_path(self) -> str:
@@ -33,7 +35,7 @@ class Deployment:
 
     @property
     def results(self) -> ResultStore:
-        return ResultStore(self.spark, f"{self.root}/results")
+        return ResultStore(self.spark, f"{self.root}/results", self.table_format)
 
     @property
     def predictions_path(self) -> str:
@@ -42,32 +44,48 @@ class Deployment:
     def compare(self) -> DataFrame:
         """Each stream prediction with its review and the training run's ``offline_label``."""
         offline = self.results.read("test_predictions").withColumnRenamed("predicted_label", "offline_label")
-        streamed = predictions_table(self.spark, self.predictions_path).read()
+        streamed = predictions_table(self.spark, self.predictions_path, self.table_format).read()
         return streamed.join(offline.select("seq_no", "review_id", "offline_label"), "seq_no", "left").select(
             "review_id", "seq_no", "score", "short_text", "predicted_sentiment", "offline_label"
         )
 
 
-def deploy(reviews: DataFrame, root: str, **training_options) -> Deployment:
-    """Train on the reviews, replay the holdout through the scoring stream and store both pages."""
+def deploy(
+    reviews: DataFrame,
+    root: str,
+    cleaner: Cleaner | None = None,
+    table_format: TableFormat = PARQUET,
+    **training_options,
+) -> Deployment:
+    """Train on the reviews, replay the holdout through the scoring stream and store both pages.
+
+    The holdout is published as cleaned, and the stream cleans it again. So stream and training agree
+    only if ``cleaner`` leaves cleaned text as it is, as the built-in rule does.
+    """
     spark = reviews.sparkSession
     deployments = Numbered(Folder(spark, root), "deployment")
     folder = deployments[deployments.unused()]
     folder.create()
-    deployment = Deployment(spark, root, folder.path)
+    deployment = Deployment(spark, root, folder.path, table_format)
     results, topic = deployment.results, f"{folder.path}/topic"
 
-    train(reviews, deployment.model_path, results.root, **training_options)
+    train(reviews, deployment.model_path, results.root, cleaner=cleaner, table_format=table_format, **training_options)
     if ModelStore(spark, deployment.model_path).current_version() is None or not results.is_complete():
         raise RuntimeError(f"training left no complete model and results in {root}")
 
-    publish_holdout(spark, results.path("test_set"), topic)
+    publish_holdout(spark, results.path("test_set"), topic, table_format)
     start_scoring(
-        spark, topic, deployment.model_path, deployment.predictions_path, f"{folder.path}/feed", interval=DRAIN
+        spark, topic, deployment.model_path, deployment.predictions_path, f"{folder.path}/feed",
+        interval=DRAIN, cleaner=cleaner, table_format=table_format,
     ).awaitTermination()
 
-    evaluation = build_evaluation_page(spark, results.path("test_predictions"), results.path("model_metrics"))
-    replace_table(evaluation, f"{folder.path}/evaluation_page")
-    replace_table(build_live_page(spark, deployment.predictions_path), f"{folder.path}/live_page")
+    pages = {
+        "evaluation_page": build_evaluation_page(
+            spark, results.path("test_predictions"), results.path("model_metrics"), table_format
+        ),
+        "live_page": build_live_page(spark, deployment.predictions_path, table_format),
+    }
+    for name, page in pages.items():
+        replace_table(page, f"{folder.path}/{name}", table_format=table_format)
     folder.mark()
     return deployment

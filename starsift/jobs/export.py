@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.frames import empty_table
 from starsift.operators import records
-from starsift.sources.tables import read_table, replace_table, table_path
+from starsift.sources.tables import PARQUET, TableFormat, read_table, replace_table, table_path
 
 RESULT_TABLES = {
     "test_set": schemas.EXPORTED_TEST_SET,
@@ -22,29 +22,30 @@ class ResultStore:
 
     spark: SparkSession
     root: str
+    table_format: TableFormat = PARQUET
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return table_path(self.root, name, self.table_format)
 
     def read(self, name: str) -> DataFrame:
         """One of the tables; empty if it was never written."""
-        return read_table(self.spark, self.path(name), RESULT_TABLES[name], missing_ok=True)
+        return read_table(self.spark, self.path(name), RESULT_TABLES[name], True, self.table_format)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        return replace_table(rows, self.path(name), RESULT_TABLES[name])
+        return replace_table(rows, self.path(name), RESULT_TABLES[name], self.table_format)
 
     def is_complete(self) -> bool:
         """Whether the last export ran to its end."""
         return not self.read("model_metrics").isEmpty()
 
 
-def export_results(scored: DataFrame, store: ResultStore, limit: int | None = None) -> None:
-    """Replace the result tables from a scored corpus; ``limit`` exports only a sample of the tests.
+def export_results(scored: DataFrame, store: ResultStore) -> None:
+    """Replace the result tables from a scored corpus.
 
     Both row tables come from one numbering. The metrics row is withdrawn first and written last, so
     its presence says that the tables belong together. After a failure, just run the export again.
     """
-    numbered = records.numbered_test_split(scored.drop("probability"), limit)
+    numbered = records.numbered_test_split(scored.drop("probability"))
     store.replace("model_metrics", empty_table(store.spark, schemas.MODEL_METRICS))
     store.replace("test_set", records.holdout_records(numbered))
     store.replace("test_predictions", records.evaluation_records(numbered))

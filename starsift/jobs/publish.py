@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift import schemas
 from starsift.operators.messages import encode_holdout
 from starsift.operators.replay import unpublished_rows
-from starsift.sources.tables import read_table
+from starsift.sources.batches import BatchTable
+from starsift.sources.tables import PARQUET, TableFormat, read_table
 from starsift.sources.topics import Topic, open_topic
 
 log = logging.getLogger(__name__)
 
 
-def publish_holdout(spark: SparkSession, holdout_path: str, topic: str | Topic) -> bool:
+def publish_holdout(
+    spark: SparkSession, holdout_path: str, topic: str | Topic, table_format: TableFormat = PARQUET
+) -> bool:
     """Send one message per holdout row. Returns False, sending nothing, if there are no rows yet."""
-    holdout = read_table(spark, holdout_path, schemas.TEST_SET, missing_ok=True)
+    holdout = read_table(spark, holdout_path, schemas.TEST_SET, missing_ok=True, table_format=table_format)
     if holdout.isEmpty():
         log.warning("%s is missing or empty, so nothing is published", holdout_path)
         return False
@@ -24,11 +27,15 @@ def publish_holdout(spark: SparkSession, holdout_path: str, topic: str | Topic)
 
 
 def republish_missing(
-    spark: SparkSession, holdout_path: str, predictions_path: str, topic: str | Topic
+    spark: SparkSession,
+    holdout_path: str,
+    predictions_path: str,
+    topic: str | Topic,
+    table_format: TableFormat = PARQUET,
 ) -> None:
     """Resume a replay: add to the topic only the holdout rows that have no stored prediction."""
-    holdout = read_table(spark, holdout_path, schemas.TEST_SET, missing_ok=True)
-    stored = read_table(spark, predictions_path, schemas.STREAMING_PREDICTIONS, missing_ok=True)
+    holdout = read_table(spark, holdout_path, schemas.TEST_SET, missing_ok=True, table_format=table_format)
+    stored = BatchTable(spark, predictions_path, schemas.STREAMING_PREDICTIONS, table_format).read()
     _send(unpublished_rows(holdout, stored), topic)
 
 

@@ -8,10 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.jobs.score import BatchReport, predictions_table, start_scoring
+from starsift import schemas
+from starsift.jobs.score import BatchReport, compact_predictions, predictions_table, start_feed, start_scoring
+from starsift.operators.ordering import number_rows
+from starsift.sources.batches import BatchTable
 from starsift.sources.models import ModelStore
+from starsift.sources.tables import PARQUET, read_table, stream_files
 from starsift.sources.topics import ArchivedTopic
-from starsift.streaming.runner import DRAIN
+from starsift.streaming.runner import DRAIN, append_to_table
 
 
 class PlannedStop(Exception):
@@ -82,3 +86,42 @@ def rehearse_model_swap(
     finally:
         query.stop()
     return predictions_table(spark, table_path).read()
+
+
+def rehearse_compaction(predictions: DataFrame, folder: str, batches: int = 12) -> DataFrame:
+    """Append the predictions in batches, with a follower, and compact them midway and at the end.
+
+    Each distinct row comes with its copies in the final table (``n_stored``) and at the follower
+    (``n_followed``), and with the data files that the appends wrote and that hold the final table.
+    """
+    spark, schema = predictions.sparkSession, schemas.STREAMING_PREDICTIONS
+    arrivals, table_path, copy_path = f"{folder}/arrivals", f"{folder}/streaming_predictions", f"{folder}/followed"
+    table = BatchTable(spark, table_path, schema)
+    numbered = number_rows(predictions.select(F.struct("*").alias("row")), [F.col("row.stored_at"), F.col("row")])
+    dealt = numbered.select("row.*", F.floor(F.col("seq_no") * batches / max(numbered.count(), 1)).alias("delivery"))
+
+    def append(first: int, last: int) -> None:
+        deliveries = dealt.where(F.col("delivery").between(first, last)).repartition("delivery")
+        deliveries.write.mode("append").partitionBy("delivery").parquet(arrivals)
+        start_feed(stream_files(spark, arrivals, PARQUET, schema, 1), table_path, interval=DRAIN).awaitTermination()
+
+    def follow() -> None:
+        append_to_table(table.stream(), copy_path, DRAIN).awaitTermination()
+
+    append(0, batches // 4 - 1)
+    follow()
+    append(batches // 4, batches // 2 - 1)
+    compact_predictions(spark, table_path)
+    append(batches // 2, batches - 1)
+    compact_predictions(spark, table_path)
+    follow()
+
+    final, columns = table.read(), predictions.columns
+    followed = read_table(spark, copy_path, schema)
+    both = final.select(*columns, F.lit(True).alias("stored")).union(followed.select(*columns, F.lit(False)))
+    return both.groupBy(*columns).agg(
+        F.count_if("stored").alias("n_stored"),
+        F.count_if(~F.col("stored")).alias("n_followed"),
+        F.lit(len(read_table(spark, table_path, schema).inputFiles())).cast("long").alias("files_written"),
+        F.lit(len(final.inputFiles())).cast("long").alias("files_left"),
+    )

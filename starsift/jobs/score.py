@@ -11,12 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift import schemas
 from starsift.frames import spread
 from starsift.functions.labels import class_name
+from starsift.functions.text import Cleaner
 from starsift.model.classifier import score_text
+from starsift.sources.batches import BatchTable
 from starsift.sources.models import ModelStore
+from starsift.sources.tables import PARQUET, TableFormat
 from starsift.sources.topics import Topic, open_topic
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.scoring import score_messages
-from starsift.streaming.sinks import BatchTable, relay
+from starsift.streaming.sinks import relay
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +35,9 @@ class BatchReport:
     sent_to_feed: bool
 
 
-def predictions_table(spark: SparkSession, path: str) -> BatchTable:
+def predictions_table(spark: SparkSession, path: str, table_format: TableFormat = PARQUET) -> BatchTable:
     """The table that the scoring stream writes."""
-    return BatchTable(spark, path, schemas.SCORED_MESSAGES)
+    return BatchTable(spark, path, schemas.SCORED_MESSAGES, table_format)
 
 
 def start_scoring(
@@ -47,6 +50,8 @@ def start_scoring(
     interval: str | None = EVERY_FIVE_SECONDS,
     follow_model: bool = False,
     wait_seconds: float = 0,
+    cleaner: Cleaner | None = None,
+    table_format: TableFormat = PARQUET,
     on_batch: Callable[[BatchReport], None] = lambda report: None,
 ) -> StreamingQuery:
     """Score the topic from its earliest message, store every prediction once and send it to the feed.
@@ -54,17 +59,20 @@ def start_scoring(
     A new ``table_path`` starts an empty table; an earlier one resumes. The model is loaded once,
     after waiting up to ``wait_seconds`` for a complete one. With ``follow_model`` the stream moves
     to each newly saved version between two batches. Every batch's report is logged and passed to
-    ``on_batch``, just before the batch is recorded as done.
+    ``on_batch``, just before the batch is recorded as done. A batch is read once from the topic,
+    and skipped if it is empty. A model that needs another ``cleaner`` is refused.
     """
-    models = ModelStore(spark, model_path)
+    models = ModelStore(spark, model_path, cleaner)
     first_model = models.load(wait_seconds)
-    table = predictions_table(spark, table_path)
+    table = predictions_table(spark, table_path, table_format)
     feed_topic = None if feed is None else open_topic(spark, feed)
 
     def handle(messages: DataFrame, batch_no: int) -> None:
         version, model = models.load() if follow_model else first_model
-        records = score_messages(model, spread(messages)).withColumn("model_version", F.lit(version))
-        stored = table.append(records, batch_no)
+        provenance = {"model_version": F.lit(version), "old_sentiment": F.lit(None)}
+        stored = table.append(score_messages(model, messages, cleaner).withColumns(provenance), batch_no)
+        if stored is None:
+            return
         sent = feed_topic is not None and relay(stored, feed_topic, batch_no)
         counts = stored.agg(F.max("model_version"), F.count("*"), F.count_if(~F.col("readable")))
         report = BatchReport(batch_no, *counts.first(), sent)
@@ -75,44 +83,65 @@ def start_scoring(
 
 
 def start_feed(
-    predictions: DataFrame, table_path: str, feed: str | Topic, interval: str | None = EVERY_FIVE_SECONDS
+    predictions: DataFrame,
+    table_path: str,
+    feed: str | Topic | None = None,
+    interval: str | None = EVERY_FIVE_SECONDS,
+    table_format: TableFormat = PARQUET,
 ) -> StreamingQuery:
-    """Store a stream of ready predictions and relay it to a feed, whose failures stop nothing."""
+    """Store a stream of ready predictions and relay it to any feed, whose failures stop nothing."""
     spark = predictions.sparkSession
-    table = BatchTable(spark, table_path, schemas.STREAMING_PREDICTIONS)
-    feed_topic = open_topic(spark, feed)
+    table = BatchTable(spark, table_path, schemas.STREAMING_PREDICTIONS, table_format)
+    feed_topic = None if feed is None else open_topic(spark, feed)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        relay(table.append(batch, batch_no), feed_topic, batch_no)
+        stored = table.append(batch, batch_no)
+        if stored is not None and feed_topic is not None:
+            relay(stored, feed_topic, batch_no)
 
     return for_each_batch(predictions, handle, table_path, interval)
 
 
-def score_reviews(reviews: DataFrame, model_path: str) -> DataFrame:
+def score_reviews(reviews: DataFrame, model_path: str, cleaner: Cleaner | None = None) -> DataFrame:
     """Add ``predicted_sentiment`` and its ``confidence`` to every review, rated or not."""
-    _, model = ModelStore(reviews.sparkSession, model_path).load()
-    return score_text(model, reviews, "review_text").select(
+    _, model = ModelStore(reviews.sparkSession, model_path, cleaner).load()
+    return score_text(model, reviews, "review_text", cleaner).select(
         *reviews.columns,
         class_name(F.col("prediction")).alias("predicted_sentiment"),
         F.array_max("probability").alias("confidence"),
     )
 
 
-def backfill(spark: SparkSession, table_path: str, model_path: str) -> DataFrame:
+def compact_predictions(spark: SparkSession, table_path: str, table_format: TableFormat = PARQUET) -> bool:
+    """Gather the table's finished batches into few files; False if there was nothing new.
+
+    The stream, the pages and the views that follow the table may all go on meanwhile.
+    """
+    return predictions_table(spark, table_path, table_format).compact()
+
+
+def backfill(
+    spark: SparkSession,
+    table_path: str,
+    model_path: str,
+    cleaner: Cleaner | None = None,
+    table_format: TableFormat = PARQUET,
+) -> DataFrame:
     """Score the stream's stored predictions again with the current model, in place; return the table.
 
     The table keeps only ``short_text``, so that is what is scored. ``old_sentiment`` holds what the
-    previous model said. A stop loses no row, and a rerun finishes the work. A view that follows the
-    table would take the rewritten files for new rows, so start such views afresh.
+    previous model said. The change takes effect all at once, so a stop loses no row. Views that
+    follow the table keep counting each row once, under the class that it was first stored with.
     """
-    version, model = ModelStore(spark, model_path).load()
-    table = BatchTable(spark, table_path, f"{schemas.SCORED_MESSAGES}, old_sentiment string")
+    version, model = ModelStore(spark, model_path, cleaner).load()
+    table = predictions_table(spark, table_path, table_format)
     same_model = F.col("model_version") == version
     updates = {
         "old_sentiment": F.when(same_model, F.col("old_sentiment")).otherwise(F.col("predicted_sentiment")),
         "predicted_sentiment": class_name(F.col("prediction")),
         "sentiment_value": F.col("prediction"),
+        "confidence": F.array_max("probability"),
         "model_version": F.lit(version),
     }
-    table.rewrite(lambda rows: score_text(model, spread(rows), "short_text").withColumns(updates))
+    table.rewrite(lambda rows: score_text(model, spread(rows), "short_text", cleaner).withColumns(updates))
     return table.read()

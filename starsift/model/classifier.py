@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.labels import CLASS_NAMES
+from starsift.functions.text import Cleaner, cleaning
 from starsift.operators.corpus import TRAIN, build_corpus, split_name, with_clean_text
 from starsift.operators.features import BUCKETS, stop_word_remover, term_counter, tokenizer
 from starsift.session import cached
@@ -101,10 +102,13 @@ def fit_model(corpus: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
 
 
 def train_on_reviews(
-    reviews: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, seed: int = DEFAULT_SEED
+    reviews: DataFrame,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    seed: int = DEFAULT_SEED,
+    cleaner: Cleaner | None = None,
 ) -> PipelineModel:
     """Fit the model to the training split of raw reviews."""
-    return fit_model(build_corpus(reviews).where(split_name(seed) == TRAIN), settings)
+    return fit_model(build_corpus(reviews, cleaning(cleaner)).where(split_name(seed) == TRAIN), settings)
 
 
 def weight_matrix(model: PipelineModel) -> np.ndarray:
@@ -142,9 +146,9 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return _tidied(model.transform(df))
 
 
-def score_text(model: PipelineModel, df: DataFrame, text: str) -> DataFrame:
+def score_text(model: PipelineModel, df: DataFrame, text: str, cleaner: Cleaner | None = None) -> DataFrame:
     """Clean the column ``text`` as in training, then ``score`` it. Null counts as empty."""
-    return score(model, with_clean_text(df, text))
+    return score(model, with_clean_text(df, text, cleaning(cleaner)))
 
 
 def score_counted(model: PipelineModel, counted: DataFrame) -> DataFrame:

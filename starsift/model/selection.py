@@ -91,6 +91,17 @@ def tune(
     return winner.model, small_table(spark, rows, schema)
 
 
+def head_to_head(first: PipelineModel, second: PipelineModel, corpus: DataFrame) -> tuple[int, list[int], list[int]]:
+    """The rows judged, how many each model gets right, and how many of those the other gets wrong."""
+    judged = corpus.select("clean_text", "label")
+    for name, model in {"first": first, "second": second}.items():
+        judged = score(model, judged).select(*judged.columns, (F.col("label") == F.col("prediction")).alias(name))
+    total, *right, both = judged.agg(
+        F.count("*"), F.count_if("first"), F.count_if("second"), F.count_if(F.col("first") & F.col("second"))
+    ).first()
+    return total, right, [count - both for count in right]
+
+
 def cross_validate(
     corpus: DataFrame,
     folds: int = 5,

@@ -31,6 +31,11 @@ def is_usable() -> Column:
     )
 
 
+def complete_reviews(reviews: DataFrame) -> DataFrame:
+    """Without the reviews whose product or time is empty, which a CSV export cannot tell from missing."""
+    return reviews.where((F.col("product_id") != "") & (F.col("review_time") != ""))
+
+
 def usable_reviews(reviews: DataFrame) -> DataFrame:
     """The usable reviews with their ``label``. The text never decides, and reposts stay."""
     return reviews.where(is_usable()).withColumn("label", sentiment_label(F.col("score")))

@@ -17,6 +17,7 @@ from starsift.operators.ordering import top_rows
 from starsift.operators.records import EVALUATION_TEXT_LENGTH
 
 SMALLEST_PROBABILITY = 1e-15
+_RANGES_PER_LOG_ODDS = 256
 CONFIDENCE_BANDS = 10
 
 # The upper end of each slice of text lengths; longer texts are "1001+".
@@ -153,7 +154,10 @@ def class_auc(scored: DataFrame) -> DataFrame:
     def summed(df: DataFrame, *keys: str) -> DataFrame:
         return df.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("n_class", "n_other", "wins")))
 
-    ranged = ties.repartitionByRange(*curve, "p").withColumn("range_no", F.spark_partition_id())
+    # A confident model crowds its probabilities toward 0 and 1, so the ranges are even in log odds.
+    p = F.col("p")
+    log_odds = F.ln(F.greatest(p, F.lit(1e-300))) - F.ln(F.greatest(1 - p, F.lit(1e-300)))
+    ranged = ties.withColumn("range_no", F.floor(F.least(log_odds, F.lit(700.0)) * _RANGES_PER_LOG_ODDS))
     in_range = Window.partitionBy("range_no", *curve).orderBy("p")
     inner_wins = n_class * (others_below(in_range) + n_other / 2)
     ranges = summed(ranged.withColumn("wins", inner_wins), "range_no", *curve)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import class_name, correct_flag
 from starsift.functions.numbers import int_or_zero, rounded_share
 from starsift.functions.text import truncate_text
-from starsift.operators.corpus import TEST, VALIDATION, draw_sample, in_split, split_counts
+from starsift.operators.corpus import TEST, VALIDATION, in_split, split_counts
 from starsift.operators.ordering import number_rows
 
 MODEL_NAME = "LogisticRegression"
@@ -16,10 +16,9 @@ EVALUATION_TEXT_LENGTH = 100
 STREAM_TEXT_LENGTH = 150
 
 
-def numbered_test_split(corpus: DataFrame, limit: int | None = None) -> DataFrame:
-    """The test split with ``seq_no``, in the order of its ids, or a sample of ``limit`` rows."""
-    test = corpus.where(in_split(TEST))
-    return number_rows(test, [F.col("review_id")]) if limit is None else draw_sample(test, limit)
+def numbered_test_split(corpus: DataFrame) -> DataFrame:
+    """The whole test split with ``seq_no``, in the order of its ids."""
+    return number_rows(corpus.where(in_split(TEST)), [F.col("review_id")])
 
 
 def holdout_records(numbered: DataFrame) -> DataFrame:
@@ -69,4 +68,5 @@ def stream_records(scored_messages: DataFrame) -> DataFrame:
         F.current_timestamp().alias("stored_at"),
         "message_offset",
         "readable",
+        F.array_max("probability").alias("confidence"),
     )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs.export import RESULT_TABLES, ResultStore, export_results
+from starsift.jobs.stores import copy_results, reconcile_stores
 from starsift.operators import records
-from starsift.session import scratch_folder
-from starsift.sources.tables import open_table
+from starsift.session import scratch_folder, side_by_side
+from starsift.sources.tables import TableFormat, open_table
 
 _TEXT_COLUMNS = {"test_set": "clean_text", "test_predictions": "short_text"}
 
@@ -61,3 +62,15 @@ def replace_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(measured, RESULT_TABLES))
+
+
+def switch_result_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the four result tables into a JSON and an ORC store, and check each column of both."""
+    source = ResultStore(spark, data_dir)
+
+    def moved(name: str) -> DataFrame:
+        target = ResultStore(spark, scratch_folder(spark, f"{name}-store"), TableFormat(name))
+        copy_results(source, target)
+        return reconcile_stores(source, target)
+
+    return reduce(DataFrame.union, side_by_side(spark, moved, ("json", "orc"), at_once=2))

@@ -1,29 +1,45 @@
 """The scoring stream and its table, run on the archived topic with a freshly trained model."""
 
+import re
+import sys
+from itertools import pairwise
+
+from pyspark import cloudpickle
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.draws import DEFAULT_SEED
+from starsift.functions.text import cleaning
 from starsift.jobs import rehearsals
 from starsift.jobs.score import backfill, predictions_table, start_scoring
-from starsift.model.classifier import DEFAULT_SETTINGS, counted_corpus, fit_counted, train_on_reviews
-from starsift.operators.corpus import TRAIN, build_corpus, split_name
+from starsift.jobs.train import fit_and_serve
+from starsift.model.classifier import DEFAULT_SETTINGS, counted_corpus, fit_counted, score, train_on_reviews
+from starsift.operators import messages as message_formats
+from starsift.operators.corpus import TRAIN, build_corpus, complete_reviews, split_name, with_clean_text
 from starsift.session import scratch_folder, side_by_side
+from starsift.sources.batches import BatchTable
 from starsift.sources.models import ModelStore
-from starsift.sources.tables import open_stream, open_table, open_texts, read_table, table_path
+from starsift.sources.tables import PARQUET, open_stream, open_table, open_texts, read_table, stream_files, table_path
 from starsift.sources.topics import ArchivedTopic
 from starsift.streaming.learning import IncrementalLearner
 from starsift.streaming.runner import DRAIN, append_to_table
 from starsift.streaming.scoring import score_messages
-from starsift.streaming.sinks import BatchTable
+
+# ``word_pairs`` runs on the executors; this spares them an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LEARNING_DELIVERIES = 5
 
 
+def _training_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complete_reviews(open_texts(spark, data_dir))
+
+
 def _saved_model(spark: SparkSession, data_dir: str, folder: str) -> str:
     model_path = f"{folder}/model"
-    ModelStore(spark, model_path).save(train_on_reviews(open_texts(spark, data_dir)))
+    ModelStore(spark, model_path).save(train_on_reviews(_training_reviews(spark, data_dir)))
     return model_path
 
 
@@ -41,12 +57,10 @@ def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leanest scoring stream: the model inside the streaming plan, straight into a file sink."""
     table = scratch_folder(spark, "streaming_predictions")
-    model = train_on_reviews(open_texts(spark, data_dir))
-    # A streaming plan cannot look at a batch's splits first, so it always deals the messages out.
-    cores = spark.sparkContext.defaultParallelism
-    messages = open_stream(spark, data_dir, "review_messages").repartition(cores, "message_offset")
+    model = train_on_reviews(_training_reviews(spark, data_dir))
+    messages = open_stream(spark, data_dir, "review_messages")
     append_to_table(score_messages(model, messages), table, DRAIN).awaitTermination()
-    return read_table(spark, table, schemas.SCORED_MESSAGES).drop("stored_at", "model_version")
+    return read_table(spark, table, schemas.SCORED_MESSAGES).drop("stored_at", "model_version", "old_sentiment")
 
 
 def stream_scoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +80,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the running stream to a model of another split; say which model scored each message."""
     in_training = {f"seed_{seed}": split_name(seed) == TRAIN for seed in (DEFAULT_SEED, DEFAULT_SEED + 1)}
     flags = [flag.alias(name) for name, flag in in_training.items()]
-    with counted_corpus(build_corpus(open_texts(spark, data_dir)), DEFAULT_SETTINGS, *flags) as counted:
+    with counted_corpus(build_corpus(_training_reviews(spark, data_dir)), DEFAULT_SETTINGS, *flags) as counted:
         models = side_by_side(spark, lambda flag: fit_counted(counted.where(flag)), in_training, 2)
     messages = open_table(spark, data_dir, "review_messages")
     stored = rehearsals.rehearse_model_swap(messages, *models, scratch_folder(spark, "model-swap"))
@@ -84,6 +98,63 @@ def stream_incremental_training(spark: SparkSession, data_dir: str) -> DataFrame
     return learner.progress()
 
 
+def stream_drift_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same on the topic whose vocabulary drifts, and whose headers tell classes from stars."""
+    folder = scratch_folder(spark, "learning")
+    learner = IncrementalLearner(spark, _saved_model(spark, data_dir, folder), f"{folder}/learner")
+    for delivery in rehearsals.in_arrival_order(open_table(spark, data_dir, "rated_messages"), _LEARNING_DELIVERIES):
+        delivery.write.mode("append").parquet(f"{folder}/topic")
+        learner.start(stream_files(spark, f"{folder}/topic", PARQUET, schemas.RATED_TOPIC), DRAIN).awaitTermination()
+    return learner.progress()
+
+
+def word_pairs(text: str | None) -> str:
+    """A cleaner that keeps negations with their words: "Not good, don't!" gives "not_good good_don't"."""
+    words = re.findall("[A-Za-z0-9']+", (text or "").replace("<br />", " "))
+    return " ".join(map("_".join, pairwise(words))).lower()
+
+
+def _streamed_and_offline(
+    spark: SparkSession, data_dir: str, unsaved: PipelineModel, model_path: str, cleaner=None
+) -> DataFrame:
+    """The stream's predictions with the saved model, beside ``clean_text`` and the scores of the unsaved one."""
+    table = scratch_folder(spark, "streaming_predictions")
+    topic = table_path(data_dir, "review_messages")
+    start_scoring(spark, topic, model_path, table, interval=DRAIN, cleaner=cleaner).awaitTermination()
+    decoded = message_formats.decode_messages(open_texts(spark, data_dir, "review_messages"))
+    offline = score(unsaved, with_clean_text(decoded, "message_text", cleaning(cleaner))).select(
+        "message_offset",
+        "clean_text",
+        F.col("prediction").cast("int").alias("offline_value"),
+        F.array_max("probability").alias("offline_confidence"),
+    )
+    return predictions_table(spark, table).read().join(offline, "message_offset")
+
+
+def own_cleaner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on pairs of words, and score the topic as a stream with that same cleaner."""
+    folder = scratch_folder(spark, "own-cleaner")
+    model = fit_and_serve(open_texts(spark, data_dir), f"{folder}/model", f"{folder}/results", cleaner=word_pairs)
+    compared = _streamed_and_offline(spark, data_dir, model, f"{folder}/model", word_pairs)
+    return compared.select("message_offset", "clean_text", "sentiment_value", "confidence", "offline_value")
+
+
+def adopt_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic with a pipeline that was saved as a plain MLlib folder, as other programs do."""
+    model, folder = train_on_reviews(_training_reviews(spark, data_dir)), scratch_folder(spark, "plain-model")
+    model.write().session(spark).save(folder)
+    return _streamed_and_offline(spark, data_dir, model, folder).selectExpr(
+        "message_offset", "sentiment_value", "confidence", "offline_value AS original_value",
+        "offline_confidence AS original_confidence",
+    )
+
+
+def compact_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the predictions table while it is appended to and followed; count each row's copies."""
+    predictions = open_table(spark, data_dir, "streaming_predictions")
+    return rehearsals.rehearse_compaction(predictions, scratch_folder(spark, "compaction"))
+
+
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, then score a copy of the stored stream predictions again, in place."""
     folder = scratch_folder(spark, "backfill")

@@ -2,13 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import CLASS_NAMES, class_name, is_class
+from starsift.functions.text import normalize_text
+from starsift.jobs import ingest, train
 from starsift.jobs.deploy import deploy
 from starsift.jobs.score import score_reviews
-from starsift.jobs.train import train_from_csv
 from starsift.model import complaints, explanation, selection
 from starsift.model.classifier import fit_counted, fit_model, score, score_text, train_on_reviews
 from starsift.operators import features
@@ -39,7 +40,16 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on a CSV export of the reviews, and return the metrics that it stored."""
     folder = scratch_folder(spark, "training")
     write_review_csv(open_texts(spark, data_dir), f"{folder}/export")
-    return train_from_csv(spark, f"{folder}/export", f"{folder}/model", f"{folder}/results")
+    return train.train_from_csv(spark, f"{folder}/export", f"{folder}/model", f"{folder}/results")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, take in the later delivery, retrain, and serve whichever model judges better."""
+    folder, reviews = scratch_folder(spark, "retraining"), open_texts(spark, data_dir)
+    table, model_path, results = f"{folder}/reviews", f"{folder}/model", f"{folder}/results"
+    ingest.load_reviews(reviews, table)
+    train.fit_and_serve(reviews, model_path, results)
+    return train.retrain_and_promote(table, open_texts(spark, data_dir, "review_lines"), model_path, results)
 
 
 def deploy_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +111,9 @@ def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose buckets and regularisation on the validation split, then test and save the winner."""
-    winner, results = selection.tune(with_split(_corpus(spark, data_dir)))
-    ModelStore(spark, scratch_folder(spark, "model")).save(winner)
-    return results
+    model_path = scratch_folder(spark, "model")
+    log.info("the chosen model goes to %s", model_path)
+    return train.tune(open_texts(spark, data_dir), model_path)
 
 
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +147,16 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanation.explain_predictions(train_on_reviews(reviews), with_clean_text(reviews))
 
 
+def _without_markup(text: Column) -> Column:
+    return normalize_text(F.regexp_replace(text, "<[^<>]*>", " "))
+
+
 def negative_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring complaints in the negative reviews, each with its words and products."""
-    return complaints.complaint_topics(_corpus(spark, data_dir))
+    return complaints.complaint_topics(build_corpus(open_texts(spark, data_dir), _without_markup))
+
+
+def emerging_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same over the reviews and the next year's together, where a new product's fault is rare."""
+    pooled = open_texts(spark, data_dir).union(open_texts(spark, data_dir, "recent_reviews"))
+    return complaints.complaint_topics(build_corpus(pooled, _without_markup))

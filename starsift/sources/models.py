@@ -1,56 +1,94 @@
 """Saved models."""
 
+import json
 import logging
 import time
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from starsift.functions.text import Cleaner, cleaner_name
 from starsift.sources.folders import Folder, Numbered
 
 log = logging.getLogger(__name__)
 
+# The version of a model that another program saved directly in the store's folder.
+PLAIN = 0
+
+_NOTES = "_notes.json"
 _POLL_SECONDS = 2.0
 
 
+class WrongCleaner(ValueError):
+    """The model was trained on text that was cleaned another way."""
+
+
 class ModelStore:
-    """The location of the current model.
+    """The location of the current model, for text cleaned by ``cleaner`` or by the built-in rule.
 
     Each save goes to a new ``version=N`` folder and takes the earlier model's place only once it
-    is complete. A reader therefore never sees half a model, and a failed save costs nothing.
+    is complete. A reader therefore never sees half a model, and a failed save costs nothing. Until
+    there is a version, a plain MLlib pipeline in the folder itself is served, and left unchanged.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._versions = Numbered(Folder(spark, path), "version")
+    def __init__(self, spark: SparkSession, path: str, cleaner: Cleaner | None = None):
+        self._spark, self._cleaner = spark, cleaner_name(cleaner)
+        self._root = Folder(spark, path)
+        self._versions = Numbered(self._root, "version")
         self._loaded: tuple[int, PipelineModel] | None = None
 
-    def save(self, model: PipelineModel) -> int:
-        """Make ``model`` the current one and return its version."""
+    def save(self, model: PipelineModel, **notes) -> int:
+        """Make ``model`` the current one, with its cleaner and any other ``notes``; return its version."""
         version = self._versions.unused()
-        model.write().session(self._spark).save(self._versions[version].path)
-        self._versions[version].mark()
+        folder = self._versions[version]
+        model.write().session(self._spark).save(folder.path)
+        (folder / _NOTES).write_text(json.dumps({**notes, "cleaner": self._cleaner}))
+        folder.mark()
         return version
 
+    def notes(self, version: int) -> dict:
+        """What was saved with a version. A model without notes reads text cleaned by the built-in rule."""
+        file = self._versions[version] / _NOTES
+        return json.loads(file.read_text()) if file.exists() else {"cleaner": cleaner_name(None)}
+
     def current_version(self) -> int | None:
         """The newest complete version, if there is one."""
-        return self._versions.latest()
+        version = self._versions.latest()
+        return PLAIN if version is None and self._has_plain_model() else version
 
     def load(self, wait_seconds: float = 0) -> tuple[int, PipelineModel]:
         """The current version and its model, which is read from storage only when it is new."""
         deadline = time.monotonic() + wait_seconds
         while (version := self.current_version()) is None:
             if time.monotonic() >= deadline:
-                raise FileNotFoundError(f"no complete model in {self._versions.root.path}")
+                raise FileNotFoundError(f"no complete model in {self._root.path}")
             time.sleep(_POLL_SECONDS)
-        if self._loaded is None or self._loaded[0] != version:
-            self._loaded = (version, self.load_version(version))
-        return self._loaded
+        return version, self.load_version(version)
 
     def load_version(self, version: int) -> PipelineModel:
         """The model of one version, whether or not it is still the current one."""
-        folder = self._versions[version]
-        if not folder.is_marked():
+        folder = self._root if version == PLAIN else self._versions[version]
+        if not (self._has_plain_model() if version == PLAIN else folder.is_marked()):
             raise FileNotFoundError(f"no complete model in {folder.path}")
-        log.info("loading the model in %s", folder.path)
-        return PipelineModel.read().session(self._spark).load(folder.path)
+        if (needed := self.notes(version)["cleaner"]) != self._cleaner:
+            raise WrongCleaner(f"the model in {folder.path} needs the cleaner {needed}, not {self._cleaner}")
+        return self._read(version, folder)
+
+    def _read(self, version: int, folder: Folder) -> PipelineModel:
+        if self._loaded is None or self._loaded[0] != version:
+            log.info("loading the model in %s", folder.path)
+            self._loaded = (version, PipelineModel.read().session(self._spark).load(folder.path))
+        return self._loaded[1]
+
+    def _has_plain_model(self) -> bool:
+        """A plain folder has no marker. It is complete if it loads, as that needs every stage's files."""
+        if not (self._root / "metadata").exists():
+            return False
+        try:
+            self._read(PLAIN, self._root)
+        except (Py4JJavaError, PySparkException, TypeError, ValueError) as error:
+            log.warning("the model in %s does not load: %s", self._root.path, str(error).partition("\n")[0])
+            return False
+        return True

@@ -19,17 +19,20 @@ def export(spark, tmp_path):
 
 
 def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path, capsys):
-    run("train --csv @export --model @model --results @results --buckets 64 --export-limit 12")
+    run("train --csv @export --model @model --results @results --buckets 64")
     run("evaluation-page --results @results")
     assert "100.00%" in capsys.readouterr().out
 
+    held_out = spark.read.parquet(f"{tmp_path}/results/test_set.parquet").count()
     run("publish --holdout @results/test_set.parquet --topic @topic")
     run("score --topic @topic --model @model --table @predictions --feed @feed --drain")
     run("publish --holdout @results/test_set.parquet --topic @topic --skip-stored @predictions")
     run("score --topic @topic --model @model --table @predictions --feed @feed --drain")
+    run("compact --table @predictions")
+    assert "batch_no=0" in capsys.readouterr().out
     run("backfill --table @predictions --model @model")
     run("live-page --table @predictions --out @page")
-    assert spark.read.parquet(f"{tmp_path}/page").where("name = 'total'").first().amount == 12
+    assert spark.read.parquet(f"{tmp_path}/page").where("name = 'total'").first().amount == held_out
 
     for view in ("counters", "latest"):
         run(f"view {view} --path @{view} --follow @predictions --drain")
@@ -38,7 +41,7 @@ def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path,
 
     run("view products --path @products --follow @predictions --holdout @results/test_set.parquet --drain")
     run("view products --path @products --out @by_product")
-    assert sum(row["total"] for row in records(spark.read.parquet(f"{tmp_path}/by_product"))) == 12
+    assert sum(row["total"] for row in records(spark.read.parquet(f"{tmp_path}/by_product"))) == held_out
 
     run("learn --topic @topic --model @model --path @learner --drain")
     run("promote --model @model --path @learner")
@@ -57,6 +60,13 @@ def test_loading_and_merging_a_delivery(spark, run, export, tmp_path):
     run("merge --delivery @delivery --table @reviews --quarantine @quarantine --out @counts")
     assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [("inserted", 1), ("kept", 199), ("updated", 1)]
 
+    own = "--model @model --results @results --buckets 64 --format json --cleaner starsift.plans.scoring:word_pairs"
+    run(f"train --reviews @reviews {own}")
+    run(f"retrain --table @reviews --delivery @delivery {own} --out @verdict")
+    assert tuples(spark.read.parquet(f"{tmp_path}/verdict").select("corpus_size")) == [(201,), (201,)]
+    run("copy-results --results @results --from-format json --to @moved --format orc --out @check")
+    assert tuples(spark.read.parquet(f"{tmp_path}/check").select("n_lost").distinct()) == [(0,)]
+
     run("deploy --reviews @reviews --root @site --buckets 64")
     assert (tmp_path / "site" / "deployment=1" / "_SUCCESS").exists()
 

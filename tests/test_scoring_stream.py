@@ -1,4 +1,5 @@
 import logging
+import os
 import threading
 from collections import Counter
 
@@ -8,15 +9,15 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.labels import CLASS_NAMES
 from starsift.jobs import pages, rehearsals
-from starsift.jobs.score import backfill, predictions_table, start_feed, start_scoring
+from starsift.jobs.score import backfill, compact_predictions, predictions_table, start_feed, start_scoring
 from starsift.model.classifier import fit_model, score_text, train_on_reviews
-from starsift.operators.corpus import build_corpus
+from starsift.operators.corpus import build_corpus, complete_reviews
 from starsift.operators.messages import FEED_COLUMNS, decode_feed, decode_messages
 from starsift.plans import scoring as plans
+from starsift.sources.folders import Folder
 from starsift.sources.models import ModelStore
 from starsift.sources.tables import open_table, stream_files, table_path
 from starsift.sources.topics import ArchivedTopic, FolderTopic
-from starsift.sources.upserts import PartitionRewriter
 from starsift.streaming.runner import DRAIN
 from starsift.streaming.scoring import score_messages
 from starsift.streaming.views import Counters
@@ -157,13 +158,13 @@ def test_a_backfill_survives_a_stop_and_the_stream_goes_on(spark, model, contrar
         _drain(spark, topic, f"{tmp_path}/model", tmp_path)
     models.save(model)
 
-    def stop_halfway(self, number):
-        for path in (tmp_path / "table" / "batch_no=0").glob("*.parquet"):
+    def stop_halfway(self):
+        for path in [tmp_path / self.path / "_SUCCESS", next((tmp_path / self.path).glob("*.parquet"))]:
             path.unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(PartitionRewriter, "_apply", stop_halfway)
+        patched.setattr(Folder, "mark", stop_halfway)
         backfill(spark, f"{tmp_path}/table", f"{tmp_path}/model")
     _send(spark, topic, "awful stale waste")
     _drain(spark, topic, f"{tmp_path}/model", tmp_path)
@@ -177,12 +178,36 @@ def test_a_backfill_survives_a_stop_and_the_stream_goes_on(spark, model, contrar
     ]
 
 
+def test_a_view_keeps_its_counts_through_a_compaction_and_a_backfill(spark, model_path, tmp_path):
+    topic, table = FolderTopic(spark, f"{tmp_path}/topic"), predictions_table(spark, f"{tmp_path}/table")
+    counters = Counters(spark, f"{tmp_path}/counters")
+    for sent, maintain in {2: compact_predictions, 4: lambda *place: backfill(*place, model_path)}.items():
+        _send(spark, topic, "great", "awful")
+        _drain(spark, topic, model_path, tmp_path)
+        maintain(spark, f"{tmp_path}/table")
+        counters.start(table.stream(), DRAIN).awaitTermination()
+        assert counters.read().first().total == table.read().count() == sent
+
+
+def test_a_batch_is_read_once_and_a_month_old_file_is_scored(spark, model_path, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    _send(spark, topic, "new", "new")
+    query = start_scoring(spark, topic, model_path, f"{tmp_path}/table", f"{tmp_path}/feed", interval=DRAIN)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2
+
+    restored = tmp_path / "topic" / "restored.txt"
+    restored.write_text('{"text": "old"}')
+    os.utime(restored, (restored.stat().st_mtime - 30 * 86_400,) * 2)
+    assert tuples(_drain(spark, topic, model_path, tmp_path).select("short_text")) == [("new",), ("new",), ("old",)]
+
+
 def test_a_backfill_changes_the_predictions_and_nothing_else(spark, awkward_dir):
     table = plans.backfill_predictions(spark, awkward_dir)
     before = open_table(spark, awkward_dir, "streaming_predictions")
     unchanged = ("seq_no", "stored_at", "short_text", "score")
     assert tuples(table.select(*unchanged, "old_sentiment")) == tuples(before.select(*unchanged, "predicted_sentiment"))
-    model = train_on_reviews(open_table(spark, awkward_dir, "reviews"))
+    model = train_on_reviews(complete_reviews(open_table(spark, awkward_dir, "reviews")))
     for row in records(score_text(model, table, "short_text")):
         assert row["sentiment_value"] == row["prediction"] == CLASS_NAMES.index(row["predicted_sentiment"])
 

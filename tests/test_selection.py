@@ -11,6 +11,7 @@ from starsift.model import selection
 from starsift.model.classifier import ModelSettings, fit_model, score
 from starsift.operators.corpus import build_corpus, with_split
 from starsift.plans import training
+from starsift.sources.models import ModelStore
 from starsift.sources.tables import open_table
 from tests.helpers import frame, majority, records, tuples
 
@@ -39,10 +40,11 @@ def test_the_loss_falls_from_the_class_entropy_to_that_of_the_model(spark, data_
     assert losses[10] == pytest.approx(after_ten, rel=1e-4)
 
 
-def test_tuning_chooses_by_validation_and_tests_only_the_winner(spark, data_dir):
+def test_tuning_chooses_by_validation_and_tests_only_the_winner(spark, data_dir, tmp_path, monkeypatch):
     corpus = with_split(build_corpus(open_table(spark, data_dir, "reviews")))
-    winner, results = selection.tune(corpus)
-    rows = records(results)
+    monkeypatch.setattr(training, "scratch_folder", lambda *_: str(tmp_path))
+    rows = records(training.tune_classifier(spark, data_dir))
+    _, winner = ModelStore(spark, str(tmp_path)).load()
     assert {(row["n_buckets"], row["reg_strength"]) for row in rows} == {
         (buckets, strength) for buckets in (10_000, 100_000) for strength in (0, 0.01, 0.1)
     }
@@ -99,6 +101,12 @@ def test_equal_class_weights_rescue_a_rare_class(spark):
         assert sum(row["n_predicted"] for row in classes) == sum(row["n_test"] for row in classes)
 
 
+def test_both_variants_recall_over_half_of_each_class_on_average(spark, data_dir):
+    rows = records(training.class_weighted_classifier(spark, data_dir))
+    for variant in ("plain", "balanced"):
+        assert statistics.fmean(row["recall"] for row in rows if row["variant"] == variant) > 0.5
+
+
 def test_a_backtest_never_sees_the_year_it_is_tested_on(spark):
     # In 2020 the two words swap their meanings, which a model of 2019 cannot know.
     rows = (
