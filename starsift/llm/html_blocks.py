@@ -46,12 +46,17 @@ _DESCRIPTIVE_PREFIXES = frozenset("category has no tag with without".split())
 
 @dataclass
 class TagPath:
-    """All elements that the same tags and names lead to. ``role`` is ``article``, ``furniture`` or empty."""
+    """All elements that the same tags and names lead to.
+
+    ``role`` is ``article``, ``furniture`` or empty. A path is ``ruled_out`` below furniture, unless
+    that may be a mere wrapper: a plain form, or anything around an article or the main element.
+    """
 
     parent: int
     tag: str
     role: str
     in_article: bool
+    ruled_out: bool
     texts: list[str] = field(default_factory=list)
     link_length: int = 0
     holders: set[int] = field(default_factory=set)
@@ -67,9 +72,10 @@ class _Element(NamedTuple):
     in_link: bool
 
 
-def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
+def _name_words(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     words = set()
-    for key in ("class", "id", "role", "itemprop"):
+    # A heading's id repeats its text, which may be about anything.
+    for key in ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop"):
         for name in (attributes.get(key) or "").split():
             parts = [part.lower() for part in _NAME_WORDS.findall(name)]
             if parts and parts[0] not in _DESCRIPTIVE_PREFIXES:
@@ -96,7 +102,7 @@ class PageReader(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__()
-        self.paths = [TagPath(parent=0, tag="", role="", in_article=False)]
+        self.paths = [TagPath(parent=0, tag="", role="", in_article=False, ruled_out=False)]
         self.blocks: list[tuple[int, str]] = []
         self._path_index: dict[tuple, int] = {}
         self._open = [_Element("", 0, 0, 0, 0, False, False)]
@@ -120,13 +126,17 @@ class PageReader(HTMLParser):
                 self._close(depth)
 
         outer, attributes = self._open[-1], dict(attrs)
-        words, in_article = _name_words(attributes), self.paths[outer.path].in_article
+        words, in_article = _name_words(tag, attributes), self.paths[outer.path].in_article
         role, path = _role(tag, words, in_article), outer.path
         if is_block:
             step = (outer.path, tag, words)
             if step not in self._path_index:
                 self._path_index[step] = len(self.paths)
-                self.paths.append(TagPath(outer.path, tag, role, in_article or role == "article"))
+                if role == "furniture" and (tag != "form" or words & FURNITURE_WORDS):
+                    ruled_out = True
+                else:
+                    ruled_out = self.paths[outer.path].ruled_out and role != "article" and tag != "main"
+                self.paths.append(TagPath(outer.path, tag, role, in_article or role == "article", ruled_out))
             path = self._path_index[step]
 
         self._serial += 1

@@ -78,7 +78,7 @@ def main_text(scoring: PathScoring, html: str) -> str:
     least = scoring.threshold * max(scores)
 
     def is_content(path: TagPath, score: float) -> bool:
-        if path.role == "furniture":
+        if path.role == "furniture" or path.ruled_out:
             return False
         if path.tag in HEADINGS:
             return score * scoring.heading_weight >= least > 0

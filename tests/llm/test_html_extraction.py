@@ -54,9 +54,11 @@ def test_the_article_and_nothing_else_is_found(layout):
         (f"<div class=ad>{LONG}</div><article><p>Hi</p></article>", "Hi"),
         ("no markup at all", "no markup at all"),
         (MENU, ""),
+        (f"<article></article><aside><p>{ASIDE}</aside><div class=comments><p>{LONG}</div>", ""),
+        (f"<div class=sidebar-wrap><main><h2 id=search-tips>Tips</h2><p>{LONG}</main></div>", f"Tips\n{LONG}"),
         ("<div>" * 20_000 + "deep.", "deep."),
     ],
-    ids=["references", "unclosed", "hidden", "tiny article", "plain", "only links", "deep"],
+    ids=["references", "unclosed", "hidden", "tiny article", "plain", "only links", "no article", "wrapped", "deep"],
 )
 def test_markup(page, text):
     assert _text(page) == text
