@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.session import scratch_folder
-from starsift.sources.folders import Folder, OwnFolders
+from starsift.sources.folders import Folder, temporary_folder
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -45,9 +45,6 @@ class Workspace:
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """A new workspace, removed at the end of the block. ``keep`` what is needed after it."""
-    own = OwnFolders()
-    try:
-        yield Workspace(own.claim(Folder(spark, scratch_folder(spark, purpose)), age=0))
-    finally:
-        own.remove_before(1)
-        release_shuffles(spark)
+    with temporary_folder(spark, purpose) as folder:
+        yield Workspace(folder)
+    release_shuffles(spark)
