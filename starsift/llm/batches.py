@@ -6,13 +6,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 BLOCK_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * BLOCK_BYTES
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless its owner has.
+
+    A batch is held several times outside the heap and in Python, and both keep that memory. With
+    the default of 64 MB, that is some hundred megabytes for each core.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def blocks(sizes: np.ndarray, limit: int) -> list[tuple[int, int]]:
     """Cut a sequence into ranges whose sizes add up to less than ``limit`` plus their last item."""
@@ -32,6 +45,7 @@ def per_row(function: Callable, returns: str, text: Column, *more: Column) -> Co
     Only one block of a batch exists as Python objects at a time. The column is marked as
     nondeterministic, though it is not, so that Spark computes it once however often it is used.
     """
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

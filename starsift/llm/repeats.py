@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import blocks, text_blocks
+from starsift.llm.batches import blocks, text_blocks, use_small_batches
 from starsift.llm.rows import KEY, join_summary, keyed_rows, keyed_texts
 from starsift.llm.storage import Workspace, keep, release_shuffles, workspace
 from starsift.llm.winnowing import Winnower
@@ -187,6 +187,7 @@ def _repeat_spans(docs: DataFrame, search: RepeatSearch, work: Workspace) -> Dat
 
 def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     """The packed rows with ``spans``: the places of their repeats, for ``merge_spans`` to read."""
+    use_small_batches(docs.sparkSession)
     with workspace(docs.sparkSession, "repeats") as work:
         spans = _repeat_spans(docs, search, work).groupBy(*KEY).agg(F.collect_set(_as_number()).alias("spans"))
         spans = keep(spans, "repeat-spans")
