@@ -117,12 +117,11 @@ def _classes(
     return join_summary(labelled, firsts, "component").drop("component")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, radius: int, cell_size: int, tile_size: int) -> DataFrame:
+def _stored_classes(docs: DataFrame, shingle_words: int, radius: int, cell_size: int, tile_size: int) -> DataFrame:
     if shingle_words < 1 or not 0 <= radius < _BITS:
         raise ValueError("shingles need a word or more, and the radius must be from 0 to 63")
     with workspace(docs.sparkSession, "simhash") as work:
-        classes = keep(_classes(docs, work, shingle_words, radius, cell_size, tile_size), "simhash-classes")
-    return keyed_rows(docs).join(classes, KEY)
+        return keep(_classes(docs, work, shingle_words, radius, cell_size, tile_size), "simhash-classes")
 
 
 def group_near_duplicates(
@@ -139,11 +138,12 @@ def group_near_duplicates(
     empty text has fingerprint zero and links like any other. A group without any id has a null
     ``component_id``. The two sizes shape the tasks and never change the result.
     """
-    grouped = _grouped(docs, shingle_words, radius, cell_size, tile_size)
+    grouped = keyed_rows(docs).join(_stored_classes(docs, shingle_words, radius, cell_size, tile_size), KEY)
     return unpacked(grouped, fingerprint=F.col("fingerprint"), component_id=F.nullif(F.col("first.doc"), F.lit(NO_ID)))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of each group, with the smallest id, in the columns of ``docs``."""
-    grouped = _grouped(docs, shingle_words, radius, CELL_SIZE, TILE_SIZE)
-    return unpacked(grouped.where(F.struct(*KEY) == F.col("first")).dropDuplicates(KEY))
+    firsts = _stored_classes(docs, shingle_words, radius, CELL_SIZE, TILE_SIZE).select("first.*").distinct()
+    # The join leaves the rows partitioned by key, so dropping the repeated ones needs no second shuffle.
+    return unpacked(keyed_rows(docs).join(firsts, KEY, "left_semi").dropDuplicates(KEY))
