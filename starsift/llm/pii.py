@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.frames import small_table
-from starsift.llm.pii_mentions import IDENTIFIER, KINDS, context_tokens, find_mentions
+from starsift.llm.pii_mentions import IDENTIFIER, KINDS, context_tokens, find_mentions, may_have_mentions
 from starsift.llm.rows import KEY, broadcast_if_small, join_summary, keyed_rows, or_empty, unpacked, with_text
 from starsift.llm.storage import Workspace, keep, workspace
 
@@ -96,7 +96,10 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         trusted = trusted.withColumn("covered_to", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
         span = F.struct("start", "order", "end", "kind", "confidence", "byte_start", "byte_end", "covered_to")
         spans = keep(trusted.groupBy(*KEY).agg(F.array_sort(F.collect_list(span)).alias("spans")), "pii-spans")
-    return keyed_rows(docs).join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.array()))
+    # Only the texts that can have spans are shuffled to meet them.
+    rows, is_suspect = keyed_rows(docs), may_have_mentions(or_empty("row.text"))
+    met = rows.where(is_suspect).join(spans, KEY, "left").unionByName(rows.where(~is_suspect), allowMissingColumns=True)
+    return met.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:

@@ -30,6 +30,11 @@ _CONTEXT_TOKEN = r"""\p{L}++|\p{N}++|[^\s"']"""
 _CONTEXT_CHARACTERS = 80
 
 
+def may_have_mentions(text: Column) -> Column:
+    """Every pattern needs a digit or an at sign, which most texts lack."""
+    return text.rlike("[0-9@]")
+
+
 def context_tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_CONTEXT_TOKEN), 0)
 
@@ -57,7 +62,8 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 def _matches(docs: DataFrame) -> DataFrame:
     """Every match of every pattern in order, with the sizes and the end of the gap before it."""
-    texts = keyed_texts(docs).where(F.col("text").rlike("[0-9@]")).withColumn("text", F.make_valid_utf8("text"))
+    texts = keyed_texts(docs).where(may_have_mentions(F.col("text")))
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
 
     def scan(kind: str) -> Column:
         gaps, values = F.split("text", _PATTERNS[kind]), F.regexp_extract_all("text", F.lit(_PATTERNS[kind]), 0)
