@@ -3,6 +3,11 @@
 FP-growth finds the combinations of URL tokens that often come with one verdict. Rules that are
 frequent and confident enough, and that say more than their shorter parts, go into an inverted
 index under their rarest token. A URL looks up its own tokens there, and meets only those rules.
+
+FP-growth lists every subset of a frequent basket, so ten URLs that share forty tokens would never
+end. Such long URLs are kept from it, and add their combinations one token at a time instead, as far
+as another token can still change a verdict. All combinations are then counted on all labelled URLs,
+so the rules are the same wherever that line is drawn.
 """
 
 from dataclasses import dataclass
@@ -12,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.frames import empty_table
-from starsift.llm.rows import ascii_lower, join_summary, or_empty, packed, unpacked
-from starsift.llm.storage import keep, workspace
+from starsift.llm.rows import ascii_lower, broadcast_if_small, join_summary, or_empty, packed, unpacked
+from starsift.llm.storage import Workspace, keep, workspace
 from starsift.session import cached
 
 ALLOW, BLOCK = "allow", "block"
@@ -34,9 +39,10 @@ class Mining:
     min_support: float = 0.001
     min_urls: int = 10
     min_confidence: float = 0.7
-    # A labelled URL teaches through this many tokens, those most tied to a verdict. That bounds the
-    # combinations that one URL can make frequent; when rules are matched, all tokens count.
-    tokens_per_example: int = 6
+    # A rule combines at most this many tokens.
+    rule_tokens: int = 3
+    # A URL with more frequent tokens than this is long. That shapes the work, and never the rules.
+    basket_tokens: int = 10
 
 
 def url_host(url: Column) -> Column:
@@ -63,67 +69,94 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(words("host", url_host(url)), words("path", url_path(url)), words("query", query)))
 
 
-def _token_statistics(examples: DataFrame, least: int, blocked_share: float) -> DataFrame:
-    """The frequent tokens, with their count and with how far they are from the usual verdict."""
-    tokens = examples.select(F.explode("tokens").alias("token"), "blocked")
-    tie = F.abs(F.avg(F.col("blocked").cast("int")) - blocked_share) * F.sqrt(F.count("*"))
-    return tokens.groupBy("token").agg(F.count("*").alias("urls"), tie.alias("tie")).where(F.col("urls") >= least)
+def _fitting(holders: DataFrame, index: DataFrame) -> DataFrame:
+    """Each holder with the entries of the index whose ``tokens`` it ``has``, looked up by their ``rarest``."""
+    lookups = holders.withColumn("rarest", F.explode("has"))
+    return lookups.join(index, "rarest").where(F.size(F.array_except("tokens", "has")) == 0)
+
+
+def _with_parts(combinations: DataFrame) -> DataFrame:
+    """Each combination once for every ``part`` that has one token less."""
+    return combinations.withColumn("part", F.explode(F.transform("tokens", lambda one: F.array_remove("tokens", one))))
+
+
+def _tally(examples: DataFrame, least: float, *keys: str) -> DataFrame:
+    """``urls`` and ``n_blocked`` of the keys that have one verdict in ``least`` examples."""
+    tallies = examples.groupBy(*keys).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("n_blocked"))
+    return tallies.where(F.greatest("n_blocked", F.col("urls") - F.col("n_blocked")) >= least)
 
 
-def _baskets(examples: DataFrame, statistics: DataFrame, size: int) -> DataFrame:
-    """One basket for each example: its verdict and its most telling tokens."""
-    tokens = examples.select("url", "blocked", F.explode_outer("tokens").alias("token"))
-    tokens = tokens.join(statistics, "token", "left")
-    ranked = F.when(F.col("tie").isNotNull(), F.struct(-F.col("tie"), "token"))
-    best = F.slice(F.array_sort(F.collect_list(ranked)), 1, size).getField("token")
+def _frequent_combinations(examples: DataFrame, least: float, rule_tokens: int, work: Workspace) -> DataFrame:
+    """By FP-growth, the ``tokens`` of two or more that come with one verdict in ``least`` examples."""
     verdict = F.concat(F.lit(_VERDICT_ITEM), F.when(F.col("blocked"), BLOCK).otherwise(ALLOW))
-    return tokens.groupBy("url", "blocked").agg(best.alias("best")).select(
-        F.array_append("best", verdict).alias("items")
-    )
+    with cached(examples.select(F.array_append("has", verdict).alias("items"))) as baskets:
+        if (total := baskets.count()) < least:
+            return empty_table(examples.sparkSession, "tokens array<string>")
+        itemsets = FPGrowth(itemsCol="items", minSupport=(least - 1e-6) / total).fit(baskets).freqItemsets
+        wanted = F.array_min("items").startswith(_VERDICT_ITEM) & F.size("items").between(3, rule_tokens + 1)
+        tokens = F.slice(F.array_sort("items"), 2, rule_tokens).alias("tokens")
+        return work.store(itemsets.where(wanted).select(tokens), "combinations")
 
 
-def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """The rules ``tokens -> verdict`` that beat every rule with one token less."""
-    items = F.array_sort("items")
-    has_verdict = F.array_min("items").startswith(_VERDICT_ITEM)
-    totals = itemsets.where(~has_verdict).select(items.alias("tokens"), F.col("freq").alias("urls"))
-    rules = itemsets.where(has_verdict).select(
-        F.slice(items, 2, F.size(items)).alias("tokens"),
-        F.substring(F.array_min("items"), 2, len(BLOCK)).alias("verdict"),
-        F.col("freq").alias("support"),
-    )
-    rules = rules.join(totals, "tokens").withColumn("confidence", F.col("support") / F.col("urls"))
-    rules = rules.where(F.col("confidence") >= min_confidence)
+def _stems(tallies: DataFrame, size: int) -> DataFrame:
+    """The combinations of ``size`` that a further token may improve.
 
-    parts = rules.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    That takes both verdicts among their URLs, and no part that already picks the very same URLs.
+    """
+    stems = tallies.where((F.size("tokens") == size) & F.col("n_blocked").between(1, F.col("urls") - 1))
+    redundant = _with_parts(stems).join(tallies.selectExpr("tokens AS part", "urls"), ["part", "urls"])
+    return stems.join(redundant, "tokens", "left_anti").select("tokens", "rarest")
+
+
+def _tallies(examples: DataFrame, frequent: DataFrame, least: float, mining: Mining, work: Workspace) -> DataFrame:
+    """``tokens``, ``rarest``, ``urls`` and ``n_blocked`` of every combination that can be a rule."""
+
+    def counted(combinations: DataFrame) -> DataFrame:
+        members = combinations.distinct().withColumn("token", F.explode("tokens")).join(frequent, "token")
+        index = members.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
+        fits = _fitting(examples, broadcast_if_small(work.store(index, "index")))
+        return work.store(_tally(fits, least, "tokens", "rarest"), "tallies")
+
+    is_long = F.size("has") > mining.basket_tokens
+    long = examples.where(is_long)
+    singles = frequent.select(F.array("token").alias("tokens"), F.col("token").alias("rarest"), "urls", "n_blocked")
+    tallies = singles.union(counted(_frequent_combinations(examples.where(~is_long), least, mining.rule_tokens, work)))
+    for size in () if long.isEmpty() else range(1, mining.rule_tokens):
+        beside = _fitting(long, _stems(tallies, size)).select("tokens", F.explode("has").alias("token"))
+        grown = beside.where(F.col("token") > F.array_max("tokens")).select(F.array_append("tokens", F.col("token")))
+        tallies = tallies.union(counted(grown.toDF("tokens").join(tallies, "tokens", "left_anti")))
+    return tallies
+
+
+def _confident_rules(tallies: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """The ``MINED_RULES`` that beat every rule with one token less."""
+    by_verdict = F.create_map(F.lit(BLOCK), F.col("n_blocked"), F.lit(ALLOW), F.col("urls") - F.col("n_blocked"))
+    rules = tallies.select("*", F.explode(by_verdict).alias("verdict", "support"))
+    rules = rules.selectExpr("tokens", "verdict", "support / urls AS confidence", "support", "rarest")
+    rules = rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
     shorter = rules.selectExpr("tokens AS part", "verdict", "confidence AS part_confidence")
-    matched = parts.join(shorter, ["part", "verdict"]).where("part_confidence >= confidence")
+    matched = _with_parts(rules).join(shorter, ["part", "verdict"]).where("part_confidence >= confidence")
     return rules.join(matched, ["tokens", "verdict"], "left_anti")
 
 
 def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """The ``MINED_RULES`` of a table of ``url`` and ``blocked``.
+    """The ``MINED_RULES`` of a table of ``url`` and ``blocked``, counted over all tokens of all its URLs.
 
     A URL counts once for each verdict that it has, however often it is repeated. Rows with a null
     in either column teach nothing, and too few labels give no rules.
     """
-    spark = labelled.sparkSession
-    with workspace(spark, "url-mining") as work:
+    with workspace(labelled.sparkSession, "url-mining") as work:
         distinct = labelled.select(F.col("url").cast("string"), F.col("blocked").cast("boolean")).dropna().distinct()
-        examples = work.store(distinct.withColumn("tokens", url_tokens(F.col("url"))), "examples")
-        total, blocked = examples.agg(F.count("*"), F.count_if("blocked")).first()
-        least = max(mining.min_urls, mining.min_support * total, 1)
-        if total < least:
-            return empty_table(spark, MINED_RULES)
-
-        statistics = work.store(_token_statistics(examples, least, blocked / total), "tokens")
-        with cached(work.store(_baskets(examples, statistics, mining.tokens_per_example), "baskets")) as baskets:
-            model = FPGrowth(itemsCol="items", minSupport=(least - 1e-6) / total).fit(baskets)
-            itemsets = work.store(model.freqItemsets, "itemsets")
-        rules = _confident_rules(itemsets, mining.min_confidence)
-        tokens = rules.withColumn("token", F.explode("tokens")).drop("urls").join(statistics, "token")
-        rarest = F.min(F.struct("urls", "token")).getField("token").alias("rarest")
-        return keep(tokens.groupBy("tokens", "verdict", "confidence", "support").agg(rarest), "url-rules")
+        distinct = work.store(distinct, "labelled")
+        least = max(mining.min_urls, mining.min_support * distinct.count(), 1)
+
+        tokens = distinct.withColumn("token", F.explode(url_tokens(F.col("url"))))
+        frequent = work.store(_tally(tokens, least, "token"), "tokens")
+        usable = tokens.join(broadcast_if_small(frequent), "token", "left_semi")
+        examples = usable.groupBy("url", "blocked").agg(F.collect_list("token").alias("has")).drop("url")
+
+        tallies = _tallies(work.store(examples, "examples"), frequent, least, mining, work)
+        return keep(_confident_rules(tallies, least, mining.min_confidence), "url-rules")
 
 
 def _best(matches: DataFrame, columns: list[Column], order: list[Column]) -> DataFrame:
@@ -148,8 +181,7 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _mined_matches(urls: DataFrame, mined: DataFrame) -> DataFrame:
     """The most confident mined rule whose tokens a URL has."""
-    lookups = urls.select("url", url_tokens(F.col("url")).alias("has")).withColumn("rarest", F.explode("has"))
-    fitting = lookups.join(mined, "rarest").where(F.size(F.array_except("tokens", "has")) == 0)
+    fitting = _fitting(urls.select("url", url_tokens(F.col("url")).alias("has")), broadcast_if_small(mined))
     rule = F.struct("tokens", "verdict", "confidence").alias("mined_rule")
     return _best(fitting, [rule], [F.desc("confidence"), F.desc("support"), F.desc("verdict"), F.col("tokens")])
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import xxhash
 
@@ -144,6 +145,22 @@ def quality_figures(text: str | None) -> tuple:
     repeats = len(covered((n for n, window in enumerate(windows(words, 8)) if counts[window] > 1), 8))
     duplicates = sum(bool(words_of(line)) and line in lines[:n] for n, line in enumerate(lines))
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(words), len(
-        "".join(words)
-    ), symbols, duplicates, repeats, len(words) < 20 or 100 * repeats > 30 * len(words)
+    failed = len(words) < 20 or 100 * repeats > 30 * len(words)
+    return len(words), len("".join(words)), symbols, duplicates, repeats, failed
+
+
+def association_rules(examples: list[tuple[list[str], str]], size: int, least: int, confidence: float) -> list[tuple]:
+    """``(tokens, verdict, confidence, support)`` from ``(tokens, verdict)`` pairs."""
+    supports, totals = Counter(), Counter()
+    for tokens, verdict in examples:
+        for chosen in (each for n in range(1, size + 1) for each in combinations(sorted(tokens), n)):
+            supports[chosen, verdict] += 1
+            totals[chosen] += 1
+    shares = {rule: support / totals[rule[0]] for rule, support in supports.items()}
+    return [
+        (chosen, verdict, share, supports[chosen, verdict])
+        for (chosen, verdict), share in shares.items()
+        if supports[chosen, verdict] >= least
+        and share >= confidence
+        and all(shares.get((part, verdict), 0) < share for part in combinations(chosen, len(chosen) - 1))
+    ]
