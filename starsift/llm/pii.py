@@ -14,17 +14,16 @@ a trusted value is personal data, whether or not it has a known format.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.frames import small_table
 from starsift.llm.pii_mentions import IDENTIFIER, KINDS, context_tokens, find_mentions, may_have_mentions
 from starsift.llm.rows import KEY, broadcast_if_small, join_summary, keyed_rows, or_empty, unpacked, with_text
 from starsift.llm.storage import Workspace, keep, workspace
 
 # Patterns that are trusted from the start, as credentials have no format to seed them.
 CREDENTIAL_CUES = tuple(
-    f"{name} {mark}" for name in ("apikey", "passwd", "password", "pwd", "secret", "token") for mark in ":="
+    f"{name} {mark}" for name in ("apikey", "key", "passwd", "password", "pwd", "secret", "token") for mark in ":="
 )
 
 
@@ -41,6 +40,11 @@ class Bootstrap:
     seed_values: tuple[str, ...] = ()
 
 
+def _seeds(spark: SparkSession, seeds: tuple[str, ...], name: str) -> DataFrame:
+    listed = F.array(*map(F.lit, seeds)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(name), F.lit(1.0).alias("confidence"))
+
+
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """How often the corpus has each ``pattern``, whatever follows it."""
     tokens = docs.select(context_tokens(or_empty("text")).alias("last"))
@@ -53,11 +57,9 @@ def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def _trusted_values(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, work: Workspace) -> DataFrame:
     """``value`` and ``confidence`` of the seeds and of all that the rounds have discovered."""
-    spark = docs.sparkSession
-    given = small_table(spark, zip(bootstrap.seed_values), "value string")
-    formatted = mentions.where(F.col("kind") != IDENTIFIER).select("value")
-    seeds = formatted.union(given).withColumn("confidence", F.lit(1.0))
-    cues = small_table(spark, ((cue, 1.0) for cue in bootstrap.seed_patterns), "pattern string, confidence double")
+    formatted = mentions.where(F.col("kind") != IDENTIFIER).select("value", F.lit(1.0).alias("confidence"))
+    seeds = formatted.union(_seeds(docs.sparkSession, bootstrap.seed_values, "value"))
+    cues = _seeds(docs.sparkSession, bootstrap.seed_patterns, "pattern")
 
     # One place counts once for a pattern, even if several kinds start there.
     places = mentions.select(*KEY, "start", F.explode("context").alias("pattern"), "value")

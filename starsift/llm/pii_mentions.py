@@ -10,6 +10,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 IDENTIFIER = "identifier"
 KINDS = (*BASE_KINDS, IDENTIFIER)
 
+# What stands before the value in a setting such as password = "...".
+_OPENING_QUOTE = r"""[:=]\x20?["']"""
+
 # Each pattern starts only where a run of its characters starts, and repeats groups possessively.
 # That finds what the plain pattern finds, in linear time and without recursion.
 _PATTERNS = {
@@ -17,8 +20,10 @@ _PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # Anything with a digit that may be a code or a number, such as AB-1234/5 or (030) 123 4567.
+    # The quoted value of a setting, or anything with a digit that may be a code or a number, such
+    # as AB-1234/5 or (030) 123 4567.
     IDENTIFIER: (
+        rf"""(?<={_OPENING_QUOTE})[!-~&&[^"']]++(?=["'])|"""
         r"(?<![\p{L}0-9._/@-])(?:\([0-9]{2,4}\)\x20?)?(?=[A-Za-z._/@-]*+[0-9])"
         r"[A-Za-z0-9]++(?:[._/@-][A-Za-z0-9]++|(?<=[0-9])\x20[0-9]++(?![A-Za-z]))*+"
     ),
@@ -31,8 +36,8 @@ _CONTEXT_CHARACTERS = 80
 
 
 def may_have_mentions(text: Column) -> Column:
-    """Every pattern needs a digit or an at sign, which most texts lack."""
-    return text.rlike("[0-9@]")
+    """Every pattern needs a digit, an at sign, or the mark of a setting."""
+    return text.rlike("[0-9@:=]")
 
 
 def context_tokens(text: Column) -> Column:
@@ -48,14 +53,15 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(summands, F.lit(0), lambda total, each: total + each) % 10 == 0
 
 
-def _is_valid(kind: Column, value: Column) -> Column:
+def _is_valid(kind: Column, value: Column, before: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
+    may_identify = (digits != "") | before.rlike(rf"{_OPENING_QUOTE}\z")
     parts_fit = F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("double") <= 255, F.lit(False)))
     return (
         F.when(kind == "ip", parts_fit)
         .when(kind == "card", F.when(F.length(digits).between(12, 19), _passes_luhn(digits)).otherwise(False))
         .when(kind == "phone", F.length(digits).between(9, 15))
-        .when(kind == IDENTIFIER, (F.length(value) >= MIN_IDENTIFIER_LENGTH) & (digits != ""))
+        .when(kind == IDENTIFIER, (F.length(value) >= MIN_IDENTIFIER_LENGTH) & may_identify)
         .otherwise(True)
     )
 
@@ -96,7 +102,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         "end": F.sum(F.col("gap_characters") + size).over(so_far),
         "byte_start": F.sum(F.col("gap_bytes") + size).over(so_far) - size,
     })
-    valid = placed.where(_is_valid(F.col("kind"), F.col("value"))).withColumn("start", F.col("end") - size)
+    valid = placed.where(_is_valid(F.col("kind"), F.col("value"), F.col("before")))
+    valid = valid.withColumn("start", F.col("end") - size)
 
     is_base, in_document = F.col("kind") != IDENTIFIER, Window.partitionBy(*KEY)
     base_reach = F.max(F.when(is_base, F.col("end"))).over(in_document.orderBy("start"))

@@ -74,6 +74,14 @@ def test_copies_of_one_seed_teach_nothing_but_given_seeds_do(spark):
     assert _discovered(spark, texts, seed_values=given, seed_patterns=()) == {f"QQ-1000{n}" for n in range(4)}
 
 
+def test_a_quoted_credential_is_found_whole_and_needs_no_digit(spark):
+    texts = [
+        "password = 'correcthorse'", 'api_key: "p@ss!w0rd#+/"', 'She said: "Absolutely".', "a correcthorse in prose",
+        'token = "short"', 'secret = "two plain words"',
+    ]
+    assert _discovered(spark, texts) == {"correcthorse", "p@ss!w0rd#+/"}
+
+
 def test_redaction_covers_overlapping_spans_and_keeps_the_columns(spark):
     texts = ["é🍵 a@b.example, +1 555 010 0199 é", "10.0.0.1@b.example!", "version 3.1 of 2024", None, ""]
     docs = frame(
