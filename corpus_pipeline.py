@@ -4,8 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return the columns of ``docs``. ``run`` stores each result in the shared folder, so a lost
 executor costs part of one stage at most. Nulls and repeated rows are treated as
 ``starsift.llm.rows`` describes, and an empty table passes through empty.
+
+As a program, ``corpus_pipeline.py DATA_DIR OUTPUT`` keeps every stage's table, goes on where an
+earlier run stopped, and prints how many rows each stage has left.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,10 @@ from starsift.llm.pii import redact_personal_data
 from starsift.llm.quality import filter_by_quality
 from starsift.llm.rows import or_empty
 from starsift.llm.simhash import drop_near_duplicates
-from starsift.llm.storage import keep, workspace
+from starsift.llm.storage import keep, store_once, workspace
 from starsift.llm.tables import open_corpus_table
+from starsift.session import build_session
+from starsift.sources.folders import Folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +74,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier:
             docs = work.store(stage(spark, docs, sf_dir), name)
         return keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
+    """Store each stage's table as ``<output>/<number>-<stage>``, and return the rows of each.
+
+    A stage whose table is there is not run again, so name a new ``output`` for new documents.
+    """
+    docs = open_corpus_table(spark, sf_dir, "documents")
+    rows = {"documents": docs.count()}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        docs = store_once(Folder(spark, output) / f"{number}-{name}", partial(stage, spark, docs, sf_dir))
+        rows[name] = docs.count()
+    return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    args = parser.parse_args()
+    for name, rows in run_into(build_session("starsift corpus pipeline"), args.data_dir, args.output).items():
+        print(f"{name:<16}{rows:>16,}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,13 +1,14 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
 import gc
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.session import scratch_folder
-from starsift.sources.folders import Folder, temporary_folder
+from starsift.sources.folders import Folder, OwnFolders, temporary_folder
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
@@ -21,6 +22,19 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     return store(df, scratch_folder(df.sparkSession, purpose))
 
 
+def store_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``folder``, computed first if it is not there. It gets that name only when complete."""
+    if not folder.exists():
+        own = OwnFolders()
+        draft = own.claim(Folder(folder.spark, f"{folder.path}-draft-{uuid.uuid4().hex}"))
+        try:
+            store(compute(), draft.path)
+            own.move(draft, folder)
+        finally:
+            own.remove(draft)
+    return folder.spark.read.parquet(folder.path)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Free the shuffle files behind stored tables now, and not at Spark's half-hourly clean-up."""
     gc.collect()

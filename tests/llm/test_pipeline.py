@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -54,6 +55,25 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, name, stage):
         assert_clashes_survive(result)
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, output, calls = _folder(spark, tmp_path, [(n, "text") for n in range(6)]), tmp_path / "stages", []
+
+    def even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def positive(spark, docs, sf_dir):
+        calls.append("positive")
+        return docs.where("doc_id > 0" if len(calls) > 2 else "raise_error('planned stop') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), ("positive", positive)])
+    with pytest.raises(PySparkException, match="planned stop"):
+        corpus_pipeline.run_into(spark, folder, str(output))
+    assert corpus_pipeline.run_into(spark, folder, str(output)) == {"documents": 6, "even": 3, "positive": 2}
+    assert calls == ["even", "positive", "positive"]
+    assert {"1-even", "2-positive"} <= {path.name for path in output.iterdir()}
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, _folder(spark, tmp_path, [])).isEmpty()
 
