@@ -11,6 +11,7 @@
 ``bpe``              token ids, and the texts back from them
 ``sharding``         shards that stay put as the cluster grows
 ``plans``            each of these over a folder of tables
+``cli``              each of these as a command
 
 Operators on documents need the columns ``doc_id`` and ``text``; ``rows`` says how all of them
 treat nulls, repeated rows and other columns.
