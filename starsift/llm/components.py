@@ -1,43 +1,11 @@
-"""Connected components by randomised contraction."""
-
-from itertools import count
+"""Connected components whose rounds are stored in a workspace."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starsift.frames import empty_table
 from starsift.llm.storage import Workspace
-
-
-def _undirected(links: DataFrame) -> DataFrame:
-    ends = links.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return ends.where("left != right").distinct()
-
-
-def _leaders(links: DataFrame, round_no: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the round's smallest hash."""
-    choices = links.selectExpr("stack(4, left, left, left, right, right, left, right, right) AS (node, choice)")
-    return choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(round_no), "choice")).alias("leader"))
+from starsift.operators import components
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
-    """``node`` and ``component`` for the nodes that ``links`` (``left``, ``right``) join to another.
-
-    A component is named by one of its nodes. In each round every node joins its leader, which
-    shrinks every component by a constant share, so even a chain takes a logarithmic number of
-    rounds. Each round is stored, and no step gathers the neighbours of a node.
-    """
-    rounds = []
-    for round_no in count():
-        links = work.store(_undirected(links), "links")
-        if links.isEmpty():
-            break
-        rounds.append(leaders := work.store(_leaders(links, round_no), "leaders"))
-        for end in ("left", "right"):
-            links = links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-
-    labels = empty_table(links.sparkSession, "node long, component long")
-    for leaders in reversed(rounds):
-        traced = leaders.join(labels.toDF("leader", "component"), "leader", "left")
-        labels = traced.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    """``node`` and ``component`` for the nodes that ``links`` (``left``, ``right``) join to another."""
+    return components.connected_components(links, work.store)

@@ -8,23 +8,20 @@ its words occur with each other and hardly ever apart, so it is found beside the
 Everything follows from exact counts, so the topics do not depend on the layout of the table.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.frames import small_table
+from starsift.frames import empty_table
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
-from starsift.operators.ordering import top_rows_per_group
+from starsift.operators.components import connected_components
+from starsift.operators.ordering import number_rows, top_rows_per_group
 from starsift.session import pinned
 
 NO_TOPIC = 0
 
-# The complaint words and the links between them are collected and broadcast. This bounds both.
-MAX_WORDS = 2000
-
 
 @dataclass(frozen=True)
 class TopicRules:
@@ -49,8 +46,10 @@ def _evidence(hits: Column, trials: Column, usual_rate: Column | float) -> Colum
     return 2 * F.signum(hits - expected) * (term(hits, expected) + term(trials - hits, trials - expected))
 
 
-def _complaint_words(worded: DataFrame, n_negative: int, n_other: int, rules: TopicRules) -> dict[str, int]:
-    """The words with the strongest evidence, each with its number of negative reviews."""
+def _complaint_words(worded: DataFrame, n_negative: int, n_other: int, rules: TopicRules) -> DataFrame:
+    """Every ``word`` that passes the rules, with its number ``n`` of negative reviews."""
+    if not n_negative:
+        return empty_table(worded.sparkSession, "word string, n bigint")
     uses = worded.select("negative", F.explode("words").alias("word")).groupBy("word").agg(
         F.count_if("negative").alias("n"), F.count("*").alias("n_all")
     )
@@ -61,35 +60,37 @@ def _complaint_words(worded: DataFrame, n_negative: int, n_other: int, rules: To
         & (n / n_negative * n_other >= rules.min_lift * elsewhere)
         & (F.col("evidence") >= rules.min_evidence)
     )
-    return dict(telling.orderBy(F.desc("evidence"), "word").select("word", "n").take(MAX_WORDS))
+    return pinned(telling.select("word", "n"))
 
 
-def _word_groups(negatives: DataFrame, words: dict[str, int], n_negative: int, rules: TopicRules) -> list[list[str]]:
-    """The groups of linked words, those first that are the most closely knit."""
-    first = negatives.select(F.explode("words").alias("left"), "words")
+def _links(mentions: DataFrame, complaints: DataFrame, n_negative: int, rules: TopicRules) -> DataFrame:
+    """The linked words ``left`` and ``right``, with their ``lift``."""
+    first = mentions.select(F.explode("words").alias("left"), "words")
     pairs = first.select("left", F.explode("words").alias("right")).where("left < right")
-    counted = pairs.groupBy("left", "right").count()
-    uses = F.broadcast(small_table(negatives.sparkSession, words.items(), "word string, n double"))
+    counted = pairs.groupBy("left", "right").count().where(F.col("count") >= rules.min_reviews)
     for side in ("left", "right"):
-        counted = counted.join(uses.toDF(side, f"n_{side}"), side)
+        counted = counted.join(complaints.toDF(side, f"n_{side}"), side)
     both, n_left, n_right = F.col("count"), F.col("n_left"), F.col("n_right")
     links = counted.withColumn("lift", both / n_left / n_right * n_negative).where(
-        (both >= rules.min_reviews)
-        & (F.col("lift") >= rules.min_pair_lift)
-        & (both >= rules.min_overlap * (n_left + n_right - both))
+        (F.col("lift") >= rules.min_pair_lift) & (both >= rules.min_overlap * (n_left + n_right - both))
     )
-
-    group_of, cohesion = {word: {word} for word in words}, dict.fromkeys(words, 0.0)
-    for left, right, lift in sorted(links.select("left", "right", "lift").collect()):
-        joined = group_of[left] | group_of[right]
-        group_of |= dict.fromkeys(joined, joined)
-        cohesion[left] += math.log(lift)
-    groups = {tuple(sorted(group)) for group in group_of.values()}
-
-    def merit(group: tuple[str, ...]) -> tuple:
-        return -sum(map(cohesion.get, group)), -max(map(words.get, group)), group
-
-    return [list(group) for group in sorted(groups, key=merit)]
+    return pinned(links.select("left", "right", "lift"))
+
+
+def _topic_words(complaints: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each word's ``topic_no``: its group of linked words, those first that are the most closely knit."""
+    components = connected_components(links, lambda table, _: pinned(table)).withColumnRenamed("node", "word")
+    # Whole numbers give the same sum in any order.
+    strength = F.round(1e6 * F.ln("lift")).cast("long")
+    cohesion = links.groupBy(F.col("left").alias("word")).agg(F.sum(strength).alias("cohesion"))
+    grouped = complaints.join(components, "word", "left").join(cohesion, "word", "left").fillna({"cohesion": 0})
+    grouped = pinned(grouped.withColumn("component", F.coalesce("component", "word")))
+    groups = grouped.groupBy("component").agg(
+        F.sum("cohesion").alias("cohesion"), F.max("n").alias("n"), F.min("word").alias("word")
+    )
+    numbered = number_rows(groups, [F.desc("cohesion"), F.desc("n"), F.asc("word")])
+    numbers = numbered.select("component", (F.col("seq_no") + 1).cast("int").alias("topic_no"))
+    return grouped.join(numbers, "component").select("word", "n", "topic_no")
 
 
 def assign_topics(
@@ -103,22 +104,24 @@ def assign_topics(
     words = F.array_remove(F.array_distinct("kept_tokens"), "").alias("words")
     worded = tokenized.select("review_id", "product_id", (F.col("label") == 0).alias("negative"), words)
     n_negative, n_all = worded.agg(F.count_if("negative"), F.count("*")).first()
-    complaints = _complaint_words(worded, n_negative, n_all - n_negative, rules) if n_negative else {}
-
-    is_complaint = F.filter("words", lambda word: word.isin(*complaints)) if complaints else F.slice("words", 1, 0)
-    negatives = pinned(worded.where("negative").select("review_id", "product_id", is_complaint.alias("words")))
-    weights = [
-        (word, topic_no, round(1000 * math.log((n_negative + 1) / complaints[word])))
-        for topic_no, group in enumerate(_word_groups(negatives, complaints, n_negative, rules)[:topics], 1)
-        for word in group
-    ]
-    topic_words = F.broadcast(small_table(corpus.sparkSession, weights, "word string, topic_no int, weight bigint"))
-    votes = negatives.select("review_id", F.explode("words").alias("word")).join(topic_words, "word")
-    totals = votes.groupBy("review_id", "topic_no").agg(F.sum("weight").alias("weight"))
-    best = totals.groupBy("review_id").agg(
-        F.min_by("topic_no", F.struct(-F.col("weight"), "topic_no")).alias("topic_no")
+    complaints = _complaint_words(worded, n_negative, n_all - n_negative, rules)
+
+    negatives = pinned(worded.where("negative").withColumn("row_no", F.monotonically_increasing_id()))
+    used = negatives.select("row_no", F.explode("words").alias("word")).join(complaints, "word", "left_semi")
+    mentions = pinned(used.groupBy("row_no").agg(F.sort_array(F.collect_list("word")).alias("words")))
+    topic_words = _topic_words(complaints, _links(mentions, complaints, n_negative, rules))
+    topic_words = pinned(topic_words.where(F.col("topic_no") <= topics))
+
+    weight = F.round(1000 * F.ln((n_negative + 1) / F.col("n"))).cast("long")
+    votes = mentions.select("row_no", F.explode("words").alias("word")).join(topic_words, "word")
+    totals = votes.groupBy("row_no", "topic_no").agg(F.sum(weight).alias("weight"))
+    best = totals.groupBy("row_no").agg(F.min_by("topic_no", F.struct(-F.col("weight"), "topic_no")).alias("topic_no"))
+    return negatives.drop("words").join(mentions, "row_no", "left").join(best, "row_no", "left").select(
+        "review_id",
+        "product_id",
+        F.coalesce("words", F.array()).alias("words"),
+        F.coalesce("topic_no", F.lit(NO_TOPIC)).alias("topic_no"),
     )
-    return negatives.join(best, "review_id", "left").fillna({"topic_no": NO_TOPIC})
 
 
 def _leaders(mentions: DataFrame, sizes: DataFrame, item: str, limit: int, rules: TopicRules) -> DataFrame:

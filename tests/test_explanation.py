@@ -99,6 +99,18 @@ def test_a_rare_fault_is_found_with_its_product_under_any_layout(spark):
     assert (n_reviews, set(words.split(", ")[:4]), products) == (10, set(fault), "NEW, HOT")
 
 
+def _corpus_of(spark, negatives: list[tuple[str, str]], n_positive: int):
+    rows = [(text, 0.0, product) for text, product in negatives] + [("tasty tea", 2.0, "TEA")] * n_positive
+    return frame(spark, [(n, *row, "1") for n, row in enumerate(rows)], schemas.CORPUS)
+
+
+def test_a_rare_fault_is_found_beside_thousands_of_stronger_words(spark):
+    common = [(f"gripe{n}", "OLD") for n in range(2100)] * 8
+    corpus = _corpus_of(spark, common + [("glass shards splinter", "NEW")] * 6, 60_000)
+    faults = [topic for topic in records(complaints.complaint_topics(corpus)) if topic["top_products"] == "NEW"]
+    assert [(topic["n_reviews"], topic["top_words"]) for topic in faults] == [(6, "glass, shards, splinter")]
+
+
 def test_the_strongest_terms_of_the_sample_are_typical_of_their_class(spark, data_dir):
     reviews = [
         (row["label"], set(row["clean_text"].split()))
