@@ -94,7 +94,7 @@ def _topic_words(complaints: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def assign_topics(
-    corpus: DataFrame, topics: int = 20, settings: ModelSettings = DEFAULT_SETTINGS, rules: TopicRules = TopicRules()
+    corpus: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, rules: TopicRules = TopicRules()
 ) -> DataFrame:
     """Every negative review's ``topic_no``, from 1, and its complaint ``words``.
 
@@ -109,8 +109,7 @@ def assign_topics(
     negatives = pinned(worded.where("negative").withColumn("row_no", F.monotonically_increasing_id()))
     used = negatives.select("row_no", F.explode("words").alias("word")).join(complaints, "word", "left_semi")
     mentions = pinned(used.groupBy("row_no").agg(F.sort_array(F.collect_list("word")).alias("words")))
-    topic_words = _topic_words(complaints, _links(mentions, complaints, n_negative, rules))
-    topic_words = pinned(topic_words.where(F.col("topic_no") <= topics))
+    topic_words = pinned(_topic_words(complaints, _links(mentions, complaints, n_negative, rules)))
 
     weight = F.round(1000 * F.ln((n_negative + 1) / F.col("n"))).cast("long")
     votes = mentions.select("row_no", F.explode("words").alias("word")).join(topic_words, "word")
@@ -127,7 +126,7 @@ def assign_topics(
 def _leaders(mentions: DataFrame, sizes: DataFrame, item: str, limit: int, rules: TopicRules) -> DataFrame:
     """For each topic, the items whose lift over the other topics is best supported."""
     counts = mentions.groupBy("topic_no", item).agg(F.count("*").alias("n"))
-    overall = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy(item))).join(F.broadcast(sizes), "topic_no")
+    overall = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy(item))).join(sizes, "topic_no")
     evidence = F.round(_evidence(F.col("n"), F.col("n_all"), F.col("share")), 6)
     supported = overall.withColumn("evidence", evidence).where(F.col("n") >= rules.min_reviews)
     ranked = top_rows_per_group(supported, "topic_no", [F.desc("evidence"), F.desc("n"), F.asc(item)], limit, "rank_no")
@@ -137,16 +136,20 @@ def _leaders(mentions: DataFrame, sizes: DataFrame, item: str, limit: int, rules
 
 def complaint_topics(
     corpus: DataFrame,
-    topics: int = 20,
+    topics: int | None = None,
     words: int = 8,
     products: int = 5,
     settings: ModelSettings = DEFAULT_SETTINGS,
     rules: TopicRules = TopicRules(),
 ) -> DataFrame:
-    """One row per topic: its reviews, and the words and products that set it apart from the others."""
-    assigned = pinned(assign_topics(corpus, topics, settings, rules))
+    """One row per topic: its reviews, and the words and products that set it apart from the others.
+
+    ``topics`` leaves out the rows with a higher ``topic_no``, and changes none of the others.
+    """
+    assigned = pinned(assign_topics(corpus, settings, rules))
     sizes = assigned.groupBy("topic_no").agg(F.count("*").alias("n_reviews"))
-    sizes = sizes.withColumn("share", F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy()))
+    sizes = sizes.withColumn("share", F.col("n_reviews") / assigned.count())
     top_words = _leaders(assigned.select("topic_no", F.explode("words").alias("word")), sizes, "word", words, rules)
     top_products = _leaders(assigned.selectExpr("topic_no", "product_id AS product"), sizes, "product", products, rules)
-    return sizes.join(top_words, "topic_no", "left").join(top_products, "topic_no", "left")
+    report = sizes.join(top_words, "topic_no", "left").join(top_products, "topic_no", "left")
+    return report if topics is None else report.where(F.col("topic_no") <= topics)

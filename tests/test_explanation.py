@@ -111,6 +111,15 @@ def test_a_rare_fault_is_found_beside_thousands_of_stronger_words(spark):
     assert [(topic["n_reviews"], topic["top_words"]) for topic in faults] == [(6, "glass, shards, splinter")]
 
 
+def test_every_fault_gets_a_row_and_a_limit_only_shortens_the_report(spark):
+    corpus = _corpus_of(spark, [(f"cracked{n} leaking{n}", f"P{n}") for n in range(30)] * 8, 1000)
+    report = tuples(complaints.complaint_topics(corpus))
+    assert {(n_reviews, words, products) for _, n_reviews, _, words, products in report} == {
+        (8, f"cracked{n}, leaking{n}", f"P{n}") for n in range(30)
+    }
+    assert tuples(complaints.complaint_topics(corpus, topics=4)) == [topic for topic in report if topic[0] <= 4]
+
+
 def test_the_strongest_terms_of_the_sample_are_typical_of_their_class(spark, data_dir):
     reviews = [
         (row["label"], set(row["clean_text"].split()))
