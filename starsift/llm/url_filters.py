@@ -34,7 +34,7 @@ _VERDICT_ITEM = "="
 
 @dataclass(frozen=True)
 class Mining:
-    """What a rule must reach. It needs both the share and the number of labelled URLs."""
+    """What a rule must reach. One token needs ``min_urls``; a combination also needs the share ``min_support``."""
 
     min_support: float = 0.001
     min_urls: int = 10
@@ -80,10 +80,20 @@ def _with_parts(combinations: DataFrame) -> DataFrame:
     return combinations.withColumn("part", F.explode(F.transform("tokens", lambda one: F.array_remove("tokens", one))))
 
 
+def _support() -> Column:
+    """How many URLs of a tally have its more common verdict."""
+    return F.greatest("n_blocked", F.col("urls") - F.col("n_blocked"))
+
+
 def _tally(examples: DataFrame, least: float, *keys: str) -> DataFrame:
     """``urls`` and ``n_blocked`` of the keys that have one verdict in ``least`` examples."""
     tallies = examples.groupBy(*keys).agg(F.count("*").alias("urls"), F.count_if("blocked").alias("n_blocked"))
-    return tallies.where(F.greatest("n_blocked", F.col("urls") - F.col("n_blocked")) >= least)
+    return tallies.where(_support() >= least)
+
+
+def _singles(tokens: DataFrame) -> DataFrame:
+    """The tallies of tokens, each as a combination of one."""
+    return tokens.select(F.array("token").alias("tokens"), F.col("token").alias("rarest"), "urls", "n_blocked")
 
 
 def _frequent_combinations(examples: DataFrame, least: float, rule_tokens: int, work: Workspace) -> DataFrame:
@@ -119,7 +129,7 @@ def _tallies(examples: DataFrame, frequent: DataFrame, least: float, mining: Min
 
     is_long = F.size("has") > mining.basket_tokens
     long = examples.where(is_long)
-    singles = frequent.select(F.array("token").alias("tokens"), F.col("token").alias("rarest"), "urls", "n_blocked")
+    singles = _singles(frequent)
     tallies = singles.union(counted(_frequent_combinations(examples.where(~is_long), least, mining.rule_tokens, work)))
     for size in () if long.isEmpty() else range(1, mining.rule_tokens):
         beside = _fitting(long, _stems(tallies, size)).select("tokens", F.explode("has").alias("token"))
@@ -128,7 +138,7 @@ def _tallies(examples: DataFrame, frequent: DataFrame, least: float, mining: Min
     return tallies
 
 
-def _confident_rules(tallies: DataFrame, least: float, min_confidence: float) -> DataFrame:
+def _confident_rules(tallies: DataFrame, least: Column, min_confidence: float) -> DataFrame:
     """The ``MINED_RULES`` that beat every rule with one token less."""
     by_verdict = F.create_map(F.lit(BLOCK), F.col("n_blocked"), F.lit(ALLOW), F.col("urls") - F.col("n_blocked"))
     rules = tallies.select("*", F.explode(by_verdict).alias("verdict", "support"))
@@ -148,15 +158,19 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     with workspace(labelled.sparkSession, "url-mining") as work:
         distinct = labelled.select(F.col("url").cast("string"), F.col("blocked").cast("boolean")).dropna().distinct()
         distinct = work.store(distinct, "labelled")
-        least = max(mining.min_urls, mining.min_support * distinct.count(), 1)
+        least_alone = max(mining.min_urls, 1)
+        least = max(least_alone, mining.min_support * distinct.count())
 
         tokens = distinct.withColumn("token", F.explode(url_tokens(F.col("url"))))
-        frequent = work.store(_tally(tokens, least, "token"), "tokens")
+        supported = work.store(_tally(tokens, least_alone, "token"), "tokens")
+        frequent = supported.where(_support() >= least)
         usable = tokens.join(broadcast_if_small(frequent), "token", "left_semi")
         examples = usable.groupBy("url", "blocked").agg(F.collect_list("token").alias("has")).drop("url")
 
         tallies = _tallies(work.store(examples, "examples"), frequent, least, mining, work)
-        return keep(_confident_rules(tallies, least, mining.min_confidence), "url-rules")
+        tallies = tallies.union(_singles(supported.where(_support() < least)))
+        needed = F.when(F.size("tokens") == 1, least_alone).otherwise(least)
+        return keep(_confident_rules(tallies, needed, mining.min_confidence), "url-rules")
 
 
 def _best(matches: DataFrame, columns: list[Column], order: list[Column]) -> DataFrame:
