@@ -35,7 +35,11 @@ def can_continue_field(line: Column) -> Column:
     return line.rlike(rf'\A{_INNER}(?:"(?:,{_FIELD}(?=,|\r?\z))*+(?:\r|,"{_INNER})?)?\z')
 
 
-def split_records(text: Column, count: int) -> Column:
-    """A file's records of ``count`` fields. Where none starts, one physical line is taken instead."""
-    record = rf"(?:{_FIELD},){{{count - 1}}}{_FIELD}\r?(?=\n|\z)"
-    return F.regexp_extract_all(text, F.lit(rf"\G({record}|[^\n]*+)(?:\n|\z)"), 1)
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a physical line leaves a quoted field open, or closes an open one."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def separators(line: Column) -> Column:
+    """How many commas of a physical line part fields, if it begins outside a field."""
+    return F.length(F.regexp_replace(line, r'"[^"]*+"?|[^",]++', ""))

@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.frames import empty_table
-from starsift.functions.csv import can_continue_field, can_start_record, is_whole, raw_fields, split_records, unquoted
+from starsift.functions.csv import (
+    can_continue_field,
+    can_start_record,
+    has_odd_quotes,
+    is_whole,
+    raw_fields,
+    separators,
+    unquoted,
+)
 from starsift.functions.numbers import parse_long
-from starsift.operators.ordering import number_rows
+from starsift.operators.ordering import number_rows, running_totals
+from starsift.session import pinned
 from starsift.sources.folders import Folder, Numbered
 
 log = logging.getLogger(__name__)
@@ -45,6 +54,9 @@ _DIALECT = {
 # One task reads a file whose records may span lines, so files must stay small.
 _RECORDS_PER_FILE = 500_000
 
+# Running counts over a damaged file are taken within blocks of this many lines.
+_BLOCK_LINES = 20_000
+
 
 def write_review_csv(reviews: DataFrame, folder: str) -> None:
     """Export the reviews as CSV files, replacing an earlier export."""
@@ -71,7 +83,7 @@ def _survey(spark: SparkSession, path: str) -> list[tuple[str, bool, list[str]]]
     text = spark.read.text(path, lineSep="\n")
     line, place = F.col("value"), F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     lines = text.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
-    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    is_odd = has_odd_quotes(line)
     starts, continues = can_start_record(line), can_continue_field(line)
     header = line.contains("ProductId")
     figures = lines.where(header | line.contains('"')).groupBy("file").agg(
@@ -115,11 +127,72 @@ def _scan_sound(spark: SparkSession, files: list[str], header: str, names: list[
     return _as_reviews(records.select("*", "_metadata.file_name"), names, list(map(F.col, numbered)), F.col("raw"))
 
 
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """Each ``csv_line`` of a text scan with its file, numbered by ``seq_no`` in the order of file names."""
+    lines = text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place_in_task"),
+        F.col("value").alias("csv_line"),
+    )
+    return number_rows(lines, [F.col("file_path"), F.col("block"), F.col("place_in_task")])
+
+
+def _sound_stretches(lines: DataFrame, count: int) -> DataFrame:
+    """The ``first`` and ``last`` line of each stretch that is well quoted and has ``count`` fields.
+
+    A stretch runs from one line with an odd number of quotes to the next. Its lines are judged one by
+    one, so an unclosed quote gathers nothing, however far off the next one is.
+    """
+    line, is_odd = F.col("csv_line"), F.col("odd") == 1
+    shapes = lines.select(
+        "seq_no",
+        "file_path",
+        has_odd_quotes(line).cast("int").alias("odd"),
+        F.when(has_odd_quotes(line) & can_start_record(line), separators(line)).alias("opening"),
+        F.when(can_continue_field(line), separators(F.concat(F.lit('"'), line))).alias("inside"),
+    )
+    shapes = running_totals(pinned(shapes), "seq_no", F.floor(F.col("seq_no") / _BLOCK_LINES), {"stretch": "odd"})
+    # An odd line opens its own stretch and closes the one before. Its commas are null if it cannot.
+    opens = F.struct("stretch", F.col("opening").alias("commas"))
+    continues = F.struct((F.col("stretch") - F.col("odd")).alias("stretch"), F.col("inside").alias("commas"))
+    roles = F.when(is_odd, F.array(opens, continues)).otherwise(F.array(continues))
+    stretches = shapes.select("seq_no", "file_path", "odd", F.inline(roles)).groupBy("stretch").agg(
+        F.min("seq_no").alias("first"),
+        F.max("seq_no").alias("last"),
+        (
+            (F.sum("odd") == 2)
+            & (F.count("commas") == F.count("*"))
+            & (F.sum("commas") == count - 1)
+            & (F.min("file_path") == F.max("file_path"))
+        ).alias("sound"),
+    )
+    return pinned(stretches.where("sound").drop("sound"))
+
+
+def _joined_records(lines: DataFrame, count: int) -> DataFrame:
+    """The ``raw`` records of ``count`` fields. Where none starts, one physical line is taken instead."""
+    sound = _sound_stretches(lines, count).withColumn("one", F.lit(1))
+    # Consecutive stretches share a line, so in a chain of sound ones every other one is a record.
+    ranked = running_totals(sound, "stretch", F.floor(F.col("stretch") / _BLOCK_LINES), {"rank": "one"})
+    chained = ranked.withColumn("chain", F.col("stretch") - F.col("rank"))
+    heads = chained.groupBy("chain").agg(F.min("stretch").alias("head"))
+    spans = chained.join(heads, "chain").where("(stretch - head) % 2 = 0")
+    members = spans.select("first", F.explode(F.sequence("first", "last")).alias("seq_no"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("seq_no", "csv_line")))["csv_line"]
+    placed = lines.join(members, "seq_no", "left").withColumn("first", F.coalesce("first", "seq_no"))
+    return placed.groupBy("file_name", "first").agg(F.array_join(in_order, "\n").alias("raw")).drop("first")
+
+
 def _scan_strictly(spark: SparkSession, files: list[str], header: str, names: list[str], multi_line: bool) -> DataFrame:
     """Record by record, so that a bad line cannot swallow the ones after it."""
-    text = spark.read.text(files, wholetext=multi_line, lineSep="\n")
-    record = F.explode(split_records(F.col("value"), len(names))) if multi_line else F.col("value")
-    records = text.select("_metadata.file_name", record.alias("raw"))
+    text = spark.read.text(files, lineSep="\n")
+    if multi_line:
+        records = _joined_records(_numbered_lines(text), len(names))
+    else:
+        records = text.select("_metadata.file_name", F.col("value").alias("raw"))
     records = records.withColumn("raw", F.regexp_replace("raw", r"\A\x{FEFF}|\r\z", ""))
     records = records.where(~F.col("raw").isin("", header.strip("\ufeff\r")))
     records = records.withColumn("fields", raw_fields(F.col("raw")))
@@ -136,8 +209,9 @@ def scan_review_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     is null. All fields stay strings except ``review_id``; a record without a numeric ``Id`` is keyed
     by a hash of its content. Other fields may be absent, apart from product, score, time and text.
 
-    With ``multi_line`` a quoted field may hold line breaks. One task then reads each file, and holds
-    it whole if its quotes are damaged. Turn it off for huge files with one record per line.
+    With ``multi_line`` a quoted field may hold line breaks. One task then streams through each sound
+    file, while a file with damaged quotes is split by lines. Turn it off for huge files with one
+    record per line.
     """
     scans = [empty_table(spark, f"{schemas.REVIEWS}, file_name string, malformed string")]
     for header, is_damaged, files in _survey(spark, path):
@@ -181,12 +255,5 @@ def read_review_csv(
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """The physical lines of a delivery's files, numbered by ``line_id`` in the order of file names."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place_in_task"),
-        F.col("value").alias("csv_line"),
-    )
-    numbered = number_rows(lines, [F.col("file_path"), F.col("block"), F.col("place_in_task")])
+    numbered = _numbered_lines(spark.read.text(path))
     return numbered.select((F.col("seq_no") + 1).alias("line_id"), "file_name", "csv_line")

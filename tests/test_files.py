@@ -2,14 +2,18 @@
 
 import csv
 import random
+import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.jobs import ingest
 from starsift.operators.deliveries import FIELDS, parse_lines
 from starsift.session import settings
-from starsift.sources.review_csv import HEADER, read_delivery, read_review_csv, write_review_csv
+from starsift.sources import review_csv
+from starsift.sources.review_csv import HEADER, read_delivery, read_review_csv, scan_review_csv, write_review_csv
 from starsift.sources.tables import open_table
 from tests import awkward
 from tests.helpers import frame, records, tuples
@@ -97,6 +101,33 @@ def test_every_record_is_read_or_quarantined_or_else_reported(spark, tmp_path, b
         read_review_csv(spark, f"{tmp_path}/export.csv").select("review_id").collect()
 
 
+def test_a_damaged_file_is_shared_among_tasks_and_reads_as_it_does_from_the_top(spark, tmp_path, monkeypatch):
+    chance = random.Random(6)
+    scraps = ['1,P,5,1,"open', 'shut"', "", "plain", 'a ""b"", c', '",P,5,1,"', "2,P,5,1,fine", '3,P,5,"a"b', 'x"\r']
+    field = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
+    record_or_line = re.compile(rf"((?:{field},){{4}}{field}\r?)\n|([^\n]*)\n")
+    expected = Counter()
+    for name in ("a.csv", "b.csv"):
+        body = "\n".join(['shut"', *chance.choices(scraps, k=1500), '1,P,5,1,"open', ""])
+        (tmp_path / name).write_bytes(f"Id,ProductId,Score,Time,Text\n{body}".encode())
+        for record, line in record_or_line.findall(body):
+            if record:
+                [values] = csv.reader([record.removesuffix("\r")])
+                expected[name, None, values[4] or None] += 1
+            elif line:
+                expected[name, line.removesuffix("\r"), None] += 1
+
+    monkeypatch.setattr(review_csv, "_BLOCK_LINES", 7, raising=False)
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
+        scanned = scan_review_csv(spark, str(tmp_path))
+        text = F.when(F.isnull("malformed"), F.col("review_text"))
+        found = scanned.select("file_name", "malformed", text, F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in found) == expected
+    assert len({row[3] for row in found if row[0] == "a.csv"}) > 1
+
+
 def test_reviews_without_an_id_get_a_repeatable_one(spark, tmp_path):
     (tmp_path / "export.csv").write_text("ProductId,Score,Time,Text\nP,5,1,good\nP,1,1,bad\n")
     first = tuples(read_review_csv(spark, str(tmp_path)))
