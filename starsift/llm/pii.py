@@ -9,7 +9,8 @@ in rounds:
 * A value's confidence is that of the best confident pattern that it follows.
 
 Values that a round comes to trust vouch for more patterns in the next. In the end every mention of
-a trusted value is personal data, whether or not it has a known format.
+a trusted value is personal data, whether or not it has a known format. So is the whole
+unquoted value after a seed pattern, whatever its shape.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.pii_mentions import IDENTIFIER, KINDS, context_tokens, find_mentions, may_have_mentions
+from starsift.llm.pii_mentions import IDENTIFIER, KINDS, context_tokens, find_cued_values, find_mentions, may_have_mentions
 from starsift.llm.rows import KEY, broadcast_if_small, join_summary, keyed_rows, or_empty, unpacked, with_text
 from starsift.llm.storage import Workspace, keep, workspace
 
@@ -87,19 +88,30 @@ def _trusted_values(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap,
     return values
 
 
+def _with_cued_values(trusted: DataFrame, cued: DataFrame) -> DataFrame:
+    """Both kinds of finding, without the identifiers that lie wholly inside another finding."""
+    cued = cued.withColumns({"kind": F.lit(IDENTIFIER), "confidence": F.lit(1.0)})
+    is_identifier = F.col("kind") == IDENTIFIER
+    widest_first = Window.partitionBy(*KEY).orderBy("start", F.desc("end"), is_identifier, F.desc("confidence"))
+    reach = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    found = trusted.drop("context").unionByName(cued).withColumn("reach", F.coalesce(reach, F.lit(0)))
+    return found.where(~is_identifier | (F.col("end") > F.col("reach"))).drop("reach")
+
+
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The packed rows with their ``spans`` in order. ``covered_to`` is how far the earlier ones reach."""
     with workspace(docs.sparkSession, "pii") as work:
         mentions = work.store(find_mentions(docs), "mentions")
         trusted = join_summary(mentions, _trusted_values(docs, mentions, bootstrap, work), "value")
+        trusted = _with_cued_values(trusted, find_cued_values(docs, bootstrap.seed_patterns))
         order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-        earlier = Window.partitionBy(*KEY).orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
-        trusted = trusted.withColumns({"order": order, "byte_end": F.col("byte_start") + F.length("value")})
+        earlier = Window.partitionBy(*KEY).orderBy("start", "order", "end").rowsBetween(Window.unboundedPreceding, -1)
+        trusted = trusted.withColumns({"order": order, "byte_end": F.col("byte_start") + F.octet_length("value")})
         trusted = trusted.withColumn("covered_to", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
         span = F.struct("start", "order", "end", "kind", "confidence", "byte_start", "byte_end", "covered_to")
         spans = keep(trusted.groupBy(*KEY).agg(F.array_sort(F.collect_list(span)).alias("spans")), "pii-spans")
     # Only the texts that can have spans are shuffled to meet them.
-    rows, is_suspect = keyed_rows(docs), may_have_mentions(or_empty("row.text"))
+    rows, is_suspect = keyed_rows(docs), may_have_mentions(or_empty("row.text"), bootstrap.seed_patterns)
     met = rows.where(is_suspect).join(spans, KEY, "left").unionByName(rows.where(~is_suspect), allowMissingColumns=True)
     return met.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -109,8 +121,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
     Places count code points and ends are exclusive. Spans are ordered by start, then as in
     ``KINDS``. Those of the base kinds are the leftmost matches of each format that pass its check,
-    and may overlap those of another kind; an ``identifier`` overlaps none. A null or empty text has
-    no spans. Without seeds, only the seed patterns find anything.
+    and may overlap those of another kind; an ``identifier`` overlaps one only where the value after
+    a seed pattern reaches beyond it. A null or empty text has no spans. Without seeds, only the
+    seed patterns find anything.
     """
 
     def public(span: Column) -> Column:

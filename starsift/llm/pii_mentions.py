@@ -1,5 +1,8 @@
 """Mentions of personal data and of other identifiers, with their places and their contexts."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +38,23 @@ _CONTEXT_TOKEN = r"""\p{L}++|\p{N}++|[^\s"']"""
 _CONTEXT_CHARACTERS = 80
 
 
-def may_have_mentions(text: Column) -> Column:
-    """Every pattern needs a digit, an at sign, or the mark of a setting."""
-    return text.rlike("[0-9@:=]")
+def _any_cue(cues: Sequence[str]) -> str:
+    """A regular expression for the places where a text has the context tokens of a cue."""
+
+    def token(text: str) -> str:
+        own_kind = r"\p{L}" if text.isalpha() else r"\p{N}" if text.isnumeric() else None
+        return rf"(?<!{own_kind}){text}(?!{own_kind})" if own_kind else re.escape(text)
+
+    initials = "".join(sorted({re.escape(cue[:1]) for cue in cues}))
+    spelled = (r"""[\s"']*+""".join(map(token, cue.split())) for cue in cues)
+    return f"(?iu:(?=[{initials}])(?:{'|'.join(spelled)}))" if initials else "(?!)"
+
+
+def may_have_mentions(text: Column, cues: Sequence[str] = ()) -> Column:
+    """Every pattern needs a digit, an at sign, the mark of a setting, or one of the ``cues``."""
+    marks = "[0-9@:=]"
+    unmarked = [cue for cue in cues if not re.search(marks, cue)]
+    return text.rlike(f"{marks}|{_any_cue(unmarked)}" if unmarked else marks)
 
 
 def context_tokens(text: Column) -> Column:
@@ -115,3 +132,32 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     last, before_last = F.try_element_at(tokens, F.lit(-1)), F.try_element_at(tokens, F.lit(-2))
     context = F.array_compact(F.array(last, F.concat(before_last, F.lit(" "), last)))
     return apart.select(*KEY, "kind", "value", "start", "end", "byte_start", context.alias("context"))
+
+
+def find_cued_values(docs: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """``KEY``, ``value`` and the place of each unquoted value that follows one of the ``cues``.
+
+    A value may have any length and any characters. It ends at white space, or at the next cue.
+    """
+    cue = _any_cue(cues)
+    # An operator such as := or => is part of what leads up to the value.
+    pattern = rf"""({cue}(?:[=>]++(?=\s))?+\s*+)(?!["'])((?:(?!{cue})\S)++)"""
+    texts = keyed_texts(docs).where(may_have_mentions(F.col("text"), cues))
+    texts = texts.withColumn("text", F.make_valid_utf8("text")).where(F.col("text").rlike(cue))
+    leads, values = (F.regexp_extract_all("text", F.lit(pattern), group) for group in (1, 2))
+    gaps = F.zip_with(F.split("text", pattern), leads, lambda gap, lead: F.concat(gap, lead))
+    found = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
+    matches = computed_once(texts).select(*KEY, F.posexplode(found).alias("nth", "match"))
+    sized = matches.where("match.value IS NOT NULL").select(
+        *KEY, "nth", "match.value",
+        (F.length("match.gap") + F.length("match.value")).alias("characters"),
+        (F.octet_length("match.gap") + F.octet_length("match.value")).alias("bytes"),
+    )
+    so_far = Window.partitionBy(*KEY).orderBy("nth")
+    end, byte_end = F.sum("characters").over(so_far), F.sum("bytes").over(so_far)
+    return sized.repartition(*KEY).dropDuplicates([*KEY, "nth"]).select(
+        *KEY, "value",
+        (end - F.length("value")).alias("start"),
+        end.alias("end"),
+        (byte_end - F.octet_length("value")).alias("byte_start"),
+    )

@@ -82,6 +82,24 @@ def test_a_quoted_credential_is_found_whole_and_needs_no_digit(spark):
     assert _discovered(spark, texts) == {"correcthorse", "p@ss!w0rd#+/"}
 
 
+def test_an_unquoted_credential_is_redacted_whole_whatever_its_shape(spark):
+    expected = {
+        "password = correcthorse": "password = [IDENTIFIER]",
+        "password = Tr0ub4dor&3 now": "password = [IDENTIFIER] now",
+        "é PWD:pä🍵s é, secret => abc é": "é PWD:[IDENTIFIER] é, secret => [IDENTIFIER] é",
+        "password = P@ss.example!9 then": "password = [EMAIL] then",
+        "key: password: hunter": "key: password: [IDENTIFIER]",
+        "token = AB-12345, or else AB-12345": "token = [IDENTIFIER] or else [IDENTIFIER]",
+        "my PIN is opensesame": "my PIN is [IDENTIFIER]",
+        "monkey = correcthorse": "monkey = correcthorse",
+        "password = ": "password = ",
+    }
+    docs = list(enumerate(expected)) * 2
+    bootstrap = Bootstrap(rounds=0, seed_patterns=(*Bootstrap().seed_patterns, "pin is"))
+    redacted = redact_personal_data(documents(spark, docs), bootstrap)
+    assert rows_of(redacted, "doc_id", "text") == as_counter((n, expected[text]) for n, text in docs)
+
+
 def test_redaction_covers_overlapping_spans_and_keeps_the_columns(spark):
     texts = ["é🍵 a@b.example, +1 555 010 0199 é", "10.0.0.1@b.example!", "version 3.1 of 2024", None, ""]
     docs = frame(
