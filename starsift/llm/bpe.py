@@ -3,11 +3,16 @@
 A sequence of tokens is the BPE encoding of its text exactly if every adjacent pair is the encoding
 of its own text. So the encoder never merges: it takes the longest token at each position, and
 falls back to shorter ones, or steps back, when that token is not compatible with the one before.
+
+No piece of text is cut, however long. Encoding one takes about 10 bytes of memory for each of its
+bytes and 8 for each token, so a run of 10 MB of one character needs some 100 MB.
 """
 
 import json
 import os
 import re
+from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -44,6 +49,9 @@ _CACHED_PIECES = 700_000
 _CACHED_PIECE_LENGTH = 32
 _CACHED_PAIRS = 500_000
 
+_NO_TOKEN = -1
+_ENTRIES_AT_ONCE = 2**14
+
 
 def _byte_of_symbol() -> dict[int, int]:
     """Tokenizer files spell a visible byte as itself, and the others as U+0100 onwards."""
@@ -125,12 +133,34 @@ class _Memo(dict):
         return value
 
 
+class OffsetTable:
+    """Byte strings laid end to end, with a table of where each begins."""
+
+    def __init__(self, entries: Sequence[bytes]):
+        self._bytes = np.frombuffer(b"".join(entries), np.uint8)
+        self.lengths = np.fromiter(map(len, entries), np.int64, len(entries))
+        self._starts = np.cumsum(self.lengths) - self.lengths
+
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def join(self, numbers: np.ndarray) -> bytes:
+        """The entries with these numbers, one after the other."""
+        stretches = []
+        for first in range(0, len(numbers), _ENTRIES_AT_ONCE):
+            some = numbers[first : first + _ENTRIES_AT_ONCE]
+            lengths = self.lengths[some]
+            sources = np.repeat(self._starts[some] - (np.cumsum(lengths) - lengths), lengths)
+            stretches.append(self._bytes[sources + np.arange(len(sources))].tobytes())
+        return b"".join(stretches)
+
+
 class Codec:
     """The encoder and decoder of a vocabulary."""
 
     def __init__(self, vocabulary: Vocabulary):
-        # Ids are held as packed bytes, so that a text's pieces are put together by one join.
-        self._ids = [np.int32(token_id).tobytes() for token_id in vocabulary.ids]
+        self._ids = vocabulary.ids
+        # A piece's ids are held as packed bytes, so that a text is put together by one join.
         self._special_ids = {token: np.int32(token_id).tobytes() for token, token_id in vocabulary.special_ids.items()}
         self._parts = [(byte, byte) for byte in range(_BYTES)] + vocabulary.merges
         self._merged = {pair: _BYTES + n for n, pair in enumerate(vocabulary.merges)}
@@ -141,7 +171,7 @@ class Codec:
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._index_tokens(vocabulary.spellings)
-        self._lay_out_bytes(vocabulary)
+        self.token_bytes = self._lay_out_bytes(vocabulary)
 
     def _index_tokens(self, spellings: list[str]) -> None:
         """Build the automaton, and link each token to the longest token that it starts with.
@@ -156,20 +186,18 @@ class Codec:
                                  and self._stays_apart((left, right), until=rank)):
                 rank_of[spelling] = rank
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._shorter = [None] * len(spellings)
+        self._shorter = [_NO_TOKEN] * len(spellings)
         for spelling, rank in rank_of.items():
             self._automaton.add_word(spelling[::-1], rank)
             prefixes = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
-            self._shorter[rank] = next((rank_of[prefix] for prefix in prefixes if prefix in rank_of), None)
+            self._shorter[rank] = next((rank_of[prefix] for prefix in prefixes if prefix in rank_of), _NO_TOKEN)
         self._automaton.make_automaton()
 
-    def _lay_out_bytes(self, vocabulary: Vocabulary) -> None:
-        """Put the bytes of all ids end to end, with a table of where each begins."""
+    @staticmethod
+    def _lay_out_bytes(vocabulary: Vocabulary) -> OffsetTable:
         bytes_of = {token_id: token.encode() for token, token_id in vocabulary.special_ids.items()}
         bytes_of |= {token_id: token.encode("latin-1") for token, token_id in zip(vocabulary.spellings, vocabulary.ids)}
-        in_order = [bytes_of.get(token_id, b"") for token_id in range(max(bytes_of) + 1)]
-        self._token_bytes = np.frombuffer(b"".join(in_order), np.uint8)
-        self._offsets = np.cumsum([0, *map(len, in_order)])
+        return OffsetTable([bytes_of.get(token_id, b"") for token_id in range(max(bytes_of) + 1)])
 
     def _stays_apart(self, pair: tuple[int, int], until: int | None = None) -> bool:
         """Whether no merge of a rank below ``until`` crosses the boundary between two tokens.
@@ -191,39 +219,39 @@ class Codec:
         backwards = piece.encode()[::-1].decode("latin-1")
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
         # A place is the number of bytes after it. Of its matches the longest comes first, and is kept.
-        longest = dict(reversed([(-1, None), *self._automaton.iter(backwards)]))
-
-        # Only one compatible sequence reaches a place, so a dead end need never be tried again.
-        dead_ends, ranks, place = set(), [], len(backwards) - 1
-        token = longest[place]
+        longest, place = array("i"), -1
+        for match_place, token in self._automaton.iter(backwards):
+            if match_place != place:
+                place = match_place
+                longest.append(token)
+
+        # Only one compatible sequence reaches a place, so a dead end loses its token for good.
+        ranks, token = array("i"), longest[place]
         while place >= 0:
-            if token is None:
-                dead_ends.add(place)
+            if token == _NO_TOKEN:
+                longest[place] = _NO_TOKEN
                 previous = ranks.pop()
                 place, token = place + lengths[previous], shorter[previous]
-            elif (not ranks or compatible[ranks[-1], token]) and (after := place - lengths[token]) not in dead_ends:
+            elif not ranks or compatible[ranks[-1], token]:
                 ranks.append(token)
-                place, token = after, longest[after]
+                place -= lengths[token]
+                token = longest[place]
             else:
                 token = shorter[token]
-        return b"".join(map(self._ids.__getitem__, ranks))
+        return array("i", map(self._ids.__getitem__, ranks)).tobytes()
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's token ids. The spelling of a special token becomes its id."""
+    def encode(self, text: str, special_tokens: bool = True) -> np.ndarray:
+        """The text's token ids. With ``special_tokens``, the spelling of one becomes its id."""
         is_basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
         pieces_of = (self._basic_pieces if is_basic else self._any_pieces).findall
         encoded = []
-        for n, part in enumerate(self._specials.split(text)):
+        for n, part in enumerate(self._specials.split(text) if special_tokens else [text]):
             encoded += [self._special_ids[part]] if n % 2 else map(self._encoded.__getitem__, pieces_of(part))
         return np.frombuffer(b"".join(encoded), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids. Unknown ids are skipped, and broken characters become U+FFFD."""
-        ids = ids[(ids >= 0) & (ids < len(self._offsets) - 1)]
-        starts = self._offsets[ids]
-        lengths = self._offsets[ids + 1] - starts
-        sources = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-        return self._token_bytes[sources + np.arange(len(sources))].tobytes().decode(errors="replace")
+        return self.token_bytes.join(ids[(ids >= 0) & (ids < len(self.token_bytes))]).decode(errors="replace")
 
 
 def _share(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast:
