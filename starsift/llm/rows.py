@@ -19,6 +19,8 @@ KEY = ["doc", "tag"]
 
 MAX_BROADCAST_ROWS = 500_000
 
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
