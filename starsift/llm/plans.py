@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.frames import small_table
+from starsift.llm.alignment import ByteLevelTokenizer, PieceTokenizer, align_tokens, score_links
 from starsift.llm.bpe import Vocabulary, round_trip_documents
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.html_extraction import extract_main_text
+from starsift.llm.mixing import cyclic_weights, plan_mix
 from starsift.llm.pii import find_personal_data
 from starsift.llm.pii_mentions import BASE_KINDS
 from starsift.llm.quality import assess_quality
@@ -23,6 +25,7 @@ from starsift.llm.tables import open_corpus_table
 from starsift.llm.url_filters import ALLOW, BLOCK, LISTED_RULES, judge_urls, mine_url_rules
 
 SHARDS = 16
+SOURCE_WEIGHTS = (1, 2, 3)
 
 # Hosts and path prefixes whose verdict is settled.
 SITE_RULES = (
@@ -145,3 +148,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
         _digest("decoded_text").alias("decoded_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of the corpus's size takes of each document, with ``SOURCE_WEIGHTS`` in turn."""
+    docs = open_corpus_table(spark, data_dir, "documents")
+    return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents().select(
+        "doc_id", "size", "source_size", "target", "taken", "source"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the two default tokenizers cut each document into common groups, and how usual its links are."""
+    aligned = align_tokens(
+        _documents(spark, data_dir),
+        ByteLevelTokenizer(Vocabulary.from_file()),
+        PieceTokenizer.from_file(),
+        ("n_a", "n_b", "n_groups", "groups", "links"),
+    )
+    digest = F.when(F.col("n_groups") > 0, _digest("groups")).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
