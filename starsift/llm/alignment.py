@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starsift.llm.batches import text_blocks
+from starsift.llm.batches import blocks, text_blocks
 from starsift.llm.bpe import Codec, OffsetTable, Vocabulary
 from starsift.llm.rows import or_empty, packed, with_fields
 from starsift.llm.storage import keep
@@ -45,6 +45,7 @@ COLUMNS = {
 }
 
 _ID_BITS = 32
+_LINKS_AT_ONCE = 2**18
 _SPACE_MARK = "▁"
 # What follows an id in ``groups``: within a side, after side A, after a group, and at the very end.
 _SEPARATORS = (",", "|", ";", "")
@@ -240,12 +241,15 @@ def score_links(aligned: DataFrame) -> DataFrame:
     counted = count_links(stored.select("row.links")).select("link", "best", "count").toArrow().sort_by("link")
     shared = aligned.sparkSession.sparkContext.broadcast([column.to_numpy() for column in counted.columns])
 
-    def score(links: pa.Array) -> pa.Array:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, is_best, counts = shared.value
-        sizes = pc.list_value_length(links).fill_null(0).to_numpy().astype(np.int64)
-        found, starts = np.searchsorted(known, links.flatten().to_numpy()), np.cumsum(sizes) - sizes
-        sums = [np.add.reduceat(np.r_[values[found], 0], starts) * (sizes > 0) for values in (is_best, counts)]
-        return pa.StructArray.from_arrays([sizes, *sums], ["n_links", "n_best", "count_sum"])
+        for links in batches:
+            all_sizes = pc.list_value_length(links).fill_null(0).to_numpy().astype(np.int64)
+            for first, last in blocks(all_sizes + 1, _LINKS_AT_ONCE):
+                found, sizes = np.searchsorted(known, links[first:last].flatten().to_numpy()), all_sizes[first:last]
+                starts = np.cumsum(sizes) - sizes
+                sums = [np.add.reduceat(np.r_[values[found], 0], starts) * (sizes > 0) for values in (is_best, counts)]
+                yield pa.StructArray.from_arrays([sizes, *sums], ["n_links", "n_best", "count_sum"])
 
     scores = F.arrow_udf(score, "struct<n_links: long, n_best: long, count_sum: long>").asNondeterministic()
     return with_fields(stored.withColumn("result", scores("row.links")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.frames import small_table
 from starsift.llm.alignment import ByteLevelTokenizer, PieceTokenizer, align_tokens, score_links
+from starsift.llm.batches import use_small_batches
 from starsift.llm.bpe import Vocabulary, round_trip_documents
 from starsift.llm.decontamination import find_contamination
 from starsift.llm.html_extraction import extract_main_text
@@ -41,6 +42,7 @@ _DOCUMENT_IN_URL = r"^[^?#]*/([0-9]+)(?:/|\.html)?(?:[?#]|$)"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return open_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
