@@ -1,13 +1,13 @@
 """Cleaning, splitting and shortening text."""
 
-import hashlib
-import json
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.fingerprints import Unreadable, fingerprint
+
 # What cleaning deletes: all but a-z, Unicode white space and the separators U+001C-U+001F.
 # Java matches the named property about five times faster than the same set written as ranges.
 _NOT_LETTER_OR_SPACE = r"[^a-z\p{IsWhite_Space}\x1C-\x1F]"
@@ -15,14 +15,6 @@ _NOT_LETTER_OR_SPACE = r"[^a-z\p{IsWhite_Space}\x1C-\x1F]"
 # A caller's own cleaning rule. It also receives nulls, as ``None``.
 Cleaner = Callable[[str | None], str | None]
 
-# Texts on which cleaners tend to differ: in case, marks, markup, digits, accents and spacing.
-_PROBES = (
-    "",
-    "Not good, don't!",
-    "  GREAT tea.<br /><br />It cost $4.50 - see http://shop.example/a_b?c=1 &amp; the \"reviews\"...\n",
-    "Crème brûlée\tÆ ß İ 茶 🍵\u00a0was sooo disappointing; I wouldn’t buy these boxes again :(",
-)
-
 
 def or_empty(text: Column) -> Column:
     """The text, with null read as the empty string."""
@@ -67,8 +59,17 @@ def cleaning(cleaner: Cleaner | None) -> Callable[[Column], Column]:
 
 
 def cleaner_name(cleaner: Cleaner | None) -> str:
-    """Tells cleaners apart, in any process: by name, and by what they make of a few probing texts."""
+    """Tells cleaners apart, in any process: by the ``fingerprint`` of their code and data.
+
+    A cleaner with an attribute ``cleaner_version`` goes by its name and that alone. Declare one if it
+    reads files, fills a cache, or must outlive a refactoring or a new Python.
+    """
     if cleaner is None:
         return "built-in"
-    behaviour = hashlib.sha256(json.dumps([cleaner(probe) for probe in _PROBES]).encode()).hexdigest()
-    return f"{getattr(cleaner, '__name__', type(cleaner).__name__)}:{behaviour[:16]}"
+    name = getattr(cleaner, "__name__", type(cleaner).__name__)
+    if (version := getattr(cleaner, "cleaner_version", None)) is not None:
+        return f"{name} version {version}"
+    try:
+        return f"{name}:{fingerprint(cleaner)[:32]}"
+    except Unreadable as error:
+        raise ValueError(f"set {name}.cleaner_version, as {error}") from error
