@@ -23,6 +23,7 @@ from starsift.functions.csv import (
 from starsift.functions.numbers import parse_long
 from starsift.operators.ordering import number_rows, running_totals
 from starsift.session import pinned
+from starsift.sources.csv_ranges import records_by_ranges
 from starsift.sources.folders import Folder, Numbered
 
 log = logging.getLogger(__name__)
@@ -51,12 +52,15 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# One task reads a file whose records may span lines, so files must stay small.
+# Files of this size are read fastest, by one task each.
 _RECORDS_PER_FILE = 500_000
 
 # Running counts over a damaged file are taken within blocks of this many lines.
 _BLOCK_LINES = 20_000
 
+# A file has damaged quotes, or else is too small to split, or large with each record on one line or not.
+_DAMAGED, _SMALL, _LINES, _SPANNING = "damaged", "small", "lines", "spanning"
+
 
 def write_review_csv(reviews: DataFrame, folder: str) -> None:
     """Export the reviews as CSV files, replacing an earlier export."""
@@ -74,15 +78,16 @@ def _as_pattern(path: str) -> str:
     return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
 
 
-def _survey(spark: SparkSession, path: str) -> list[tuple[str, bool, list[str]]]:
-    """The files, grouped by header line and by whether their quotes are damaged.
+def _survey(spark: SparkSession, path: str) -> list[tuple[str, str, list[str]]]:
+    """The files, grouped by header line and by kind: ``_DAMAGED``, ``_SMALL``, ``_LINES`` or ``_SPANNING``.
 
     In a sound file each line with a quote either starts a record or continues a field, and as many
     lines leave a field open as close one.
     """
     text = spark.read.text(path, lineSep="\n")
     line, place = F.col("value"), F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = text.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    ranges = F.col("_metadata.file_size") / F.col("_metadata.file_block_length")
+    lines = text.withColumns({"file": F.col("_metadata.file_path"), "place": place, "ranges": ranges})
     is_odd = has_odd_quotes(line)
     starts, continues = can_start_record(line), can_continue_field(line)
     header = line.contains("ProductId")
@@ -92,16 +97,17 @@ def _survey(spark: SparkSession, path: str) -> list[tuple[str, bool, list[str]]]
         F.count_if(is_odd).alias("odd"),
         F.count_if(is_odd & ~continues).alias("opening"),
         F.count_if(is_odd & ~starts).alias("closing"),
+        F.min("ranges").alias("ranges"),
     )
     damaged = F.expr("broken > 0 OR odd % 2 = 1 OR 2 * greatest(opening, closing) > odd")
-    groups = figures.where("header IS NOT NULL").groupBy("header", damaged).agg(F.collect_list("file")).collect()
+    kind = F.when(damaged, _DAMAGED).when(F.col("ranges") <= 2, _SMALL).when(F.col("odd") == 0, _LINES)
+    kinds = figures.where("header IS NOT NULL").groupBy("header", kind.otherwise(_SPANNING))
+    groups = kinds.agg(F.collect_list("file")).collect()
     surveyed = {_location(file) for *_, files in groups for file in files}
     for file in set(map(_location, text.inputFiles())) - surveyed:
         if Folder(spark, file).size():
             raise ValueError(f"{file} has no header with the fields {list(_REQUIRED)}")
-    return [
-        (header, is_damaged, [_as_pattern(_location(file)) for file in files]) for header, is_damaged, files in groups
-    ]
+    return [(header, kind, [_as_pattern(_location(file)) for file in files]) for header, kind, files in groups]
 
 
 def _as_reviews(records: DataFrame, names: list[str], fields: list[Column], malformed: Column) -> DataFrame:
@@ -116,11 +122,11 @@ def _as_reviews(records: DataFrame, names: list[str], fields: list[Column], malf
     )
 
 
-def _scan_sound(spark: SparkSession, files: list[str], header: str, names: list[str]) -> DataFrame:
-    """With Spark's reader, which streams through a file of any size."""
+def _scan_sound(spark: SparkSession, files: list[str], header: str, names: list[str], multi_line: bool) -> DataFrame:
+    """With Spark's reader, which splits a file among tasks only if no record spans lines."""
     numbered = [f"field{n}" for n in range(len(names))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in (*numbered, "raw"))).options(
-        **_DIALECT, multiLine=True, columnNameOfCorruptRecord="raw", unescapedQuoteHandling="RAISE_ERROR"
+        **_DIALECT, multiLine=multi_line, columnNameOfCorruptRecord="raw", unescapedQuoteHandling="RAISE_ERROR"
     )
     # Left to detect the line end itself, Spark would also rewrite the line breaks inside fields.
     records = reader.csv(files, lineSep="\r\n" if header.endswith("\r") else "\n")
@@ -186,13 +192,17 @@ def _joined_records(lines: DataFrame, count: int) -> DataFrame:
     return placed.groupBy("file_name", "first").agg(F.array_join(in_order, "\n").alias("raw")).drop("first")
 
 
-def _scan_strictly(spark: SparkSession, files: list[str], header: str, names: list[str], multi_line: bool) -> DataFrame:
-    """Record by record, so that a bad line cannot swallow the ones after it."""
+def _raw_records(spark: SparkSession, files: list[str], kind: str, count: int, multi_line: bool) -> DataFrame:
+    if multi_line and kind == _SPANNING:
+        return records_by_ranges(spark, files)
     text = spark.read.text(files, lineSep="\n")
     if multi_line:
-        records = _joined_records(_numbered_lines(text), len(names))
-    else:
-        records = text.select("_metadata.file_name", F.col("value").alias("raw"))
+        return _joined_records(_numbered_lines(text), count)
+    return text.select("_metadata.file_name", F.col("value").alias("raw"))
+
+
+def _parse_strictly(records: DataFrame, header: str, names: list[str]) -> DataFrame:
+    """Record by record, so that a bad line cannot swallow the ones after it."""
     records = records.withColumn("raw", F.regexp_replace("raw", r"\A\x{FEFF}|\r\z", ""))
     records = records.where(~F.col("raw").isin("", header.strip("\ufeff\r")))
     records = records.withColumn("fields", raw_fields(F.col("raw")))
@@ -209,17 +219,16 @@ def scan_review_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     is null. All fields stay strings except ``review_id``; a record without a numeric ``Id`` is keyed
     by a hash of its content. Other fields may be absent, apart from product, score, time and text.
 
-    With ``multi_line`` a quoted field may hold line breaks. One task then streams through each sound
-    file, while a file with damaged quotes is split by lines. Turn it off for huge files with one
-    record per line.
+    With ``multi_line`` a quoted field may hold line breaks; without it such a record is malformed.
+    A large file is shared among many tasks either way.
     """
     scans = [empty_table(spark, f"{schemas.REVIEWS}, file_name string, malformed string")]
-    for header, is_damaged, files in _survey(spark, path):
+    for header, kind, files in _survey(spark, path):
         [names] = csv.reader([header.strip("\ufeff\r")])
-        if multi_line and not is_damaged:
-            scans.append(_scan_sound(spark, files, header, names))
+        if multi_line and kind in (_SMALL, _LINES):
+            scans.append(_scan_sound(spark, files, header, names, kind == _SMALL))
         else:
-            scans.append(_scan_strictly(spark, files, header, names, multi_line))
+            scans.append(_parse_strictly(_raw_records(spark, files, kind, len(names), multi_line), header, names))
     return reduce(DataFrame.union, scans)
 
 

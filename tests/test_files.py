@@ -16,7 +16,7 @@ from starsift.sources import review_csv
 from starsift.sources.review_csv import HEADER, read_delivery, read_review_csv, scan_review_csv, write_review_csv
 from starsift.sources.tables import open_table
 from tests import awkward
-from tests.helpers import frame, records, tuples
+from tests.helpers import frame, plan_of, records, tuples
 
 TROUBLE = ['"', '"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "é", "🍵", "\x00", "\u2028"]
 
@@ -128,6 +128,28 @@ def test_a_damaged_file_is_shared_among_tasks_and_reads_as_it_does_from_the_top(
     assert len({row[3] for row in found if row[0] == "a.csv"}) > 1
 
 
+@pytest.mark.parametrize(("line_end", "breaks"), [("\n", True), ("\r\n", True), ("\r\n", False)])
+def test_one_large_sound_file_is_read_by_many_tasks_without_a_sort(spark, tmp_path, line_end, breaks):
+    reviews = _random_reviews(3000, [each for each in TROUBLE if breaks or "\n" not in each])
+    if breaks:
+        reviews[1500] = (*reviews[1500][:-1], '7,P,U,N,0,0,5,1,S,"a field may quote whole records"\n\n' * 900)
+    with (tmp_path / "export.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([HEADER, *reviews])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        found = read_review_csv(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+        rows = tuples(found)
+    assert [row[:-1] for row in rows] == reviews
+    assert len({row[-1] for row in rows}) > 10 and "Sort " not in plan_of(found)
+
+
+def test_byte_ranges_stay_the_same_when_the_cluster_changes_size(spark, tmp_path):
+    reviews = _random_reviews(3000, TROUBLE)
+    write_review_csv(frame(spark, reviews, schemas.REVIEWS).coalesce(1), str(tmp_path))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionBytes": "20000"}):
+        found = read_review_csv(spark, str(tmp_path))
+    assert "MapInArrow" in plan_of(found) and tuples(found) == reviews
+
+
 def test_reviews_without_an_id_get_a_repeatable_one(spark, tmp_path):
     (tmp_path / "export.csv").write_text("ProductId,Score,Time,Text\nP,5,1,good\nP,1,1,bad\n")
     first = tuples(read_review_csv(spark, str(tmp_path)))
