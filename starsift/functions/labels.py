@@ -58,6 +58,11 @@ def class_name(index: Column) -> Column:
     return F.coalesce(*names, F.lit(UNKNOWN))
 
 
+def class_probabilities(probability: Column) -> list[Column]:
+    """An array of probabilities as the columns ``p_negatif``, ``p_neutre`` and ``p_positif``."""
+    return [F.get(probability, index).alias(f"p_{name}") for index, name in enumerate(CLASS_NAMES)]
+
+
 def correct_flag(label: Column, prediction: Column) -> Column:
     """Whether the prediction equals the label; false if either is missing."""
     return F.coalesce(label == prediction, F.lit(False))

@@ -1,5 +1,7 @@
 """Reading numbers from dirty strings, and showing shares."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,8 @@ def format_percent(share: Column) -> Column:
     """A share as text like ``81.05%``. Decimal arithmetic makes halves go up reliably."""
     percent = (share.try_cast("decimal(18,4)") * 100).cast("decimal(18,2)")
     return F.concat(percent.cast("string"), F.lit("%"))
+
+
+def constant_array(numbers: Iterable[int | float], kind: str) -> Column:
+    """One or more numbers as a constant. They cross to the JVM as one string, and not one by one."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast(f"array<{kind}>")

@@ -15,13 +15,13 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Matrices, Vectors
+from pyspark.ml.linalg import Matrices, Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.labels import CLASS_NAMES
-from starsift.functions.text import Cleaner, cleaning
+from starsift.functions.text import Cleaner, cleaning, or_empty
 from starsift.operators.corpus import TRAIN, build_corpus, split_name, with_clean_text
 from starsift.operators.features import BUCKETS, stop_word_remover, term_counter, tokenizer
 from starsift.session import cached
@@ -146,9 +146,11 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return _tidied(model.transform(df))
 
 
-def score_text(model: PipelineModel, df: DataFrame, text: str, cleaner: Cleaner | None = None) -> DataFrame:
-    """Clean the column ``text`` as in training, then ``score`` it. Null counts as empty."""
-    return score(model, with_clean_text(df, text, cleaning(cleaner)))
+def score_text(
+    model: PipelineModel, df: DataFrame, text: str, cleaner: Cleaner | None = None, already_cleaned: bool = False
+) -> DataFrame:
+    """Clean the column ``text`` as in training, unless it is ``already_cleaned``, and ``score`` it. Null is empty."""
+    return score(model, with_clean_text(df, text, or_empty if already_cleaned else cleaning(cleaner)))
 
 
 def score_counted(model: PipelineModel, counted: DataFrame) -> DataFrame:
@@ -158,4 +160,6 @@ def score_counted(model: PipelineModel, counted: DataFrame) -> DataFrame:
 
 
 def _tidied(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("probability", vector_to_array("probability")).drop(*_WORKING_COLUMNS)
+    if isinstance(scored.schema["probability"].dataType, VectorUDT):
+        scored = scored.withColumn("probability", vector_to_array("probability"))
+    return scored.drop(*_WORKING_COLUMNS)

@@ -9,11 +9,11 @@ from starsift.frames import small_table
 from starsift.functions.labels import CLASS_NAMES, class_name
 from starsift.functions.rows import as_rows
 from starsift.model.classifier import Stages
+from starsift.model.weights import INTERCEPT_BUCKET
 from starsift.operators.features import with_bucket
 from starsift.operators.ordering import top_rows_per_group
 from starsift.operators.vocabulary import terms_used
 
-INTERCEPT_BUCKET = -1
 WEIGHTS = "bucket_no int, idf double, " + ", ".join(f"w_{name} double" for name in CLASS_NAMES)
 
 

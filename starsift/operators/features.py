@@ -32,7 +32,7 @@ def stop_word_remover(words: Sequence[str] | None = None) -> StopWordsRemover:
     return remover if words is None else remover.setStopWords(list(words))
 
 
-def _checked(buckets: int) -> int:
+def checked_buckets(buckets: int) -> int:
     if not 1 <= buckets <= MAX_BUCKETS:
         raise ValueError(f"buckets must be between 1 and {MAX_BUCKETS}, got {buckets}")
     return buckets
@@ -40,7 +40,7 @@ def _checked(buckets: int) -> int:
 
 def term_counter(buckets: int = BUCKETS) -> HashingTF:
     """Counts tokens by hash bucket, which bounds the features without a vocabulary."""
-    return HashingTF(inputCol="kept_tokens", outputCol="term_counts", numFeatures=_checked(buckets))
+    return HashingTF(inputCol="kept_tokens", outputCol="term_counts", numFeatures=checked_buckets(buckets))
 
 
 def token_rows(tokenized: DataFrame, *keys: str) -> DataFrame:
@@ -54,7 +54,7 @@ def _listed_words(stop_words: DataFrame, column: str) -> DataFrame:
     return stop_words.select(F.lower("word").alias(column))
 
 
-def _short_list(stop_words: DataFrame, limit: int) -> list[str] | None:
+def short_stop_list(stop_words: DataFrame, limit: int) -> list[str] | None:
     """The lower-cased words, or None if there are more than ``limit``."""
     words = [word for (word,) in _listed_words(stop_words, "word").take(limit + 1)]
     return words if len(words) <= limit else None
@@ -64,7 +64,7 @@ def drop_stop_terms(
     rows: DataFrame, column: str, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
 ) -> DataFrame:
     """The rows whose lower-case ``column`` is not on the stop list."""
-    if (words := _short_list(stop_words, inline_limit)) is not None:
+    if (words := short_stop_list(stop_words, inline_limit)) is not None:
         return rows.where(~F.col(column).isin(words))
     return rows.join(_listed_words(stop_words, column), column, "left_anti").select(*rows.columns)
 
@@ -73,7 +73,7 @@ def remove_stop_words(
     tokenized: DataFrame, stop_words: DataFrame, inline_limit: int = INLINE_STOP_WORDS
 ) -> DataFrame:
     """Add ``kept_tokens``: each review's tokens without the listed words, in order, with repeats."""
-    if (words := _short_list(stop_words, inline_limit)) is not None:
+    if (words := short_stop_list(stop_words, inline_limit)) is not None:
         return stop_word_remover(words).transform(tokenized)
 
     # A review brings each token once, and common ones are spread by adaptive skew handling.
@@ -111,7 +111,7 @@ def with_bucket(rows: DataFrame, column: str, buckets: int = BUCKETS) -> DataFra
 
 def idf_table(counted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Every bucket's ``doc_freq`` among the N documents, and ``idf = ln((N + 1) / (doc_freq + 1))``."""
-    every_bucket = counted.sparkSession.range(_checked(buckets), numPartitions=1).select(
+    every_bucket = counted.sparkSession.range(checked_buckets(buckets), numPartitions=1).select(
         F.col("id").cast("int").alias("bucket_no"), F.lit(0).alias("used")
     )
     uses = bucket_rows(counted).select("bucket_no", F.lit(1).alias("used"))

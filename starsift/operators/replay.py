@@ -2,6 +2,9 @@
 
 from functools import reduce
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,3 +96,10 @@ def sequence_gaps(predictions: DataFrame) -> DataFrame:
         (F.col("following") - 1).alias("last_missing"),
         n_missing.alias("n_missing"),
     )
+
+
+def count_copies(columns: Collection[str], **tables: DataFrame) -> DataFrame:
+    """Each distinct row of ``columns``, with its copies in each of the tables under that table's name."""
+    tagged = (rows.select(*columns, F.lit(name).alias("_table")) for name, rows in tables.items())
+    copies = (F.count_if(F.col("_table") == name).alias(name) for name in tables)
+    return reduce(DataFrame.union, tagged).groupBy(*columns).agg(*copies)

@@ -1,8 +1,12 @@
 """The quality of stored predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.labels import class_probabilities
+from starsift.model import calibration
 from starsift.operators import evaluation
+from starsift.operators.corpus import VALIDATION, in_split
 from starsift.sources.tables import open_table
 
 
@@ -35,6 +39,14 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_scored(spark, data_dir))
 
 
+def recalibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's probabilities, rescaled at the one temperature that suits the validation split best."""
+    rows = calibration.calibratable(_scored(spark, data_dir))
+    temperature = calibration.fit_temperature(rows.where(in_split(VALIDATION)))
+    mended = calibration.rescaled(F.col("probability"), temperature)
+    return rows.select("review_id", "split", F.lit(temperature).alias("temperature"), *class_probabilities(mended))
+
+
 def confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred held-out reviews that the model got most badly wrong."""
     return evaluation.confident_errors(_scored(spark, data_dir))

@@ -1,36 +1,19 @@
 """The results of ``plans.features``, stated in SQL."""
 
 from starsift.plans.shared_sql import (
-    BUCKETS,
+    ALL_TEXTS,
     CLASSES,
     CORPUS,
     DECODED_MESSAGES,
     STOP_LIST,
     cleaned,
+    hashed,
     terms,
-    tokens,
+    tokens_of,
     window_start,
 )
 
-_ALL_TEXTS = f"SELECT review_id, {cleaned('review_text')} AS clean_text FROM reviews"
-
-
-def _tokens_of(documents: str) -> str:
-    return f"""
-        SELECT review_id, (generate_subscripts(pieces, 1) - 1)::INTEGER AS token_no, unnest(pieces) AS token
-        FROM (SELECT review_id, {tokens("clean_text")} AS pieces FROM ({documents}))"""
-
-
-def _hashed(documents: str) -> str:
-    """Common tables ending in ``hashed(review_id, token, bucket_no)``, without stop words."""
-    return f"""
-        kept AS (SELECT * FROM ({_tokens_of(documents)}) WHERE token NOT IN {STOP_LIST}),
-        vocabulary AS (SELECT DISTINCT token FROM kept),
-        {BUCKETS},
-        hashed AS (SELECT review_id, token, bucket_no FROM kept JOIN buckets USING (token))"""
-
-
-TOKENIZE_REVIEWS = _tokens_of(_ALL_TEXTS)
+TOKENIZE_REVIEWS = tokens_of(ALL_TEXTS)
 
 REMOVE_STOP_WORDS = f"""
     SELECT review_id, count(token)::INTEGER AS n_tokens, (count(token) FILTER (kept))::INTEGER AS n_kept,
@@ -39,18 +22,18 @@ REMOVE_STOP_WORDS = f"""
     GROUP BY review_id"""
 
 HASHED_TERM_COUNTS = f"""
-    WITH {_hashed(_ALL_TEXTS)}
+    WITH {hashed(ALL_TEXTS)}
     SELECT review_id, bucket_no, count(*)::INTEGER AS term_count FROM hashed GROUP BY review_id, bucket_no"""
 
 IDF_WEIGHTS = f"""
-    WITH {_hashed(CORPUS)}
+    WITH {hashed(CORPUS)}
     SELECT bucket_no::INTEGER AS bucket_no, count(DISTINCT review_id) AS doc_freq,
            ln((SELECT count(*) + 1 FROM ({CORPUS})) / (doc_freq + 1)) AS idf
     FROM range(10000) AS every_bucket(bucket_no) LEFT JOIN hashed USING (bucket_no)
     GROUP BY bucket_no"""
 
 TF_IDF_FEATURES = f"""
-    WITH {_hashed("SELECT review_id, lower(clean_text) AS clean_text FROM scored_reviews")},
+    WITH {hashed("SELECT review_id, lower(clean_text) AS clean_text FROM scored_reviews")},
     training AS (SELECT review_id FROM scored_reviews WHERE split = 'train'),
     frequencies AS (
         SELECT bucket_no, count(DISTINCT review_id) AS doc_freq
@@ -61,7 +44,7 @@ TF_IDF_FEATURES = f"""
     GROUP BY review_id, bucket_no, doc_freq"""
 
 HASH_COLLISIONS = f"""
-    WITH {_hashed(_ALL_TEXTS)}
+    WITH {hashed(ALL_TEXTS)}
     SELECT bucket_no, count(*) AS n_distinct, sum(n)::BIGINT AS n_occurrences,
            first(token ORDER BY n DESC, token) AS top_token, max(n) AS top_occurrences
     FROM (SELECT bucket_no, token, count(*) AS n FROM hashed GROUP BY bucket_no, token)

@@ -86,3 +86,40 @@ BUCKETS = """
     buckets AS (
         SELECT token, (((h3 - (h3 >> 31) * 4294967296) % 10000 + 10000) % 10000)::INTEGER AS bucket_no
         FROM mixed)"""
+
+ALL_TEXTS = f"SELECT review_id, {cleaned('review_text')} AS clean_text FROM reviews"
+
+
+def tokens_of(documents: str) -> str:
+    return f"""
+        SELECT review_id, (generate_subscripts(pieces, 1) - 1)::INTEGER AS token_no, unnest(pieces) AS token
+        FROM (SELECT review_id, {tokens("clean_text")} AS pieces FROM ({documents}))"""
+
+
+def hashed(documents: str) -> str:
+    """Common tables ending in ``hashed(review_id, token, bucket_no)``, without stop words."""
+    return f"""
+        kept AS (SELECT * FROM ({tokens_of(documents)}) WHERE token NOT IN {STOP_LIST}),
+        vocabulary AS (SELECT DISTINCT token FROM kept),
+        {BUCKETS},
+        hashed AS (SELECT review_id, token, bucket_no FROM kept JOIN buckets USING (token))"""
+
+
+def class_totals(documents: str) -> str:
+    """``review_id``, the totals ``t0`` to ``t2`` that the exported weights give, and the winning ``class_no``."""
+
+    def finite(value: str) -> str:
+        return f"coalesce(CASE WHEN isfinite({value}) THEN {value} END, 0)"
+
+    weights = [finite(f"w_{name}") for name in ("negatif", "neutre", "positif")]
+    totals = ", ".join(
+        f"coalesce((SELECT {weight} FROM model_weights WHERE bucket_no = -1), 0)"
+        f" + sum({finite('idf')} * {weight}) AS t{n}"
+        for n, weight in enumerate(weights)
+    )
+    return f"""
+        WITH {hashed(documents)}
+        SELECT *, CASE greatest(t0, t1, t2) WHEN t0 THEN 0 WHEN t1 THEN 1 ELSE 2 END AS class_no
+        FROM (SELECT review_id, {totals}
+              FROM ({documents}) LEFT JOIN hashed USING (review_id) LEFT JOIN model_weights USING (bucket_no)
+              GROUP BY review_id)"""

@@ -12,6 +12,7 @@ DELIVERED_REVIEWS = (
     "summary string, review_text string"
 )
 STOP_WORDS = "word string"
+MODEL_WEIGHTS = "bucket_no bigint, idf double, w_negatif double, w_neutre double, w_positif double"
 
 CORPUS = "review_id bigint, clean_text string, label double, product_id string, review_time string"
 SCORED_REVIEWS = f"{CORPUS}, split string, prediction double, probability array<double>"
@@ -45,6 +46,10 @@ SCORED_MESSAGES = (
     f"{STREAMING_PREDICTIONS}, message_offset bigint, readable boolean, model_version int, "
     "confidence double, old_sentiment string"
 )
+CURRENT_PREDICTIONS = (
+    "seq_no bigint, stored_at timestamp, short_text string, score string, "
+    "predicted_sentiment string, sentiment_value int, n_versions bigint"
+)
 
 TABLES = {
     "reviews": REVIEWS,
@@ -58,4 +63,5 @@ TABLES = {
     "stop_words": STOP_WORDS,
     "recent_reviews": REVIEWS,
     "rated_messages": RATED_TOPIC,
+    "model_weights": MODEL_WEIGHTS,
 }

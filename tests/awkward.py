@@ -118,6 +118,11 @@ def _tables() -> dict[str, list[tuple]]:
     return tables | {
         "recent_reviews": [(1000 + n, *review[1:]) for n, review in enumerate(tables["reviews"][:60])],
         "rated_messages": [(offset, at, next(kinds), payload) for offset, at, payload in tables["review_messages"]],
+        "model_weights": [
+            (n, [1.5, 0.25, 3.0, None, NAN][n % 5], n % 7 / 4, [0.5, -1.0, INFINITY][n % 3], n % 11 / 8)
+            for n in (*range(-2, 10_000), LARGEST)
+            if n % 13
+        ],
     }
 
 
