@@ -11,16 +11,19 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import plans, schemas
-from starsift.frames import spread
+from starsift.frames import small_table, spread
 from starsift.functions.draws import DEFAULT_SEED
-from starsift.jobs import ingest, pages, publish, score, stores, train
+from starsift.jobs import ingest, pages, publish, release, score, stores, train
 from starsift.jobs.deploy import deploy
-from starsift.jobs.export import ResultStore
-from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
+from starsift.jobs.export import ResultStore, released_results
+from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings, Stages
+from starsift.model.explanation import weights_table
+from starsift.model.weights import WeightsModel
 from starsift.session import build_session
 from starsift.sources.models import ModelStore
+from starsift.sources.predictions import predictions_table
 from starsift.sources.review_csv import read_delivery, read_review_csv
-from starsift.sources.tables import TableFormat, read_table, replace_table, stream_files
+from starsift.sources.tables import TableFormat, open_table, replace_table, table_path
 from starsift.sources.topics import open_topic
 from starsift.streaming import views
 from starsift.streaming.learning import IncrementalLearner
@@ -78,9 +81,28 @@ def _training_options(args: argparse.Namespace) -> dict:
 
 
 def _train(spark, args) -> DataFrame:
-    """Train, evaluate and save the model, and replace the result tables."""
+    """Train and evaluate a model, and release it with its result tables in one step."""
     with _training_reviews(spark, args) as reviews:
-        return train.train(reviews, args.model, args.results, **_training_options(args))
+        return train.train(reviews, args.store, **_training_options(args))
+
+
+def _roll_back(spark, args) -> None:
+    """Take back the latest release, so that the one before it is served again."""
+    print(f"serving version {release.roll_back(spark, args.store)}")
+
+
+def _export_weights(spark, args) -> None:
+    """Write the current model as the tables model_weights and stop_words of a folder."""
+    _, model = ModelStore(spark, args.model, args.cleaner).load()
+    stop_words = small_table(spark, zip(Stages(*model.stages).remover.getStopWords()), schemas.STOP_WORDS)
+    for name, table in {"model_weights": weights_table(spark, model), "stop_words": stop_words}.items():
+        replace_table(table, table_path(args.to, name), schemas.TABLES[name])
+
+
+def _import_weights(spark, args) -> None:
+    """Serve the tables model_weights and stop_words of a folder as the current model."""
+    tables = (open_table(spark, args.tables, name) for name in ("model_weights", "stop_words"))
+    ModelStore(spark, args.model, args.cleaner).save(WeightsModel.from_tables(*tables, args.buckets))
 
 
 def _tune(spark, args) -> DataFrame:
@@ -92,7 +114,7 @@ def _tune(spark, args) -> DataFrame:
 def _retrain(spark, args) -> DataFrame:
     """Merge a delivery, train a candidate, and serve it if it beats the current model."""
     delivery = read_delivery(spark, args.delivery)
-    return train.retrain_and_promote(args.table, delivery, args.model, args.results, **_training_options(args))
+    return train.retrain_and_promote(args.table, delivery, args.store, **_training_options(args))
 
 
 def _deploy(spark, args) -> DataFrame:
@@ -105,18 +127,22 @@ def _deploy(spark, args) -> DataFrame:
 def _publish(spark, args) -> None:
     """Publish the holdout to the review topic."""
     if args.skip_stored:
-        publish.republish_missing(spark, args.holdout, args.skip_stored, args.topic, _format(args))
-    elif not publish.publish_holdout(spark, args.holdout, args.topic, _format(args)):
-        raise SystemExit(f"{args.holdout} has no rows to publish yet")
+        publish.republish_missing(spark, args.store, args.skip_stored, args.topic, _format(args))
+    elif not publish.publish_holdout(spark, args.store, args.topic, _format(args)):
+        raise SystemExit(f"{args.store} has no rows to publish yet")
 
 
 def _score(spark, args) -> None:
     """Score the review topic as a stream."""
     options = {"interval": args.interval, "follow_model": args.follow_model, "wait_seconds": args.wait}
-    query = score.start_scoring(
-        spark, args.topic, args.model, args.table, args.feed, **options, **_serving_options(args)
-    )
-    query.awaitTermination()
+    options |= {"already_cleaned": args.already_cleaned, "archive": args.archive, **_serving_options(args)}
+    score.start_scoring(spark, args.topic, args.model, args.table, args.feed, **options).awaitTermination()
+
+
+def _catch_up(spark, args) -> None:
+    """Send the feed the stored predictions that it lacks, while the scoring stream is stopped."""
+    if not score.catch_up_feed(spark, args.table, args.feed, _format(args)):
+        raise SystemExit(f"{args.feed} is still behind")
 
 
 def _score_table(spark, args) -> DataFrame:
@@ -126,19 +152,17 @@ def _score_table(spark, args) -> DataFrame:
 
 def _backfill(spark, args) -> None:
     """Score the stream's stored predictions again with the current model."""
-    score.backfill(spark, args.table, args.model, **_serving_options(args))
+    score.backfill(spark, args.table, args.model, already_cleaned=args.already_cleaned, **_serving_options(args))
 
 
 def _compact(spark, args) -> None:
-    """Gather the finished batches of the predictions table, and list the folders that this supersedes."""
-    score.compact_predictions(spark, args.table, _format(args))
-    for folder in score.predictions_table(spark, args.table, _format(args)).superseded():
-        print(folder.path)
+    """Merge the small files of a predictions table."""
+    print("compacted" if score.compact_predictions(spark, args.table, _format(args)) else "nothing to compact")
 
 
 def _copy_results(spark, args) -> DataFrame:
-    """Bring a folder of result tables into a store of another format, and check every column."""
-    source = ResultStore(spark, args.results, TableFormat(args.from_format))
+    """Bring a store's tables into a folder of another format, and check every column."""
+    source = released_results(spark, args.store, TableFormat(args.from_format))
     target = ResultStore(spark, args.to, _format(args))
     stores.copy_results(source, target)
     return stores.reconcile_stores(source, target)
@@ -165,11 +189,8 @@ def _live_page(spark, args) -> DataFrame:
 
 
 def _evaluation_page(spark, args) -> DataFrame:
-    """Build the evaluation page from the result tables."""
-    store = ResultStore(spark, args.results, _format(args))
-    return pages.build_evaluation_page(
-        spark, store.path("test_predictions"), store.path("model_metrics"), _format(args)
-    )
+    """Build the evaluation page from the released result tables."""
+    return pages.build_evaluation_page(spark, args.store, _format(args))
 
 
 def _load(spark, args) -> None:
@@ -185,15 +206,15 @@ def _merge(spark, args) -> DataFrame:
 
 def _view(spark, args) -> DataFrame:
     """Show a live view; with --follow, keep it current."""
-    options = {
-        "holdout": read_table(spark, args.holdout, schemas.TEST_SET, False, _format(args))
-    } if args.holdout else {}
+    options = {"table_format": _format(args)} if args.name == "current" else {}
+    if args.store:
+        options["holdout"] = released_results(spark, args.store, _format(args)).read("test_set")
     view = _VIEWS[args.name](spark, args.path, **options)
     if args.follow:
         if args.name in _TOPIC_VIEWS:
             stream = open_topic(spark, args.follow).stream()
         else:
-            stream = stream_files(spark, args.follow, _format(args), schemas.STREAMING_PREDICTIONS)
+            stream = predictions_table(spark, args.follow, _format(args)).stream()
         view.start(stream, args.interval).awaitTermination()
     return view.read()
 
@@ -209,7 +230,7 @@ def _option_groups() -> tuple[argparse.ArgumentParser, ...]:
     one_source = source.add_mutually_exclusive_group(required=True)
     one_source.add_argument("--csv", help="review CSV files with a header")
     one_source.add_argument("--reviews", help="a Parquet table of reviews")
-    source.add_argument("--one-record-per-line", action="store_true", help="lets Spark split large CSV files")
+    source.add_argument("--one-record-per-line", action="store_true", help="take no field to hold a line break")
     source.add_argument("--quarantine", help="where malformed CSV records go; without it they fail the job")
 
     training.add_argument("--buckets", type=int, default=DEFAULT_SETTINGS.buckets)
@@ -245,33 +266,40 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{location}", required=True)
         return added
 
-    command(_train, "model results", source, seed, training, cleaner, store, output)
+    command(_train, "store", source, seed, training, cleaner, store, output)
+    command(_roll_back, "store")
+    command(_export_weights, "model to", cleaner)
+    importing = command(_import_weights, "tables model", cleaner)
+    importing.add_argument("--buckets", type=int, default=DEFAULT_SETTINGS.buckets)
     command(_tune, "model", source, seed, cleaner, output)
-    command(_retrain, "table delivery model results", seed, training, cleaner, store, output)
+    command(_retrain, "table delivery store", seed, training, cleaner, store, output)
     command(_deploy, "root", source, seed, training, cleaner, store, output)
-    command(_publish, "holdout topic", store).add_argument(
+    command(_publish, "store topic", store).add_argument(
         "--skip-stored", metavar="TABLE", help="send only the rows that this predictions table lacks"
     )
     scoring = command(_score, "topic model table", cleaner, store, pace)
     scoring.add_argument("--feed", help="a second topic that gets every prediction as JSON")
     scoring.add_argument("--follow-model", action="store_true", help="move to each newly saved model")
     scoring.add_argument("--wait", type=float, default=0, help="seconds to wait for a first model")
+    scoring.add_argument("--archive", help="move the topic's files to this folder once they are stored")
+    for options in (scoring, command(_backfill, "table model", cleaner, store)):
+        options.add_argument("--already-cleaned", action="store_true", help="the texts are a published holdout")
+    command(_catch_up, "table feed", store)
     command(_score_table, "model", source, cleaner, output)
-    command(_backfill, "table model", cleaner, store)
     command(_compact, "table", store)
-    command(_copy_results, "results to", store, output).add_argument("--from-format", default="parquet")
+    command(_copy_results, "store to", store, output).add_argument("--from-format", default="parquet")
     command(_learn, "topic model path", cleaner, pace, output)
     command(_promote, "model path", cleaner)
     page_source = command(_live_page, "", store, output).add_mutually_exclusive_group(required=True)
     page_source.add_argument("--table")
     page_source.add_argument("--views", nargs=2, metavar=("COUNTERS", "LATEST"))
-    command(_evaluation_page, "results", store, output)
+    command(_evaluation_page, "store", store, output)
     command(_load, "table", source)
     command(_merge, "delivery table quarantine", output)
     viewing = command(_view, "path", store, pace, output)
     viewing.add_argument("name", choices=_VIEWS)
     viewing.add_argument("--follow", metavar="SOURCE", help="the predictions table or topic to follow")
-    viewing.add_argument("--holdout", help="the holdout table, for the products view")
+    viewing.add_argument("--store", help="the store with the holdout, for the products view")
     command(_run, "data", output).add_argument("plan", choices=sorted(available_plans()), metavar="plan")
     return parser
 

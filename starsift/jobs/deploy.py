@@ -2,16 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starsift.functions.text import Cleaner
-from starsift.jobs.export import ResultStore
+from starsift.jobs.export import ResultStore, released_results
 from starsift.jobs.pages import build_evaluation_page, build_live_page
 from starsift.jobs.publish import publish_holdout
-from starsift.jobs.score import predictions_table, start_scoring
+from starsift.jobs.score import start_scoring
 from starsift.jobs.train import train
 from starsift.sources.folders import Folder, Numbered
-from starsift.sources.models import ModelStore
+from starsift.sources.predictions import predictions_table
 from starsift.sources.tables import PARQUET, TableFormat, replace_table
 from starsift.streaming.runner import DRAIN
 
@@ -20,22 +20,12 @@ from starsift.streaming.runner import DRAIN
 class Deployment:
     """Where a deployment keeps its things.
 
-    Model and results under ``root`` are replaced by each deployment. Topic, feed, predictions and
-    pages lie in a new numbered folder, so they start empty whatever an earlier one left behind.
+    Each deployment releases its model and ``results`` in the same store. Topic, feed, predictions and
+    pages lie in a new numbered ``folder``, so they start empty whatever an earlier one left behind.
     """
 
-    spark: SparkSession
-    root: str
+    results: ResultStore
     folder: str
-    table_format: TableFormat = PARQUET
-
-    @property
-    def model_path(self) -> str:
-        return f"{self.root}/model"
-
-    @property
-    def results(self) -> ResultStore:
-        return ResultStore(self.spark, f"{self.root}/results", self.table_format)
 
     @property
     def predictions_path(self) -> str:
@@ -44,7 +34,7 @@ class Deployment:
     def compare(self) -> DataFrame:
         """Each stream prediction with its review and the training run's ``offline_label``."""
         offline = self.results.read("test_predictions").withColumnRenamed("predicted_label", "offline_label")
-        streamed = predictions_table(self.spark, self.predictions_path, self.table_format).read()
+        streamed = predictions_table(self.results.spark, self.predictions_path, self.results.table_format).read()
         return streamed.join(offline.select("seq_no", "review_id", "offline_label"), "seq_no", "left").select(
             "review_id", "seq_no", "score", "short_text", "predicted_sentiment", "offline_label"
         )
@@ -59,30 +49,24 @@ def deploy(
 ) -> Deployment:
     """Train on the reviews, replay the holdout through the scoring stream and store both pages.
 
-    The holdout is published as cleaned, and the stream cleans it again. So stream and training agree
-    only if ``cleaner`` leaves cleaned text as it is, as the built-in rule does.
+    The holdout is published as cleaned and is not cleaned again, so stream and training agree under any cleaner.
     """
     spark = reviews.sparkSession
     deployments = Numbered(Folder(spark, root), "deployment")
     folder = deployments[deployments.unused()]
     folder.create()
-    deployment = Deployment(spark, root, folder.path, table_format)
-    results, topic = deployment.results, f"{folder.path}/topic"
-
-    train(reviews, deployment.model_path, results.root, cleaner=cleaner, table_format=table_format, **training_options)
-    if ModelStore(spark, deployment.model_path).current_version() is None or not results.is_complete():
-        raise RuntimeError(f"training left no complete model and results in {root}")
+    store, topic = f"{root}/store", f"{folder.path}/topic"
 
-    publish_holdout(spark, results.path("test_set"), topic, table_format)
+    train(reviews, store, cleaner=cleaner, table_format=table_format, **training_options)
+    deployment = Deployment(released_results(spark, store, table_format), folder.path)
+    publish_holdout(spark, store, topic, table_format)
     start_scoring(
-        spark, topic, deployment.model_path, deployment.predictions_path, f"{folder.path}/feed",
-        interval=DRAIN, cleaner=cleaner, table_format=table_format,
+        spark, topic, store, deployment.predictions_path, f"{folder.path}/feed",
+        interval=DRAIN, cleaner=cleaner, already_cleaned=True, table_format=table_format,
     ).awaitTermination()
 
     pages = {
-        "evaluation_page": build_evaluation_page(
-            spark, results.path("test_predictions"), results.path("model_metrics"), table_format
-        ),
+        "evaluation_page": build_evaluation_page(spark, store, table_format),
         "live_page": build_live_page(spark, deployment.predictions_path, table_format),
     }
     for name, page in pages.items():

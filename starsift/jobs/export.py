@@ -1,12 +1,16 @@
 """The three result tables of a training run."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
 from starsift.frames import empty_table
 from starsift.operators import records
+from starsift.sources.folders import Folder
+from starsift.sources.releases import Releases
 from starsift.sources.tables import PARQUET, TableFormat, read_table, replace_table, table_path
 
 RESULT_TABLES = {
@@ -18,20 +22,23 @@ RESULT_TABLES = {
 
 @dataclass(frozen=True)
 class ResultStore:
-    """A folder with the ``RESULT_TABLES``, laid out like a data folder."""
+    """A folder with the ``RESULT_TABLES``, laid out like a data folder. Those of a released run lie in ``run``."""
 
     spark: SparkSession
     root: str
     table_format: TableFormat = PARQUET
+    run: str | None = None
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name, self.table_format)
+        return table_path(self.run if self.run and name in RESULT_TABLES else self.root, name, self.table_format)
 
     def read(self, name: str) -> DataFrame:
         """One of the tables; empty if it was never written."""
         return read_table(self.spark, self.path(name), RESULT_TABLES[name], True, self.table_format)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        if self.run:
+            raise ValueError(f"{self.run} is released, and never changes")
         return replace_table(rows, self.path(name), RESULT_TABLES[name], self.table_format)
 
     def is_complete(self) -> bool:
@@ -39,14 +46,39 @@ class ResultStore:
         return not self.read("model_metrics").isEmpty()
 
 
-def export_results(scored: DataFrame, store: ResultStore) -> None:
-    """Replace the result tables from a scored corpus.
+def released_results(
+    spark: SparkSession, store: str, table_format: TableFormat = PARQUET, version: int | None = None
+) -> ResultStore:
+    """The tables of the run that a store serves now, or served as ``version``.
 
-    Both row tables come from one numbering. The metrics row is withdrawn first and written last, so
+    A model that was saved alone leaves the tables of the run before it in service. A plain folder of
+    tables has no releases, and is read as it is.
+    """
+    releases = Releases(spark, store)
+    versions = releases.standing()
+    if version is not None:
+        versions = chain([version], (earlier for earlier in versions if earlier < version))
+    for folder in map(releases.__getitem__, versions):
+        if any(name.startswith("model_metrics.") for name in folder.names()):
+            return ResultStore(spark, store, table_format, folder.path)
+    return ResultStore(spark, store, table_format)
+
+
+def export_results(scored: DataFrame, store: ResultStore, on_table: Callable[[str], None] = lambda name: None) -> None:
+    """Write the result tables of a scored corpus to a plain folder, and tell ``on_table`` of each.
+
+    Both row tables come from one numbering. Any metrics row is withdrawn first and written last, so
     its presence says that the tables belong together. After a failure, just run the export again.
+    Where readers must find a whole run at every moment, use ``release_run``.
     """
     numbered = records.numbered_test_split(scored.drop("probability"))
-    store.replace("model_metrics", empty_table(store.spark, schemas.MODEL_METRICS))
-    store.replace("test_set", records.holdout_records(numbered))
-    store.replace("test_predictions", records.evaluation_records(numbered))
-    store.replace("model_metrics", records.metrics_record(scored))
+    if Folder(store.spark, store.path("model_metrics")).exists():
+        store.replace("model_metrics", empty_table(store.spark, schemas.MODEL_METRICS))
+    tables = {
+        "test_set": records.holdout_records(numbered),
+        "test_predictions": records.evaluation_records(numbered),
+        "model_metrics": records.metrics_record(scored),
+    }
+    for name, rows in tables.items():
+        store.replace(name, rows)
+        on_table(name)

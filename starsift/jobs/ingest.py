@@ -58,9 +58,9 @@ def merge_delivery(lines: DataFrame, table_path: str, quarantine_path: str) -> D
     the quarantine. Merging a delivery again changes no review.
     """
     table = review_table(lines.sparkSession, table_path)
-    change = table.next_change()
-    if not change and not table.read().isEmpty():
-        raise ValueError(f"{table_path} is a plain table; start one that takes deliveries with load_reviews")
+    if table.is_foreign():
+        raise ValueError(f"{table_path} has no key ranges; start a table that takes deliveries with load_reviews")
+    change = table.next_batch()
     with cached(deliveries.parse_lines(lines)) as parsed:
         quarantine_lines(deliveries.unmergeable_lines(parsed), quarantine_path)
         table.merge(_as_change(deliveries.delivered_reviews(parsed), change), change)

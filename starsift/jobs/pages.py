@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift import schemas
+from starsift.jobs.export import released_results
 from starsift.operators import reports
-from starsift.sources.batches import BatchTable
 from starsift.sources.tables import PARQUET, TableFormat, read_table
 from starsift.streaming.views import Counters, Latest
 
@@ -14,7 +14,7 @@ def build_live_page(spark: SparkSession, predictions_path: str, table_format: Ta
 
     The table's files are listed once, so all panels agree even while the stream appends.
     """
-    predictions = BatchTable(spark, predictions_path, schemas.STREAMING_PREDICTIONS, table_format).read()
+    predictions = read_table(spark, predictions_path, schemas.STREAMING_PREDICTIONS, True, table_format)
     return reports.live_page(reports.sentiment_counters(predictions), reports.latest_predictions(predictions))
 
 
@@ -23,11 +23,7 @@ def build_live_page_from_views(spark: SparkSession, counters_path: str, latest_p
     return reports.live_page(Counters(spark, counters_path).read(), Latest(spark, latest_path).read())
 
 
-def build_evaluation_page(
-    spark: SparkSession, test_predictions_path: str, metrics_path: str, table_format: TableFormat = PARQUET
-) -> DataFrame:
-    """Model metrics, class distribution, accuracy and most-reviewed products of the test split."""
-    return reports.evaluation_page(
-        read_table(spark, test_predictions_path, schemas.TEST_PREDICTIONS, missing_ok=True, table_format=table_format),
-        read_table(spark, metrics_path, schemas.MODEL_METRICS, missing_ok=True, table_format=table_format),
-    )
+def build_evaluation_page(spark: SparkSession, store: str, table_format: TableFormat = PARQUET) -> DataFrame:
+    """Model metrics, class distribution, accuracy and most-reviewed products of the store's released run."""
+    results = released_results(spark, store, table_format)
+    return reports.evaluation_page(results.read("test_predictions"), results.read("model_metrics"))

@@ -1,26 +1,24 @@
-"""Replaying the holdout to the review topic."""
+"""Replaying the holdout of a store's released run, or of a plain folder of tables, to the review topic."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift import schemas
+from starsift.jobs.export import released_results
 from starsift.operators.messages import encode_holdout
 from starsift.operators.replay import unpublished_rows
-from starsift.sources.batches import BatchTable
-from starsift.sources.tables import PARQUET, TableFormat, read_table
+from starsift.sources.predictions import predictions_table
+from starsift.sources.tables import PARQUET, TableFormat
 from starsift.sources.topics import Topic, open_topic
 
 log = logging.getLogger(__name__)
 
 
-def publish_holdout(
-    spark: SparkSession, holdout_path: str, topic: str | Topic, table_format: TableFormat = PARQUET
-) -> bool:
+def publish_holdout(spark: SparkSession, store: str, topic: str | Topic, table_format: TableFormat = PARQUET) -> bool:
     """Send one message per holdout row. Returns False, sending nothing, if there are no rows yet."""
-    holdout = read_table(spark, holdout_path, schemas.TEST_SET, missing_ok=True, table_format=table_format)
+    holdout = released_results(spark, store, table_format).read("test_set")
     if holdout.isEmpty():
-        log.warning("%s is missing or empty, so nothing is published", holdout_path)
+        log.warning("the holdout of %s is missing or empty, so nothing is published", store)
         return False
     _send(holdout, topic)
     return True
@@ -28,14 +26,14 @@ def publish_holdout(
 
 def republish_missing(
     spark: SparkSession,
-    holdout_path: str,
+    store: str,
     predictions_path: str,
     topic: str | Topic,
     table_format: TableFormat = PARQUET,
 ) -> None:
     """Resume a replay: add to the topic only the holdout rows that have no stored prediction."""
-    holdout = read_table(spark, holdout_path, schemas.TEST_SET, missing_ok=True, table_format=table_format)
-    stored = BatchTable(spark, predictions_path, schemas.STREAMING_PREDICTIONS, table_format).read()
+    holdout = released_results(spark, store, table_format).read("test_set")
+    stored = predictions_table(spark, predictions_path, table_format).read()
     _send(unpublished_rows(holdout, stored), topic)
 
 

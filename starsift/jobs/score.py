@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift import schemas
-from starsift.frames import spread
+from starsift.frames import empty_table, spread
 from starsift.functions.labels import class_name
 from starsift.functions.text import Cleaner
 from starsift.model.classifier import score_text
 from starsift.sources.batches import BatchTable
 from starsift.sources.models import ModelStore
+from starsift.sources.predictions import open_predictions, predictions_table
 from starsift.sources.tables import PARQUET, TableFormat
 from starsift.sources.topics import Topic, open_topic
+from starsift.streaming.outbox import Outbox, RelayedQuery
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.scoring import score_messages
-from starsift.streaming.sinks import relay
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +33,12 @@ class BatchReport:
     model_version: int
     n_rows: int
     n_unreadable: int
-    sent_to_feed: bool
 
 
-def predictions_table(spark: SparkSession, path: str, table_format: TableFormat = PARQUET) -> BatchTable:
-    """The table that the scoring stream writes."""
-    return BatchTable(spark, path, schemas.SCORED_MESSAGES, table_format)
+def _relayed(
+    storing: StreamingQuery, table: BatchTable, feed: Topic | None, interval: str | None
+) -> StreamingQuery | RelayedQuery:
+    return storing if feed is None else RelayedQuery(storing, Outbox(table, feed), interval)
 
 
 def start_scoring(
@@ -51,35 +52,41 @@ def start_scoring(
     follow_model: bool = False,
     wait_seconds: float = 0,
     cleaner: Cleaner | None = None,
+    already_cleaned: bool = False,
+    archive: str | None = None,
     table_format: TableFormat = PARQUET,
     on_batch: Callable[[BatchReport], None] = lambda report: None,
-) -> StreamingQuery:
+) -> StreamingQuery | RelayedQuery:
     """Score the topic from its earliest message, store every prediction once and send it to the feed.
 
     A new ``table_path`` starts an empty table; an earlier one resumes. The model is loaded once,
     after waiting up to ``wait_seconds`` for a complete one. With ``follow_model`` the stream moves
     to each newly saved version between two batches. Every batch's report is logged and passed to
     ``on_batch``, just before the batch is recorded as done. A batch is read once from the topic,
-    and skipped if it is empty. A model that needs another ``cleaner`` is refused.
+    and skipped if it is empty. A feed that fails stops nothing, and later gets what it missed.
+
+    A model that needs another ``cleaner`` is refused. Texts that are ``already_cleaned`` by it, like
+    those of a published holdout, are scored as they come. With an ``archive``, the topic's files move
+    there once their messages are stored; without one the topic is left untouched.
     """
     models = ModelStore(spark, model_path, cleaner)
     first_model = models.load(wait_seconds)
     table = predictions_table(spark, table_path, table_format)
-    feed_topic = None if feed is None else open_topic(spark, feed)
+    feed_topic = feed and open_topic(spark, feed)
 
     def handle(messages: DataFrame, batch_no: int) -> None:
         version, model = models.load() if follow_model else first_model
         provenance = {"model_version": F.lit(version), "old_sentiment": F.lit(None)}
-        stored = table.append(score_messages(model, messages, cleaner).withColumns(provenance), batch_no)
-        if stored is None:
-            return
-        sent = feed_topic is not None and relay(stored, feed_topic, batch_no)
-        counts = stored.agg(F.max("model_version"), F.count("*"), F.count_if(~F.col("readable")))
-        report = BatchReport(batch_no, *counts.first(), sent)
-        log.info("%s", report)
-        on_batch(report)
+        scored = score_messages(model, messages, cleaner, already_cleaned).withColumns(provenance)
+        if figures := table.append(
+            scored, batch_no, model_version=F.max("model_version"), n_unreadable=F.count_if(~F.col("readable"))
+        ):
+            report = BatchReport(batch_no, **figures)
+            log.info("%s", report)
+            on_batch(report)
 
-    return for_each_batch(open_topic(spark, topic).stream(), handle, table_path, interval)
+    storing = for_each_batch(open_topic(spark, topic).stream(archive), handle, table_path, interval)
+    return _relayed(storing, table, feed_topic, interval)
 
 
 def start_feed(
@@ -88,18 +95,20 @@ def start_feed(
     feed: str | Topic | None = None,
     interval: str | None = EVERY_FIVE_SECONDS,
     table_format: TableFormat = PARQUET,
-) -> StreamingQuery:
-    """Store a stream of ready predictions and relay it to any feed, whose failures stop nothing."""
+) -> StreamingQuery | RelayedQuery:
+    """Store a stream of ready predictions, and relay them to any feed as the scoring stream does."""
     spark = predictions.sparkSession
-    table = BatchTable(spark, table_path, schemas.STREAMING_PREDICTIONS, table_format)
-    feed_topic = None if feed is None else open_topic(spark, feed)
+    table, feed_topic = predictions_table(spark, table_path, table_format), feed and open_topic(spark, feed)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        stored = table.append(batch, batch_no)
-        if stored is not None and feed_topic is not None:
-            relay(stored, feed_topic, batch_no)
+        table.append(batch.unionByName(empty_table(spark, schemas.SCORED_MESSAGES), allowMissingColumns=True), batch_no)
+
+    return _relayed(for_each_batch(predictions, handle, table_path, interval), table, feed_topic, interval)
+
 
-    return for_each_batch(predictions, handle, table_path, interval)
+def catch_up_feed(spark: SparkSession, table_path: str, feed: str | Topic, table_format: TableFormat = PARQUET) -> bool:
+    """While the stream is stopped, send the feed the stored rows that it lacks; False if it refuses."""
+    return Outbox(predictions_table(spark, table_path, table_format), open_topic(spark, feed)).catch_up()
 
 
 def score_reviews(reviews: DataFrame, model_path: str, cleaner: Cleaner | None = None) -> DataFrame:
@@ -113,11 +122,11 @@ def score_reviews(reviews: DataFrame, model_path: str, cleaner: Cleaner | None =
 
 
 def compact_predictions(spark: SparkSession, table_path: str, table_format: TableFormat = PARQUET) -> bool:
-    """Gather the table's finished batches into few files; False if there was nothing new.
+    """Merge the small files of either predictions table; False if there was nothing new.
 
-    The stream, the pages and the views that follow the table may all go on meanwhile.
+    The appending stream and the views that follow it may go on meanwhile.
     """
-    return predictions_table(spark, table_path, table_format).compact()
+    return open_predictions(spark, table_path, table_format).compact()
 
 
 def backfill(
@@ -126,22 +135,27 @@ def backfill(
     model_path: str,
     cleaner: Cleaner | None = None,
     table_format: TableFormat = PARQUET,
+    already_cleaned: bool = False,
 ) -> DataFrame:
-    """Score the stream's stored predictions again with the current model, in place; return the table.
+    """Score either predictions table again with the current model, in place, and return the table.
 
-    The table keeps only ``short_text``, so that is what is scored. ``old_sentiment`` holds what the
-    previous model said. The change takes effect all at once, so a stop loses no row. Views that
+    The tables keep only ``short_text``, so that is what is scored. Where there is an ``old_sentiment``,
+    it holds what the previous model said. After a stop, run it again: no row is lost. Views that
     follow the table keep counting each row once, under the class that it was first stored with.
     """
     version, model = ModelStore(spark, model_path, cleaner).load()
-    table = predictions_table(spark, table_path, table_format)
-    same_model = F.col("model_version") == version
-    updates = {
-        "old_sentiment": F.when(same_model, F.col("old_sentiment")).otherwise(F.col("predicted_sentiment")),
-        "predicted_sentiment": class_name(F.col("prediction")),
-        "sentiment_value": F.col("prediction"),
-        "confidence": F.array_max("probability"),
-        "model_version": F.lit(version),
-    }
-    table.rewrite(lambda rows: score_text(model, spread(rows), "short_text", cleaner).withColumns(updates))
+
+    def rescored(rows: DataFrame) -> DataFrame:
+        if "old_sentiment" in rows.columns:
+            by_this_model = F.when(F.col("model_version") == version, F.col("old_sentiment"))
+            rows = rows.withColumn("old_sentiment", by_this_model.otherwise(F.col("predicted_sentiment")))
+        return score_text(model, spread(rows), "short_text", cleaner, already_cleaned).withColumns({
+            "predicted_sentiment": class_name(F.col("prediction")),
+            "sentiment_value": F.col("prediction"),
+            "confidence": F.array_max("probability"),
+            "model_version": F.lit(version),
+        })
+
+    table = open_predictions(spark, table_path, table_format)
+    table.rewrite(rescored)
     return table.read()

@@ -6,47 +6,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift import schemas
-from starsift.frames import conform
 from starsift.functions.numbers import total
 from starsift.jobs import pages
 from starsift.jobs.export import RESULT_TABLES, ResultStore
 from starsift.jobs.score import start_feed
-from starsift.sources.batches import BatchTable
-from starsift.sources.folders import Folder
-from starsift.sources.tables import replace_table, stream_files
+from starsift.sources.predictions import current_predictions_table, predictions_table
+from starsift.sources.tables import read_table, replace_table
 from starsift.streaming.runner import DRAIN
 
-STREAMED = "streaming_predictions"
+STREAMED, CURRENT = "streaming_predictions", "current_predictions"
 
 
 def copy_results(source: ResultStore, target: ResultStore) -> None:
-    """Replace the target's three result tables, catch its stream predictions up, and store both pages.
+    """Replace the target's three result tables, catch its predictions tables up, and store both pages.
 
-    Run it again, also after a stop, to bring over the predictions that have come since.
+    Run it again, also after a stop, to bring over what has been appended, merged or backfilled since.
+    Predictions that another writer laid out are taken as a stream of its files.
     """
     spark = target.spark
     for name in RESULT_TABLES:
         target.replace(name, source.read(name))
-    if Folder(spark, source.path(STREAMED)).exists():
-        predictions = stream_files(spark, source.path(STREAMED), source.table_format, schemas.STREAMING_PREDICTIONS)
-        start_feed(
-            predictions, target.path(STREAMED), interval=DRAIN, table_format=target.table_format
-        ).awaitTermination()
+    streamed = predictions_table(spark, source.path(STREAMED), source.table_format)
+    if streamed.is_foreign():
+        start_feed(streamed.stream(), target.path(STREAMED), None, DRAIN, target.table_format).awaitTermination()
+    else:
+        streamed.copy_to(target.path(STREAMED), target.table_format)
+    current = current_predictions_table(spark, source.path(CURRENT), source.table_format)
+    current.copy_to(target.path(CURRENT), target.table_format)
 
     built = {
         "live_page": pages.build_live_page(spark, target.path(STREAMED), target.table_format),
-        "evaluation_page": pages.build_evaluation_page(
-            spark, target.path("test_predictions"), target.path("model_metrics"), target.table_format
-        ),
+        "evaluation_page": pages.build_evaluation_page(spark, target.root, target.table_format),
     }
     for name, page in built.items():
         replace_table(page, target.path(name), table_format=target.table_format)
 
 
 def _read(store: ResultStore, name: str) -> DataFrame:
-    if name == STREAMED:
-        return BatchTable(store.spark, store.path(name), schemas.STREAMING_PREDICTIONS, store.table_format).read()
-    return store.read(name)
+    return read_table(store.spark, store.path(name), schemas.TABLES[name], True, store.table_format)
 
 
 def reconcile_table(given: DataFrame, stored: DataFrame) -> DataFrame:
@@ -79,7 +76,7 @@ def reconcile_stores(source: ResultStore, target: ResultStore) -> DataFrame:
     """``reconcile_table`` for the four tables, measured on what is read back from the target."""
 
     def reconciled(name: str) -> DataFrame:
-        figures = reconcile_table(*(conform(_read(store, name), schemas.TABLES[name]) for store in (source, target)))
+        figures = reconcile_table(_read(source, name), _read(target, name))
         return figures.select(
             F.lit(target.table_format.name).alias("store_format"), F.lit(name).alias("table_name"), "*"
         )

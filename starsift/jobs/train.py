@@ -1,22 +1,22 @@
-"""Training: from raw reviews to a saved model and the result tables."""
+"""Training: from raw reviews to a released model and its result tables."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.frames import small_table, spread
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.text import Cleaner, cleaning
 from starsift.jobs import ingest
-from starsift.jobs.export import ResultStore, export_results
+from starsift.jobs.export import released_results
+from starsift.jobs.release import release_run, served_run
 from starsift.model import selection
-from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings, Stages, fit_model, score
-from starsift.operators.corpus import TEST, TRAIN, VALIDATION, build_corpus, complete_reviews, in_split, with_split
-from starsift.session import cached
-from starsift.sources.batches import BatchTable
+from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings, Stages, fit_model
+from starsift.operators.corpus import TRAIN, VALIDATION, build_corpus, complete_reviews, in_split, with_split
+from starsift.sources.batches import BatchLog
 from starsift.sources.folders import temporary_folder
 from starsift.sources.models import ModelStore
 from starsift.sources.review_csv import scan_review_csv, sound_records
@@ -35,51 +35,36 @@ def training_corpus(reviews: DataFrame, seed: int = DEFAULT_SEED, cleaner: Clean
     return with_split(build_corpus(complete_reviews(reviews), cleaning(cleaner)), seed)
 
 
-def _put_in_service(model: PipelineModel, corpus: DataFrame, models: ModelStore, results: ResultStore) -> None:
-    """Replace the result tables, then the model. After a stop between the two, a rerun does both again."""
-    scored = score(model, corpus).drop("probability")
-    # The export reads the test rows several times, and the training rows only to count them.
-    with cached(scored.where(in_split(TEST))) as test:
-        held_out = test.union(scored.where(in_split(VALIDATION)))
-        export_results(held_out.unionByName(corpus.where(in_split(TRAIN)), allowMissingColumns=True), results)
-    sizes = results.read("model_metrics").first()
-    models.save(model, train_size=sizes.train_size, corpus_size=sizes.train_size + sizes.val_size + sizes.test_size)
-
-
 def fit_and_serve(
     reviews: DataFrame,
-    model_path: str,
-    results_path: str,
+    store: str,
     settings: ModelSettings = DEFAULT_SETTINGS,
     seed: int = DEFAULT_SEED,
     cleaner: Cleaner | None = None,
     table_format: TableFormat = PARQUET,
 ) -> PipelineModel:
-    """Fit the model to the training split, replace the three result tables, and save and return it.
+    """Fit the model to the training split, release it with its three result tables, and return it.
 
     The reviews are scanned once per split, and each text is cleaned once; use ``staged_reviews`` if
     they are dear to scan. The model is saved with the name of its ``cleaner``, and is served only
     with that one.
     """
-    spark, corpus = reviews.sparkSession, training_corpus(reviews, seed, cleaner)
+    corpus = training_corpus(reviews, seed, cleaner)
     model = fit_model(corpus.where(in_split(TRAIN)), settings)
-    _put_in_service(
-        model, corpus, ModelStore(spark, model_path, cleaner), ResultStore(spark, results_path, table_format)
-    )
+    release_run(model, corpus, store, cleaner, table_format)
     return model
 
 
-def train(
-    reviews: DataFrame, model_path: str, results_path: str, table_format: TableFormat = PARQUET, **options
-) -> DataFrame:
+def _corpus_size() -> Column:
+    return F.col("train_size") + F.col("val_size") + F.col("test_size")
+
+
+def train(reviews: DataFrame, store: str, table_format: TableFormat = PARQUET, **options) -> DataFrame:
     """``fit_and_serve``, returning the stored metrics row with ``corpus_size`` and ``exported_rows``."""
-    fit_and_serve(reviews, model_path, results_path, table_format=table_format, **options)
-    store = ResultStore(reviews.sparkSession, results_path, table_format)
-    return store.read("model_metrics").withColumns(
-        {
-            "corpus_size": F.col("train_size") + F.col("val_size") + F.col("test_size"),
-            "exported_rows": store.read("test_set").agg(F.count("*")).scalar(),
-        }
+    fit_and_serve(reviews, store, table_format=table_format, **options)
+    results = released_results(reviews.sparkSession, store, table_format)
+    return results.read("model_metrics").withColumns(
+        {"corpus_size": _corpus_size(), "exported_rows": results.read("test_set").agg(F.count("*")).scalar()}
     )
 
 
@@ -87,21 +72,16 @@ def train(
 def staged_reviews(
     spark: SparkSession, csv_path: str, quarantine_path: str | None, multi_line: bool = True
 ) -> Iterator[DataFrame]:
-    """The fields that training needs, parsed once into a table that lasts for the block.
-
-    A CSV file may have to be parsed by a single task, so that task is given nothing else to do.
-    """
+    """The fields that training needs, parsed once into a table that lasts for the block."""
     scanned = scan_review_csv(spark, csv_path, multi_line).select(*_TRAINING_FIELDS, "file_name", "malformed")
     with temporary_folder(spark, "reviews") as folder:
         yield spread(sound_records(replace_table(scanned, folder.path), quarantine_path), "review_id")
 
 
-def train_from_csv(
-    spark: SparkSession, csv_path: str, model_path: str, results_path: str, multi_line: bool = True, **options
-) -> DataFrame:
-    """``train`` on review CSV files with a header. Malformed records go to ``quarantine`` in the results."""
-    with staged_reviews(spark, csv_path, f"{results_path}/quarantine", multi_line) as reviews:
-        return train(reviews, model_path, results_path, **options)
+def train_from_csv(spark: SparkSession, csv_path: str, store: str, multi_line: bool = True, **options) -> DataFrame:
+    """``train`` on review CSV files with a header. Malformed records go to ``quarantine`` in the store."""
+    with staged_reviews(spark, csv_path, f"{store}/quarantine", multi_line) as reviews:
+        return train(reviews, store, **options)
 
 
 def tune(
@@ -113,16 +93,15 @@ def tune(
     return results
 
 
-def promotions_table(spark: SparkSession, results_path: str, table_format: TableFormat = PARQUET) -> BatchTable:
+def promotions_table(spark: SparkSession, store: str, table_format: TableFormat = PARQUET) -> BatchLog:
     """Every comparison of ``retrain_and_promote``, one batch for each."""
-    return BatchTable(spark, f"{results_path}/promotions", PROMOTIONS, table_format)
+    return BatchLog(spark, f"{store}/promotions", PROMOTIONS, table_format)
 
 
 def retrain_and_promote(
     review_table_path: str,
     delivery: DataFrame,
-    model_path: str,
-    results_path: str,
+    store: str,
     settings: ModelSettings = DEFAULT_SETTINGS,
     seed: int = DEFAULT_SEED,
     cleaner: Cleaner | None = None,
@@ -131,26 +110,28 @@ def retrain_and_promote(
     """Merge a delivery, train a candidate, and put it in service only if it beats the serving model.
 
     Both are judged on the validation split. Given the ``seed`` that the serving model was trained
-    with, neither has learned from it, as a review keeps its split. The candidate is saved only once
-    it has won. The two rows of ``PROMOTIONS`` are stored beside the result tables and returned.
+    with, neither has learned from it, as a review keeps its split. The candidate is released only once
+    it has won. The two rows of ``PROMOTIONS`` are kept in the store and returned.
     """
     spark = delivery.sparkSession
-    models = ModelStore(spark, model_path, cleaner)
-    version, incumbent = models.load()
-    merged = ingest.merge_delivery(delivery, review_table_path, f"{results_path}/delivery_quarantine")
+    incumbent = served_run(spark, store, cleaner, table_format)
+    sizes = incumbent.results.read("model_metrics").select(_corpus_size(), "train_size").first() or (None, None)
+    merged = ingest.merge_delivery(delivery, review_table_path, f"{store}/delivery_quarantine")
     with temporary_folder(spark, "reviews") as folder:
         reviews = spread(replace_table(merged.select(*_TRAINING_FIELDS), folder.path), "review_id")
         corpus = training_corpus(reviews, seed, cleaner)
         candidate = fit_model(corpus.where(in_split(TRAIN)), settings)
-        judged, right, only_right = selection.head_to_head(incumbent, candidate, corpus.where(in_split(VALIDATION)))
-        promoted, notes = right[1] > right[0], models.notes(version)
-        sizes = notes.get("corpus_size"), notes.get("train_size")
+        validation = corpus.where(in_split(VALIDATION))
+        judged, right, only_right = selection.head_to_head(incumbent.model, candidate, validation)
+        promoted = right[1] > right[0]
         new_sizes = corpus.count(), Stages(*candidate.stages).idf.numDocs
         if promoted:
-            _put_in_service(candidate, corpus, models, ResultStore(spark, results_path, table_format))
+            release_run(candidate, corpus, store, cleaner, table_format)
     rows = [
         ("incumbent", *sizes, judged, right[0], only_right[0], not promoted),
         ("candidate", *new_sizes, judged, right[1], only_right[1], promoted),
     ]
-    history = promotions_table(spark, results_path, table_format)
-    return history.append(small_table(spark, rows, PROMOTIONS).coalesce(1), (history.last_batch() or 0) + 1)
+    history = promotions_table(spark, store, table_format)
+    batch_no, verdict = (history.last_batch() or 0) + 1, small_table(spark, rows, PROMOTIONS)
+    history.append(verdict.coalesce(1), batch_no)
+    return verdict

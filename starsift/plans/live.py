@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.rehearsals.streams import rehearse_feed_outage
 from starsift.jobs.score import start_feed
 from starsift.operators.messages import decode_feed
 from starsift.session import scratch_folder
@@ -69,3 +70,8 @@ def stream_prediction_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = FolderTopic(spark, f"{folder}/feed")
     start_feed(_predictions(spark, data_dir), f"{folder}/table", feed, DRAIN).awaitTermination()
     return decode_feed(feed.read())
+
+
+def stream_feed_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go on storing while the feed is down, then let it catch up; count each row's copies on both sides."""
+    return rehearse_feed_outage(open_table(spark, data_dir, "streaming_predictions"), scratch_folder(spark, "outage"))

@@ -33,7 +33,7 @@ def replay_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the holdout to a new topic, and return the messages that a reader finds there."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    publish.publish_holdout(spark, table_path(data_dir, "test_set"), topic)
+    publish.publish_holdout(spark, data_dir, topic)
     found = messages.decode_messages(topic.read())
     return found.select(*messages.MESSAGE_COLUMNS.values(), F.col("payload").cast("string"))
 
@@ -41,9 +41,7 @@ def publish_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the holdout rows that have no stored prediction, and return those messages."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    publish.republish_missing(
-        spark, table_path(data_dir, "test_set"), table_path(data_dir, "streaming_predictions"), topic
-    )
+    publish.republish_missing(spark, data_dir, table_path(data_dir, "streaming_predictions"), topic)
     return messages.decode_messages(topic.read()).select(*messages.MESSAGE_COLUMNS.values())
 
 

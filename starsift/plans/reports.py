@@ -43,9 +43,7 @@ def recent_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offline_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation page: model metrics, class distribution, accuracy and top products."""
-    return pages.build_evaluation_page(
-        spark, table_path(data_dir, "test_predictions"), table_path(data_dir, "model_metrics")
-    )
+    return pages.build_evaluation_page(spark, data_dir)
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The scoring stream and its table, run on the archived topic with a freshly trained model."""
+"""The scoring stream and its table, run on the archived topic with a trained or an exported model."""
 
 import re
 import sys
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 from starsift import schemas
 from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.text import cleaning
-from starsift.jobs import rehearsals
-from starsift.jobs.score import backfill, predictions_table, start_scoring
+from starsift.jobs.rehearsals.arrivals import in_arrival_order
+from starsift.jobs.rehearsals.streams import rehearse_model_swap, rehearse_restart, rehearse_retention
+from starsift.jobs.rehearsals.tables import rehearse_compaction, rehearse_sharing
+from starsift.jobs.score import backfill, start_feed, start_scoring
 from starsift.jobs.train import fit_and_serve
 from starsift.model.classifier import DEFAULT_SETTINGS, counted_corpus, fit_counted, score, train_on_reviews
+from starsift.model.weights import WeightsModel
 from starsift.operators import messages as message_formats
 from starsift.operators.corpus import TRAIN, build_corpus, complete_reviews, split_name, with_clean_text
 from starsift.session import scratch_folder, side_by_side
-from starsift.sources.batches import BatchTable
 from starsift.sources.models import ModelStore
+from starsift.sources.predictions import predictions_table
 from starsift.sources.tables import PARQUET, open_stream, open_table, open_texts, read_table, stream_files, table_path
 from starsift.sources.topics import ArchivedTopic
 from starsift.streaming.learning import IncrementalLearner
@@ -43,6 +46,13 @@ def _saved_model(spark: SparkSession, data_dir: str, folder: str) -> str:
     return model_path
 
 
+def _served_weights(spark: SparkSession, data_dir: str, folder: str) -> str:
+    model_path = f"{folder}/model"
+    tables = (open_table(spark, data_dir, name) for name in ("model_weights", "stop_words"))
+    ModelStore(spark, model_path).save(WeightsModel.from_tables(*tables))
+    return model_path
+
+
 def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic as a stream into a table and a feed, and return the table."""
     folder = scratch_folder(spark, "scoring")
@@ -67,7 +77,7 @@ def stream_scoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the scoring stream in mid-batch and restart it; say how often each message was stored."""
     folder = scratch_folder(spark, "restart")
     messages = open_table(spark, data_dir, "review_messages")
-    stored = rehearsals.rehearse_restart(messages, _saved_model(spark, data_dir, folder), folder)
+    stored = rehearse_restart(messages, _saved_model(spark, data_dir, folder), folder)
     return stored.groupBy("message_offset").agg(
         F.min("seq_no").alias("seq_no"),
         F.count("*").alias("times_stored"),
@@ -76,6 +86,12 @@ def stream_scoring_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_topic_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic's files as the stream consumes them; say how often each message is stored and kept."""
+    folder, messages = scratch_folder(spark, "retention"), open_table(spark, data_dir, "review_messages")
+    return rehearse_retention(messages, _served_weights(spark, data_dir, folder), folder)
+
+
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the running stream to a model of another split; say which model scored each message."""
     in_training = {f"seed_{seed}": split_name(seed) == TRAIN for seed in (DEFAULT_SEED, DEFAULT_SEED + 1)}
@@ -83,7 +99,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     with counted_corpus(build_corpus(_training_reviews(spark, data_dir)), DEFAULT_SETTINGS, *flags) as counted:
         models = side_by_side(spark, lambda flag: fit_counted(counted.where(flag)), in_training, 2)
     messages = open_table(spark, data_dir, "review_messages")
-    stored = rehearsals.rehearse_model_swap(messages, *models, scratch_folder(spark, "model-swap"))
+    stored = rehearse_model_swap(messages, *models, scratch_folder(spark, "model-swap"))
     return stored.select("message_offset", "batch_no", "model_version", "sentiment_value")
 
 
@@ -92,7 +108,7 @@ def stream_incremental_training(spark: SparkSession, data_dir: str) -> DataFrame
     folder = scratch_folder(spark, "learning")
     learner = IncrementalLearner(spark, _saved_model(spark, data_dir, folder), f"{folder}/learner")
     topic = ArchivedTopic(spark, f"{folder}/topic")
-    for delivery in rehearsals.in_arrival_order(open_table(spark, data_dir, "review_messages"), _LEARNING_DELIVERIES):
+    for delivery in in_arrival_order(open_table(spark, data_dir, "review_messages"), _LEARNING_DELIVERIES):
         topic.publish(delivery)
         learner.start(topic.stream(), DRAIN).awaitTermination()
     return learner.progress()
@@ -102,7 +118,7 @@ def stream_drift_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same on the topic whose vocabulary drifts, and whose headers tell classes from stars."""
     folder = scratch_folder(spark, "learning")
     learner = IncrementalLearner(spark, _saved_model(spark, data_dir, folder), f"{folder}/learner")
-    for delivery in rehearsals.in_arrival_order(open_table(spark, data_dir, "rated_messages"), _LEARNING_DELIVERIES):
+    for delivery in in_arrival_order(open_table(spark, data_dir, "rated_messages"), _LEARNING_DELIVERIES):
         delivery.write.mode("append").parquet(f"{folder}/topic")
         learner.start(stream_files(spark, f"{folder}/topic", PARQUET, schemas.RATED_TOPIC), DRAIN).awaitTermination()
     return learner.progress()
@@ -133,9 +149,9 @@ def _streamed_and_offline(
 
 def own_cleaner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on pairs of words, and score the topic as a stream with that same cleaner."""
-    folder = scratch_folder(spark, "own-cleaner")
-    model = fit_and_serve(open_texts(spark, data_dir), f"{folder}/model", f"{folder}/results", cleaner=word_pairs)
-    compared = _streamed_and_offline(spark, data_dir, model, f"{folder}/model", word_pairs)
+    store = scratch_folder(spark, "own-cleaner")
+    model = fit_and_serve(open_texts(spark, data_dir), store, cleaner=word_pairs)
+    compared = _streamed_and_offline(spark, data_dir, model, store, word_pairs)
     return compared.select("message_offset", "clean_text", "sentiment_value", "confidence", "offline_value")
 
 
@@ -152,15 +168,20 @@ def adopt_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the predictions table while it is appended to and followed; count each row's copies."""
     predictions = open_table(spark, data_dir, "streaming_predictions")
-    return rehearsals.rehearse_compaction(predictions, scratch_folder(spark, "compaction"))
+    return rehearse_compaction(predictions, scratch_folder(spark, "compaction"))
 
 
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, then score a copy of the stored stream predictions again, in place."""
     folder = scratch_folder(spark, "backfill")
     table = f"{folder}/streaming_predictions"
-    stored = open_table(spark, data_dir, "streaming_predictions")
-    BatchTable(spark, table, schemas.STREAMING_PREDICTIONS).append(stored, batch_no=0)
+    start_feed(open_stream(spark, data_dir, "streaming_predictions"), table, interval=DRAIN).awaitTermination()
     return backfill(spark, table, _saved_model(spark, data_dir, folder)).select(
         "seq_no", "stored_at", "short_text", "score", "old_sentiment", "predicted_sentiment", "sentiment_value"
     )
+
+
+def share_predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another program finds in both predictions tables after streaming, a backfill, a compaction and a move."""
+    folder, predictions = scratch_folder(spark, "sharing"), open_table(spark, data_dir, "streaming_predictions")
+    return rehearse_sharing(predictions, _served_weights(spark, data_dir, folder), folder)

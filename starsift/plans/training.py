@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.labels import CLASS_NAMES, class_name, is_class
+from starsift.functions.labels import class_name, class_probabilities, is_class
 from starsift.functions.text import normalize_text
 from starsift.jobs import ingest, train
 from starsift.jobs.deploy import deploy
+from starsift.jobs.rehearsals.releases import rehearse_release
 from starsift.jobs.score import score_reviews
 from starsift.model import complaints, explanation, selection
 from starsift.model.classifier import fit_counted, fit_model, score, score_text, train_on_reviews
+from starsift.model.weights import score_with_weights
 from starsift.operators import features
 from starsift.operators.corpus import (
     TEST,
@@ -40,16 +42,22 @@ def train_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on a CSV export of the reviews, and return the metrics that it stored."""
     folder = scratch_folder(spark, "training")
     write_review_csv(open_texts(spark, data_dir), f"{folder}/export")
-    return train.train_from_csv(spark, f"{folder}/export", f"{folder}/model", f"{folder}/results")
+    return train.train_from_csv(spark, f"{folder}/export", f"{folder}/store")
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, take in the later delivery, retrain, and serve whichever model judges better."""
     folder, reviews = scratch_folder(spark, "retraining"), open_texts(spark, data_dir)
-    table, model_path, results = f"{folder}/reviews", f"{folder}/model", f"{folder}/results"
+    table, store = f"{folder}/reviews", f"{folder}/store"
     ingest.load_reviews(reviews, table)
-    train.fit_and_serve(reviews, model_path, results)
-    return train.retrain_and_promote(table, open_texts(spark, data_dir, "review_lines"), model_path, results)
+    train.fit_and_serve(reviews, store)
+    return train.retrain_and_promote(table, open_texts(spark, data_dir, "review_lines"), store)
+
+
+def release_and_roll_back(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store serves as the next year's run is released over the first, through four stops, and taken back."""
+    first, second = (open_texts(spark, data_dir, name) for name in ("reviews", "recent_reviews"))
+    return rehearse_release(first, second, scratch_folder(spark, "store"))
 
 
 def deploy_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +76,18 @@ def score_held_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable review's class probabilities, from a model of the training split."""
     corpus = with_split(_corpus(spark, data_dir))
     scored = score(fit_model(corpus.where(in_split(TRAIN))), corpus)
-    probabilities = (F.get("probability", n).alias(f"p_{name}") for n, name in enumerate(CLASS_NAMES))
-    return scored.select("review_id", "label", "split", "prediction", *probabilities)
+    return scored.select("review_id", "label", "split", "prediction", *class_probabilities(F.col("probability")))
+
+
+def score_from_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review's class and class probabilities, from the exported weights and the stop list alone."""
+    tables = (open_table(spark, data_dir, name) for name in ("model_weights", "stop_words"))
+    return score_with_weights(with_clean_text(open_texts(spark, data_dir)), *tables).select(
+        "review_id",
+        F.col("prediction").cast("int").alias("sentiment_value"),
+        class_name(F.col("prediction")).alias("predicted_sentiment"),
+        *class_probabilities(F.col("probability")),
+    )
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

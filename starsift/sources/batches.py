@@ -1,165 +1,131 @@
-"""A table that grows by numbered batches, and is compacted while it stays in use.
+"""Tables that grow by numbered batches, each of which is stored once however often it is offered."""
 
-Each batch is a folder ``batch_no=N`` that appears whole and never changes, so a stream that follows
-these folders gets every row once. Compacting or rewriting the table writes a segment under
-``_segments``, where followers do not look. Readers take a complete segment in place of all that it
-covers, so a stop in the middle changes nothing. One process at a time may make segments.
-"""
+import json
 
-import math
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.frames import conform, empty_table
-from starsift.sources.folders import Folder, Numbered, OwnFolders
-from starsift.sources.tables import PARQUET, TableFormat, read_folders, read_table, stream_files
-
-Change = Callable[[DataFrame], DataFrame]
-
-FILE_BYTES = 128 * 2**20
-# A segment of this size is left alone, which bounds the cost of a routine compaction.
-FULL_SEGMENT_BYTES = 2**30
+from starsift.frames import conform
+from starsift.sources.folders import Folder, Numbered, OwnFolders, drafted
+from starsift.sources.partitions import PartitionedTable
+from starsift.sources.tables import PARQUET, TableFormat, read_table, stream_files
 
+# A batch's ``n_rows`` and any other numbers that were asked for.
+Figures = dict[str, int]
 
-@dataclass(frozen=True)
-class _Segment:
-    """The rows of the batches ``first`` to ``last``, in a folder named ``<serial>_<first>_<last>``."""
+# A generation takes batches until it has this many files or bytes.
+GENERATION_FILES = 2000
+GENERATION_BYTES = 64 * 2**30
 
-    serial: int
-    first: int
-    last: int
-    folder: Folder
+_FIGURES = "_figures"
 
 
-class BatchTable:
-    """An append-only table whose rows carry their ``batch_no``."""
+class BatchLog:
+    """A folder ``batch_no=N`` for each batch, which appears whole and never changes."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, table_format: TableFormat = PARQUET):
         self._spark, self._schema, self._format = spark, schema, table_format
-        self._numbered_schema = f"{schema}, batch_no bigint"
-        self._folder = Folder(spark, path)
-        self._batches = Numbered(self._folder, "batch_no")
-        self._own = OwnFolders()
+        self._batches = Numbered(Folder(spark, path), "batch_no")
 
-    def append(self, rows: DataFrame, batch_no: int) -> DataFrame | None:
-        """Store a batch, unless it is there already, and return it as stored; None if it has no rows.
+    def append(self, rows: DataFrame, batch_no: int, **aggregates: Column) -> Figures | None:
+        """Store a batch, unless it is there already, and return its figures; None if it has no rows.
 
-        ``rows`` is computed once at most.
+        The figures are observed while the rows are written, and kept with them for a repeat.
         """
-        batch = self._batches[batch_no]
-        if not batch.is_marked():
-            if any(segment.last >= batch_no for segment in self._live_segments()):
-                return conform(self.read().where(F.col("batch_no") == batch_no), self._schema)
-            # Where a rename is a copy, a stop can leave half a batch. That is written over in place.
-            target = batch if batch.exists() else self._own.claim(self._folder / f"_staging/{uuid.uuid4().hex}")
-            self._format.writer(conform(rows, self._schema)).mode("overwrite").save(target.path)
-            if self._read_batch(target).isEmpty():
-                self._own.remove(target)
-                return None
-            target.mark()
-            if target is not batch:
-                self._own.move(target, batch)
-        return self._read_batch(batch)
+        if (figures := self.figures(batch_no)) is not None:
+            return figures
+        observed, aggregates = Observation(), {"n_rows": F.count("*"), **aggregates}
+        rows = conform(rows, self._schema).observe(observed, *(each.alias(name) for name, each in aggregates.items()))
+        with drafted(self._batches[batch_no]) as draft:
+            self._format.writer(rows).mode("overwrite").save(draft.folder.path)
+            if observed.get["n_rows"]:
+                (draft.folder / _FIGURES).write_text(json.dumps(observed.get))
+                draft.publish()
+        return self.figures(batch_no)
+
+    def figures(self, batch_no: int) -> Figures | None:
+        """What ``append`` returned for the batch; None if it is not stored."""
+        file = self._batches[batch_no] / _FIGURES
+        return json.loads(file.read_text()) if self._batches[batch_no].is_marked() and file.exists() else None
+
+    def last_batch(self) -> int | None:
+        return self._batches.latest()
 
     def read(self) -> DataFrame:
-        """All complete batches. A table that was written in one piece, or not yet, can be read too."""
-        segments = self._live_segments()
-        if not segments and not self._batches.numbers():
-            plain = read_table(self._spark, self._folder.path, self._schema, True, self._format)
-            return plain.withColumn("batch_no", F.lit(None).cast("long"))
-        return self._read(segments, self._loose_batches(segments))
+        """All rows, with their ``batch_no``."""
+        return read_table(self._spark, self._batches.root.path, f"{self._schema}, batch_no bigint", True, self._format)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Every appended row once, as it was appended, whatever is compacted or rewritten meanwhile."""
-        self._folder.create()
-        return stream_files(self._spark, self._folder.path, self._format, self._schema, files_per_batch)
+        self._batches.root.create()
+        return stream_files(self._spark, self._batches.root.path, self._format, self._schema, files_per_batch)
 
-    def last_batch(self) -> int | None:
-        segments = self._live_segments()
-        return max([*(segment.last for segment in segments), *self._loose_batches(segments)], default=None)
 
-    def pieces(self) -> tuple[int, int]:
-        """How many segments, and how many batches outside them, a reader opens."""
-        segments = self._live_segments()
-        return len(segments), len(self._loose_batches(segments))
+class BatchTable(PartitionedTable):
+    """A plain table that a stream appends to while it is compacted or rewritten. Rows carry their ``batch_no``.
 
-    def compact(self, reduce: Change | None = None) -> bool:
-        """Gather the complete batches that are in no segment yet; False if there are none.
+    Batches go to the newest partition ``generation=N``. A compaction or rewrite first opens a new
+    one, and so has all earlier ones to itself. As their files then change, streams do not follow the
+    table but its ``log``, a copy of the batches in the journal. The table needs only the log's last
+    batch, so a retention rule may clear the others once every follower has passed them.
+    """
 
-        Small segments at the end are gathered with them if they are no larger, so a row is copied a
-        logarithmic number of times. ``reduce`` may condense the gathered rows.
+    def __init__(self, spark: SparkSession, path: str, schema: str, table_format: TableFormat = PARQUET):
+        super().__init__(spark, path, f"{schema}, batch_no bigint", "generation", "batch_no", table_format)
+        self._row_schema = schema
+        self.log = BatchLog(spark, (self.journal / "log").path, schema, table_format)
+        self._arriving = Numbered(self.journal / "arriving", "batch")
+
+    def append(self, rows: DataFrame, batch_no: int, **aggregates: Column) -> Figures | None:
+        """As ``BatchLog.append``. ``rows`` is computed once at most.
+
+        A batch counts once it is in the log. Its files for the table are ready by then, and are only
+        moved in, so a repeat moves those that are left and can add none twice.
         """
-        segments = self._live_segments()
-        if not (batches := self._loose_batches(segments)):
-            return False
-        size, gathered = sum(self._batches[number].size() for number in batches), []
-        while segments and (earlier := segments[-1].folder.size()) <= min(size, FULL_SEGMENT_BYTES):
-            size, gathered = size + earlier, [segments.pop(), *gathered]
-        rows = self._read(gathered, batches)
-        self._add_segment((reduce(rows) if reduce else rows).coalesce(math.ceil(size / FILE_BYTES)), gathered, batches)
-        return True
-
-    def rewrite(self, change: Change) -> None:
-        """Put ``change(rows)`` in place of all rows, in one write. Appending may go on meanwhile."""
-        segments = self._live_segments()
-        batches = self._loose_batches(segments)
-        if segments or batches:
-            self._add_segment(change(self._read(segments, batches)), segments, batches)
-        elif not self.read().isEmpty():
-            raise ValueError(f"{self._folder.path} was not written in batches")
-
-    def superseded(self) -> list[Folder]:
-        """The folders that readers no longer open. Batches among them are still there for followers."""
-        live = self._live_segments()
-        if not live:
-            return []
-        batches = [self._batches[number] for number in self._batches.numbers() if number <= live[-1].last]
-        in_use = {segment.serial for segment in live}
-        earlier = (segment for segment in self._segments() if segment.serial < live[-1].serial)
-        return batches + [segment.folder for segment in earlier if segment.serial not in in_use]
-
-    def remove_own_superseded(self) -> None:
-        """Remove those of them that this object wrote. Only for a table without followers."""
-        for folder in self.superseded():
-            self._own.remove(folder)
-
-    def _segments(self) -> list[_Segment]:
-        """All segments, complete or not, the newest first."""
-        root = self._folder / "_segments"
-        found = (_Segment(*map(int, name.split("_")), root / name) for name in root.names() if name[0].isdigit())
-        return sorted(found, key=lambda segment: -segment.serial)
-
-    def _live_segments(self) -> list[_Segment]:
-        """The complete segments that no newer one covers, in the order of their batches."""
-        live = []
-        for segment in self._segments():
-            if (not live or segment.last < live[-1].first) and segment.folder.is_marked():
-                live.append(segment)
-        return live[::-1]
-
-    def _loose_batches(self, segments: list[_Segment]) -> list[int]:
-        """The complete batches after the segments. Only the last can still be in the writing."""
-        numbers = [n for n in self._batches.numbers() if not segments or n > segments[-1].last]
-        return numbers if not numbers or self._batches[numbers[-1]].is_marked() else numbers[:-1]
-
-    def _read_batch(self, folder: Folder) -> DataFrame:
-        return read_table(self._spark, folder.path, self._schema, table_format=self._format)
-
-    def _read(self, segments: list[_Segment], batches: list[int]) -> DataFrame:
-        loose = empty_table(self._spark, self._numbered_schema)
-        if batches:
-            reader = self._format.reader(self._spark, self._numbered_schema).option("basePath", self._folder.path)
-            loose = reader.load([self._batches[number].path for number in batches])
-        compacted = read_folders(self._spark, [each.folder for each in segments], self._numbered_schema, self._format)
-        return compacted.unionByName(loose)
-
-    def _add_segment(self, rows: DataFrame, segments: list[_Segment], batches: list[int]) -> None:
-        covered = [*(end for segment in segments for end in (segment.first, segment.last)), *batches]
-        serial = max((segment.serial for segment in self._segments()), default=0) + 1
-        folder = self._own.claim(self._folder / f"_segments/{serial}_{covered[0]}_{covered[-1]}")
-        self._format.writer(conform(rows, self._numbered_schema)).save(folder.path)
-        folder.mark()
+        own = OwnFolders()
+        self._open_generation()
+        if (figures := self.log.figures(batch_no)) is None:
+            files = own.claim(self._arriving[batch_no])
+            numbered = conform(rows.withColumn("batch_no", F.lit(batch_no)), self._schema)
+            self._format.writer(numbered).mode("overwrite").save(files.path)
+            written = read_table(self._spark, files.path, self._row_schema, table_format=self._format)
+            figures = self.log.append(written, batch_no, **aggregates)
+        if figures is not None:
+            self._move_in(batch_no)
+        own.remove(self._arriving[batch_no])
+        return figures
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Every appended row once, as it was appended. Another writer's table is followed file by file."""
+        if self.is_foreign():
+            return stream_files(self._spark, self.folder.path, self._format, self._row_schema, files_per_batch)
+        return self.log.stream(files_per_batch)
+
+    def _open_generation(self) -> Folder:
+        if numbers := self.partitions():
+            files, size = self._partitions[numbers[-1]].extent()
+            number = numbers[-1] + (files >= GENERATION_FILES or size >= GENERATION_BYTES)
+        elif self.is_foreign() or self.log.last_batch() is not None:
+            raise FileExistsError(f"{self.folder.path} or {self.journal.path} belongs to another table")
+        else:
+            number = 0
+        self._partitions[number].create()
+        return self._partitions[number]
+
+    def _move_in(self, batch_no: int) -> None:
+        generation, files = self._open_generation(), self._arriving[batch_no]
+        for name in files.data_names():
+            (files / name).rename(generation / name, missing_ok=True)
+
+    def _prepare(self) -> None:
+        super()._prepare()
+        for batch_no in filter(self.log.figures, self._arriving.numbers()):
+            self._move_in(batch_no)
+
+    def _settled_partitions(self) -> list[int]:
+        numbers = super()._settled_partitions()
+        if not (numbers and self._partitions[numbers[-1]].data_names()):
+            return numbers[:-1]
+        self._partitions[numbers[-1] + 1].create()
+        # An append may have chosen the old generation just now. Once its files are moved for it, none can follow.
+        self._prepare()
+        return numbers

@@ -1,9 +1,12 @@
 """Folders on whatever file system a path names: local, HDFS or an object store."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from starsift.session import scratch_folder
@@ -12,54 +15,86 @@ from starsift.session import scratch_folder
 COMPLETE = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 class Folder:
     """A path with the few file operations that Spark's readers and writers do not offer."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
+        self.spark, self.path, self._parent = spark, path.rstrip("/"), parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
+
+    @cached_property
+    def _hadoop(self) -> tuple:
+        """Hadoop's class of paths, and this path's file system. Both are dear to look up, so children share them."""
+        if self._parent:
+            return self._parent._hadoop
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return paths, paths(self.path).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    @cached_property
+    def _located(self) -> tuple:
+        paths, system = self._hadoop
+        return system, paths(self.path)
 
     def exists(self) -> bool:
-        system, location = _locate(self.spark, self.path)
+        system, location = self._located
         return system.exists(location)
 
     def is_file(self) -> bool:
-        system, location = _locate(self.spark, self.path)
+        system, location = self._located
         return system.isFile(location)
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        system, location = _locate(self.spark, self.path)
+        system, location = self._located
         if not system.exists(location):
             return []
         return [entry.getPath().getName() for entry in system.listStatus(location)]
 
+    def data_names(self) -> list[str]:
+        """Those of the names that readers of tables do not skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
+    def extent(self) -> tuple[int, int]:
+        """How many files are in the folder, and how many bytes."""
+        system, location = self._located
+        summary = system.getContentSummary(location)
+        return summary.getFileCount(), summary.getLength()
+
     def size(self) -> int:
-        """The bytes of all files in the folder."""
-        system, location = _locate(self.spark, self.path)
-        return system.getContentSummary(location).getLength()
+        return self.extent()[1]
+
+    def rename(self, target: "Folder", missing_ok: bool = False) -> None:
+        """Move to a place that is free, in one step where the file system can.
+
+        With ``missing_ok``, another process may have moved it first.
+        """
+        system, location = self._located
+        try:
+            if target.exists() or not system.rename(location, target._located[1]):
+                raise OSError(f"cannot rename {self.path} to {target.path}")
+        except (OSError, Py4JJavaError):
+            if not missing_ok or self.exists():
+                raise
+
+    def set_modified(self, unix_seconds: float) -> None:
+        system, location = self._located
+        system.setTimes(location, int(unix_seconds * 1000), -1)
 
     def write_text(self, text: str) -> None:
         """Make this a small new file."""
-        system, location = _locate(self.spark, self.path)
+        system, location = self._located
         with closing(system.create(location, False)) as file:
             file.write(text.encode())
 
     def read_text(self) -> str:
-        system, location = _locate(self.spark, self.path)
+        system, location = self._located
         with closing(system.open(location)) as file:
             return bytes(file.readAllBytes()).decode()
 
     def create(self) -> None:
-        system, location = _locate(self.spark, self.path)
+        system, location = self._located
         system.mkdirs(location)
 
     def is_marked(self, marker: str = COMPLETE) -> bool:
@@ -67,13 +102,13 @@ class Folder:
 
     def mark(self, marker: str = COMPLETE) -> None:
         """Leave an empty marker file. Clusters can be set to omit Spark's own."""
-        system, location = _locate(self.spark, f"{self.path}/{marker}")
+        system, location = (self / marker)._located
         system.createNewFile(location)
 
 
 @dataclass(frozen=True)
 class Numbered:
-    """The subfolders ``<label>=0``, ``<label>=1``, ... of one folder."""
+    """The subfolders ``<label>=N`` of one folder, for whole numbers N."""
 
     root: Folder
     label: str
@@ -84,7 +119,7 @@ class Numbered:
     def numbers(self) -> list[int]:
         """All numbers in use, ascending, whether or not their folders are complete."""
         parts = (name.partition("=") for name in self.root.names())
-        return sorted(int(n) for label, _, n in parts if label == self.label and n.isdigit())
+        return sorted(int(n) for label, _, n in parts if label == self.label and n.removeprefix("-").isdigit())
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest number, optionally below ``before``, whose folder is complete."""
@@ -111,16 +146,14 @@ class OwnFolders:
     def move(self, folder: Folder, target: Folder) -> None:
         """Give one of our folders a new name, in one step where the file system can."""
         age, _ = self._created[folder.path]
-        system, location = _locate(folder.spark, folder.path)
-        if target.exists() or not system.rename(location, _locate(target.spark, target.path)[1]):
-            raise OSError(f"cannot rename {folder.path} to {target.path}")
+        folder.rename(target)
         del self._created[folder.path]
         self._created[target.path] = (age, target)
 
     def remove(self, folder: Folder) -> None:
         """Remove the folder if it is ours."""
         if self._created.pop(folder.path, None):
-            system, location = _locate(folder.spark, folder.path)
+            system, location = folder._located
             system.delete(location, True)
 
     def remove_before(self, age: int) -> None:
@@ -129,6 +162,34 @@ class OwnFolders:
                 self.remove(folder)
 
 
+class Draft:
+    """The hidden ``folder`` in which ``target`` is written, so that it appears whole."""
+
+    def __init__(self, target: Folder):
+        self._target, self._own = target, OwnFolders()
+        beside = Folder(target.spark, f"{target.path.rpartition('/')[0]}/_drafts/{uuid.uuid4().hex}", target)
+        # Where a rename is a copy, a stop can leave half of the target. That is written over in place.
+        self.folder = target if target.exists() else self._own.claim(beside)
+
+    def publish(self) -> None:
+        self.folder.mark()
+        if self.folder is not self._target:
+            self._own.move(self.folder, self._target)
+
+    def discard(self) -> None:
+        self._own.remove(self.folder)
+
+
+@contextmanager
+def drafted(target: Folder) -> Iterator[Draft]:
+    """A draft of a folder that is not complete yet. It is discarded unless the block publishes it."""
+    draft = Draft(target)
+    try:
+        yield draft
+    finally:
+        draft.discard()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
     """A new place in the shared folder, which is removed at the end of the block."""

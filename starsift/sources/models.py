@@ -3,6 +3,9 @@
 import json
 import logging
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,14 +13,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from starsift.functions.text import Cleaner, cleaner_name
-from starsift.sources.folders import Folder, Numbered
+from starsift.model.weights import WeightsModel
+from starsift.sources.folders import Folder
+from starsift.sources.releases import Releases
 
 log = logging.getLogger(__name__)
 
+Model = PipelineModel | WeightsModel
+
 # The version of a model that another program saved directly in the store's folder.
 PLAIN = 0
 
 _NOTES = "_notes.json"
+_WEIGHTS = "weights.json"
 _POLL_SECONDS = 2.0
 
 
@@ -36,17 +44,35 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str, cleaner: Cleaner | None = None):
         self._spark, self._cleaner = spark, cleaner_name(cleaner)
         self._root = Folder(spark, path)
-        self._versions = Numbered(self._root, "version")
-        self._loaded: tuple[int, PipelineModel] | None = None
-
-    def save(self, model: PipelineModel, **notes) -> int:
-        """Make ``model`` the current one, with its cleaner and any other ``notes``; return its version."""
-        version = self._versions.unused()
-        folder = self._versions[version]
-        model.write().session(self._spark).save(folder.path)
-        (folder / _NOTES).write_text(json.dumps({**notes, "cleaner": self._cleaner}))
-        folder.mark()
-        return version
+        self._versions = Releases(spark, path)
+        self._loaded: tuple[int, Model] | None = None
+
+    @contextmanager
+    def release(self, model: Model) -> Iterator[tuple[int, Folder]]:
+        """Save a new version, to whose folder the block may add. All of it is served once the block ends."""
+        with self._versions.release() as version:
+            folder = self._versions[version]
+            if isinstance(model, WeightsModel):
+                (folder / _WEIGHTS).write_text(json.dumps(vars(model)))
+            else:
+                model.write().session(self._spark).save(folder.path)
+            (folder / _NOTES).write_text(json.dumps({"cleaner": self._cleaner}))
+            yield version, folder
+
+    def save(self, model: Model) -> int:
+        """Make ``model`` alone the current one, and return its version."""
+        with self.release(model) as (version, _):
+            return version
+
+    def roll_back(self) -> int:
+        """Withdraw the current version, and return the one that is current again."""
+        standing = list(islice(self._versions.standing(), 2))
+        if len(standing) == 1 and self._has_plain_model():
+            standing.append(PLAIN)
+        if len(standing) < 2:
+            raise LookupError(f"{self._root.path} has no earlier version to go back to")
+        self._versions.withdraw(standing[0])
+        return standing[1]
 
     def notes(self, version: int) -> dict:
         """What was saved with a version. A model without notes reads text cleaned by the built-in rule."""
@@ -54,11 +80,11 @@ class ModelStore:
         return json.loads(file.read_text()) if file.exists() else {"cleaner": cleaner_name(None)}
 
     def current_version(self) -> int | None:
-        """The newest complete version, if there is one."""
-        version = self._versions.latest()
+        """The newest complete version that has not been withdrawn, if there is one."""
+        version = next(self._versions.standing(), None)
         return PLAIN if version is None and self._has_plain_model() else version
 
-    def load(self, wait_seconds: float = 0) -> tuple[int, PipelineModel]:
+    def load(self, wait_seconds: float = 0) -> tuple[int, Model]:
         """The current version and its model, which is read from storage only when it is new."""
         deadline = time.monotonic() + wait_seconds
         while (version := self.current_version()) is None:
@@ -67,7 +93,7 @@ class ModelStore:
             time.sleep(_POLL_SECONDS)
         return version, self.load_version(version)
 
-    def load_version(self, version: int) -> PipelineModel:
+    def load_version(self, version: int) -> Model:
         """The model of one version, whether or not it is still the current one."""
         folder = self._root if version == PLAIN else self._versions[version]
         if not (self._has_plain_model() if version == PLAIN else folder.is_marked()):
@@ -76,10 +102,13 @@ class ModelStore:
             raise WrongCleaner(f"the model in {folder.path} needs the cleaner {needed}, not {self._cleaner}")
         return self._read(version, folder)
 
-    def _read(self, version: int, folder: Folder) -> PipelineModel:
+    def _read(self, version: int, folder: Folder) -> Model:
         if self._loaded is None or self._loaded[0] != version:
             log.info("loading the model in %s", folder.path)
-            self._loaded = (version, PipelineModel.read().session(self._spark).load(folder.path))
+            if (folder / _WEIGHTS).exists():
+                self._loaded = (version, WeightsModel(**json.loads((folder / _WEIGHTS).read_text())))
+            else:
+                self._loaded = (version, PipelineModel.read().session(self._spark).load(folder.path))
         return self._loaded[1]
 
     def _has_plain_model(self) -> bool:

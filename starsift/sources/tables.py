@@ -66,15 +66,26 @@ def replace_table(
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str | TableFormat, schema: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str | TableFormat,
+    schema: str,
+    files_per_batch: int | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Follow the files of a folder, or one file, as a stream: oldest first, and however late they come.
 
     A backlog is worked off in batches of about one task per core, unless ``files_per_batch`` is set.
+
+    With an ``archive``, a folder outside ``path`` on the same file system, the files of each finished
+    batch move there unchanged as the next one starts, under their full paths. The folder that is
+    listed for every batch then stays small. Only one stream may follow it, and no name may come twice.
     """
     table_format = TableFormat(file_format) if isinstance(file_format, str) else file_format
     reader = table_format.applied(spark.readStream.schema(schema))
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_NO_FILE_IS_TOO_OLD)
+    if archive is not None:
+        reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.frames import conform, empty_table
-from starsift.sources.folders import Folder
+from starsift.sources.folders import Folder, drafted
 from starsift.sources.tables import PARQUET, TableFormat, read_table, stream_files
 
 # Scoring is slow per byte, so an archive's files must be divisible among many tasks.
@@ -33,8 +33,8 @@ class Topic(ABC):
         """The messages that the topic holds now."""
 
     @abstractmethod
-    def stream(self) -> DataFrame:
-        """The topic as a stream, from its earliest message."""
+    def stream(self, archive: str | None = None) -> DataFrame:
+        """The topic as a stream, from its earliest message. Consumed files move to any ``archive``."""
 
     @abstractmethod
     def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
@@ -62,10 +62,10 @@ class FolderTopic(Topic):
             return empty_table(self.spark, f"{schemas.TOPIC}, message_partition string")
         return self._messages(self.spark.read.text(self.path, recursiveFileLookup=True))
 
-    def stream(self) -> DataFrame:
+    def stream(self, archive: str | None = None) -> DataFrame:
         Folder(self.spark, self.path).create()
         return self._messages(
-            stream_files(self.spark, self.path, "text", "value string", self.files_per_batch)
+            stream_files(self.spark, self.path, "text", "value string", self.files_per_batch, archive)
         )
 
     def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
@@ -75,8 +75,9 @@ class FolderTopic(Topic):
             return
         delivery = Folder(self.spark, self.path) / once_as
         if not delivery.is_marked():
-            writer.mode("overwrite").text(delivery.path)
-            delivery.mark()
+            with drafted(delivery) as draft:
+                writer.mode("overwrite").text(draft.folder.path)
+                draft.publish()
 
     @staticmethod
     def _messages(lines: DataFrame) -> DataFrame:
@@ -100,9 +101,9 @@ class ArchivedTopic(Topic):
     def read(self) -> DataFrame:
         return self._messages(read_table(self.spark, self.path, schemas.TOPIC, table_format=self.table_format))
 
-    def stream(self) -> DataFrame:
+    def stream(self, archive: str | None = None) -> DataFrame:
         return self._messages(
-            stream_files(self.spark, self.path, self.table_format, schemas.TOPIC, self.files_per_batch)
+            stream_files(self.spark, self.path, self.table_format, schemas.TOPIC, self.files_per_batch, archive)
         )
 
     def publish(self, messages: DataFrame, order: str | None = None, once_as: str | None = None) -> None:
@@ -131,7 +132,9 @@ class KafkaTopic(Topic):
     def read(self) -> DataFrame:
         return self.messages(self._load(self.spark.read))
 
-    def stream(self) -> DataFrame:
+    def stream(self, archive: str | None = None) -> DataFrame:
+        if archive is not None:
+            raise ValueError("a Kafka topic is kept small by its own retention, and takes no archive")
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return self.messages(self._load(reader))
 

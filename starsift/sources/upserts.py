@@ -1,8 +1,9 @@
-"""A table with one row per key, into which a merge writes no more than it brings.
+"""A plain table with one row per key, partitioned into bounded ranges of keys.
 
-A merge appends its own winners as a batch and touches no stored row, so its cost does not depend on
-the size of the table or on where its keys lie. Rows of one key are settled when batches are
-compacted, and on reading. Each table must have a single writer.
+The folder ``keys_from=K`` holds the keys from K up to the next folder's. A merge rewrites only the
+ranges that it brings keys for, and splits one that grows too large, so the ranges follow the keys
+however dense or scattered these are. Every row of a range carries the range's ``last_batch``, by which
+a repeated merge skips it. Reading needs neither a shuffle nor this library.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.frames import conform
-from starsift.operators.ordering import Folds, first_per_key
-from starsift.sources.batches import BatchTable
+from starsift.functions.numbers import constant_array
+from starsift.operators.ordering import Folds, first_per_key, number_rows
+from starsift.session import cached
+from starsift.sources.partitions import PartitionedTable
 from starsift.sources.tables import PARQUET, TableFormat
 
-MAX_LOOSE_CHANGES = 16
+MAX_RANGE_ROWS = 500_000
 
+_RANGE = "keys_from"
+_LOWEST_KEY = -(2**63)
 
-class KeyedTable:
-    """Of the rows that share a ``key``, the first in ascending ``order`` counts.
+
+def _range_of(key: Column, bounds: Sequence[int]) -> Column:
+    """The greatest bound that the key reaches, by binary search."""
+    bounds = sorted({_LOWEST_KEY, *bounds})
+    if len(bounds) == 1:
+        return F.lit(_LOWEST_KEY)
+    table = constant_array(bounds, "bigint")
+    strides = constant_array((2**n for n in reversed(range(len(bounds).bit_length()))), "int")
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(table, found + stride) <= key, found + stride).otherwise(found)
+
+    return F.get(table, F.aggregate(strides, F.lit(0), advance))
+
+
+class KeyedTable(PartitionedTable):
+    """Of the rows that share an integer ``key``, the first in ascending ``order`` is kept.
 
     The ``folded`` columns are taken over all of them, by an aggregate that can be applied in steps.
     """
@@ -33,47 +53,55 @@ class KeyedTable:
         order: Sequence[Column],
         folded: Folds | None = None,
         table_format: TableFormat = PARQUET,
-        max_loose_changes: int = MAX_LOOSE_CHANGES,
+        max_range_rows: int = MAX_RANGE_ROWS,
     ):
-        self._path, self._schema, self._max_loose_changes = path, schema, max_loose_changes
-        self._key, self._order, self._folded = key, order, folded or {}
-        self._changes = BatchTable(spark, path, schema, table_format)
+        super().__init__(spark, path, f"{schema}, last_batch bigint", _RANGE, key, table_format)
+        self._row_schema, self._max_range_rows = schema, max_range_rows
+        self._key, self._order, self._folded = key, order, folded
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on the key reach the files; a consolidated table needs no shuffle."""
-        rows, pieces = self._changes.read(), sum(self._changes.pieces())
-        return conform(self._settled(rows) if pieces > 1 else rows, self._schema)
+        return super().read().drop("last_batch")
+
+    def next_batch(self) -> int:
+        """The number for a batch that has not been merged yet."""
+        self._prepare()
+        return super().read().agg(F.coalesce(F.max("last_batch") + 1, F.lit(0))).first()[0]
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new table with rows whose keys are already unique."""
-        if self.next_change():
-            raise FileExistsError(f"{self._path} has rows already")
-        self._changes.append(rows, 0)
-
-    def next_change(self) -> int:
-        """The number for a change that has not been merged yet."""
-        last = self._changes.last_batch()
-        return 0 if last is None else last + 1
-
-    def merge(self, rows: DataFrame, change: int) -> None:
-        """Merge the rows as change number ``change``, unless the table already has it.
-
-        Rows without a key are left out.
-        """
-        if change < self.next_change():
-            return
-        # Exploding the key drops the nulls. A filter would be pushed down, and compute a dear key twice.
-        keyed = conform(rows, self._schema).withColumn(self._key, F.explode(F.array_compact(F.array(self._key))))
-        self._changes.append(first_per_key(keyed, [self._key], self._order, self._folded), change)
-        if self._changes.pieces()[1] >= self._max_loose_changes:
-            # What the previous compaction superseded has stayed until now, so readers could finish with it.
-            self._changes.remove_own_superseded()
-            self._changes.compact(self._settled)
-
-    def consolidate(self) -> None:
-        """Rewrite the table as one segment with a row per key, for reading it many times."""
-        if sum(self._changes.pieces()) > 1:
-            self._changes.rewrite(self._settled)
-
-    def _settled(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, [self._key], self._order, {**self._folded, "batch_no": F.max})
+        if self.next_batch():
+            raise FileExistsError(f"{self.folder.path} has rows already")
+        keyed = rows.where(F.col(self._key).isNotNull()).withColumn(_RANGE, F.lit(_LOWEST_KEY))
+        with cached(keyed.select(_RANGE, self._key)) as keys:
+            self._store(keyed, keys, {_LOWEST_KEY: keys.count()}, 0)
+
+    def merge(self, rows: DataFrame, batch_no: int) -> None:
+        """Merge a batch into the ranges that do not have it yet. Rows without a key are left out."""
+        present, key = self._settled_partitions(), F.col(self._key)
+        with cached(conform(rows, self._row_schema)) as batch:
+            brought = batch.where(key.isNotNull()).withColumn(_RANGE, _range_of(key, present))
+            sizes = dict(brought.groupBy(_RANGE).count().collect())
+            touched = self._read([bound for bound in present if bound in sizes])
+            for bound, size, last_batch in touched.groupBy(_RANGE).agg(F.count("*"), F.max("last_batch")).collect():
+                sizes[bound] += size
+                if last_batch >= batch_no:
+                    del sizes[bound]
+            if sizes:
+                both = touched.drop("last_batch").unionByName(brought).where(F.col(_RANGE).isin(*sizes))
+                self._store(first_per_key(both, [self._key], self._order, self._folded), both, sizes, batch_no)
+
+    def _store(self, rows: DataFrame, keys: DataFrame, sizes: dict[int, int], batch_no: int) -> None:
+        """Write the ``rows`` of some ranges, given at most how many each has, as one sorted file per range."""
+        large = [bound for bound, size in sizes.items() if size > self._max_range_rows]
+        bounds = [*sizes, *(self._splits(keys.where(F.col(_RANGE).isin(large))) if large else ())]
+        ranged = rows.withColumns({_RANGE: _range_of(F.col(self._key), bounds), "last_batch": F.lit(batch_no)})
+        self._replace(ranged.repartition(len(bounds), _RANGE).sortWithinPartitions(_RANGE, self._key))
+
+    def _splits(self, keys: DataFrame) -> list[int]:
+        """The keys at which overfull ranges are cut into equal parts that have room to grow."""
+        numbered = number_rows(keys.select(_RANGE, F.col(self._key).alias("key")).distinct(), [F.col("key")])
+        places = []
+        for _, first, size in numbered.groupBy(_RANGE).agg(F.min("seq_no"), F.count("*")).collect():
+            parts = 2 * size // self._max_range_rows if size > self._max_range_rows else 1
+            places += [first + size * part // parts for part in range(1, parts)]
+        return [key for (key,) in numbered.where(F.col("seq_no").isin(places)).select("key").collect()]

@@ -21,7 +21,7 @@ from starsift.operators.evaluation import log_loss
 from starsift.operators.features import vector_entries
 from starsift.operators.messages import decode_messages
 from starsift.session import cached
-from starsift.sources.batches import BatchTable
+from starsift.sources.batches import BatchLog
 from starsift.sources.models import ModelStore
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.sinks import RunningResult
@@ -53,12 +53,14 @@ class IncrementalLearner:
     ):
         self._spark, self._path, self._damping, self._clean = spark, path, damping, cleaning(cleaner)
         self._weights = RunningResult(spark, f"{path}/weights", _WEIGHTS)
-        self.predictions = BatchTable(spark, f"{path}/predictions", _PREDICTIONS)
+        self.predictions = BatchLog(spark, f"{path}/predictions", _PREDICTIONS)
         models = ModelStore(spark, model_path, cleaner)
         if resumed := self._weights.read().first():
             self._base_version, self._base = resumed.base_version, models.load_version(resumed.base_version)
         else:
             self._base_version, self._base = models.load()
+        if not isinstance(self._base, PipelineModel):
+            raise TypeError("learning goes on from a fitted model, not from exported weights")
 
     def start(self, messages: DataFrame, interval: str | None = EVERY_FIVE_SECONDS) -> StreamingQuery:
         """Follow a stream of topic messages."""

@@ -1,17 +1,19 @@
 """Scoring review messages."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from starsift.functions.text import Cleaner
 from starsift.model.classifier import score_text
 from starsift.operators.messages import decode_messages
 from starsift.operators.records import stream_records
+from starsift.sources.models import Model
 
 
-def score_messages(model: PipelineModel, messages: DataFrame, cleaner: Cleaner | None = None) -> DataFrame:
+def score_messages(
+    model: Model, messages: DataFrame, cleaner: Cleaner | None = None, already_cleaned: bool = False
+) -> DataFrame:
     """One prediction record per topic message, for a stream or a table, without a shuffle.
 
     An unreadable message is scored as an empty text and stored under sequence number 0.
     """
-    return stream_records(score_text(model, decode_messages(messages), "message_text", cleaner))
+    return stream_records(score_text(model, decode_messages(messages), "message_text", cleaner, already_cleaned))

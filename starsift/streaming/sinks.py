@@ -1,18 +1,12 @@
 """Outputs that a stream can write a second time without changing them."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.frames import conform
-from starsift.operators.messages import encode_feed
 from starsift.sources.folders import Folder, Numbered, OwnFolders
 from starsift.sources.tables import read_folders
-from starsift.sources.topics import Topic
-from starsift.streaming.runner import stream_id
-
-log = logging.getLogger(__name__)
 
 # Superseded results stay for this many batches, so that a reader can finish with them.
 _GRACE_BATCHES = 60
@@ -27,17 +21,6 @@ def _write_once(rows: DataFrame, folder: Folder) -> bool:
     return True
 
 
-def relay(predictions: DataFrame, feed: Topic, batch_no: int) -> bool:
-    """Send a stored batch to the feed and say whether that worked. A failure is only logged."""
-    delivery = f"{stream_id(predictions.sparkSession)}-{batch_no:012d}"
-    try:
-        feed.publish(encode_feed(predictions), once_as=delivery)
-    except Exception:
-        log.exception("batch %d is stored, but the feed did not take it", batch_no)
-        return False
-    return True
-
-
 class RunningResult:
     """A result that a stream keeps current and that other processes can read at any time.
 

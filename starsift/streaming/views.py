@@ -18,10 +18,12 @@ from starsift.functions.labels import sent_class
 from starsift.functions.numbers import parse_long, total
 from starsift.functions.text import or_empty
 from starsift.operators.messages import decode_messages
-from starsift.operators.ordering import highest_first, nulls_last, running_totals
+from starsift.operators.ordering import running_totals
 from starsift.operators.reports import LATEST_COLUMNS, SERIES_LENGTH, counters, latest_predictions, sentiment_counters
 from starsift.session import cached
-from starsift.sources.batches import BatchTable
+from starsift.sources.batches import BatchLog
+from starsift.sources.predictions import current_predictions_table
+from starsift.sources.tables import PARQUET, TableFormat
 from starsift.sources.upserts import KeyedTable
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch, for_each_result
 from starsift.streaming.sinks import RunningResult
@@ -199,7 +201,7 @@ class MessageAudit(View):
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.quarantine = BatchTable(spark, f"{path}/quarantine", schemas.TOPIC)
+        self.quarantine = BatchLog(spark, f"{path}/quarantine", schemas.TOPIC)
         self._by_window = _folded_by("window_start", F.sum)
         super().__init__(path, RunningResult(spark, f"{path}/windows", self._SCHEMA, self._by_window))
 
@@ -261,15 +263,8 @@ class CurrentPredictions(View):
     Every batch is merged into a table keyed by ``seq_no``, so replays update its rows.
     """
 
-    _SCHEMA = (
-        "seq_no bigint, stored_at timestamp, short_text string, score string, "
-        "predicted_sentiment string, sentiment_value int, n_versions bigint"
-    )
-
-    def __init__(self, spark: SparkSession, path: str):
-        ties = nulls_last("sentiment_value", "predicted_sentiment", "short_text", "score")
-        order = [highest_first(F.unix_micros("stored_at")), *ties]
-        super().__init__(path, KeyedTable(spark, path, self._SCHEMA, "seq_no", order, {"n_versions": F.sum}))
+    def __init__(self, spark: SparkSession, path: str, table_format: TableFormat = PARQUET):
+        super().__init__(path, current_predictions_table(spark, path, table_format))
 
     def _follow(self, stream: DataFrame, interval: str | None) -> StreamingQuery:
         return for_each_batch(stream.withColumn("n_versions", F.lit(1)), self._store.merge, self.path, interval)

@@ -3,12 +3,13 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,6 +121,14 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(path): (folder / path).stat().st_mtime_ns for path in visible}
 
 
+def read_from_outside(spark: SparkSession, table: str | Path, columns: Sequence[str]) -> list[tuple]:
+    """The rows of a Parquet folder, on which Spark's plain reader, Arrow and DuckDB must agree."""
+    rows = tuples(spark.read.parquet(str(table)).select(*columns))
+    assert tuples(pq.read_table(table, columns=list(columns), coerce_int96_timestamp_unit="us")) == rows
+    assert tuples(duckdb.sql(f"FROM '{table}/**/*.parquet'").to_arrow_table().select(columns)) == rows
+    return rows
+
+
 def forget_last_batch(output: str | Path) -> None:
     """Leave a stream's progress as if it had stopped just before recording its last batch as done."""
     commits = Path(output) / "_checkpoint" / "commits"

@@ -4,7 +4,7 @@ import pytest
 
 from starsift import cli
 from starsift.sources.review_csv import HEADER, write_review_csv
-from tests.helpers import records, reviews_of, tuples
+from tests.helpers import data_files, records, reviews_of, tuples
 
 
 @pytest.fixture
@@ -19,17 +19,18 @@ def export(spark, tmp_path):
 
 
 def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path, capsys):
-    run("train --csv @export --model @model --results @results --buckets 64")
-    run("evaluation-page --results @results")
+    run("train --csv @export --store @model --buckets 64")
+    run("evaluation-page --store @model")
     assert "100.00%" in capsys.readouterr().out
 
-    held_out = spark.read.parquet(f"{tmp_path}/results/test_set.parquet").count()
-    run("publish --holdout @results/test_set.parquet --topic @topic")
+    held_out = spark.read.parquet(f"{tmp_path}/model/version=1/test_set.parquet").count()
+    run("publish --store @model --topic @topic")
     run("score --topic @topic --model @model --table @predictions --feed @feed --drain")
-    run("publish --holdout @results/test_set.parquet --topic @topic --skip-stored @predictions")
+    run("publish --store @model --topic @topic --skip-stored @predictions")
     run("score --topic @topic --model @model --table @predictions --feed @feed --drain")
     run("compact --table @predictions")
-    assert "batch_no=0" in capsys.readouterr().out
+    assert len(data_files(tmp_path / "predictions")) == 1
+    run("catch-up --table @predictions --feed @feed")
     run("backfill --table @predictions --model @model")
     run("live-page --table @predictions --out @page")
     assert spark.read.parquet(f"{tmp_path}/page").where("name = 'total'").first().amount == held_out
@@ -39,7 +40,7 @@ def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path,
     run("live-page --views @counters @latest --out @quick_page")
     assert tuples(spark.read.parquet(f"{tmp_path}/quick_page")) == tuples(spark.read.parquet(f"{tmp_path}/page"))
 
-    run("view products --path @products --follow @predictions --holdout @results/test_set.parquet --drain")
+    run("view products --path @products --follow @predictions --store @model --drain")
     run("view products --path @products --out @by_product")
     assert sum(row["total"] for row in records(spark.read.parquet(f"{tmp_path}/by_product"))) == held_out
 
@@ -47,6 +48,12 @@ def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path,
     run("promote --model @model --path @learner")
     assert (tmp_path / "model" / "version=2" / "_SUCCESS").exists()
 
+    run("roll-back --store @model")
+    assert "serving version 1" in capsys.readouterr().out
+    run("export-weights --model @model --to @weights")
+    run("import-weights --tables @weights --model @model --buckets 64")
+    assert (tmp_path / "model" / "version=3" / "weights.json").exists()
+
     run("score-table --csv @export --model @model --out @scored")
     scored = spark.read.parquet(f"{tmp_path}/scored").select("score", "predicted_sentiment").distinct()
     assert tuples(scored) == [("1", "negatif"), ("5", "positif")]
@@ -60,11 +67,11 @@ def test_loading_and_merging_a_delivery(spark, run, export, tmp_path):
     run("merge --delivery @delivery --table @reviews --quarantine @quarantine --out @counts")
     assert tuples(spark.read.parquet(f"{tmp_path}/counts")) == [("inserted", 1), ("kept", 199), ("updated", 1)]
 
-    own = "--model @model --results @results --buckets 64 --format json --cleaner starsift.plans.scoring:word_pairs"
+    own = "--store @model --buckets 64 --format json --cleaner starsift.plans.scoring:word_pairs"
     run(f"train --reviews @reviews {own}")
     run(f"retrain --table @reviews --delivery @delivery {own} --out @verdict")
     assert tuples(spark.read.parquet(f"{tmp_path}/verdict").select("corpus_size")) == [(201,), (201,)]
-    run("copy-results --results @results --from-format json --to @moved --format orc --out @check")
+    run("copy-results --store @model --from-format json --to @moved --format orc --out @check")
     assert tuples(spark.read.parquet(f"{tmp_path}/check").select("n_lost").distinct()) == [(0,)]
 
     run("deploy --reviews @reviews --root @site --buckets 64")
@@ -73,7 +80,7 @@ def test_loading_and_merging_a_delivery(spark, run, export, tmp_path):
 
 def test_publishing_without_a_holdout_fails(run):
     with pytest.raises(SystemExit, match="no rows"):
-        run("publish --holdout @later --topic @topic")
+        run("publish --store @later --topic @topic")
 
 
 def test_a_plan_is_run_by_name(run, data_dir, capsys):

@@ -66,8 +66,8 @@ def test_a_replay_lists_the_messages_in_ascending_order(spark, tmp_path):
 def _holdout(spark, tmp_path, count):
     rows = [(n, f"text {n}", float(n % 3), "P", "1") for n in range(count)]
     random.Random(1).shuffle(rows)
-    frame(spark, rows, schemas.TEST_SET).write.parquet(f"{tmp_path}/test_set")
-    return f"{tmp_path}/test_set"
+    frame(spark, rows, schemas.TEST_SET).write.parquet(table_path(str(tmp_path), "test_set"))
+    return str(tmp_path)
 
 
 def test_messages_ascend_within_each_file_of_the_topic(spark, tmp_path):
@@ -109,7 +109,7 @@ def test_a_kafka_message_is_placed_by_its_partition_and_offset(spark):
 
 
 def test_nothing_is_published_without_a_holdout(spark, empty_dir, tmp_path):
-    for holdout in (f"{tmp_path}/not_written", table_path(empty_dir, "test_set")):
+    for holdout in (f"{tmp_path}/not_written", empty_dir):
         assert not publish.publish_holdout(spark, holdout, f"{tmp_path}/topic")
     assert not (tmp_path / "topic").exists()
 

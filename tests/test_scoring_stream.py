@@ -1,21 +1,25 @@
 import logging
 import os
+import shutil
 import threading
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starsift import schemas
 from starsift.functions.labels import CLASS_NAMES
-from starsift.jobs import pages, rehearsals
-from starsift.jobs.score import backfill, compact_predictions, predictions_table, start_feed, start_scoring
+from starsift.jobs import pages
+from starsift.jobs.rehearsals import streams as rehearsals
+from starsift.jobs.score import backfill, compact_predictions, start_feed, start_scoring
 from starsift.model.classifier import fit_model, score_text, train_on_reviews
 from starsift.operators.corpus import build_corpus, complete_reviews
 from starsift.operators.messages import FEED_COLUMNS, decode_feed, decode_messages
 from starsift.plans import scoring as plans
-from starsift.sources.folders import Folder
+from starsift.sources.batches import BatchLog
 from starsift.sources.models import ModelStore
+from starsift.sources.predictions import predictions_table
 from starsift.sources.tables import open_table, stream_files, table_path
 from starsift.sources.topics import ArchivedTopic, FolderTopic
 from starsift.streaming.runner import DRAIN
@@ -23,6 +27,7 @@ from starsift.streaming.scoring import score_messages
 from starsift.streaming.views import Counters
 from tests import awkward
 from tests.helpers import data_files, forget_last_batch, frame, majority, records, reviews_of, tuples
+from tests.stops import stopped
 
 COLUMNS = ("message_offset", "seq_no", "short_text", "score", "predicted_sentiment", "sentiment_value")
 
@@ -54,7 +59,7 @@ def test_the_stream_stores_relays_and_reports_what_a_batch_run_gives(spark, topi
 
     assert tuples(stored.select(*COLUMNS)) == tuples(score_messages(model, topic.read()).select(*COLUMNS))
     assert tuples(decode_feed(feed.read())) == tuples(stored.select(*FEED_COLUMNS.values()))
-    assert [(report.batch_no, report.sent_to_feed) for report in reports] == [(0, True), (1, True), (2, True)]
+    assert [(report.batch_no, report.model_version) for report in reports] == [(0, 1), (1, 1), (2, 1)]
     assert sum(report.n_rows for report in reports) == len(awkward.TABLES["review_messages"])
     assert sum(report.n_unreadable for report in reports) == len(awkward.UNREADABLE)
 
@@ -76,13 +81,33 @@ def test_a_repeated_batch_and_an_idle_restart_touch_no_file(spark, topic, model_
     assert data_files(tmp_path) == before
 
 
-def test_a_half_written_batch_is_written_again(spark, topic, model_path, tmp_path):
-    expected = tuples(_drain(spark, topic, model_path, tmp_path).select(*COLUMNS))
-    forget_last_batch(tmp_path / "table")
-    last = tmp_path / "table" / "batch_no=2"
-    (last / "_SUCCESS").unlink()
-    (last / "part-left-over.parquet").write_bytes(next(last.glob("*.parquet")).read_bytes())
+def test_a_half_written_batch_is_written_again(spark, topic, model, model_path, tmp_path, monkeypatch):
+    def stop_before_logging(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(BatchLog, "append", stop_before_logging)
+        _drain(spark, topic, model_path, tmp_path)
+    assert not data_files(tmp_path / "table")
+    journal = tmp_path / "table.journal"
+    shutil.copytree(journal / "arriving/batch=0", journal / "log/batch_no=0", ignore=shutil.ignore_patterns("_*"))
+
+    expected = tuples(score_messages(model, topic.read()).select(*COLUMNS))
     assert tuples(_drain(spark, topic, model_path, tmp_path).select(*COLUMNS)) == expected
+    assert tuples(predictions_table(spark, f"{tmp_path}/table").log.read().select(*COLUMNS)) == expected
+
+
+def test_a_batch_is_counted_while_it_is_written(spark, topic, model_path, tmp_path):
+    def run() -> tuple[list, int]:
+        reports = []
+        query = start_scoring(spark, topic, model_path, f"{tmp_path}/table", interval=DRAIN, on_batch=reports.append)
+        query.awaitTermination()
+        return reports, len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+
+    reports, jobs = run()
+    assert jobs == 2 * len(reports), "one write for the table and one for its log"
+    forget_last_batch(tmp_path / "table")
+    assert run() == (reports[-1:], 0)
 
 
 def test_a_broken_feed_is_logged_and_stops_nothing(spark, awkward_dir, tmp_path, caplog):
@@ -91,11 +116,29 @@ def test_a_broken_feed_is_logged_and_stops_nothing(spark, awkward_dir, tmp_path,
     predictions = stream_files(spark, source, "parquet", schemas.STREAMING_PREDICTIONS, files_per_batch=1)
     with caplog.at_level(logging.ERROR, "starsift"):
         start_feed(predictions, f"{tmp_path}/table", f"{tmp_path}/feed", DRAIN).awaitTermination()
-    assert caplog.text.count("the feed did not take it") == 3
-    stored = spark.read.parquet(f"{tmp_path}/table").drop("batch_no")
+    assert caplog.text.count("the feed did not take it") == 1
+    stored = spark.read.parquet(f"{tmp_path}/table").select(*predictions.columns)
     assert tuples(stored) == tuples(open_table(spark, awkward_dir, "streaming_predictions"))
 
 
+def test_the_scoring_jobs_feed_gets_what_it_missed(spark, topic, model_path, tmp_path):
+    (tmp_path / "feed").write_text("a file stands where the feed's folder should be")
+    feed = FolderTopic(spark, f"{tmp_path}/feed")
+    _drain(spark, topic, model_path, tmp_path, feed=feed)
+    (tmp_path / "feed").unlink()
+    stored = _drain(spark, topic, model_path, tmp_path, feed=feed)
+    assert tuples(decode_feed(feed.read())) == tuples(stored.select(*FEED_COLUMNS.values()))
+
+
+def test_a_new_table_refuses_the_journal_of_a_removed_one(spark, model_path, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    _send(spark, topic, "tea")
+    _drain(spark, topic, model_path, tmp_path)
+    shutil.rmtree(tmp_path / "table")
+    with pytest.raises(StreamingQueryException, match="another table"):
+        _drain(spark, topic, model_path, tmp_path)
+
+
 def test_a_new_table_may_share_the_feed_of_an_earlier_one(spark, model_path, tmp_path):
     topic, feed = FolderTopic(spark, f"{tmp_path}/topic"), FolderTopic(spark, f"{tmp_path}/feed")
     _send(spark, topic, "tea")
@@ -111,7 +154,7 @@ def test_empty_batches_are_skipped(spark, empty_dir, model_path, tmp_path):
 
 
 def test_a_table_without_its_progress_is_not_taken_over(spark, topic, model_path, tmp_path):
-    (tmp_path / "table" / "batch_no=0").mkdir(parents=True)
+    (tmp_path / "table" / "generation=0").mkdir(parents=True)
     with pytest.raises(FileExistsError):
         _drain(spark, topic, model_path, tmp_path)
 
@@ -127,8 +170,7 @@ def test_a_running_stream_waits_for_its_model_and_feeds_pages_and_views(spark, m
             _send(spark, topic, "great", "awful")
             query.processAllAvailable()
             assert pages.build_live_page(spark, table).where("name = 'total'").first().amount == sent
-            stored = stream_files(spark, table, "parquet", schemas.STREAMING_PREDICTIONS)
-            counters.start(stored, DRAIN).awaitTermination()
+            counters.start(predictions_table(spark, table).stream(), DRAIN).awaitTermination()
             assert counters.read().first().total == sent
     finally:
         query.stop()
@@ -150,7 +192,8 @@ def test_each_message_is_scored_by_the_version_that_it_names(spark, topic, model
         assert set(tuples(stored.where(F.col("model_version") == version).select(*COLUMNS))) < scored
 
 
-def test_a_backfill_survives_a_stop_and_the_stream_goes_on(spark, model, contrary_model, tmp_path, monkeypatch):
+@pytest.mark.parametrize("moment", ["half written", "partition dropped"])
+def test_a_backfill_survives_a_stop_and_the_stream_goes_on(spark, model, contrary_model, tmp_path, moment):
     topic, models = FolderTopic(spark, f"{tmp_path}/topic"), ModelStore(spark, f"{tmp_path}/model")
     models.save(contrary_model)
     for texts in (["awful stale waste"] * 2, ["great delicious love"]):
@@ -158,13 +201,7 @@ def test_a_backfill_survives_a_stop_and_the_stream_goes_on(spark, model, contrar
         _drain(spark, topic, f"{tmp_path}/model", tmp_path)
     models.save(model)
 
-    def stop_halfway(self):
-        for path in [tmp_path / self.path / "_SUCCESS", next((tmp_path / self.path).glob("*.parquet"))]:
-            path.unlink()
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Folder, "mark", stop_halfway)
+    with stopped(moment):
         backfill(spark, f"{tmp_path}/table", f"{tmp_path}/model")
     _send(spark, topic, "awful stale waste")
     _drain(spark, topic, f"{tmp_path}/model", tmp_path)

@@ -6,7 +6,7 @@ import pytest
 
 from starsift import schemas
 from starsift.jobs import ingest, train
-from starsift.jobs.export import RESULT_TABLES, ResultStore
+from starsift.jobs.export import RESULT_TABLES, released_results
 from starsift.jobs.score import score_reviews, start_scoring
 from starsift.model.classifier import ModelSettings
 from starsift.operators.messages import decode_messages
@@ -37,8 +37,8 @@ def test_word_pairs():
 
 def test_a_model_is_served_only_with_its_own_cleaner(spark, tmp_path):
     reviews = reviews_of(spark, [("1", "not good"), ("5", "good, not")] * 60)
-    train.fit_and_serve(reviews, f"{tmp_path}/model", f"{tmp_path}/results", SMALL, cleaner=scoring.word_pairs)
-    exported = ResultStore(spark, f"{tmp_path}/results").read("test_set").select("clean_text").distinct()
+    train.fit_and_serve(reviews, f"{tmp_path}/model", SMALL, cleaner=scoring.word_pairs)
+    exported = released_results(spark, f"{tmp_path}/model").read("test_set").select("clean_text").distinct()
     assert tuples(exported) == [("good_not",), ("not_good",)]
     scored = score_reviews(reviews, f"{tmp_path}/model", scoring.word_pairs).select("score", "predicted_sentiment")
     assert tuples(scored.distinct()) == [("1", "negatif"), ("5", "positif")]
@@ -89,18 +89,18 @@ def test_an_adopted_model_scores_as_it_did_before_saving(spark, data_dir):
 
 
 def test_only_a_better_candidate_is_promoted(spark, tmp_path):
-    table, model_path, results = f"{tmp_path}/reviews", f"{tmp_path}/model", f"{tmp_path}/results"
+    table, store = f"{tmp_path}/reviews", f"{tmp_path}/store"
     reviews = reviews_of(spark, [("5", "tasty"), ("5", "fresh"), ("3", "fine")] * 50)
     ingest.load_reviews(reviews, table)
-    train.fit_and_serve(reviews, model_path, results, SMALL)
+    train.fit_and_serve(reviews, store, SMALL)
 
     def retrain(stars: str, text: str, first_id: int) -> tuple:
         lines = [(n, "later.csv", f"{n},P,U,N,0,0,{stars},1,S,{text}") for n in range(first_id, first_id + 100)]
         rows = records(
-            train.retrain_and_promote(table, frame(spark, lines, schemas.REVIEW_LINES), model_path, results, SMALL)
+            train.retrain_and_promote(table, frame(spark, lines, schemas.REVIEW_LINES), store, SMALL)
         )
-        stored = [tuples(ResultStore(spark, results).read(name)) for name in RESULT_TABLES]
-        return {row["model_role"]: row for row in rows}, ModelStore(spark, model_path).current_version(), stored
+        stored = [tuples(released_results(spark, store).read(name)) for name in RESULT_TABLES]
+        return {row["model_role"]: row for row in rows}, ModelStore(spark, store).current_version(), stored
 
     won, version, stored = retrain("1", "mouldy", 1000)
     assert (won["incumbent"]["corpus_size"], won["candidate"]["corpus_size"], version) == (150, 250, 2)
@@ -109,7 +109,7 @@ def test_only_a_better_candidate_is_promoted(spark, tmp_path):
 
     tied, *afterwards = retrain("5", "tasty", 2000)
     assert tied["incumbent"]["serving"] and not tied["candidate"]["serving"] and afterwards == [2, stored]
-    assert train.promotions_table(spark, results).read().count() == 4
+    assert train.promotions_table(spark, store).read().count() == 4
 
 
 def test_retraining_on_the_sample_judges_both_models_alike(spark, data_dir):

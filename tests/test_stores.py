@@ -1,62 +1,126 @@
 """Compacting the predictions table, and keeping the result tables in other formats."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift import schemas
+from starsift.frames import empty_table
 from starsift.jobs import pages, stores
 from starsift.jobs.deploy import deploy
 from starsift.jobs.export import ResultStore
 from starsift.jobs.score import compact_predictions
 from starsift.plans import exports, scoring
-from starsift.sources.batches import BatchTable
+from starsift.sources import batches
 from starsift.sources.folders import Folder
+from starsift.sources.predictions import predictions_table
 from starsift.sources.tables import TableFormat, open_table, table_path
 from starsift.sources.topics import open_topic
 from tests import awkward
-from tests.helpers import data_files, frame, records, reviews_of, tuples
+from tests.helpers import data_files, frame, read_from_outside, records, reviews_of, tuples
+from tests.stops import STOPS, stopped
 
 PREDICTIONS = awkward.TABLES["streaming_predictions"]
 COPIES = Counter(tuples(awkward.arrow_table(PREDICTIONS, schemas.STREAMING_PREDICTIONS)))
 
 
-def _append(spark, path, batches):
-    table = BatchTable(spark, str(path), schemas.STREAMING_PREDICTIONS)
-    for batch_no in batches:
-        table.append(frame(spark, PREDICTIONS[batch_no::6], schemas.STREAMING_PREDICTIONS), batch_no)
+@pytest.fixture
+def path(tmp_path):
+    return table_path(str(tmp_path), "streaming_predictions")
+
+
+def _append(spark, path, numbers):
+    table, no_rows = predictions_table(spark, path), empty_table(spark, schemas.SCORED_MESSAGES)
+    for batch_no in numbers:
+        rows = frame(spark, PREDICTIONS[batch_no::6], schemas.STREAMING_PREDICTIONS).coalesce(2)
+        table.append(rows.unionByName(no_rows, allowMissingColumns=True), batch_no)
     return table
 
 
-def test_a_compaction_changes_the_files_but_not_the_rows_or_the_page(spark, tmp_path):
-    table = _append(spark, tmp_path, range(4))
-    (tmp_path / "batch_no=4").mkdir()
-    (tmp_path / "batch_no=4" / "part-0.parquet").write_text("still being written")
-    before = tuples(table.read()), tuples(pages.build_live_page(spark, str(tmp_path)))
+def _copies(spark, path) -> Counter:
+    return Counter(read_from_outside(spark, path, empty_table(spark, schemas.STREAMING_PREDICTIONS).columns))
 
-    assert compact_predictions(spark, str(tmp_path))
-    assert (tuples(table.read()), tuples(pages.build_live_page(spark, str(tmp_path)))) == before
-    assert len(table.read().inputFiles()) == 1 and len(table.superseded()) == 4
-    files = set(tmp_path.rglob("*"))
-    assert not compact_predictions(spark, str(tmp_path)) and set(tmp_path.rglob("*")) == files
 
-    _append(spark, tmp_path, range(6))
-    assert Counter(tuples(table.read().drop("batch_no"))) == COPIES
+def test_a_compaction_changes_the_files_but_not_the_rows_or_the_page(spark, path, tmp_path):
+    table = _append(spark, path, range(4))
+    unfinished = table.journal / "arriving/batch=4/part-0.parquet"
+    unfinished.write_text("still being written")
+    before = tuples(table.read()), tuples(pages.build_live_page(spark, path))
 
+    assert compact_predictions(spark, path)
+    assert (tuples(table.read()), tuples(pages.build_live_page(spark, path))) == before
+    assert len(data_files(path)) == 1 and unfinished.exists()
+    files = set(tmp_path.rglob("*"))
+    assert not compact_predictions(spark, path) and set(tmp_path.rglob("*")) == files
 
-def test_a_stop_in_mid_compaction_loses_and_doubles_no_row(spark, tmp_path, monkeypatch):
-    table = _append(spark, tmp_path, range(6))
+    _append(spark, path, range(6))
+    assert _copies(spark, path) == COPIES
 
-    def stop(self):
-        (tmp_path / self.path / "_SUCCESS").unlink()
-        raise InterruptedError
 
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Folder, "mark", stop)
-        table.compact()
-    for _ in range(2):
-        assert Counter(tuples(table.read().drop("batch_no"))) == COPIES
+@pytest.mark.parametrize("moment", STOPS)
+def test_a_stop_in_mid_compaction_loses_and_doubles_no_row(spark, path, moment):
+    table = _append(spark, path, range(4))
+    with stopped(moment):
         table.compact()
+    _append(spark, path, range(3, 6)).compact()
+    assert _copies(spark, path) == COPIES and len(data_files(path)) == 2
+
+
+@pytest.mark.parametrize("stream_stops", [False, True], ids=["race", "stop"])
+def test_a_compaction_between_two_files_of_a_batch_loses_and_doubles_no_row(spark, path, monkeypatch, stream_stops):
+    _append(spark, path, range(5))
+    rename = Folder.rename
+
+    def compact_after_the_first_file(self, target, missing_ok=False):
+        rename(self, target, missing_ok)
+        if "generation=" in target.path:
+            monkeypatch.undo()
+            assert compact_predictions(spark, path)
+            if stream_stops:
+                raise InterruptedError
+
+    monkeypatch.setattr(Folder, "rename", compact_after_the_first_file)
+    if stream_stops:
+        with pytest.raises(InterruptedError):
+            _append(spark, path, [5])
+    _append(spark, path, [5])
+    assert _copies(spark, path) == COPIES
+
+
+def test_appends_and_compactions_may_run_at_the_same_time(spark, path):
+    with ThreadPoolExecutor(1) as pool:
+        appending = pool.submit(_append, spark, path, range(6))
+        while not appending.done():
+            compact_predictions(spark, path)
+        appending.result()
+    assert _copies(spark, path) == COPIES
+
+
+def test_a_generation_is_bounded_without_any_compaction(spark, path, monkeypatch):
+    monkeypatch.setattr(batches, "GENERATION_FILES", 4)
+    _append(spark, path, range(5))
+    assert sorted(Counter(name.partition("/")[0] for name in data_files(path)).values()) == [2, 4, 4]
+
+
+def test_a_move_brings_the_current_rows_and_later_only_what_changed(spark, path, tmp_path):
+    source, target = ResultStore(spark, str(tmp_path)), ResultStore(spark, f"{tmp_path}/moved", TableFormat("json"))
+
+    def move() -> dict[str, int]:
+        stores.copy_results(source, target)
+        copy = predictions_table(spark, target.path(stores.STREAMED), target.table_format)
+        assert tuples(copy.read()) == tuples(predictions_table(spark, path).read())
+        return data_files(copy.folder.path)
+
+    table = _append(spark, path, range(2))
+    move()
+    table.rewrite(lambda rows: rows.withColumn("predicted_sentiment", F.lit("backfilled")))
+    table.compact()
+    before = move()
+    _append(spark, path, [2])
+    assert before.items() < move().items()
+    assert tuples(stores.reconcile_stores(source, target).select("n_lost").distinct()) == [(0,)]
 
 
 def test_a_follower_gets_every_row_once_through_two_compactions(spark, awkward_dir, empty_dir):
@@ -107,7 +171,7 @@ def test_a_whole_deployment_runs_on_another_format(spark, tmp_path):
     )
     rows = records(deployment.compare())
     assert rows and all(row["predicted_sentiment"] == row["offline_label"] for row in rows)
-    assert not [name for name in data_files(tmp_path) if name.endswith(".parquet") and not name.startswith("model/")]
+    assert not [name for name in data_files(tmp_path) if name.endswith(".parquet") and "/stages/" not in name]
 
 
 def test_a_topic_archive_takes_a_format_and_options(spark, awkward_dir, tmp_path):

@@ -1,12 +1,20 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.sources.folders import Folder
 from starsift.sources.upserts import KeyedTable
 from tests import awkward
-from tests.helpers import data_files, frame, plan_of, tuples
+from tests.helpers import data_files, frame, plan_of, read_from_outside, tuples
+from tests.stops import STOPS, stopped
 
 SCHEMA = "key bigint, rank int, seen bigint"
+COLUMNS = ("key", "rank", "seen")
+
+
+@pytest.fixture
+def path(tmp_path):
+    return tmp_path / "table"
 
 
 def _table(spark, path, **options):
@@ -17,92 +25,97 @@ def _rows(spark, *keys, rank=5):
     return frame(spark, [(key, rank, 1) for key in keys], SCHEMA)
 
 
-def test_a_merge_updates_and_inserts_without_touching_a_stored_file(spark, tmp_path):
-    table = _table(spark, tmp_path)
+def test_a_merge_updates_and_inserts_and_any_reader_finds_one_row_per_key(spark, path):
+    table = _table(spark, path)
     table.merge(_rows(spark, 1, 11, 13, 21), 0)
-    before = data_files(tmp_path)
     table.merge(_rows(spark, 11, 11, 12, None, rank=2), 1)
-    assert tuples(table.read()) == [(1, 5, 1), (11, 2, 3), (12, 2, 1), (13, 5, 1), (21, 5, 1)]
-    assert before.items() < data_files(tmp_path).items()
+    expected = [(1, 5, 1), (11, 2, 3), (12, 2, 1), (13, 5, 1), (21, 5, 1)]
+    assert tuples(table.read()) == read_from_outside(spark, path, COLUMNS) == expected
+    assert "Exchange" not in plan_of(table.read())
 
 
-def test_a_merge_writes_as_much_into_a_large_table_as_into_a_small_one(spark, tmp_path):
+def test_a_merge_rewrites_only_the_ranges_that_it_touches_however_large_the_table(spark, tmp_path):
     def written(rows: int) -> int:
         folder = tmp_path / str(rows)
-        table = _table(spark, folder)
+        table = _table(spark, folder, max_range_rows=10_000)
         table.load(spark.range(rows).selectExpr("id AS key", "hash(id) AS rank", "1 AS seen"))
-        before = Folder(spark, str(folder)).size()
-        table.merge(_rows(spark, 0, -7, rows - 1, rows + 1), table.next_change())
-        assert table.read().count() == rows + 2
-        return Folder(spark, str(folder)).size() - before
+        before = data_files(folder)
+        table.merge(_rows(spark, 0, -7, rows - 1, rows + 1), table.next_batch())
+        after = data_files(folder)
+        assert table.read().count() == rows + 2 and len(before) == len(after) == rows // 5000
+        assert len(after.items() - before.items()) == 2
+        return sum((folder / name).stat().st_size for name in after.keys() - before.keys())
 
     assert written(200_000) == pytest.approx(written(20_000), rel=0.05)
 
 
-def test_a_merge_without_keys_changes_nothing(spark, tmp_path):
-    table = _table(spark, tmp_path)
+def test_ranges_split_as_they_grow_and_the_rows_equal_a_plain_merge(spark, path):
+    chance, expected = random.Random(3), {}
+    for batch_no in range(4):
+        keys = [*chance.choices(range(-60, 60), k=50), *chance.sample(awkward.NUMBERS, 8), chance.getrandbits(62)]
+        rows = [(key, chance.randrange(100), 1) for key in keys]
+        for _ in range(2):
+            _table(spark, path, max_range_rows=20).merge(frame(spark, rows, SCHEMA), batch_no)
+        for key, rank, _ in rows:
+            best, seen = expected.get(key, (rank, 0))
+            expected[key] = min(best, rank), seen + 1
+    assert read_from_outside(spark, path, COLUMNS) == [(key, *expected[key]) for key in sorted(expected)]
+
+    ranges = tuples(spark.read.parquet(str(path)).groupBy("keys_from").agg(F.min("key"), F.max("key"), F.count("*")))
+    edges = [edge for bound, lowest, highest, _ in ranges for edge in (bound, lowest, highest)]
+    assert edges == sorted(edges) and all(10 <= size <= 20 for *_, size in ranges)
+
+
+def test_a_merge_without_keys_changes_nothing(spark, path):
+    table = _table(spark, path)
     table.merge(_rows(spark, None), 0)
     table.merge(_rows(spark, 1), 1)
     table.merge(_rows(spark, None), 2)
     assert tuples(table.read()) == [(1, 5, 1)]
 
 
-def test_scattered_keys_make_no_more_files_than_close_ones(spark, tmp_path):
-    table = _table(spark, tmp_path)
+def test_scattered_keys_make_no_more_files_than_close_ones(spark, path):
+    table = _table(spark, path)
     keys = sorted(set(awkward.NUMBERS))
     table.merge(_rows(spark, *keys), 0)
     assert [row[0] for row in tuples(table.read())] == keys
-    assert len(data_files(tmp_path)) == 1
+    assert len(data_files(path)) == 1
 
 
-def test_only_a_new_table_can_be_loaded(spark, tmp_path):
-    _table(spark, tmp_path).merge(_rows(spark, 11), 0)
+def test_only_a_new_table_can_be_loaded(spark, path):
+    _table(spark, path).merge(_rows(spark, 11), 0)
     with pytest.raises(FileExistsError):
-        _table(spark, tmp_path).load(_rows(spark, 12))
-
-
-def test_a_change_is_merged_only_once_even_by_a_new_process_after_a_compaction(spark, tmp_path):
-    for change in (0, 0, 1, 1, 0):
-        _table(spark, tmp_path, max_loose_changes=2).merge(_rows(spark, 1), change)
-    assert tuples(_table(spark, tmp_path).read()) == [(1, 5, 2)]
-
-
-@pytest.mark.parametrize("stopped", ["_staging", "_segments"], ids=["merge", "compaction"])
-def test_a_stop_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, stopped):
-    _table(spark, tmp_path).merge(_rows(spark, 1, 2), 0)
-    mark = Folder.mark
-
-    def stop_before_completing(self):
-        if stopped in self.path:
-            (tmp_path / self.path / "_SUCCESS").unlink()
-            raise InterruptedError
-        mark(self)
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Folder, "mark", stop_before_completing)
-        _table(spark, tmp_path, max_loose_changes=2).merge(_rows(spark, 2, 3), 1)
-
-    _table(spark, tmp_path, max_loose_changes=2).merge(_rows(spark, 2, 3), 1)
-    assert tuples(_table(spark, tmp_path).read()) == [(1, 5, 1), (2, 5, 2), (3, 5, 1)]
-
-
-def test_a_half_written_change_is_ignored_and_done_again(spark, tmp_path):
-    table = _table(spark, tmp_path)
-    table.merge(_rows(spark, 1), 0)
-    _rows(spark, 9).write.parquet(f"{tmp_path}/batch_no=1")
-    (tmp_path / "batch_no=1" / "_SUCCESS").unlink()
-    assert table.next_change() == 1 and tuples(table.read()) == [(1, 5, 1)]
-    table.merge(_rows(spark, 12), 1)
-    assert tuples(table.read()) == [(1, 5, 1), (12, 5, 1)]
-
-
-def test_superseded_changes_are_cleared_away_but_only_by_their_maker(spark, tmp_path):
-    _table(spark, tmp_path).merge(_rows(spark, 1), 0)
-    later = _table(spark, tmp_path, max_loose_changes=2)
-    for change in range(1, 6):
-        later.merge(_rows(spark, 1, change + 1), change)
-    assert sorted(path.name for path in tmp_path.glob("batch_no=*")) == ["batch_no=0", "batch_no=4", "batch_no=5"]
-    expected = [(1, 5, 6), *((key, 5, 1) for key in range(2, 7))]
-    assert tuples(later.read()) == expected
-    later.consolidate()
-    assert tuples(later.read()) == expected and "Exchange" not in plan_of(later.read())
+        _table(spark, path).load(_rows(spark, 12))
+
+
+def test_a_batch_is_merged_only_once_even_by_a_new_process_after_a_rewrite_and_a_compaction(spark, path):
+    for batch_no in (0, 0, 1):
+        _table(spark, path).merge(_rows(spark, 1, 2), batch_no)
+    _table(spark, path).rewrite(lambda rows: rows.withColumn("rank", F.lit(9)).repartition(2))
+    assert _table(spark, path).compact() and len(data_files(path)) == 1
+    for batch_no in (1, 0):
+        _table(spark, path).merge(_rows(spark, 1, 2), batch_no)
+    assert read_from_outside(spark, path, COLUMNS) == [(1, 9, 2), (2, 9, 2)]
+
+
+@pytest.mark.parametrize("moment", STOPS)
+def test_a_stop_in_a_merge_that_splits_a_range_loses_and_doubles_nothing(spark, path, moment):
+    _table(spark, path, max_range_rows=4).merge(_rows(spark, 1, 2, 3, 4), 0)
+    with stopped(moment):
+        _table(spark, path, max_range_rows=4).merge(_rows(spark, 2, 4, 5, 6), 1)
+    _table(spark, path, max_range_rows=4).merge(_rows(spark, 2, 4, 5, 6), 1)
+    assert read_from_outside(spark, path, ("key", "seen")) == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 1), (6, 1)]
+
+
+def test_merges_leave_no_copies_behind(spark, path, tmp_path):
+    for batch_no in range(3):
+        _table(spark, path).merge(_rows(spark, 1, batch_no), batch_no)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 1
+
+
+def test_a_table_that_another_writer_laid_out_is_read_but_never_changed(spark, path):
+    _rows(spark, 1).write.parquet(str(path))
+    before = data_files(path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        _table(spark, path).merge(_rows(spark, 2), 0)
+    assert tuples(_table(spark, path).read()) == [(1, 5, 1)] and data_files(path) == before
