@@ -20,6 +20,7 @@ from starsift.llm.rows import (
     or_empty,
     unpacked,
 )
+from starsift.llm.sieves import join_sparse, sifted
 from starsift.llm.storage import Workspace, keep, store, workspace
 
 POSTINGS = "doc long, tag int, position int, term long"
@@ -58,8 +59,7 @@ def _probes(index: DataFrame, phrases: DataFrame, slack: int, work: Workspace) -
     """For each phrase, the terms of its rarest words, with how far back each moves its postings."""
     words = phrases.dropDuplicates(["phrase"]).select("phrase", F.posexplode("words").alias("offset", "word"))
     terms = words.select("phrase", "offset", F.xxhash64("word").alias("term"))
-    wanted = broadcast_if_small(work.store(terms.select("term").distinct(), "terms"))
-    frequencies = index.join(wanted, "term", "left_semi").groupBy("term").count()
+    frequencies = sifted(index, terms, "term").groupBy("term").count()
 
     of_phrase = Window.partitionBy("phrase")
     ranked = terms.join(frequencies.hint("rebalance"), "term", "left").withColumns({
@@ -72,10 +72,18 @@ def _probes(index: DataFrame, phrases: DataFrame, slack: int, work: Workspace) -
     return ranked.where("possible AND list < lists").select("phrase", "term", "list", "lists", back.alias("back"))
 
 
+def probed_starts(index: DataFrame, probes: DataFrame) -> DataFrame:
+    """The postings of the probes' terms, each with the ``start`` that it gives its phrase.
+
+    Other postings are sifted out where they are read, also if the probes are too many to broadcast.
+    """
+    probed = sifted(index, probes, "term").join(broadcast_if_small(probes), "term")
+    return probed.withColumn("start", F.col("position") - F.col("back"))
+
+
 def _candidates(index: DataFrame, phrases: DataFrame, slack: int, work: Workspace) -> DataFrame:
     """``KEY`` with the list of the ``candidates`` in the document: ``start``, ``query_id`` and ``words``."""
-    probes = broadcast_if_small(work.store(_probes(index, phrases, slack, work), "probes"))
-    starts = index.join(probes, "term").withColumn("start", F.col("position") - F.col("back"))
+    starts = probed_starts(index, work.store(_probes(index, phrases, slack, work), "probes"))
     found = starts.groupBy(*KEY, "phrase", "lists", "start").agg(F.bit_or(F.expr("shiftleft(1, list)")).alias("found"))
     complete = found.where(F.bit_count("found") == F.col("lists")).join(phrases, "phrase")
     return complete.groupBy(*KEY).agg(F.collect_list(F.struct("start", "query_id", "words")).alias("candidates"))
@@ -103,7 +111,7 @@ def with_matches(docs: DataFrame, queries: DataFrame, slack: int = 0, index: Dat
         phrases = work.store(phrases.withColumn("phrase", F.xxhash64("words")), "phrases")
         candidates = keep(_candidates(index, phrases, slack, work), "phrase-candidates")
 
-    rows = keyed_rows(docs).join(candidates, KEY, "left")
+    rows = join_sparse(keyed_rows(docs), candidates, KEY)
     rows = rows.withColumn("words", F.when(F.col("candidates").isNotNull(), raw_words(or_empty("row.text"))))
     # As an argument of a function, the words are split once and not again for each candidate.
     held = F.transform(
