@@ -5,13 +5,16 @@ a copy of the text for every window. So documents are cut into segments around w
 and joined on those anchors:
 
 1. Segments whose anchor occurs nowhere else hold no repeat, and go no further.
-2. Copies of a segment are counted, and only the first goes on. A third of the corpus may be copies.
-3. Where different segments share an anchor, their content is fetched and compared in one task.
+2. Segments that agree in a 64-bit anchor hash and a 64-bit content hash form a class. Only its first
+   member goes on, and the last as its witness if the search asks for one. A third of the corpus may
+   be copies.
+3. The content of these is fetched, and those that share an anchor are compared in one task. What is
+   found in a member holds for its whole class.
 4. A crowded anchor, such as a line on every page of a site, would make that group unbounded. Its
    segments are cut again around longer anchors, in the end as long as the window itself, where
    a group holds nothing but copies.
 
-Segments count as copies if a 64-bit anchor hash and a 64-bit content hash both agree.
+Time and memory are linear in a document's length, also where it repeats one character or word.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,19 +25,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.batches import blocks, text_blocks, use_small_batches
+from starsift.llm.batches import blocks, text_blocks
 from starsift.llm.rows import KEY, join_summary, keyed_rows, keyed_texts
-from starsift.llm.storage import Workspace, keep, release_shuffles, workspace
-from starsift.llm.winnowing import Winnower
+from starsift.llm.sieves import join_sparse, sifted
+from starsift.llm.storage import Workspace, keep, workspace
+from starsift.llm.winnowing import Winnower, fold_runs
 
 # A piece is what gets cut: a whole document at first, later a crowded segment starting at ``piece``.
 _PIECE = [*KEY, "piece"]
-_SEEDS = "doc long, tag int, piece int, start int, length int, anchor_at int, anchor long, fingerprint long"
-_CONTENTS = "doc long, tag int, start int, anchor_at int, anchor long, crowded boolean, content binary"
-_SPANS = "doc long, tag int, start int, end int"
+_CLASS = ["anchor", "fingerprint"]
+_SEEDS = "doc long, tag int, piece int, start int, length int, anchor_at int, anchor long, fingerprint long, reach int"
+_WANTED = ["start", "anchor_at", *_CLASS, "reach", "crowded", "contested", "proofs"]
+_CONTENTS = (
+    "doc long, tag int, start int, anchor_at int, anchor long, fingerprint long, reach int, "
+    "crowded boolean, contested boolean, proofs int, content binary"
+)
+# A repeated stretch of a class, counted from the start of each member.
+_FINDINGS = "anchor long, fingerprint long, first int, end int"
 
 _UNITS_PER_CUT = 2**16
 _SEGMENTS_PER_BLOCK = 2048
@@ -63,6 +73,7 @@ class RepeatSearch:
     # An anchor that occurs more often than this is crowded.
     crowd: int
     # Whether a window repeats only what a document with a smaller id has, or anything elsewhere.
+    # In the first case a later member of a class is a repeat; in the second the comparison must show it.
     earlier_documents_only: bool
     unit_type: type
     to_units: Callable[[bytes], np.ndarray]
@@ -84,7 +95,7 @@ def _cut_pieces(
     """``_SEEDS`` for ``_PIECE`` and ``content``. Long pieces are cut in overlapping parts."""
     winnower = Winnower(gram, window, capacity=2 * _UNITS_PER_CUT + window)
     for batch in batches:
-        doc, tag, piece = (batch[name].to_numpy() for name in _PIECE)
+        doc, tag, piece, piece_reach = (batch[name].to_numpy() for name in (*_PIECE, "reach"))
         for first, last in text_blocks(batch["content"]):
             parts = [
                 (row, offset, units[offset : offset + _UNITS_PER_CUT + window - 1])
@@ -93,12 +104,12 @@ def _cut_pieces(
             ]
             for low, high in blocks(np.array([len(part[2]) for part in parts], np.int64), _UNITS_PER_CUT):
                 rows, offsets, sequences = zip(*parts[low:high])
-                found = winnower.cut(sequences)
+                found, reach = fold_runs(winnower.cut(sequences))
                 row = np.array(rows)[found.sequence]
                 start = piece[row] + np.array(offsets)[found.sequence] + found.start
                 yield _record_batch(
                     doc[row], tag[row], piece[row], _int32(start), _int32(found.length), _int32(found.anchor_at),
-                    found.anchor, found.fingerprint,
+                    found.anchor, found.fingerprint, _int32(reach + piece_reach[row]),
                 )
 
 
@@ -108,105 +119,116 @@ def _fetch_contents(to_units: Callable, batches: Iterator[pa.RecordBatch]) -> It
         for first, last in text_blocks(batch["content"]):
             rows = batch[first:last]
             owner = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["wanted"]).to_numpy())
-            start, length, anchor_at, anchor, crowded = rows["wanted"].flatten().flatten()
+            length, start, *rest = rows["wanted"].flatten().flatten()
             units = list(map(to_units, rows["content"].to_pylist()))
             begins = start.to_numpy() - rows["piece"].to_numpy()[owner]
             places = zip(owner.tolist(), begins.tolist(), length.to_pylist())
             contents = pa.array([units[n][begin : begin + size].tobytes() for n, begin, size in places], pa.binary())
-            yield _record_batch(
-                rows["doc"].take(owner), rows["tag"].take(owner), start, anchor_at, anchor, crowded, contents
-            )
+            yield _record_batch(rows["doc"].take(owner), rows["tag"].take(owner), start, *rest, contents)
 
 
 def _compare_groups(search: RepeatSearch, gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``_SPANS`` for the lists of ``members`` of each anchor."""
+    """``_FINDINGS`` for the lists of ``members`` of each group."""
     for batch in batches:
         sizes = pc.list_value_length(batch["members"]).to_numpy()
         for first, last in blocks(sizes, _SEGMENTS_PER_BLOCK):
             *numbers, contents = batch["members"][first:last].flatten().flatten()
-            doc, tag, start, anchor_at = (column.to_numpy() for column in numbers)
+            doc, anchor, fingerprint, anchor_at = (column.to_numpy() for column in numbers)
             units = np.frombuffer(b"".join(contents.to_pylist()), search.unit_type)
             offsets = np.r_[0, np.cumsum(pc.binary_length(contents).to_numpy())] // units.itemsize
             group = np.repeat(np.arange(first, last), sizes[first:last])
             starts, ends = search.compare(Block(group, doc, anchor_at, offsets, units), gram)
             member = np.searchsorted(offsets, starts, side="right") - 1
-            shift = start[member] - offsets[member]
-            yield _record_batch(doc[member], tag[member], _int32(starts + shift), _int32(ends + shift))
+            places = (_int32(each - offsets[member]) for each in (starts, ends))
+            yield _record_batch(anchor[member], fingerprint[member], *places)
 
 
 def _judge_segments(seeds: DataFrame, search: RepeatSearch, work: Workspace) -> DataFrame:
-    """The segments of shared anchors: whether each is a ``copy``, and whether it is ``contested``."""
+    """The segments of shared anchors, and what becomes of each.
+
+    A ``copy`` is a repeat as it stands, a ``contested`` one must meet the other classes of its anchor,
+    and ``proofs`` says how often it is compared to show that its class occurs twice.
+    """
+    place = F.col("doc") if search.earlier_documents_only else F.struct(*_PIECE, "start")
+    is_first, is_last, is_plural = place == F.col("first"), place == F.col("last"), F.col("members") > 1
     if search.earlier_documents_only:
-        place, is_shared = F.col("doc"), F.min("doc") < F.max("doc")
-        is_copy = place > F.col("first")
+        is_shared, is_copy, proofs = F.min("doc") < F.max("doc"), ~is_first, F.lit(0)
     else:
-        place, is_shared = F.struct(*KEY, "start"), F.count("*") > 1
-        is_copy = F.col("copies") > 1
+        is_shared, is_copy = F.count("*") > 1, F.lit(False)
+        proofs = F.when(is_plural, is_first.cast("int") + is_last.cast("int")).otherwise(0)
     anchors = seeds.groupBy("anchor").agg(
         is_shared.alias("shared"),
         (F.min("fingerprint") < F.max("fingerprint")).alias("varied"),
         (F.count("*") > search.crowd).alias("crowded"),
     )
     hits = work.store(join_summary(seeds, anchors.where("shared").drop("shared"), "anchor"), "hits")
-    variants = hits.groupBy("anchor", "fingerprint").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    judged = join_summary(hits, variants, ["anchor", "fingerprint"]).select(
-        *_PIECE, "start", "length", "anchor_at", "anchor", "crowded",
-        is_copy.alias("copy"), (F.col("varied") & (place == F.col("first"))).alias("contested"),
+    classes = hits.groupBy(*_CLASS).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("members")
     )
-    return work.store(judged.where("copy OR contested"), "judged")
+    judged = join_summary(hits, classes, _CLASS).select(
+        *seeds.columns, "crowded",
+        is_copy.alias("copy"), (F.col("varied") & is_first).alias("contested"), proofs.alias("proofs"),
+    )
+    return work.store(judged, "judged")
+
+
+def _compare(contents: DataFrame, search: RepeatSearch, gram: int) -> DataFrame:
+    """``_FINDINGS`` among the segments of each anchor; where it is crowded, within each class alone."""
+    times = F.greatest("proofs", (F.col("contested") & ~F.col("crowded")).cast("int"))
+    compared = contents.withColumn("nth", F.explode(F.array_repeat(F.lit(0), times)))
+    members = F.array_sort(F.collect_list(F.struct("doc", *_CLASS, "anchor_at", "content"))).alias("members")
+    groups = compared.groupBy("anchor", F.when(F.col("crowded"), F.col("fingerprint"))).agg(members)
+    return groups.select("members").mapInArrow(partial(_compare_groups, search, gram), _FINDINGS).distinct()
 
 
 def _repeat_spans(docs: DataFrame, search: RepeatSearch, work: Workspace) -> DataFrame:
-    """``_SPANS`` that together cover every repeated window, and nothing else."""
-    pieces = keyed_texts(docs).select(*KEY, F.lit(0).alias("piece"), F.col("text").cast("binary").alias("content"))
+    """``KEY``, ``start`` and ``end`` of spans that together cover every repeated window, and nothing else."""
+
+    def spans_of(segments: DataFrame, first: Column, end: Column) -> DataFrame:
+        start = F.col("start")
+        return segments.select(*KEY, (start + first).alias("start"), (start + end + F.col("reach")).alias("end"))
+
+    pieces = keyed_texts(docs).selectExpr(*KEY, "0 AS piece", "0 AS reach", "CAST(text AS binary) AS content")
     to_units, spans = search.to_units, []
     for gram in sorted({*search.grams, search.window}):
         seeds = work.store(pieces.mapInArrow(partial(_cut_pieces, to_units, gram, search.window), _SEEDS), "seeds")
-        judged = _judge_segments(seeds, search, work)
-        spans.append(judged.where("copy").select(*KEY, "start", (F.col("start") + F.col("length")).alias("end")))
-        release_shuffles(docs.sparkSession)
-
         # At the last level only a hash collision makes a group, so none is crowded.
-        crowded = F.col("crowded") & F.lit(gram < search.window)
-        segment = F.struct("start", "length", "anchor_at", "anchor", crowded.alias("crowded"))
-        wanted = judged.where("contested").groupBy(*_PIECE).agg(F.collect_set(segment).alias("wanted"))
-        sources = pieces.join(wanted, _PIECE).dropDuplicates(_PIECE)
+        judged = _judge_segments(seeds, search, work).withColumn("crowded", F.col("crowded") & (gram < search.window))
+        wanted = judged.where("contested OR proofs > 0")
+        lists = wanted.groupBy(*_PIECE).agg(F.collect_set(F.struct("length", *_WANTED)).alias("wanted"))
+        sources = sifted(pieces.drop("reach"), wanted, "doc").join(lists, _PIECE).dropDuplicates(_PIECE)
         contents = work.store(sources.mapInArrow(partial(_fetch_contents, to_units), _CONTENTS), "contents")
-        release_shuffles(docs.sparkSession)
-
-        members = F.array_sort(F.collect_list(F.struct(*KEY, "start", "anchor_at", "content"))).alias("members")
-        groups = contents.where("NOT crowded").groupBy("anchor").agg(members).select("members")
-        spans.append(groups.mapInArrow(partial(_compare_groups, search, gram), _SPANS))
+        findings = work.store(_compare(contents, search, gram), "findings")
 
-        pieces = contents.where("crowded").select(*KEY, F.col("start").alias("piece"), "content")
+        spans.append(spans_of(judged.where("copy"), F.lit(0), F.col("length")))
+        spans.append(spans_of(judged.where("NOT copy").join(findings, _CLASS), F.col("first"), F.col("end")))
+        pieces = contents.where("crowded AND contested").select(*KEY, F.col("start").alias("piece"), "reach", "content")
         to_units = partial(np.frombuffer, dtype=search.unit_type)
         if pieces.isEmpty():
             break
-    return reduce(DataFrame.unionByName, spans)
+    return reduce(DataFrame.union, spans)
 
 
-def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """The packed rows with ``spans``: the places of their repeats, for ``merge_spans`` to read."""
-    use_small_batches(docs.sparkSession)
-    with workspace(docs.sparkSession, "repeats") as work:
-        spans = _repeat_spans(docs, search, work).groupBy(*KEY).agg(F.collect_set(_as_number()).alias("spans"))
-        spans = keep(spans, "repeat-spans")
-    return keyed_rows(docs).join(spans, KEY, "left")
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """Each document's ``runs``: the starts and ends of its merged spans, in turn."""
+    in_order = Window.partitionBy(*KEY).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    widest = spans.groupBy(*KEY, "start").agg(F.max("end").alias("end")).withColumn("reached", reached)
+    numbered = widest.withColumn("run", F.count_if(F.col("start") > F.col("reached")).over(in_order))
+    runs = numbered.groupBy(*KEY, "run").agg(F.array(F.min("start"), F.max("end")).alias("edges"))
+    return runs.groupBy(*KEY).agg(F.sort_array(F.flatten(F.collect_list("edges"))).alias("runs"))
 
 
-def _as_number() -> Column:
-    return F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+def with_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The packed rows with ``runs``: the places of their repeats, for ``as_pairs`` to read."""
+    with workspace(docs.sparkSession, "repeats") as work:
+        runs = keep(_maximal_runs(_repeat_spans(docs, search, work)), "repeats")
+    return join_sparse(keyed_rows(docs), runs, KEY)
 
 
-def merge_spans(spans: list[int] | None) -> list[tuple[int, int]]:
-    """The maximal runs that a row's ``spans`` cover, in order. Ends are exclusive."""
-    runs = []
-    for start, end in (divmod(span, 2**32) for span in sorted(spans or ())):
-        if runs and start <= runs[-1][1]:
-            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
-        else:
-            runs.append((start, end))
-    return runs
+def as_pairs(runs: list[int] | None) -> list[tuple[int, int]]:
+    """The start and the exclusive end of each of a row's ``runs``, in order."""
+    return list(zip(runs[::2], runs[1::2])) if runs else []
 
 
 def between(runs: list[tuple[int, int]], length: int) -> Iterator[slice]:

@@ -1,19 +1,22 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
-import gc
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.session import scratch_folder
+from starsift.session import scratch_folder, settings
 from starsift.sources.folders import Folder, OwnFolders, temporary_folder
 
+# Nothing reads the shuffle files behind a stored table again, so they need not wait for Spark's cleaner.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return the written table."""
-    df.write.option("compression", "zstd").parquet(path)
+    with settings(df.sparkSession, _FREE_SHUFFLES):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -35,12 +38,6 @@ def store_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
     return folder.spark.read.parquet(folder.path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the shuffle files behind stored tables now, and not at Spark's half-hourly clean-up."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 class Workspace:
     """A folder for the tables that an operator needs only while it works."""
 
@@ -61,4 +58,3 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """A new workspace, removed at the end of the block. ``keep`` what is needed after it."""
     with temporary_folder(spark, purpose) as folder:
         yield Workspace(folder)
-    release_shuffles(spark)

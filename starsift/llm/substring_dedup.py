@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starsift.llm.batches import per_row
-from starsift.llm.repeats import Block, RepeatSearch, between, merge_spans, with_repeats
+from starsift.llm.repeats import Block, RepeatSearch, as_pairs, between, with_repeats
 from starsift.llm.rows import or_empty, with_fields
 
 MIN_WORDS = 50
@@ -55,8 +55,8 @@ def extend_seeds(min_words: int, block: Block, gram: int) -> tuple[np.ndarray, n
     return (seeds - reach_left)[matched], (seeds + reach_right)[matched]
 
 
-def cut_words(text: bytes, spans: list[int] | None) -> tuple:
-    words, runs = text.split(), merge_spans(spans)
+def cut_words(text: bytes, edges: list[int] | None) -> tuple:
+    words, runs = text.split(), as_pairs(edges)
     kept = list(chain.from_iterable(words[stretch] for stretch in between(runs, len(words)))) if runs else words
     return len(words), len(words) - len(kept), runs, b" ".join(kept).decode(errors="replace")
 
@@ -79,5 +79,5 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, crowd:
         to_units=_word_hashes,
         compare=partial(extend_seeds, min_words),
     )
-    result = per_row(cut_words, _RESULT, or_empty("row.text").cast("binary"), F.col("spans"))
+    result = per_row(cut_words, _RESULT, or_empty("row.text").cast("binary"), F.col("runs"))
     return with_fields(with_repeats(docs, search).withColumn("result", result))

@@ -4,6 +4,7 @@ One suffix array of the corpus would shuffle many bytes for each byte of text. I
 deals the suffixes into blocks by the winnowed anchor of their first bytes, which keeps together
 all that start with the same long string. Each block's suffix array is built bucket by bucket with
 a difference cover (``suffix_sorting``), and neighbours in it that share the string are repeats.
+Hashes only group: no byte goes unless a suffix array has shown it, or a copy of it, to occur twice.
 """
 
 from functools import partial
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import per_row
-from starsift.llm.repeats import Block, RepeatSearch, between, merge_spans, with_repeats
+from starsift.llm.repeats import Block, RepeatSearch, as_pairs, between, with_repeats
 from starsift.llm.rows import or_empty, with_fields
 from starsift.llm.suffix_sorting import SuffixSorter
 
@@ -38,8 +39,8 @@ def repeated_suffixes(min_bytes: int, block: Block, _gram: int) -> tuple[np.ndar
     return np.flatnonzero(changes == 1), np.flatnonzero(changes == -1) + min_bytes - 1
 
 
-def cut_bytes(text: bytes, spans: list[int] | None) -> tuple:
-    runs = merge_spans(spans)
+def cut_bytes(text: bytes, edges: list[int] | None) -> tuple:
+    runs = as_pairs(edges)
     kept = b"".join(text[stretch] for stretch in between(runs, len(text)))
     return len(text), len(text) - len(kept), runs, kept
 
@@ -65,5 +66,5 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: in
         to_units=partial(np.frombuffer, dtype=np.uint8),
         compare=partial(repeated_suffixes, min_bytes),
     )
-    result = per_row(cut_bytes, _RESULT, or_empty("row.text").cast("binary"), F.col("spans"))
+    result = per_row(cut_bytes, _RESULT, or_empty("row.text").cast("binary"), F.col("runs"))
     return with_fields(with_repeats(docs, search).withColumn("result", result))

@@ -29,6 +29,19 @@ class Segments(NamedTuple):
     fingerprint: np.ndarray
 
 
+def fold_runs(found: Segments) -> tuple[Segments, np.ndarray]:
+    """Keep two of each run of equal segments, and give the ``reach`` by which the second stands for the rest.
+
+    Periodic text has a segment for every period, and a run of one character one for every window.
+    """
+    follows_equal = np.r_[False, np.diff(found.sequence) == 0]
+    for hashes in (found.anchor, found.fingerprint):
+        follows_equal[1:] &= hashes[1:] == hashes[:-1]
+    kept = np.flatnonzero(~(follows_equal & np.r_[False, follows_equal[:-1]]))
+    last_folded = np.r_[kept[1:], len(follows_equal)] - 1
+    return Segments(*(column[kept] for column in found)), found.start[last_folded] - found.start[kept]
+
+
 def sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     """The minimum of every ``span`` consecutive values, by doubling."""
     covered = 1

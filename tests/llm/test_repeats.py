@@ -1,6 +1,7 @@
 """Substring and suffix-array deduplication, and the winnowing and suffix sorting beneath them."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -8,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starsift.llm import plans
+from starsift.llm import plans, suffix_dedup
 from starsift.llm.substring_dedup import remove_repeated_passages
 from starsift.llm.suffix_dedup import remove_repeated_bytes
 from starsift.llm.suffix_sorting import COVER, PERIOD, SuffixSorter
-from starsift.llm.winnowing import Winnower
+from starsift.llm.winnowing import Winnower, fold_runs
 from tests.helpers import records
 from tests.llm import brute_force
 from tests.llm.samples import (
@@ -93,6 +94,28 @@ def test_repeated_bytes_equal_brute_force(spark, crowd):
     assert _byte_results(cut) == as_counter(brute_force.without_repeated_bytes(docs, 70))
 
 
+def test_nothing_is_removed_unless_the_suffix_array_shows_it(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "repeated_suffixes", lambda *_: (np.empty(0, np.int64),) * 2)
+    docs = [(n, prose(random.Random(n % 2), 200)) for n in range(6)] + [(9, "=" * 5000)]
+    assert remove_repeated_bytes(documents(spark, docs)).where("n_removed > 0").isEmpty()
+
+
+def test_a_periodic_run_is_folded_into_a_few_segments():
+    found, reach = fold_runs(Winnower(133, 400, 60_000).cut([np.frombuffer(b"abc" * 20_000, np.uint8)]))
+    assert len(reach) <= 4 and max(found.start + found.length + reach) == 60_000
+
+
+def test_runs_of_two_megabytes_take_seconds(spark):
+    started = time.monotonic()
+    runs = [(1, f"<{'=' * 2_000_000}>"), (2, f"<{'ab' * 1_000_000}>"), (3, f"<{'a ' * 1_000_000}>")]
+    assert _byte_results(remove_repeated_bytes(documents(spark, runs))) == as_counter(
+        (n, 2_000_002, 2_000_000, 1, b"<>") for n in (1, 2, 3)
+    )
+    cut = remove_repeated_passages(documents(spark, [(0, "a " * 50), runs[2]])).where("doc_id = 3")
+    assert rows_of(cut, *WORD_RESULTS) == as_counter([(3, 1_000_001, 999_999, "<a >")])
+    assert time.monotonic() - started < 90
+
+
 def test_a_passage_needs_fifty_words_and_stays_in_the_first_document(spark):
     words = [f"w{n}" for n in range(200)]
     docs = [(1, " ".join(words)), (2, " ".join(["a", *words[:49], "b"])), (3, "\t".join(["a", *words[100:150], "b"]))]
