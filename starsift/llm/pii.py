@@ -8,31 +8,40 @@ in rounds:
   trusted value. So "reach me at" can become confident, and "of the" cannot.
 * A value's confidence is that of the best confident pattern that it follows.
 
-Values that a round comes to trust vouch for more patterns in the next. In the end every mention of
-a trusted value is personal data, whether or not it has a known format. So is the whole
-unquoted value after a seed pattern, whatever its shape.
+Values that a round comes to trust vouch for more patterns in the next, until no score changes. In the
+end every mention of a trusted value is personal data, whether or not it has a known format; a value
+without a digit may be an ordinary word, and counts only in the context that it was trusted in. The
+whole value after a seed pattern is personal data too, whatever its shape.
 """
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.pii_mentions import IDENTIFIER, KINDS, context_tokens, find_cued_values, find_mentions, may_have_mentions
-from starsift.llm.rows import KEY, broadcast_if_small, join_summary, keyed_rows, or_empty, unpacked, with_text
+from starsift.llm.pii_mentions import BASE_KINDS, CUED, IDENTIFIER, KINDS, context_tokens, find_mentions
+from starsift.llm.rows import KEY, join_summary, keyed_rows, or_empty, unpacked, with_text
+from starsift.llm.sieves import join_sparse, sifted
 from starsift.llm.storage import Workspace, keep, workspace
 
-# Patterns that are trusted from the start, as credentials have no format to seed them.
-CREDENTIAL_CUES = tuple(
-    f"{name} {mark}" for name in ("apikey", "key", "passwd", "password", "pwd", "secret", "token") for mark in ":="
+# Settings that hold credentials, as context tokens. Their values have no format to seed them.
+_CREDENTIAL_NAMES = (
+    "access _ key", "access _ token", "api _ key", "api - key", "api key", "apikey", "auth _ token",
+    "client _ secret", "passwd", "password", "private _ key", "pwd", "secret _ key",
 )
+# Prose also says "the key: ..." or "the secret: ...", so such patterns must earn their trust like any other.
+CREDENTIAL_CUES = (*(f"{name} {mark}" for name in _CREDENTIAL_NAMES for mark in ":="), "secret =", "token =")
+
+# Scores are whole percents. They never fall from round to round, so they settle.
+_CERTAIN = 100
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """How patterns earn trust."""
+    """How patterns earn trust. Without a number of ``rounds``, scoring goes on until it has settled."""
 
-    rounds: int = 3
+    rounds: int | None = None
     min_confidence: float = 0.5
     # A pattern needs this many different trusted values, so copies of one document prove nothing.
     min_values: int = 3
@@ -41,79 +50,86 @@ class Bootstrap:
     seed_values: tuple[str, ...] = ()
 
 
-def _seeds(spark: SparkSession, seeds: tuple[str, ...], name: str) -> DataFrame:
-    listed = F.array(*map(F.lit, seeds)).cast("array<string>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(name), F.lit(1.0).alias("confidence"))
+def _seed_values(spark: SparkSession, bootstrap: Bootstrap) -> DataFrame:
+    listed = F.array(*map(F.lit, bootstrap.seed_values)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("instance"))
+
+
+def _instance(bootstrap: Bootstrap) -> Column:
+    """What a mention is in the graph: its value if that is distinctive, else its value in its context."""
+    value = F.col("value")
+    is_distinctive = F.col("kind").isin(*BASE_KINDS) | value.rlike("[0-9]") | value.isin(list(bootstrap.seed_values))
+    return F.when(is_distinctive, value).otherwise(F.concat_ws("\n", "context", value))
 
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often the corpus has each ``pattern``, whatever follows it."""
+    """How often the corpus has each ``pattern``, whatever follows it. Tasks count before anything is shuffled."""
     tokens = docs.select(context_tokens(or_empty("text")).alias("last"))
     pairs = tokens.select(F.inline(F.arrays_zip(F.array_prepend("last", "").alias("before"), "last")))
     hashes = pairs.where("last IS NOT NULL").selectExpr("stack(2, xxhash64(last), xxhash64(before, last)) AS hash")
     wanted = patterns.withColumn("hash", F.xxhash64(F.split("pattern", " ")))
-    counts = hashes.join(broadcast_if_small(wanted.select("hash")), "hash", "left_semi").groupBy("hash").count()
+    counts = sifted(hashes, wanted, "hash").groupBy("hash").count()
     return wanted.join(counts, "hash").select("pattern", F.col("count").alias("occurrences"))
 
 
-def _trusted_values(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, work: Workspace) -> DataFrame:
-    """``value`` and ``confidence`` of the seeds and of all that the rounds have discovered."""
-    formatted = mentions.where(F.col("kind") != IDENTIFIER).select("value", F.lit(1.0).alias("confidence"))
-    seeds = formatted.union(_seeds(docs.sparkSession, bootstrap.seed_values, "value"))
-    cues = _seeds(docs.sparkSession, bootstrap.seed_patterns, "pattern")
+def _trusted_instances(docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, work: Workspace) -> DataFrame:
+    """Each ``instance`` that is a seed or that the rounds have discovered, with its ``score``."""
+    certain = mentions.where(F.col("kind") != IDENTIFIER).select("instance")
+    seeds = certain.union(_seed_values(docs.sparkSession, bootstrap)).withColumn("score", F.lit(_CERTAIN))
+    trusted = seeds = work.store(seeds.distinct(), "seeds")
 
     # One place counts once for a pattern, even if several kinds start there.
-    places = mentions.select(*KEY, "start", F.explode("context").alias("pattern"), "value")
-    places = places.groupBy(*KEY, "start", "pattern").agg(F.max("value").alias("value"))
-    edges = work.store(places.groupBy("pattern", "value").agg(F.count("*").alias("mentions")), "edges")
-    eligible = edges.groupBy("pattern").count().where(F.col("count") >= bootstrap.min_values).select("pattern")
-    occurrences = work.store(_occurrences(docs, work.store(eligible, "eligible")), "occurrences")
-
-    def values_after(patterns: DataFrame) -> DataFrame:
-        reached = edges.join(patterns, "pattern").select("value", "confidence").union(seeds)
-        return work.store(reached.groupBy("value").agg(F.max("confidence").alias("confidence")), "values")
-
-    values, known_patterns = values_after(cues), 0
-    for _ in range(bootstrap.rounds):
-        evidence = edges.join(values, "value").groupBy("pattern").agg(
-            F.sum(F.col("mentions") * F.col("confidence")).alias("weight"), F.count("*").alias("values")
+    places = mentions.select(*KEY, "start", F.explode("context").alias("pattern"), "instance", "kind")
+    surest = F.max(F.struct(F.col("kind") != IDENTIFIER, "instance"))["instance"]
+    places = places.groupBy(*KEY, "start", "pattern").agg(surest.alias("instance"))
+    edges = work.store(places.groupBy("pattern", "instance").agg(F.count("*").alias("mentions")), "edges")
+
+    # Only a pattern that would be confident if all its instances were certain takes part in the rounds.
+    limits = edges.groupBy("pattern").agg(F.count("*").alias("instances"), F.sum("mentions").alias("at_most"))
+    varied = work.store(limits.where(F.col("instances") >= bootstrap.min_values), "varied")
+    hopeful = _occurrences(docs, varied).join(varied, "pattern")
+    hopeful = hopeful.where(F.col("at_most") / F.col("occurrences") >= bootstrap.min_confidence)
+    graph = work.store(join_summary(edges, hopeful.select("pattern", "occurrences"), "pattern"), "graph")
+
+    settled = None
+    for _ in islice(count(), bootstrap.rounds):
+        scored = graph.join(trusted, "instance").groupBy("pattern", "occurrences").agg(
+            F.sum(F.col("mentions") * F.col("score")).alias("weight"), F.count("*").alias("instances")
         )
-        confidence = F.least(F.col("weight") / F.col("occurrences"), F.lit(1.0))
-        scored = evidence.where(F.col("values") >= bootstrap.min_values).join(occurrences, "pattern")
-        confident = scored.select("pattern", confidence.alias("confidence"))
-        confident = work.store(confident.where(F.col("confidence") >= bootstrap.min_confidence), "patterns")
-        if (count := confident.count()) == known_patterns:
+        score = F.least(F.floor(F.col("weight") / F.col("occurrences")), F.lit(_CERTAIN))
+        is_confident = (F.col("instances") >= bootstrap.min_values) & (score / _CERTAIN >= bootstrap.min_confidence)
+        confident = work.store(scored.where(is_confident).select("pattern", score.alias("score")), "patterns")
+        if (total := confident.agg(F.sum("score")).first()[0]) == settled:
             break
-        values, known_patterns = values_after(confident.union(cues)), count
-    return values
+        reached = graph.join(confident, "pattern").select("instance", "score").union(seeds)
+        trusted, settled = work.store(reached.groupBy("instance").agg(F.max("score").alias("score")), "trusted"), total
+    return trusted
 
 
-def _with_cued_values(trusted: DataFrame, cued: DataFrame) -> DataFrame:
-    """Both kinds of finding, without the identifiers that lie wholly inside another finding."""
-    cued = cued.withColumns({"kind": F.lit(IDENTIFIER), "confidence": F.lit(1.0)})
+def _without_inner_identifiers(found: DataFrame) -> DataFrame:
+    """The findings, without the identifiers that lie wholly inside another one."""
     is_identifier = F.col("kind") == IDENTIFIER
     widest_first = Window.partitionBy(*KEY).orderBy("start", F.desc("end"), is_identifier, F.desc("confidence"))
     reach = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    found = trusted.drop("context").unionByName(cued).withColumn("reach", F.coalesce(reach, F.lit(0)))
+    found = found.withColumn("reach", F.coalesce(reach, F.lit(0)))
     return found.where(~is_identifier | (F.col("end") > F.col("reach"))).drop("reach")
 
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The packed rows with their ``spans`` in order. ``covered_to`` is how far the earlier ones reach."""
     with workspace(docs.sparkSession, "pii") as work:
-        mentions = work.store(find_mentions(docs), "mentions")
-        trusted = join_summary(mentions, _trusted_values(docs, mentions, bootstrap, work), "value")
-        trusted = _with_cued_values(trusted, find_cued_values(docs, bootstrap.seed_patterns))
+        mentions = find_mentions(docs, bootstrap.seed_patterns).withColumn("instance", _instance(bootstrap))
+        mentions = work.store(mentions, "mentions")
+        trusted = mentions.join(_trusted_instances(docs, mentions, bootstrap, work), "instance")
+        trusted = trusted.replace(CUED, IDENTIFIER, ["kind"]).withColumn("confidence", F.col("score") / _CERTAIN)
+        trusted = _without_inner_identifiers(trusted)
         order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
         earlier = Window.partitionBy(*KEY).orderBy("start", "order", "end").rowsBetween(Window.unboundedPreceding, -1)
         trusted = trusted.withColumns({"order": order, "byte_end": F.col("byte_start") + F.octet_length("value")})
         trusted = trusted.withColumn("covered_to", F.coalesce(F.max("byte_end").over(earlier), F.lit(0)))
         span = F.struct("start", "order", "end", "kind", "confidence", "byte_start", "byte_end", "covered_to")
         spans = keep(trusted.groupBy(*KEY).agg(F.array_sort(F.collect_list(span)).alias("spans")), "pii-spans")
-    # Only the texts that can have spans are shuffled to meet them.
-    rows, is_suspect = keyed_rows(docs), may_have_mentions(or_empty("row.text"), bootstrap.seed_patterns)
-    met = rows.where(is_suspect).join(spans, KEY, "left").unionByName(rows.where(~is_suspect), allowMissingColumns=True)
-    return met.withColumn("spans", F.coalesce("spans", F.array()))
+    return join_sparse(keyed_rows(docs), spans, KEY).withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:

@@ -12,6 +12,8 @@ from starsift.llm.rows import KEY, computed_once, keyed_texts
 BASE_KINDS = ("email", "ip", "card", "phone")
 IDENTIFIER = "identifier"
 KINDS = (*BASE_KINDS, IDENTIFIER)
+# The value after a seed pattern, which is reported as an identifier.
+CUED = "cued"
 
 # What stands before the value in a setting such as password = "...".
 _OPENING_QUOTE = r"""[:=]\x20?["']"""
@@ -31,11 +33,12 @@ _PATTERNS = {
         r"[A-Za-z0-9]++(?:[._/@-][A-Za-z0-9]++|(?<=[0-9])\x20[0-9]++(?![A-Za-z]))*+"
     ),
 }
+# Learned patterns take no shorter candidate for an identifier. After a seed pattern any length counts.
 MIN_IDENTIFIER_LENGTH = 6
 
 # Contexts consist of words, numbers and single marks. Quotes are skipped.
 _CONTEXT_TOKEN = r"""\p{L}++|\p{N}++|[^\s"']"""
-_CONTEXT_CHARACTERS = 80
+_TWO_TOKENS = rf"""\A(?:[\s"']*+(?:{_CONTEXT_TOKEN})?){{2}}"""
 
 
 def _any_cue(cues: Sequence[str]) -> str:
@@ -50,7 +53,19 @@ def _any_cue(cues: Sequence[str]) -> str:
     return f"(?iu:(?=[{initials}])(?:{'|'.join(spelled)}))" if initials else "(?!)"
 
 
-def may_have_mentions(text: Column, cues: Sequence[str] = ()) -> Column:
+def _cued_value(cues: Sequence[str]) -> str:
+    """A regular expression whose groups are all that leads up to a value after a cue, and the value.
+
+    The value may have any length and any characters. In quotes it runs to the closing one, or else to
+    the end of the line. Without quotes it ends at white space or at the next cue.
+    """
+    cue = _any_cue(cues)
+    quoted = (rf"(?<={quote})(?:[^{quote}\\\n]++|\\.?)++" for quote in "\"'")
+    # An operator such as := or => is part of what leads up to the value.
+    return rf"""({cue}(?:[=>]++(?=[\s"']))?+\s*+["']?+)({'|'.join(quoted)}|(?<!["'])(?:(?!{cue})\S)++)"""
+
+
+def _may_have_mentions(text: Column, cues: Sequence[str] = ()) -> Column:
     """Every pattern needs a digit, an at sign, the mark of a setting, or one of the ``cues``."""
     marks = "[0-9@:=]"
     unmarked = [cue for cue in cues if not re.search(marks, cue)]
@@ -83,81 +98,64 @@ def _is_valid(kind: Column, value: Column, before: Column) -> Column:
     )
 
 
-def _matches(docs: DataFrame) -> DataFrame:
-    """Every match of every pattern in order, with the sizes and the end of the gap before it."""
-    texts = keyed_texts(docs).where(may_have_mentions(F.col("text")))
+def _last_two_tokens(gap: Column) -> Column:
+    """The end of a gap from its last token but one, after a space unless it is all of the gap."""
+    end = F.reverse(F.regexp_extract(F.reverse(gap), _TWO_TOKENS, 0))
+    return F.when(F.octet_length(end) < F.octet_length(gap), F.concat(F.lit(" "), end)).otherwise(end)
+
+
+def _matches(docs: DataFrame, cues: Sequence[str]) -> DataFrame:
+    """Every match of every kind in order, with the sizes and the end of the gap before it, from one pass."""
+    texts = keyed_texts(docs).where(_may_have_mentions(F.col("text"), cues))
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
 
     def scan(kind: str) -> Column:
-        gaps, values = F.split("text", _PATTERNS[kind]), F.regexp_extract_all("text", F.lit(_PATTERNS[kind]), 0)
-        return F.struct(
-            F.lit(kind).alias("kind"), F.arrays_zip(gaps.alias("gap"), values.alias("value")).alias("found")
-        )
-
-    by_kind = computed_once(texts).select(*KEY, F.inline(F.array(*map(scan, KINDS))))
+        pattern = _cued_value(cues) if kind == CUED else _PATTERNS[kind]
+        gaps, values = F.split("text", pattern), F.regexp_extract_all("text", F.lit(pattern), 2 if kind == CUED else 0)
+        if kind == CUED:
+            gaps = F.zip_with(gaps, F.regexp_extract_all("text", F.lit(pattern), 1), lambda a, b: F.concat(a, b))
+        found = F.when(F.col("text").rlike(pattern), F.arrays_zip(gaps.alias("gap"), values.alias("value")))
+        return F.struct(F.lit(kind).alias("kind"), found.alias("found"))
+
+    by_kind = computed_once(texts).select(*KEY, F.inline(F.array(*map(scan, (*KINDS, CUED)))))
     matches = by_kind.select(*KEY, "kind", F.posexplode("found").alias("nth", "match")).where("match.value IS NOT NULL")
     return matches.select(
         *KEY, "kind", "nth", "match.value",
         F.length("match.gap").alias("gap_characters"),
         F.octet_length("match.gap").alias("gap_bytes"),
-        F.right("match.gap", F.lit(_CONTEXT_CHARACTERS)).alias("before"),
+        _last_two_tokens(F.col("match.gap")).alias("gap_end"),
     )
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, cues: Sequence[str] = ()) -> DataFrame:
     """``KEY``, ``kind``, ``value``, ``context`` and the place of each mention.
 
     The place is ``start`` and ``end`` in code points, and ``byte_start``. ``context`` holds the last
     token before the mention, and the last two. An ``identifier`` is only a candidate, and is left
-    out where it overlaps a mention of a base kind.
+    out where it overlaps a mention of a base kind. A value after one of the ``cues`` is ``CUED``.
     """
-    matches = _matches(docs).repartition(*KEY).dropDuplicates([*KEY, "kind", "nth"])
-    # Matches are ASCII, so their characters are their bytes.
-    size = F.length("value")
+    matches = _matches(docs, cues).repartition(*KEY).dropDuplicates([*KEY, "kind", "nth"])
     so_far = Window.partitionBy(*KEY, "kind").orderBy("nth")
+    # A gap may hold no token, but each value does.
+    earlier = (F.lag(F.concat("gap_end", "value"), back, "").over(so_far) for back in (2, 1))
     placed = matches.withColumns({
-        "end": F.sum(F.col("gap_characters") + size).over(so_far),
-        "byte_start": F.sum(F.col("gap_bytes") + size).over(so_far) - size,
+        "end": F.sum(F.col("gap_characters") + F.length("value")).over(so_far),
+        "byte_start": F.sum(F.col("gap_bytes") + F.octet_length("value")).over(so_far) - F.octet_length("value"),
+        "before": F.concat(*earlier, "gap_end"),
     })
     valid = placed.where(_is_valid(F.col("kind"), F.col("value"), F.col("before")))
-    valid = valid.withColumn("start", F.col("end") - size)
+    valid = valid.withColumn("start", F.col("end") - F.length("value"))
 
-    is_base, in_document = F.col("kind") != IDENTIFIER, Window.partitionBy(*KEY)
+    is_base, in_document = F.col("kind").isin(*BASE_KINDS), Window.partitionBy(*KEY)
     base_reach = F.max(F.when(is_base, F.col("end"))).over(in_document.orderBy("start"))
     next_base = F.min(F.when(is_base, F.col("start"))).over(in_document.orderBy(F.desc("start")))
     overlaps = F.coalesce((base_reach > F.col("start")) | (next_base < F.col("end")), F.lit(False))
-    apart = valid.withColumn("overlaps", overlaps).where(is_base | ~F.col("overlaps"))
+    apart = valid.withColumn("overlaps", overlaps).where((F.col("kind") != IDENTIFIER) | ~F.col("overlaps"))
+    # A cued value may bring punctuation along, and the candidate at its start is as certain as it is.
+    at_cue = F.bool_or(F.col("kind") == CUED).over(in_document.orderBy("start").rangeBetween(0, 0))
+    apart = apart.withColumn("kind", F.when(at_cue & ~is_base, CUED).otherwise(F.col("kind")))
 
     tokens = context_tokens(F.col("before"))
     last, before_last = F.try_element_at(tokens, F.lit(-1)), F.try_element_at(tokens, F.lit(-2))
     context = F.array_compact(F.array(last, F.concat(before_last, F.lit(" "), last)))
     return apart.select(*KEY, "kind", "value", "start", "end", "byte_start", context.alias("context"))
-
-
-def find_cued_values(docs: DataFrame, cues: Sequence[str]) -> DataFrame:
-    """``KEY``, ``value`` and the place of each unquoted value that follows one of the ``cues``.
-
-    A value may have any length and any characters. It ends at white space, or at the next cue.
-    """
-    cue = _any_cue(cues)
-    # An operator such as := or => is part of what leads up to the value.
-    pattern = rf"""({cue}(?:[=>]++(?=\s))?+\s*+)(?!["'])((?:(?!{cue})\S)++)"""
-    texts = keyed_texts(docs).where(may_have_mentions(F.col("text"), cues))
-    texts = texts.withColumn("text", F.make_valid_utf8("text")).where(F.col("text").rlike(cue))
-    leads, values = (F.regexp_extract_all("text", F.lit(pattern), group) for group in (1, 2))
-    gaps = F.zip_with(F.split("text", pattern), leads, lambda gap, lead: F.concat(gap, lead))
-    found = F.arrays_zip(gaps.alias("gap"), values.alias("value"))
-    matches = computed_once(texts).select(*KEY, F.posexplode(found).alias("nth", "match"))
-    sized = matches.where("match.value IS NOT NULL").select(
-        *KEY, "nth", "match.value",
-        (F.length("match.gap") + F.length("match.value")).alias("characters"),
-        (F.octet_length("match.gap") + F.octet_length("match.value")).alias("bytes"),
-    )
-    so_far = Window.partitionBy(*KEY).orderBy("nth")
-    end, byte_end = F.sum("characters").over(so_far), F.sum("bytes").over(so_far)
-    return sized.repartition(*KEY).dropDuplicates([*KEY, "nth"]).select(
-        *KEY, "value",
-        (end - F.length("value")).alias("start"),
-        end.alias("end"),
-        (byte_end - F.octet_length("value")).alias("byte_start"),
-    )

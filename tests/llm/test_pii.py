@@ -74,12 +74,44 @@ def test_copies_of_one_seed_teach_nothing_but_given_seeds_do(spark):
     assert _discovered(spark, texts, seed_values=given, seed_patterns=()) == {f"QQ-1000{n}" for n in range(4)}
 
 
-def test_a_quoted_credential_is_found_whole_and_needs_no_digit(spark):
-    texts = [
-        "password = 'correcthorse'", 'api_key: "p@ss!w0rd#+/"', 'She said: "Absolutely".', "a correcthorse in prose",
-        'token = "short"', 'secret = "two plain words"',
-    ]
-    assert _discovered(spark, texts) == {"correcthorse", "p@ss!w0rd#+/"}
+def test_a_quoted_credential_is_redacted_whole_and_prose_is_left_alone(spark):
+    secrets = ["correct horse battery", "ab12", "pässwörd99", "twospaces99x!", "x", "it's", r"an \" escape", "yellow"]
+    expected = {f'é password =  "{secret}" é': 'é password =  "[IDENTIFIER]" é' for secret in secrets} | {
+        "password = 'correcthorse'": "password = '[IDENTIFIER]'",
+        '{"api_key": "p@ss!w0rd#+/", "n": 1}': '{"api_key": "[IDENTIFIER]", "n": 1}',
+        'secret = "never closed\nnext line': 'secret = "[IDENTIFIER]\nnext line',
+    }
+    harmless = ['She said: "Absolutely".', "The key: the quick fox", 'key = "yellow"', 'colour = "yellow"', 'pwd = ""']
+    docs = list(enumerate([*expected, *harmless, *["x = y"] * 20]))
+    redacted = redact_personal_data(documents(spark, docs))
+    assert rows_of(redacted, "doc_id", "text") == as_counter((n, expected.get(text, text)) for n, text in docs)
+
+
+def _plain_bootstrap(pairs: list[tuple[str, str]]) -> dict[str, int]:
+    """The scores of the values in texts that each consist of one pattern and what follows it."""
+    scores = seeds = {value: 100 for _, value in pairs if "@" in value}
+    while True:
+        reached = dict(seeds)
+        for pattern in {pattern for pattern, _ in pairs}:
+            after = [value for each, value in pairs if each == pattern]
+            score = sum(scores.get(value, 0) for value in after) // len(after)
+            if score >= 50 and len(scores.keys() & after) >= 3:
+                reached |= {value: max(score, reached.get(value, 0)) for value in after if value != "nothing"}
+        if reached == scores:
+            return scores
+        scores = reached
+
+
+def test_a_chain_of_five_discoveries_is_followed_to_its_end_as_by_a_plain_bootstrap(spark):
+    layers = [[f"user{n}@mail.example" for n in range(3)], *([f"ID-{k}000{n}" for n in range(3)] for k in range(5))]
+    pairs = []
+    for pattern, known, new in zip(["write", "pager", "badge", "k" * 200, "ticket"], layers, layers[1:]):
+        pairs += [(pattern, value) for value in known * 12 + new + ["nothing"]]
+    pairs += [("gate", value) for value in [*layers[2], "GT-12345", *["nothing"] * 5]]
+    texts = [f"{pattern}{' ' * (1 + n % 2 * 150)}{value}" for n, (pattern, value) in enumerate(pairs)]
+    rows = records(find_personal_data(documents(spark, list(enumerate(texts)))))
+    found = {row["text"][s["start"] : s["end"]]: round(100 * s["confidence"]) for row in rows for s in row["pii_spans"]}
+    assert found == _plain_bootstrap(pairs) and found.keys() == {value for layer in layers for value in layer}
 
 
 def test_an_unquoted_credential_is_redacted_whole_whatever_its_shape(spark):
