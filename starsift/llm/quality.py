@@ -1,7 +1,13 @@
 """Line-first cleaning: remove the lines that are not prose, then reject what has lost too much.
 
-Every document is judged alone, in one pass and without a shuffle. Words are the runs between
-ASCII white space, and lines end at a line feed.
+Every line is held against the same rules, whatever its length and language:
+
+* Navigation: short entries between separators, or a row of capitalised words without a sentence mark.
+* Boilerplate: a line that many different documents share, a copyright line, or words that echo each other.
+* Punctuation: too many symbols, or no sentence mark at all. Only a heading may lack one: a line that
+  a much longer line of prose follows.
+
+Words are the runs between ASCII white space, and lines end at a line feed.
 """
 
 import re
@@ -14,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import per_row
+from starsift.llm.boilerplate import boilerplate_lines, text_hash
 from starsift.llm.rows import or_empty, packed, unpacked, with_fields, with_text
+from starsift.llm.sieves import join_sparse
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -24,20 +32,8 @@ SENTENCE_MARKS = tuple(mark.encode() for mark in ".,!?;:…。，、！？،؟
 # What stands between the entries of a menu or a breadcrumb trail.
 MENU_SEPARATORS = frozenset(mark.encode() for mark in "|>»›·•/")
 
-# Whole lines that are a link or a button.
-NAVIGATION_LINES = (
-    "back to top", "click here", "contact us", "home", "log in", "menu", "next page", "previous page",
-    "read more", "share this", "sign in", "sign up", "skip to content", "skip to main content",
-)
-
-# Phrases that make a short line a legal notice, a browser notice or filler.
-BOILERPLATE_PHRASES = (
-    "accept cookies", "all rights reserved", "cookie policy", "enable javascript", "licensed under",
-    "lorem ipsum", "privacy policy", "released under the", "subscribe to our newsletter",
-    "terms of service", "terms of use", "use of cookies", "uses cookies", "we use cookies",
-)
-
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+_COPYRIGHT = "©".encode()
 _EMPHASIS = re.compile(rb"[!?]{2,}")
 
 _ASSESSMENT = """struct<
@@ -50,19 +46,15 @@ _ASSESSMENT = """struct<
 class QualityRules:
     """The thresholds of the line rules and of the verdict."""
 
-    # Navigation: a line with separators whose entries have at most this many words on average.
+    # Navigation: entries of at most this many words on average, or at least this many capitalised words.
     menu_entry_words: int = 3
-    navigation_lines: tuple[str, ...] = NAVIGATION_LINES
-    # Boilerplate: a line of at most this many words that holds one of the phrases, or filler in
-    # which more than this share of the words repeat the word before.
-    notice_words: int = 30
-    boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
+    bare_menu_words: int = 4
+    # Boilerplate: shared by this many documents, or with over this share of words that repeat the one before.
+    boilerplate_documents: int = 10
     max_echo_share: float = 0.5
-    # Punctuation: more symbols and runs of ! or ? per word than this, or no sentence mark in a
-    # line that is too short for a heading or too long for a sentence.
+    # Punctuation: symbols and runs of ! or ? per word, and a heading's length as a share of the next line's.
     noise_per_word: float = 0.5
-    heading_words: int = 2
-    sentence_words: int = 80
+    heading_share: float = 0.5
     # The verdict.
     max_lost_share: float = 0.5
     min_words: int = 20
@@ -78,26 +70,32 @@ def _symbols(text: bytes) -> int:
     return len(text) - len(text.translate(None, SYMBOLS))
 
 
-def failed_rule(line: bytes, words: list[bytes], rules: QualityRules) -> str | None:
-    """The first rule that a line with words fails: ``navigation``, ``boilerplate`` or ``punctuation``."""
+def _has_sentence_mark(line: bytes) -> bool:
+    return any(mark in line for mark in SENTENCE_MARKS)
+
+
+def failed_rule(
+    line: bytes, words: list[bytes], rules: QualityRules, is_shared: bool = False, prose_after: int = 0
+) -> str | None:
+    """The first rule that a line with words fails: ``navigation``, ``boilerplate`` or ``punctuation``.
+
+    ``prose_after`` is the length of the next line with words, if that is prose and stays.
+    """
+    is_marked = _has_sentence_mark(line)
     if not MENU_SEPARATORS.isdisjoint(words):
         separators = sum(word in MENU_SEPARATORS for word in words)
-        if separators >= 2 and len(words) - separators <= rules.menu_entry_words * (separators + 1):
+        if (separators >= 2 or not is_marked) and len(words) - separators <= rules.menu_entry_words * (separators + 1):
             return "navigation"
-    if len(words) <= rules.notice_words:
-        plain = b" ".join(words).decode(errors="replace").lower()
-        if plain.strip(" .!«»<>") in rules.navigation_lines:
-            return "navigation"
-        if any(phrase in plain for phrase in rules.boilerplate_phrases):
-            return "boilerplate"
+    if not is_marked and len(words) >= rules.bare_menu_words and line.decode(errors="replace").istitle():
+        return "navigation"
+    if is_shared or words[0].startswith(_COPYRIGHT):
+        return "boilerplate"
     if sum(map(eq, words, words[1:])) > max(2, rules.max_echo_share * len(words)):
         return "boilerplate"
     noise = _symbols(line) + (len(_EMPHASIS.findall(line)) if b"!" in line or b"?" in line else 0)
     if noise > max(1, rules.noise_per_word * len(words)):
         return "punctuation"
-    if not rules.heading_words <= len(words) <= rules.sentence_words:
-        return None if any(mark in line for mark in SENTENCE_MARKS) else "punctuation"
-    return None
+    return None if is_marked or len(line) <= rules.heading_share * prose_after else "punctuation"
 
 
 def repeated_words(words: list[bytes], window: int) -> int:
@@ -114,19 +112,22 @@ def repeated_words(words: list[bytes], window: int) -> int:
     return covered
 
 
-def assess_text(rules: QualityRules, text: bytes) -> tuple:
-    """One text's figures, verdict and cleaned text, in the order of ``_ASSESSMENT``."""
-    words, worded_lines, kept_lines, failures, lost = [], [], [], Counter(), 0
-    for line in text.split(b"\n"):
+def assess_text(rules: QualityRules, text: bytes, boilerplate: list[int] | None = None) -> tuple:
+    """A text's figures, verdict and cleaned text, as in ``_ASSESSMENT``, given the numbers of its shared lines."""
+    lines, shared = text.split(b"\n"), set(boilerplate or ())
+    worded_lines, kept_lines, failures, lost, prose_after = [], [], Counter(), 0, 0
+    for line_no, line in reversed(list(enumerate(lines))):
         if line_words := line.split():
-            words += line_words
             worded_lines.append(line)
-            if rule := failed_rule(line, line_words, rules):
+            rule = failed_rule(line, line_words, rules, line_no in shared, prose_after)
+            prose_after = len(line) if rule is None and _has_sentence_mark(line) else 0
+            if rule:
                 failures[rule] += 1
                 lost += _code_points(line_words)
                 continue
         kept_lines.append(line)
 
+    words = text.split()
     word_chars, repeats = _code_points(words), repeated_words(words, rules.repeat_window)
     lost_share = lost / word_chars if word_chars else 0.0
     base_failed = len(words) < rules.min_words or 100 * repeats > rules.max_repeat_percent * len(words)
@@ -134,12 +135,15 @@ def assess_text(rules: QualityRules, text: bytes) -> tuple:
         len(words), word_chars, _symbols(text), len(worded_lines) - len(set(worded_lines)), repeats,
         failures["navigation"], failures["boilerplate"], failures["punctuation"],
         lost_share, base_failed, not base_failed and lost_share <= rules.max_lost_share,
-        b"\n".join(kept_lines).decode(errors="replace"),
+        b"\n".join(reversed(kept_lines)).decode(errors="replace"),
     )
 
 
 def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    return packed(docs, result=per_row(partial(assess_text, rules), _ASSESSMENT, or_empty("text").cast("binary")))
+    rows = packed(docs, text_hash=text_hash(or_empty("text")))
+    rows = join_sparse(rows, boilerplate_lines(docs, rules.boilerplate_documents), ["text_hash"])
+    text = or_empty("row.text").cast("binary")
+    return rows.withColumn("result", per_row(partial(assess_text, rules), _ASSESSMENT, text, F.col("boilerplate")))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -150,6 +154,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     ``n_repeat_words``. ``base_failed`` marks a text that is too short or too repetitive. The rest
     is rejected if the failed lines, counted by rule, hold too large a ``lost_share`` of
     ``word_chars``. Lines without words stay. A null or empty text has all zeros and is rejected.
+    Repeated rows and texts get the same result, and never make each other boilerplate.
     """
     return with_fields(_assessed(docs, rules))
 

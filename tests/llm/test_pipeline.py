@@ -29,7 +29,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     docs = [
         (1, "BUY!! NOW!! " * 30),
         (2, clean),
-        (3, f"{clean.title().replace('Ü', 'ü')}\nAll rights reserved."),
+        (3, f"{clean.title().replace('Ü', 'ü')}\n© All rights reserved."),
         (4, f"Home | News | Shop\n{framed}"),
         (5, f"{leaking} {item}"),
         (6, f"{private} Write to nobody@mail.example soon."),
