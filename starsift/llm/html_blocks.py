@@ -22,13 +22,19 @@ UNSEEN = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words in a class, id or ARIA role that name furniture.
+FURNITURE_ROLES = frozenset("alertdialog banner complementary contentinfo dialog menu navigation search".split())
+
+# Words in a class or id that name furniture, words that may as well name content, and words that say nothing.
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo promotion recommended related replies reply respond search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright dialog disclaimer disqus footer gdpr login masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup promo promotion replies reply respond
+    share sharing sidebar signup sponsor sponsored subscribe toolbar topbar""".split()
+)
+DOUBTFUL_WORDS = frozenset("discussion recommended related search social widget".split())
+LAYOUT_WORDS = frozenset(
+    """area bar block bottom box buttons col container inner item left links list outer right row section site
+    slot top unit wrap wrapper""".split()
 )
 
 # A start tag ends an open element of these kinds without an end tag.
@@ -48,15 +54,15 @@ _DESCRIPTIVE_PREFIXES = frozenset("category has no tag with without".split())
 class TagPath:
     """All elements that the same tags and names lead to.
 
-    ``role`` is ``article``, ``furniture`` or empty. A path is ``ruled_out`` below furniture, unless
-    that may be a mere wrapper: a plain form, or anything around an article or the main element.
+    ``role`` is what the markup declares: ``article``, ``furniture`` or nothing. ``suspicion``, from 0 to 1,
+    is how much of the element's own class and id sounds like furniture.
     """
 
     parent: int
     tag: str
     role: str
     in_article: bool
-    ruled_out: bool
+    suspicion: float
     texts: list[str] = field(default_factory=list)
     link_length: int = 0
     holders: set[int] = field(default_factory=set)
@@ -75,7 +81,7 @@ class _Element(NamedTuple):
 def _name_words(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     words = set()
     # A heading's id repeats its text, which may be about anything.
-    for key in ("class", "role") if tag in HEADINGS else ("class", "id", "role", "itemprop"):
+    for key in ("class",) if tag in HEADINGS else ("class", "id", "itemprop"):
         for name in (attributes.get(key) or "").split():
             parts = [part.lower() for part in _NAME_WORDS.findall(name)]
             if parts and parts[0] not in _DESCRIPTIVE_PREFIXES:
@@ -83,26 +89,31 @@ def _name_words(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
     return frozenset(words)
 
 
-def _role(tag: str, words: frozenset[str], in_article: bool) -> str:
-    if tag in ("html", "body", "main"):
-        return ""
+def _role(tag: str, attributes: dict[str, str | None], in_article: bool) -> str:
     if tag == "article":
-        return "furniture" if words & {"comment", "reply", "sponsored"} else "article"
-    is_header = tag == "header" or ("header" in words and tag not in TEXT_BLOCKS)
-    if tag in FURNITURE or words & FURNITURE_WORDS or (is_header and not in_article):
-        return "furniture"
-    return ""
+        return "article"
+    is_furniture = (tag in FURNITURE and tag != "form") or (tag == "header" and not in_article)
+    return "furniture" if is_furniture or attributes.get("role") in FURNITURE_ROLES else ""
+
+
+def _suspicion(tag: str, words: frozenset[str], in_article: bool) -> float:
+    """A form is only suspect, as some sites put the whole page into one."""
+    telling = words - LAYOUT_WORDS
+    if tag == "form" or not telling or tag in ("html", "body", "main"):
+        return float(tag == "form")
+    is_header = "header" in telling and tag not in TEXT_BLOCKS and not in_article
+    return (len(telling & FURNITURE_WORDS) + is_header + len(telling & DOUBTFUL_WORDS) / 2) / len(telling)
 
 
 class PageReader(HTMLParser):
     """Collects ``paths``, each after its parent, and ``blocks``: pairs of a path's index and a text.
 
-    Inline markup adds no step to a path, and is left out if it is furniture. A line break ends a block.
+    Inline markup adds no step to a path, whatever its name. A line break ends a block.
     """
 
     def __init__(self, html: str):
         super().__init__()
-        self.paths = [TagPath(parent=0, tag="", role="", in_article=False, ruled_out=False)]
+        self.paths = [TagPath(parent=0, tag="", role="", in_article=False, suspicion=0.0)]
         self.blocks: list[tuple[int, str]] = []
         self._path_index: dict[tuple, int] = {}
         self._open = [_Element("", 0, 0, 0, 0, False, False)]
@@ -126,17 +137,14 @@ class PageReader(HTMLParser):
                 self._close(depth)
 
         outer, attributes = self._open[-1], dict(attrs)
-        words, in_article = _name_words(tag, attributes), self.paths[outer.path].in_article
-        role, path = _role(tag, words, in_article), outer.path
+        path, in_article = outer.path, self.paths[outer.path].in_article
         if is_block:
-            step = (outer.path, tag, words)
+            words, role = _name_words(tag, attributes), _role(tag, attributes, in_article)
+            step = (path, tag, words, role)
             if step not in self._path_index:
                 self._path_index[step] = len(self.paths)
-                if role == "furniture" and (tag != "form" or words & FURNITURE_WORDS):
-                    ruled_out = True
-                else:
-                    ruled_out = self.paths[outer.path].ruled_out and role != "article" and tag != "main"
-                self.paths.append(TagPath(outer.path, tag, role, in_article or role == "article", ruled_out))
+                suspicion = _suspicion(tag, words, in_article)
+                self.paths.append(TagPath(path, tag, role, in_article or role == "article", suspicion))
             path = self._path_index[step]
 
         self._serial += 1
@@ -147,7 +155,7 @@ class PageReader(HTMLParser):
             block_depth=len(self._open) if is_block else outer.block_depth,
             serial=self._serial if is_block else outer.serial,
             holder=outer.serial if is_block else outer.holder,
-            unseen=outer.unseen or bool(hidden) or (bool(role) and not is_block),
+            unseen=outer.unseen or bool(hidden),
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
         ))
 

@@ -6,6 +6,7 @@ pass and without a shuffle:
 
 1. Text length and punctuation are summed per path, and divided by the number of holders.
 2. The two ratios are fused with the share of text outside links and with the roles along the path.
+   Class and id words only weigh a path, and moderately, so enough text outweighs any name.
 3. Scores are smoothed over the tree of paths, so that a heading or a short list shares the score
    of the paragraphs beside it, while the score fades with each container that it leaves.
 4. The blocks of the paths that reach a share of the best score are the main text.
@@ -32,12 +33,16 @@ class PathScoring:
 
     article_weight: float = 20.0
     furniture_weight: float = 0.001
+    # The weight of a path whose class and id say nothing but furniture. Only its worst name counts.
+    name_weight: float = 0.18
     # What is left of a score outside its container. An article counts as one container.
     fading: float = 0.25
     # A heading may stand just outside the container of its text.
     heading_weight: float = 2.0
     max_link_share: float = 0.8
     threshold: float = 0.4
+    # Content also reaches this share of the best unweighted ratios, so a page of furniture alone has none.
+    floor: float = 0.004
 
 
 def _link_share(path: TagPath) -> float:
@@ -54,18 +59,20 @@ def _fused_ratios(path: TagPath) -> float:
 
 def path_scores(paths: list[TagPath], scoring: PathScoring) -> list[float]:
     """The fused and smoothed score of each path. Parents come before their children."""
-    steps = [scoring.furniture_weight if path.role == "furniture" else 1.0 for path in paths]
-    weights = [1.0] * len(paths)
+    names = [scoring.name_weight**path.suspicion for path in paths]
+    roles = [scoring.furniture_weight if path.role == "furniture" else 1.0 for path in paths]
+    steps = [name * role for name, role in zip(names, roles)]
     for n, path in enumerate(paths):
-        weights[n] = weights[path.parent] * steps[n]
+        if n and path.tag != "main":
+            names[n], roles[n] = min(names[n], names[path.parent]), min(roles[n], roles[path.parent])
     scores = [
-        _fused_ratios(path) * weight * (scoring.article_weight if path.in_article else 1.0)
-        for path, weight in zip(paths, weights)
+        _fused_ratios(path) * name * role * (scoring.article_weight if path.in_article else 1.0)
+        for path, name, role in zip(paths, names, roles)
     ]
     for n in range(len(paths) - 1, 0, -1):
         path = paths[n]
         same_container = path.tag in TEXT_BLOCKS or paths[path.parent].in_article
-        scores[path.parent] += scores[n] * (1.0 if same_container and steps[n] == 1 else scoring.fading)
+        scores[path.parent] += scores[n] * (1.0 if same_container and path.role != "furniture" else scoring.fading)
     for n, path in enumerate(paths):
         scores[n] = max(scores[n], scores[path.parent] * steps[n])
     return scores
@@ -75,11 +82,12 @@ def main_text(scoring: PathScoring, html: str) -> str:
     """The selected blocks of one page, in page order and one to a line."""
     page = PageReader(html)
     scores = path_scores(page.paths, scoring)
-    least = scoring.threshold * max(scores)
+    # A page that declares an article and leaves it empty has said that its text is elsewhere, if anywhere.
+    articles = [path for path in page.paths if path.in_article]
+    floor = scoring.threshold if articles and not any(path.texts for path in articles) else scoring.floor
+    least = max(scoring.threshold * max(scores), floor * max(map(_fused_ratios, page.paths)))
 
     def is_content(path: TagPath, score: float) -> bool:
-        if path.role == "furniture" or path.ruled_out:
-            return False
         if path.tag in HEADINGS:
             return score * scoring.heading_weight >= least > 0
         return score >= least > 0 and _link_share(path) <= scoring.max_link_share

@@ -1,6 +1,8 @@
 """The pages are made up for the tests, and some are broken on purpose."""
 
 import html
+import math
+import random
 import re
 
 import pytest
@@ -32,6 +34,12 @@ LAYOUTS = {
         <tr><td class=last>Made in 1999</table>""",
     "all in a form": f"<form><nav>{MENU}</nav><div><h1>Tea</h1>{BODY}</div><footer>{ASIDE}</footer></form>",
 }
+LAYOUTS |= {
+    name: f'<div class="a">{MENU}</div><div class="{name}"><h1>Tea</h1>{BODY}</div><div class="c">Made in 1999</div>'
+    for name in ("content-sidebar-wrap", "widget Blog", "post comments-open", "sidebar")
+}
+LAYOUTS["wrappers"] = f"""<div class="content-sidebar-wrap"><div class="widget Blog"><div class="post comments-open">
+    <h1>Tea</h1>{BODY}</div></div><div class="sidebar"><p>{ASIDE}</div></div>"""
 
 
 def _text(page: str) -> str:
@@ -64,6 +72,35 @@ def test_markup(page, text):
     assert _text(page) == text
 
 
+def test_names_remove_neither_sections_of_an_article_nor_inline_text():
+    page = f"""<article><p>{LONG}<section id="related-work"><h2>Related work</h2><p>Little.</section>
+        <section id="discussion"><p>Use the <span class="search">binary search</span> here.</section></article>"""
+    assert _text(page) == f"{LONG}\nRelated work\nLittle.\nUse the binary search here."
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_generated_pages_equal_a_plain_version_of_the_ratios(seed):
+    chance = random.Random(seed)
+    kinds = {"div": 1, "div class=sidebar": 0.18, "div class='post comments'": 0.18**0.5, "div id=x": 1, "nav": 0.001}
+    kinds |= {"article": 20} if seed % 2 else {}
+
+    def paragraph() -> str:
+        return " ".join(chance.choices(["tea", "leaves,", "dry.", "and", "so"], k=chance.randrange(1, 60)))
+
+    boxes = [(kind, [paragraph() for _ in range(chance.randrange(1, 5))]) for kind in chance.choices(list(kinds), k=9)]
+    scores = {}
+    for kind in dict(boxes):
+        holders = ["".join(texts) for each, texts in boxes if each == kind]
+        text, marks = len("".join(holders)), len(re.findall("[.,]", "".join(holders)))
+        scores[kind] = kinds[kind] * math.sqrt(text / len(holders) * (1 + marks / len(holders)))
+    whole_page = sum(scores.values()) / 4
+    least = 0.4 * max(whole_page, *scores.values())
+    chosen = {kind for kind, score in scores.items() if max(score, whole_page * min(kinds[kind], 1)) >= least}
+
+    page = "".join(f"<{kind}><p>{'<p>'.join(texts)}</{kind.split()[0]}>" for kind, texts in boxes)
+    assert _text(page).splitlines() == [text for kind, texts in boxes if kind in chosen for text in texts]
+
+
 @given(
     st.lists(st.sampled_from(["<", ">", "</", "<!", "[", "&#", "p", "a href", "li", "nav", "td", "script", " x.", "'"]))
 )
