@@ -10,6 +10,9 @@
 ``pii``              personal data, found and redacted
 ``bpe``              token ids, and the texts back from them
 ``sharding``         shards that stay put as the cluster grows
+``conversations``    chats made well formed by the cheapest edits
+``mixing``           sources interleaved at their target weights
+``alignment``        the tokens of two tokenizers, in groups that spell the same bytes
 ``plans``            each of these over a folder of tables
 ``cli``              each of these as a command
 

@@ -18,7 +18,7 @@ _BATCH_BYTES = 4 * BLOCK_BYTES
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Bound the session's Arrow batches, unless its owner has.
+    """Bound the session's Arrow batches, unless its owner has. Programs call this; operators never do.
 
     A batch is held several times outside the heap and in Python, and both keep that memory. With
     the default of 64 MB, that is some hundred megabytes for each core.
@@ -45,7 +45,6 @@ def per_row(function: Callable, returns: str, text: Column, *more: Column) -> Co
     Only one block of a batch exists as Python objects at a time. The column is marked as
     nondeterministic, though it is not, so that Spark computes it once however often it is used.
     """
-    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -7,7 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.frames import empty_table
-from starsift.llm import bpe, decontamination, simhash, substring_dedup, suffix_dedup, url_filters
+from starsift.llm import alignment, bpe, decontamination, mixing, simhash, substring_dedup, suffix_dedup, url_filters
+from starsift.llm.batches import use_small_batches
+from starsift.llm.conversations import repair_conversations
 from starsift.llm.html_extraction import extract_main_text
 from starsift.llm.pii import redact_personal_data
 from starsift.llm.quality import filter_by_quality
@@ -75,6 +77,23 @@ def _shard(docs: DataFrame, args: Namespace) -> None:
     write_shards(docs, even_tree(args.shards), args.output)
 
 
+def _repair(messages: DataFrame, args: Namespace) -> None:
+    """Make every conversation well formed, by the cheapest edits."""
+    store(repair_conversations(messages), args.output)
+
+
+def _mix(docs: DataFrame, args: Namespace) -> None:
+    """Write blocks of equally many words, in an order that keeps the sources at their weights throughout."""
+    settings = mixing.MixSettings(args.budget, args.max_epochs, args.block_words, args.seed)
+    store(mixing.plan_mix(docs, docs.sparkSession.read.parquet(args.weights), settings).blocks(docs), args.output)
+
+
+def _align(docs: DataFrame, args: Namespace) -> None:
+    """Replace each text by its tokens in two vocabularies, and the groups in which they spell the same bytes."""
+    a = alignment.ByteLevelTokenizer(bpe.Vocabulary.from_file(args.vocabulary))
+    store(alignment.align_tokens(docs, a, alignment.PieceTokenizer.from_file(args.pieces)).drop("text"), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m starsift.llm", description="Prepare a text corpus, step by step.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -99,13 +118,21 @@ def build_parser() -> argparse.ArgumentParser:
     checking.add_argument("--benchmark", required=True, help="a table of item_id and text")
     checking.add_argument("--words", type=int, default=decontamination.WINDOW_WORDS, help="length of a window")
     command(_redact)
-    for action in (_encode, _decode):
-        command(action).add_argument("--vocabulary", help=f"a tokenizers file; else $TOKENIZER_DIR/{bpe.DEFAULT_FILE}")
+    aligning = command(_align)
+    aligning.add_argument("--pieces", help=f"a SentencePiece model; else $TOKENIZER_DIR/{alignment.DEFAULT_PIECE_FILE}")
+    for options in (command(_encode), command(_decode), aligning):
+        options.add_argument("--vocabulary", help=f"a tokenizers file; else $TOKENIZER_DIR/{bpe.DEFAULT_FILE}")
+    command(_repair)
+    blending = command(_mix)
+    blending.add_argument("--weights", required=True, help="a table of source and weight")
+    for name, default in vars(mixing.MixSettings()).items():
+        blending.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
     command(_shard).add_argument("--shards", type=int, required=True)
     return parser
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
+    use_small_batches(spark)
     args.action(spark.read.parquet(args.input), args)
 
 

@@ -1,9 +1,12 @@
+import hashlib
+import math
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from starsift.llm import plans
 from starsift.llm.batches import mix
@@ -96,3 +99,26 @@ def test_the_plan_places_every_document_of_the_sample(spark, data_dir):
     assert {row["shard"] for row in rows} == set(range(16))
     assert {row["grown_shard"] for row in rows if row["grown_shard"] != row["shard"]} == {16}
     _assert_gapless(rows)
+
+
+def test_shards_equal_a_scalar_descent_of_the_tree(spark):
+    regions = {"east": {"a": {0: 1.0, 1: 3.0}, "b": {2: 2.0}}, "west": {"c": {3: 0.5, 4: 1.0, 5: 1.5}}}
+
+    def weight(subtree) -> float:
+        return sum(map(weight, subtree.values())) if isinstance(subtree, dict) else subtree
+
+    def wait(key: int, name: str, subtree) -> float:
+        bits = key ^ int.from_bytes(hashlib.sha256(name.encode()).digest()[:8], "big")
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            bits = (bits ^ bits >> shift) * factor % 2**64
+        return -math.log(((bits >> 11) + 1) / 2**53) / weight(subtree)
+
+    def shard(doc_id: int) -> int:
+        key, path, level = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42), "", regions
+        while isinstance(level, dict):
+            _, chosen = min((wait(key, f"{path}{name}", subtree), name) for name, subtree in level.items())
+            path, level = f"{path}{chosen}/", level[chosen]
+        return chosen
+
+    assigned = assign_shards(spark.range(-500, 1500).toDF("doc_id"), weighted_tree(regions))
+    assert rows_of(assigned, "doc_id", "shard") == as_counter((n, shard(n)) for n in range(-500, 1500))
