@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starsift.frames import empty_table
 from starsift.model.classifier import DEFAULT_SETTINGS, ModelSettings
 from starsift.operators.components import connected_components
-from starsift.operators.ordering import number_rows, top_rows_per_group
+from starsift.operators.ordering import first_per_key, number_rows, top_rows_per_group
 from starsift.session import pinned
 
 NO_TOPIC = 0
@@ -86,19 +86,21 @@ def _topic_words(complaints: DataFrame, links: DataFrame) -> DataFrame:
     grouped = complaints.join(components, "word", "left").join(cohesion, "word", "left").fillna({"cohesion": 0})
     grouped = pinned(grouped.withColumn("component", F.coalesce("component", "word")))
     groups = grouped.groupBy("component").agg(
-        F.sum("cohesion").alias("cohesion"), F.max("n").alias("n"), F.min("word").alias("word")
+        F.sum("cohesion").alias("cohesion"), F.max("n").alias("n"), F.min("word").alias("word"),
+        F.count("*").alias("n_words"),
     )
     numbered = number_rows(groups, [F.desc("cohesion"), F.desc("n"), F.asc("word")])
-    numbers = numbered.select("component", (F.col("seq_no") + 1).cast("int").alias("topic_no"))
-    return grouped.join(numbers, "component").select("word", "n", "topic_no")
+    numbers = numbered.select("component", "n_words", (F.col("seq_no") + 1).cast("int").alias("topic_no"))
+    return grouped.join(numbers, "component").select("word", "n", "topic_no", "n_words")
 
 
 def assign_topics(
     corpus: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, rules: TopicRules = TopicRules()
 ) -> DataFrame:
-    """Every negative review's ``topic_no``, from 1, and its complaint ``words``.
+    """Every negative review's ``topic_no``, from 1, its complaint ``words``, and those that are the topic's ``own_words``.
 
-    A review goes to the topic whose words in it are the rarest in sum, or to ``NO_TOPIC``.
+    A review goes to the topic whose words in it are the rarest in sum, or to ``NO_TOPIC``. ``n_words`` is
+    the number of words that make up that topic.
     """
     tokenized = PipelineModel(settings.text_steps()[:2]).transform(corpus)
     words = F.array_remove(F.array_distinct("kept_tokens"), "").alias("words")
@@ -113,25 +115,33 @@ def assign_topics(
 
     weight = F.round(1000 * F.ln((n_negative + 1) / F.col("n"))).cast("long")
     votes = mentions.select("row_no", F.explode("words").alias("word")).join(topic_words, "word")
-    totals = votes.groupBy("row_no", "topic_no").agg(F.sum(weight).alias("weight"))
-    best = totals.groupBy("row_no").agg(F.min_by("topic_no", F.struct(-F.col("weight"), "topic_no")).alias("topic_no"))
+    totals = votes.groupBy("row_no", "topic_no", "n_words").agg(
+        F.sum(weight).alias("weight"), F.sort_array(F.collect_list("word")).alias("own_words")
+    )
+    best = first_per_key(totals, ["row_no"], [-F.col("weight"), F.col("topic_no")])
     return negatives.drop("words").join(mentions, "row_no", "left").join(best, "row_no", "left").select(
         "review_id",
         "product_id",
         F.coalesce("words", F.array()).alias("words"),
         F.coalesce("topic_no", F.lit(NO_TOPIC)).alias("topic_no"),
+        F.coalesce("own_words", F.array()).alias("own_words"),
+        F.coalesce("n_words", F.lit(0)).alias("n_words"),
     )
 
 
-def _leaders(mentions: DataFrame, sizes: DataFrame, item: str, limit: int, rules: TopicRules) -> DataFrame:
-    """For each topic, the items whose lift over the other topics is best supported."""
-    counts = mentions.groupBy("topic_no", item).agg(F.count("*").alias("n"))
+def _rated(mentions: DataFrame, sizes: DataFrame, rules: TopicRules, item: str, *traits: str) -> DataFrame:
+    """Each topic's items, with the ``evidence`` that it has them more often than the other topics do."""
+    counts = mentions.groupBy("topic_no", item, *traits).agg(F.count("*").alias("n"))
     overall = counts.withColumn("n_all", F.sum("n").over(Window.partitionBy(item))).join(sizes, "topic_no")
     evidence = F.round(_evidence(F.col("n"), F.col("n_all"), F.col("share")), 6)
-    supported = overall.withColumn("evidence", evidence).where(F.col("n") >= rules.min_reviews)
-    ranked = top_rows_per_group(supported, "topic_no", [F.desc("evidence"), F.desc("n"), F.asc(item)], limit, "rank_no")
+    return overall.withColumn("evidence", evidence).where(F.col("n") >= rules.min_reviews)
+
+
+def _leaders(rated: DataFrame, item: str, limit: int) -> DataFrame:
+    """For each topic, the best supported items as one text."""
+    ranked = top_rows_per_group(rated, "topic_no", [F.desc("evidence"), F.desc("n"), F.asc(item)], limit, "rank_no")
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", item)))[item]
-    return ranked.groupBy("topic_no").agg(F.array_join(in_order, ", ").alias(f"top_{item}s"))
+    return ranked.groupBy("topic_no").agg(F.array_join(in_order, ", "))
 
 
 def complaint_topics(
@@ -144,12 +154,23 @@ def complaint_topics(
 ) -> DataFrame:
     """One row per topic: its reviews, and the words and products that set it apart from the others.
 
-    ``topics`` leaves out the rows with a higher ``topic_no``, and changes none of the others.
+    ``top_words`` are among the ``n_words`` that make up the topic, and ``other_words`` merely occur with
+    them. Its ``kind`` is ``linked words``, a ``single word`` that may well be no complaint of its own, or
+    ``unassigned``. ``topics`` leaves out the rows with a higher ``topic_no``, and changes none of the others.
     """
     assigned = pinned(assign_topics(corpus, settings, rules))
-    sizes = assigned.groupBy("topic_no").agg(F.count("*").alias("n_reviews"))
-    sizes = sizes.withColumn("share", F.col("n_reviews") / assigned.count())
-    top_words = _leaders(assigned.select("topic_no", F.explode("words").alias("word")), sizes, "word", words, rules)
-    top_products = _leaders(assigned.selectExpr("topic_no", "product_id AS product"), sizes, "product", products, rules)
-    report = sizes.join(top_words, "topic_no", "left").join(top_products, "topic_no", "left")
+    sizes = assigned.groupBy("topic_no", "n_words").agg(F.count("*").alias("n_reviews"))
+    report = sizes = sizes.withColumn("share", F.col("n_reviews") / assigned.count())
+    uses = assigned.select("topic_no", "own_words", F.explode("words").alias("word"))
+    uses = uses.withColumn("own", F.array_contains("own_words", F.col("word")))
+    rated_words = pinned(_rated(uses, sizes, rules, "word", "own"))
+    lists = {
+        "top_words": _leaders(rated_words.where("own"), "word", words),
+        "top_products": _leaders(_rated(assigned, sizes, rules, "product_id"), "product_id", products),
+        "other_words": _leaders(rated_words.where("NOT own AND evidence > 0"), "word", words),
+    }
+    for name, leaders in lists.items():
+        report = report.join(leaders.toDF("topic_no", name), "topic_no", "left")
+    kind = F.expr("CASE n_words WHEN 0 THEN 'unassigned' WHEN 1 THEN 'single word' ELSE 'linked words' END AS kind")
+    report = report.select("topic_no", "n_reviews", "share", *lists, "n_words", kind)
     return report if topics is None else report.where(F.col("topic_no") <= topics)

@@ -95,8 +95,10 @@ def test_a_rare_fault_is_found_with_its_product_under_any_layout(spark):
 
     first, *others = (tuples(complaints.complaint_topics(corpus.repartition(n), topics=5)) for n in (1, 4, 16))
     assert others == [first, first]
-    [(_, n_reviews, _, words, products)] = [topic for topic in first if "glass" in (topic[3] or "")]
-    assert (n_reviews, set(words.split(", ")[:4]), products) == (10, set(fault), "NEW, HOT")
+    [(_, n_reviews, _, words, products, _, *shape)] = [topic for topic in first if "glass" in (topic[3] or "")]
+    assert (n_reviews, set(words.split(", ")), products, shape) == (10, set(fault), "NEW, HOT", [4, "linked words"])
+    for *_, word, _, others, n_words, kind in first[1:]:
+        assert (word in common, n_words, kind) == (True, 1, "single word") and word not in (others or "").split(", ")
 
 
 def _corpus_of(spark, negatives: list[tuple[str, str]], n_positive: int):
@@ -114,7 +116,7 @@ def test_a_rare_fault_is_found_beside_thousands_of_stronger_words(spark):
 def test_every_fault_gets_a_row_and_a_limit_only_shortens_the_report(spark):
     corpus = _corpus_of(spark, [(f"cracked{n} leaking{n}", f"P{n}") for n in range(30)] * 8, 1000)
     report = tuples(complaints.complaint_topics(corpus))
-    assert {(n_reviews, words, products) for _, n_reviews, _, words, products in report} == {
+    assert {(n_reviews, words, products) for _, n_reviews, _, words, products, *_ in report} == {
         (8, f"cracked{n}, leaking{n}", f"P{n}") for n in range(30)
     }
     assert tuples(complaints.complaint_topics(corpus, topics=4)) == [topic for topic in report if topic[0] <= 4]
