@@ -21,8 +21,13 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 
 def keep(df: DataFrame, purpose: str) -> DataFrame:
-    """Store a table that an operator's result goes on reading."""
-    return store(df, scratch_folder(df.sparkSession, purpose))
+    """Store a table that an operator's result goes on reading. It is removed when the program ends."""
+    own = OwnFolders()
+    folder = own.claim(Folder(df.sparkSession, scratch_folder(df.sparkSession, purpose)))
+    try:
+        return store(df, folder.path)
+    finally:
+        own.remove_at_exit(folder)
 
 
 def store_once(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
