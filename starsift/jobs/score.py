@@ -124,7 +124,7 @@ def score_reviews(reviews: DataFrame, model_path: str, cleaner: Cleaner | None =
 def compact_predictions(spark: SparkSession, table_path: str, table_format: TableFormat = PARQUET) -> bool:
     """Merge the small files of either predictions table; False if there was nothing new.
 
-    The appending stream and the views that follow it may go on meanwhile.
+    An appending stream and the views that follow it may go on meanwhile; an upserting one must be stopped.
     """
     return open_predictions(spark, table_path, table_format).compact()
 
@@ -142,6 +142,7 @@ def backfill(
     The tables keep only ``short_text``, so that is what is scored. Where there is an ``old_sentiment``,
     it holds what the previous model said. After a stop, run it again: no row is lost. Views that
     follow the table keep counting each row once, under the class that it was first stored with.
+    As for a compaction, an upserting stream must be stopped meanwhile.
     """
     version, model = ModelStore(spark, model_path, cleaner).load()
 

@@ -97,7 +97,7 @@ def _topic_words(complaints: DataFrame, links: DataFrame) -> DataFrame:
 def assign_topics(
     corpus: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS, rules: TopicRules = TopicRules()
 ) -> DataFrame:
-    """Every negative review's ``topic_no``, from 1, its complaint ``words``, and those that are the topic's ``own_words``.
+    """Every negative review's ``topic_no``, from 1, its complaint ``words``, and its topic's ``own_words``.
 
     A review goes to the topic whose words in it are the rarest in sum, or to ``NO_TOPIC``. ``n_words`` is
     the number of words that make up that topic.

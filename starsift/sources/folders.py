@@ -156,6 +156,12 @@ class OwnFolders:
             system, location = folder._located
             system.delete(location, True)
 
+    def remove_at_exit(self, folder: Folder) -> None:
+        """If the folder is ours, have it removed when the program ends."""
+        if self._created.pop(folder.path, None):
+            system, location = folder._located
+            system.deleteOnExit(location)
+
     def remove_before(self, age: int) -> None:
         for own_age, folder in list(self._created.values()):
             if own_age < age:
