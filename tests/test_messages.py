@@ -81,7 +81,7 @@ def test_messages_ascend_within_each_file_of_the_topic(spark, tmp_path):
 
 
 def test_messages_ascend_within_each_kafka_partition(spark, tmp_path):
-    holdout = spark.read.parquet(_holdout(spark, tmp_path, 500))
+    holdout = spark.read.parquet(table_path(_holdout(spark, tmp_path, 500), "test_set"))
     sent = KafkaTopic(spark, "broker:9092", "reviews", 3).records(messages.encode_holdout(holdout), "seq_no")
     numbers, tasks = defaultdict(list), defaultdict(set)
     for value, partition, task in sent.select("*", F.spark_partition_id()).collect():
