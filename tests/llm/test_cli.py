@@ -51,6 +51,16 @@ def test_urls_are_judged_by_the_labels(spark, tmp_path, command):
     assert rows_of(judged, "host", "verdict") == as_counter([("casino.example", "block"), ("tea.example", "allow")])
 
 
+def test_conversations_are_repaired_mixed_and_aligned(spark, tmp_path, command):
+    turns = [(1, 0, "user", "Tea, please."), (1, 1, "user", "Tea, please."), (1, 2, "user", "Right away!")]
+    repaired = command("repair", frame(spark, turns, "conv_id bigint, turn bigint, role string, text string"))
+    frame(spark, [("assistant", 1.0)], "source string, weight double").write.parquet(f"{tmp_path}/weights")
+    docs = repaired.selectExpr("turn AS doc_id", "role AS source", "text")
+    mixed = command("mix", docs, "--weights", f"{tmp_path}/weights", "--block-words", "2")
+    assert rows_of(mixed, "slot", "text") == as_counter([(0, "Right away!"), (1, "Right away!")])
+    assert rows_of(command("align", mixed), "slot", "n_groups") == as_counter([(0, 3), (1, 3)])
+
+
 def test_an_existing_output_is_left_alone(spark, tmp_path, command):
     (tmp_path / "clean").mkdir()
     with pytest.raises(AnalysisException, match="already exists"):
