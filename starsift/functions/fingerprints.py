@@ -12,7 +12,7 @@ import hashlib
 import inspect
 import sys
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from importlib import import_module
 from types import CodeType, EllipsisType, FunctionType, MappingProxyType, MethodType, ModuleType, NoneType
 
@@ -25,7 +25,7 @@ class Unreadable(TypeError):
 
 def fingerprint(value: object) -> str:
     """A digest that changes with anything that the value is made of, and with Python's minor version."""
-    return _Reader(_package(value)).digest(value)
+    return _Reader(_package(value.func if isinstance(value, partial) else value)).digest(value)
 
 
 def _package(value: object) -> str:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import ingest
-from starsift.session import scratch_folder
+from starsift.session import scratch_folder, settings
+from starsift.sources.folders import Folder
 from starsift.sources.review_csv import read_review_csv, write_review_csv
 from starsift.sources.tables import open_table, open_texts
 
 _SHOWN_FIELDS = ("product_id", "profile_name", "score", "review_time", "review_text")
+_RANGES_PER_FILE = 8
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,15 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_review_csv(spark, folder).select("review_id", *_SHOWN_FIELDS)
 
 
+def split_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with each file shared among eight or more tasks, as a huge one would be. The rows must not change."""
+    folder = Folder(spark, scratch_folder(spark, "review-csv"))
+    write_review_csv(open_table(spark, data_dir, "reviews"), folder.path)
+    files, size = folder.extent()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(size // files // _RANGES_PER_FILE + 1)}):
+        return read_review_csv(spark, folder.path).select("review_id", *_SHOWN_FIELDS)
+
+
 def ingest_review_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivery's records, quarantine its malformed lines, and say what each line was."""
     folder = scratch_folder(spark, "delivery")

@@ -37,3 +37,5 @@ MERGE_REVIEW_DELIVERY = f"""
     UNION ALL
     SELECT review_id, 'kept', product_id, score, review_time, review_text
     FROM reviews ANTI JOIN winners USING (review_id)"""
+
+SPLIT_CSV_SCAN = CSV_ROUND_TRIP

@@ -50,7 +50,10 @@ class Folder:
         system, location = self._located
         if not system.exists(location):
             return []
-        return [entry.getPath().getName() for entry in system.listStatus(location)]
+        # The paths cross from the JVM as one string, as a call for each would take seconds in a large folder.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def data_names(self) -> list[str]:
         """Those of the names that readers of tables do not skip."""
