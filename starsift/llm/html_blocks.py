@@ -36,6 +36,8 @@ LAYOUT_WORDS = frozenset(
     """area bar block bottom box buttons col container inner item left links list outer right row section site
     slot top unit wrap wrapper""".split()
 )
+# The least suspicion of a container with a furniture word: too much to pass on its neighbours' text alone.
+_SUSPECT_CONTAINER = 0.6
 
 # A start tag ends an open element of these kinds without an end tag.
 _IMPLIED_ENDS = {
@@ -102,7 +104,9 @@ def _suspicion(tag: str, words: frozenset[str], in_article: bool) -> float:
     if tag == "form" or not telling or tag in ("html", "body", "main"):
         return float(tag == "form")
     is_header = "header" in telling and tag not in TEXT_BLOCKS and not in_article
-    return (len(telling & FURNITURE_WORDS) + is_header + len(telling & DOUBTFUL_WORDS) / 2) / len(telling)
+    plain = len(telling & FURNITURE_WORDS) + is_header
+    share = (plain + len(telling & DOUBTFUL_WORDS) / 2) / len(telling)
+    return max(share, _SUSPECT_CONTAINER) if plain and tag not in TEXT_BLOCKS else share
 
 
 class PageReader(HTMLParser):

@@ -89,7 +89,7 @@ def main_text(scoring: PathScoring, html: str) -> str:
 
     def is_content(path: TagPath, score: float) -> bool:
         if path.tag in HEADINGS:
-            return score * scoring.heading_weight >= least > 0
+            return score * (1.0 if page.paths[path.parent].suspicion else scoring.heading_weight) >= least > 0
         return score >= least > 0 and _link_share(path) <= scoring.max_link_share
 
     selected = list(map(is_content, page.paths, scores))

@@ -38,6 +38,8 @@ LAYOUTS |= {
     name: f'<div class="a">{MENU}</div><div class="{name}"><h1>Tea</h1>{BODY}</div><div class="c">Made in 1999</div>'
     for name in ("content-sidebar-wrap", "widget Blog", "post comments-open", "sidebar")
 }
+LAYOUTS["mixed names"] = f"""<article><div class="post comments-open"><h1>Tea</h1>{BODY}</div>
+    <div class="article-ad wide">{ASIDE}</div><div class="post-comments"><h3>Replies</h3><p>{LONG}</div></article>"""
 LAYOUTS["wrappers"] = f"""<div class="content-sidebar-wrap"><div class="widget Blog"><div class="post comments-open">
     <h1>Tea</h1>{BODY}</div></div><div class="sidebar"><p>{ASIDE}</div></div>"""
 
@@ -81,7 +83,7 @@ def test_names_remove_neither_sections_of_an_article_nor_inline_text():
 @pytest.mark.parametrize("seed", range(40))
 def test_generated_pages_equal_a_plain_version_of_the_ratios(seed):
     chance = random.Random(seed)
-    kinds = {"div": 1, "div class=sidebar": 0.18, "div class='post comments'": 0.18**0.5, "div id=x": 1, "nav": 0.001}
+    kinds = {"div": 1, "div class=sidebar": 0.18, "div class='post comments'": 0.18**0.6, "div id=x": 1, "nav": 0.001}
     kinds |= {"article": 20} if seed % 2 else {}
 
     def paragraph() -> str:
