@@ -13,7 +13,6 @@ from starsift.frames import empty_table, spread
 from starsift.functions.labels import class_name
 from starsift.functions.text import Cleaner
 from starsift.model.classifier import score_text
-from starsift.sources.batches import BatchTable
 from starsift.sources.models import ModelStore
 from starsift.sources.predictions import open_predictions, predictions_table
 from starsift.sources.tables import PARQUET, TableFormat
@@ -36,9 +35,9 @@ class BatchReport:
 
 
 def _relayed(
-    storing: StreamingQuery, table: BatchTable, feed: Topic | None, interval: str | None
+    storing: StreamingQuery, outbox: Outbox, feed: Topic | None, interval: str | None
 ) -> StreamingQuery | RelayedQuery:
-    return storing if feed is None else RelayedQuery(storing, Outbox(table, feed), interval)
+    return storing if feed is None else RelayedQuery(storing, outbox, feed, interval)
 
 
 def start_scoring(
@@ -72,7 +71,7 @@ def start_scoring(
     models = ModelStore(spark, model_path, cleaner)
     first_model = models.load(wait_seconds)
     table = predictions_table(spark, table_path, table_format)
-    feed_topic = feed and open_topic(spark, feed)
+    outbox, feed_topic = Outbox(table), feed and open_topic(spark, feed)
 
     def handle(messages: DataFrame, batch_no: int) -> None:
         version, model = models.load() if follow_model else first_model
@@ -81,12 +80,13 @@ def start_scoring(
         if figures := table.append(
             scored, batch_no, model_version=F.max("model_version"), n_unreadable=F.count_if(~F.col("readable"))
         ):
+            outbox.put(batch_no)
             report = BatchReport(batch_no, **figures)
             log.info("%s", report)
             on_batch(report)
 
     storing = for_each_batch(open_topic(spark, topic).stream(archive), handle, table_path, interval)
-    return _relayed(storing, table, feed_topic, interval)
+    return _relayed(storing, outbox, feed_topic, interval)
 
 
 def start_feed(
@@ -98,17 +98,19 @@ def start_feed(
 ) -> StreamingQuery | RelayedQuery:
     """Store a stream of ready predictions, and relay them to any feed as the scoring stream does."""
     spark = predictions.sparkSession
-    table, feed_topic = predictions_table(spark, table_path, table_format), feed and open_topic(spark, feed)
+    table, all_columns = predictions_table(spark, table_path, table_format), empty_table(spark, schemas.SCORED_MESSAGES)
+    outbox, feed_topic = Outbox(table), feed and open_topic(spark, feed)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        table.append(batch.unionByName(empty_table(spark, schemas.SCORED_MESSAGES), allowMissingColumns=True), batch_no)
+        if table.append(batch.unionByName(all_columns, allowMissingColumns=True), batch_no):
+            outbox.put(batch_no)
 
-    return _relayed(for_each_batch(predictions, handle, table_path, interval), table, feed_topic, interval)
+    return _relayed(for_each_batch(predictions, handle, table_path, interval), outbox, feed_topic, interval)
 
 
 def catch_up_feed(spark: SparkSession, table_path: str, feed: str | Topic, table_format: TableFormat = PARQUET) -> bool:
     """While the stream is stopped, send the feed the stored rows that it lacks; False if it refuses."""
-    return Outbox(predictions_table(spark, table_path, table_format), open_topic(spark, feed)).catch_up()
+    return Outbox(predictions_table(spark, table_path, table_format)).catch_up(open_topic(spark, feed))
 
 
 def score_reviews(reviews: DataFrame, model_path: str, cleaner: Cleaner | None = None) -> DataFrame:

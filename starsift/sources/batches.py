@@ -1,6 +1,7 @@
 """Tables that grow by numbered batches, each of which is stored once however often it is offered."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +52,13 @@ class BatchLog:
     def last_batch(self) -> int | None:
         return self._batches.latest()
 
-    def read(self) -> DataFrame:
-        """All rows, with their ``batch_no``."""
-        return read_table(self._spark, self._batches.root.path, f"{self._schema}, batch_no bigint", True, self._format)
+    def read(self, batch_numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of some that must be stored, with their ``batch_no``."""
+        schema, root = f"{self._schema}, batch_no bigint", self._batches.root.path
+        if batch_numbers is None:
+            return read_table(self._spark, root, schema, True, self._format)
+        reader = self._format.reader(self._spark, schema).option("basePath", root)
+        return reader.load([self._batches[number].path for number in batch_numbers])
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         self._batches.root.create()

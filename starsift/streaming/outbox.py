@@ -1,12 +1,15 @@
 """Relaying stored predictions to a feed that may be down for any length of time.
 
-The relay is a stream of its own. It follows the table's log and keeps its own progress, which is the
-memory of what the feed still lacks. So storing never waits for the feed, and catching up reads neither
-the topic nor the model. A folder feed takes each delivery once; Kafka may get a repeated one twice.
+Each stored batch leaves a ticket with its number. The relay is a stream of its own over those tickets:
+it sends their batches from the table's log, and archives them, so it lists only what is still due. Storing
+therefore never waits for the feed, and catching up reads neither the topic nor the model. A folder feed
+takes each delivery once; Kafka may get a repeated one twice.
 """
 
 import logging
 import time
+import uuid
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -14,50 +17,69 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.operators.messages import encode_feed
 from starsift.sources.batches import BatchTable
+from starsift.sources.tables import stream_files
 from starsift.sources.topics import Topic
-from starsift.streaming.runner import DRAIN, for_each_batch, stream_id
+from starsift.streaming.runner import DRAIN, BatchHandler, for_each_batch, stream_id
 
 log = logging.getLogger(__name__)
 
 FIRST_PAUSE_SECONDS, LONGEST_PAUSE_SECONDS = 1.0, 60.0
+BATCHES_PER_DELIVERY = 100
 _POLL_SECONDS = 0.1
 
 
+class _Refused(Exception):
+    """The feed did not take a delivery."""
+
+
 class Outbox:
     """The way from a predictions table to its one feed."""
 
-    def __init__(self, table: BatchTable, feed: Topic):
-        self._table, self._feed = table, feed
-        self._progress = table.journal / "outbox"
+    def __init__(self, table: BatchTable):
+        self._log, folder = table.log, table.journal / "outbox"
+        self._due, self._sent, self._progress = folder / "due", folder / "sent", folder / "progress"
 
-    def follow(self, interval: str) -> StreamingQuery:
+    def put(self, batch_no: int) -> None:
+        """Note that a stored batch is due. Noting it again changes nothing, as the relay reads each name once."""
+        ticket, draft = self._due / str(batch_no), self._due / f"_{uuid.uuid4().hex}"
+        if not ticket.exists():
+            draft.write_text(str(batch_no))
+            draft.rename(ticket)
+
+    def follow(self, feed: Topic, interval: str) -> StreamingQuery:
         """Send new rows until stopped. A refused delivery is offered again, after ever longer pauses."""
-        return for_each_batch(self._table.stream(), self._send_patiently, self._progress.path, interval)
+        return self._start(partial(self._send_patiently, feed), interval)
 
-    def catch_up(self) -> bool:
+    def catch_up(self, feed: Topic) -> bool:
         """Send all that the feed lacks. If it refuses, log that and return False; the rest stays due."""
         try:
-            for_each_batch(self._table.stream(), self._send, self._progress.path, DRAIN).awaitTermination()
+            self._start(partial(self._send, feed), DRAIN).awaitTermination()
         except StreamingQueryException as error:
             log.error("the feed is still behind: %s", str(error).partition("\n")[0])
             return False
         return True
 
-    def _send(self, predictions: DataFrame, delivery: int) -> None:
-        name = f"{stream_id(predictions.sparkSession)}-{delivery:012d}"
+    def _start(self, send: BatchHandler, interval: str | None) -> StreamingQuery:
+        due = self._due
+        due.create()
+        tickets = stream_files(due.spark, due.path, "text", "value string", BATCHES_PER_DELIVERY, self._sent.path)
+        return for_each_batch(tickets, send, self._progress.path, interval)
+
+    def _send(self, feed: Topic, tickets: DataFrame, delivery: int) -> None:
+        predictions = self._log.read([int(batch_no) for (batch_no,) in tickets.collect()])
         try:
-            self._feed.publish(encode_feed(predictions), once_as=name)
-        except Exception:
+            feed.publish(encode_feed(predictions), once_as=f"{stream_id(tickets.sparkSession)}-{delivery:012d}")
+        except Exception as error:
             log.exception("delivery %d is stored, but the feed did not take it", delivery)
-            raise
+            raise _Refused from error
 
-    def _send_patiently(self, predictions: DataFrame, delivery: int) -> None:
+    def _send_patiently(self, feed: Topic, tickets: DataFrame, delivery: int) -> None:
         pause = FIRST_PAUSE_SECONDS
         while True:
             try:
-                return self._send(predictions, delivery)
-            except Exception:
-                if not self._runs_for(stream_id(predictions.sparkSession), pause):
+                return self._send(feed, tickets, delivery)
+            except _Refused:
+                if not self._runs_for(stream_id(tickets.sparkSession), pause):
                     raise
             pause = min(2 * pause, LONGEST_PAUSE_SECONDS)
 
@@ -77,9 +99,9 @@ class RelayedQuery:
     A stream that drains is relayed once it has ended, as part of ``awaitTermination``.
     """
 
-    def __init__(self, storing: StreamingQuery, outbox: Outbox, interval: str | None):
-        self._storing, self._outbox = storing, outbox
-        self.relay = None if interval is DRAIN else outbox.follow(interval)
+    def __init__(self, storing: StreamingQuery, outbox: Outbox, feed: Topic, interval: str | None):
+        self._storing, self._catch_up = storing, partial(outbox.catch_up, feed)
+        self.relay = None if interval is DRAIN else outbox.follow(feed, interval)
 
     def __getattr__(self, name: str):
         return getattr(self._storing, name)
@@ -91,7 +113,7 @@ class RelayedQuery:
             if not self._storing.isActive:
                 self.stop()
         if self.relay is None and not self._storing.isActive:
-            self._outbox.catch_up()
+            self._catch_up()
         return ended
 
     def stop(self) -> None:

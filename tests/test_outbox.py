@@ -74,7 +74,8 @@ def test_a_running_job_catches_up_by_itself_and_can_be_stopped_in_an_outage(
     assert Counter(tuples(decode_feed(feed.read()))) == RECORDS and not spark.streams.active
 
 
-def test_a_stop_between_sending_and_noting_it_doubles_nothing(spark, awkward_dir, tmp_path):
+def test_a_stop_between_sending_and_noting_it_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(outbox, "BATCHES_PER_DELIVERY", 1)
     feed, table = FlakyFeed(spark, f"{tmp_path}/feed"), f"{tmp_path}/table"
     start_feed(_predictions(spark, awkward_dir), table, None, DRAIN).awaitTermination()
     predictions_table(spark, table).compact()
@@ -82,6 +83,7 @@ def test_a_stop_between_sending_and_noting_it_doubles_nothing(spark, awkward_dir
     assert not catch_up_feed(spark, table, feed)
     (tmp_path / "feed.mute").unlink()
     assert catch_up_feed(spark, table, feed) and catch_up_feed(spark, table, feed)
+    assert (predictions_table(spark, table).journal / "outbox/due").data_names() == ["2"]
     assert Counter(tuples(decode_feed(feed.read()))) == RECORDS
 
 
