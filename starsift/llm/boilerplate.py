@@ -5,36 +5,49 @@ text testifies against its shared lines only if most of it lies in lines that ar
 Lines are compared by 64-bit hashes, without white space at their ends, and counted over the whole corpus.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
-from starsift.llm.rows import WHITE_SPACE, computed_once, join_summary, or_empty
+from starsift.llm.rows import WHITE_SPACE, computed_once, join_summary, or_empty, packed
+from starsift.llm.sieves import join_sparse
 from starsift.llm.storage import keep, workspace
 
+_SPARK_HASH_SEED = 42
 
-def text_hash(text: Column) -> Column:
-    return F.xxhash64(text).alias("text_hash")
 
+def line_hash(line: bytes) -> int:
+    """The hash by which Spark knows a line here."""
+    return int.from_bytes(xxh64_digest(line.strip(), _SPARK_HASH_SEED), "big", signed=True)
 
-def boilerplate_lines(docs: DataFrame, min_documents: int) -> DataFrame:
-    """The ``text_hash`` of each text with ``boilerplate``, and the numbers of those lines from 0.
 
-    A line is boilerplate if ``min_documents`` texts testify against it, and at least half of all that have it.
-    """
-    texts = computed_once(docs.select(text_hash(or_empty("text")), or_empty("text").alias("text")))
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """The ``text_hash``, ``line_no``, hash and ``size`` of each ``line`` that has a word."""
+    texts = computed_once(docs.select(F.xxhash64(or_empty("text")).alias("text_hash"), or_empty("text").alias("text")))
     lines = texts.select("text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = F.btrim("line", F.lit(WHITE_SPACE))
-    hashed = lines.withColumns({"line": F.xxhash64(trimmed), "size": F.octet_length(trimmed)})
+    hashed = lines.withColumns({"line": F.xxhash64(trimmed), "size": F.octet_length(trimmed).cast("long")})
+    return computed_once(hashed).where("size > 0")
+
+
+def find_boilerplate(docs: DataFrame, min_documents: int) -> DataFrame:
+    """The hash of each ``line`` that ``min_documents`` texts testify against, and half of all that have it."""
     with workspace(docs.sparkSession, "boilerplate") as work:
-        lines = work.store(computed_once(hashed).where("size > 0").distinct(), "lines")
+        lines = work.store(_hashed_lines(docs).distinct(), "lines")
         holders = lines.groupBy("line").agg(F.count_distinct("text_hash").alias("holders"))
         shared = work.store(join_summary(lines, holders.where(F.col("holders") >= min_documents), "line"), "shared")
 
-        sizes = lines.select("text_hash", "size").union(shared.select("text_hash", -2 * F.col("size").cast("long")))
+        sizes = lines.select("text_hash", "size").union(shared.select("text_hash", -2 * F.col("size")))
         witnesses = sizes.groupBy("text_hash").agg(F.sum("size").alias("own_surplus")).where("own_surplus >= 0")
         votes = shared.join(witnesses, "text_hash").groupBy("line", "holders").agg(
             F.count_distinct("text_hash").alias("votes")
         )
         convicted = votes.where((F.col("votes") >= min_documents) & (2 * F.col("votes") >= F.col("holders")))
-        found = join_summary(shared, convicted.select("line"), "line")
-        return keep(found.groupBy("text_hash").agg(F.collect_list("line_no").alias("boilerplate")), "boilerplate")
+        return keep(convicted.select("line"), "boilerplate")
+
+
+def join_boilerplate(docs: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The packed rows, each with the list of its own ``boilerplate`` hashes, or null if it has none."""
+    found = _hashed_lines(docs).join(boilerplate, "line")
+    lists = keep(found.groupBy("text_hash").agg(F.collect_set("line").alias("boilerplate")), "boilerplate-lists")
+    return join_sparse(packed(docs, text_hash=F.xxhash64(or_empty("text"))), lists, ["text_hash"])

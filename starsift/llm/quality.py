@@ -12,17 +12,18 @@ Words are the runs between ASCII white space, and lines end at a line feed.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 from operator import eq
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.batches import per_row
-from starsift.llm.boilerplate import boilerplate_lines, text_hash
-from starsift.llm.rows import or_empty, packed, unpacked, with_fields, with_text
-from starsift.llm.sieves import join_sparse
+from starsift.llm.boilerplate import find_boilerplate, join_boilerplate, line_hash
+from starsift.llm.rows import MAX_BROADCAST_ROWS, or_empty, packed, unpacked, with_fields, with_text
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -112,14 +113,14 @@ def repeated_words(words: list[bytes], window: int) -> int:
     return covered
 
 
-def assess_text(rules: QualityRules, text: bytes, boilerplate: list[int] | None = None) -> tuple:
-    """A text's figures, verdict and cleaned text, as in ``_ASSESSMENT``, given the numbers of its shared lines."""
-    lines, shared = text.split(b"\n"), set(boilerplate or ())
+def assess_text(rules: QualityRules, text: bytes, boilerplate: Iterable[int] | None = None) -> tuple:
+    """A text's figures, verdict and cleaned text, as in ``_ASSESSMENT``, given the hashes of shared lines."""
+    lines, shared = text.split(b"\n"), frozenset(boilerplate or ())
     worded_lines, kept_lines, failures, lost, prose_after = [], [], Counter(), 0, 0
-    for line_no, line in reversed(list(enumerate(lines))):
+    for line in reversed(lines):
         if line_words := line.split():
             worded_lines.append(line)
-            rule = failed_rule(line, line_words, rules, line_no in shared, prose_after)
+            rule = failed_rule(line, line_words, rules, line_hash(line) in shared, prose_after)
             prose_after = len(line) if rule is None and _has_sentence_mark(line) else 0
             if rule:
                 failures[rule] += 1
@@ -139,11 +140,18 @@ def assess_text(rules: QualityRules, text: bytes, boilerplate: list[int] | None
     )
 
 
+def _assess_with_all(rules: QualityRules, boilerplate: Broadcast, text: bytes) -> tuple:
+    return assess_text(rules, text, boilerplate.value)
+
+
 def _assessed(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    rows = packed(docs, text_hash=text_hash(or_empty("text")))
-    rows = join_sparse(rows, boilerplate_lines(docs, rules.boilerplate_documents), ["text_hash"])
-    text = or_empty("row.text").cast("binary")
-    return rows.withColumn("result", per_row(partial(assess_text, rules), _ASSESSMENT, text, F.col("boilerplate")))
+    """The packed rows with their ``result``. The boilerplate goes to the texts, unless a count shows too much."""
+    boilerplate, text = find_boilerplate(docs, rules.boilerplate_documents), or_empty("row.text").cast("binary")
+    if boilerplate.count() > MAX_BROADCAST_ROWS:
+        result = per_row(partial(assess_text, rules), _ASSESSMENT, text, F.col("boilerplate"))
+        return join_boilerplate(docs, boilerplate).withColumn("result", result)
+    hashes = docs.sparkSession.sparkContext.broadcast(frozenset(boilerplate.toArrow()["line"].to_pylist()))
+    return packed(docs).withColumn("result", per_row(partial(_assess_with_all, rules, hashes), _ASSESSMENT, text))
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
