@@ -65,9 +65,13 @@ class PartitionedTable:
         return bool(wanting)
 
     def copy_to(self, path: str, table_format: TableFormat) -> None:
-        """Make the table at ``path`` equal to this one. A later call copies only the partitions that changed."""
+        """Make the table at ``path`` equal to this one. A later call copies only the partitions that changed.
+
+        This table is only read, so its writer may go on. A table with a change half made is refused.
+        """
         copy = PartitionedTable(self._spark, path, self._schema, self._column, self._sorted_by, table_format)
-        self._prepare()
+        if self._unfinished_changes():
+            raise RuntimeError(f"a change to {self.folder.path} is under way, or was stopped and must be run again")
         if copy.is_foreign() or not set(copy.partitions()) <= set(self.partitions()):
             raise FileExistsError(f"{path} holds another table")
         files = {number: sorted(self._partitions[number].data_names()) for number in self.partitions()}
@@ -77,14 +81,17 @@ class PartitionedTable:
         for number in stale:
             copy._partitions[number].mark(marks[number])
 
-    def _prepare(self) -> None:
-        """Make sure that the table may be changed, and finish any change that was stopped."""
+    def _unfinished_changes(self) -> list[Folder]:
         if self.is_foreign():
             raise ValueError(f"{self.folder.path} is not partitioned by {self._column}")
-        changes = self.journal / "changes"
-        for change in (changes / name for name in changes.data_names()):
-            if (change / "rows").is_marked() and not change.is_marked(_APPLIED):
-                self._apply(change)
+        root = self.journal / "changes"
+        changes = (root / name for name in root.data_names())
+        return [change for change in changes if (change / "rows").is_marked() and not change.is_marked(_APPLIED)]
+
+    def _prepare(self) -> None:
+        """Before changing the table, finish any change that was stopped."""
+        for change in self._unfinished_changes():
+            self._apply(change)
 
     def _settled_partitions(self) -> list[int]:
         """The partitions that may be overwritten now."""

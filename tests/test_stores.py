@@ -123,6 +123,16 @@ def test_a_move_brings_the_current_rows_and_later_only_what_changed(spark, path,
     assert tuples(stores.reconcile_stores(source, target).select("n_lost").distinct()) == [(0,)]
 
 
+def test_a_move_neither_copies_nor_finishes_a_change_that_is_half_made(spark, path, tmp_path):
+    table = _append(spark, path, range(2))
+    with stopped("partition dropped"):
+        table.compact()
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(RuntimeError, match="under way"):
+        table.copy_to(f"{tmp_path}/moved", TableFormat("orc"))
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_a_follower_gets_every_row_once_through_two_compactions(spark, awkward_dir, empty_dir):
     rows = tuples(scoring.compact_predictions(spark, awkward_dir))
     assert {row[:6]: row[6:8] for row in rows} == {row: (n, n) for row, n in COPIES.items()}
