@@ -6,7 +6,7 @@ however dense or scattered these are. Every row of a range carries the range's `
 a repeated merge skips it. Reading needs neither a shuffle nor this library.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def _range_of(key: Column, bounds: Sequence[int]) -> Column:
     return F.get(table, F.aggregate(strides, F.lit(0), advance))
 
 
+def _is_among(bounds: Iterable[int]) -> Column:
+    """Whether a row is in one of these ranges. They reach the JVM as one text, not by a call for each."""
+    return F.expr(f"{_RANGE} IN ({', '.join(f'{bound}L' for bound in bounds)})")
+
+
 class KeyedTable(PartitionedTable):
     """Of the rows that share an integer ``key``, the first in ascending ``order`` is kept.
 
@@ -73,10 +78,14 @@ class KeyedTable(PartitionedTable):
             raise FileExistsError(f"{self.folder.path} has rows already")
         keyed = rows.where(F.col(self._key).isNotNull()).withColumn(_RANGE, F.lit(_LOWEST_KEY))
         with cached(keyed.select(_RANGE, self._key)) as keys:
-            self._store(keyed, keys, {_LOWEST_KEY: keys.count()}, 0)
+            self._store(self._by_range(keyed, keys, {_LOWEST_KEY: keys.count()}), 0)
 
     def merge(self, rows: DataFrame, batch_no: int) -> None:
-        """Merge a batch into the ranges that do not have it yet. Rows without a key are left out."""
+        """Merge a batch into the ranges that do not have it yet. Rows without a key are left out.
+
+        The batch is first reduced to one row per key, so a hot key costs its range nothing. The stored
+        rows are then shuffled once, and meet the new ones in the task that writes their range.
+        """
         present, key = self._settled_partitions(), F.col(self._key)
         with cached(conform(rows, self._row_schema)) as batch:
             brought = batch.where(key.isNotNull()).withColumn(_RANGE, _range_of(key, present))
@@ -87,15 +96,21 @@ class KeyedTable(PartitionedTable):
                 if last_batch >= batch_no:
                     del sizes[bound]
             if sizes:
-                both = touched.drop("last_batch").unionByName(brought).where(F.col(_RANGE).isin(*sizes))
-                self._store(first_per_key(both, [self._key], self._order, self._folded), both, sizes, batch_no)
+                both = touched.drop("last_batch").unionByName(self._settled(brought)).where(_is_among(sizes))
+                self._store(self._settled(self._by_range(both, both, sizes)), batch_no)
 
-    def _store(self, rows: DataFrame, keys: DataFrame, sizes: dict[int, int], batch_no: int) -> None:
-        """Write the ``rows`` of some ranges, given at most how many each has, as one sorted file per range."""
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, [_RANGE, self._key], self._order, self._folded)
+
+    def _by_range(self, rows: DataFrame, keys: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """The ``rows`` of some ranges, given at most how many each has, in one task for each range or part of one."""
         large = [bound for bound, size in sizes.items() if size > self._max_range_rows]
-        bounds = [*sizes, *(self._splits(keys.where(F.col(_RANGE).isin(large))) if large else ())]
-        ranged = rows.withColumns({_RANGE: _range_of(F.col(self._key), bounds), "last_batch": F.lit(batch_no)})
-        self._replace(ranged.repartition(len(bounds), _RANGE).sortWithinPartitions(_RANGE, self._key))
+        bounds = [*sizes, *(self._splits(keys.where(_is_among(large))) if large else ())]
+        return rows.withColumn(_RANGE, _range_of(F.col(self._key), bounds)).repartition(len(bounds), _RANGE)
+
+    def _store(self, ranged: DataFrame, batch_no: int) -> None:
+        """Write one sorted file per range."""
+        self._replace(ranged.withColumn("last_batch", F.lit(batch_no)).sortWithinPartitions(_RANGE, self._key))
 
     def _splits(self, keys: DataFrame) -> list[int]:
         """The keys at which overfull ranges are cut into equal parts that have room to grow."""

@@ -66,6 +66,18 @@ def test_ranges_split_as_they_grow_and_the_rows_equal_a_plain_merge(spark, path)
     assert edges == sorted(edges) and all(10 <= size <= 20 for *_, size in ranges)
 
 
+@pytest.mark.parametrize("max_range_rows", [4, 100], ids=["several ranges", "one range"])
+def test_a_merge_shuffles_the_stored_rows_once_and_a_hot_key_as_one_row(spark, path, monkeypatch, max_range_rows):
+    table, written = _table(spark, path, max_range_rows=max_range_rows), []
+    table.load(_rows(spark, *range(8)))
+    monkeypatch.setattr(table, "_replace", written.append)
+    table.merge(_rows(spark, 0, *[7] * 1000, rank=2), 1)
+    above, _, below = plan_of(written[0]).partition("Union")
+    stored, _, brought = below.partition("FileScan")
+    assert [part.count("Exchange") for part in (above, stored, brought)] == [1, 0, 1]
+    assert tuples(written[0].where("rank = 2").select(*COLUMNS)) == [(0, 2, 2), (7, 2, 1001)]
+
+
 def test_a_merge_without_keys_changes_nothing(spark, path):
     table = _table(spark, path)
     table.merge(_rows(spark, None), 0)
