@@ -185,7 +185,7 @@ def _live_page(spark, args) -> DataFrame:
     """Build the live page from the stream's table, or from two live views of it."""
     if args.views:
         return pages.build_live_page_from_views(spark, *args.views)
-    return pages.build_live_page(spark, args.table, _format(args))
+    return pages.fetch_live_page(spark, args.table, _format(args))
 
 
 def _evaluation_page(spark, args) -> DataFrame:

@@ -2,20 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift import schemas
 from starsift.jobs.export import released_results
 from starsift.operators import reports
-from starsift.sources.tables import PARQUET, TableFormat, read_table
+from starsift.sources.predictions import open_predictions
+from starsift.sources.tables import PARQUET, TableFormat
 from starsift.streaming.views import Counters, Latest
 
 
+def _live_page(predictions: DataFrame) -> DataFrame:
+    return reports.live_page(reports.sentiment_counters(predictions), reports.latest_predictions(predictions))
+
+
 def build_live_page(spark: SparkSession, predictions_path: str, table_format: TableFormat = PARQUET) -> DataFrame:
     """Counters, chart and feed of the stream's predictions.
 
     The table's files are listed once, so all panels agree even while the stream appends.
     """
-    predictions = read_table(spark, predictions_path, schemas.STREAMING_PREDICTIONS, True, table_format)
-    return reports.live_page(reports.sentiment_counters(predictions), reports.latest_predictions(predictions))
+    return _live_page(open_predictions(spark, predictions_path, table_format).read())
+
+
+def fetch_live_page(spark: SparkSession, predictions_path: str, table_format: TableFormat = PARQUET) -> DataFrame:
+    """The same page, computed now. A compaction, backfill or upsert may run meanwhile."""
+    return open_predictions(spark, predictions_path, table_format).summarise(_live_page)
 
 
 def build_live_page_from_views(spark: SparkSession, counters_path: str, latest_path: str) -> DataFrame:

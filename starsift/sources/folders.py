@@ -50,8 +50,15 @@ class Folder:
         system, location = self._located
         if not system.exists(location):
             return []
+        try:
+            entries = system.listStatus(location)
+        except Py4JJavaError as error:
+            # Another process has moved or removed the folder just now.
+            if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
+                return []
+            raise
         # The paths cross from the JVM as one string, as a call for each would take seconds in a large folder.
-        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
@@ -81,6 +88,11 @@ class Folder:
             if not missing_ok or self.exists():
                 raise
 
+    def modified(self) -> int | None:
+        """When an entry was last added or removed, in Unix milliseconds; None if the folder does not exist."""
+        system, location = self._located
+        return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
+
     def set_modified(self, unix_seconds: float) -> None:
         system, location = self._located
         system.setTimes(location, int(unix_seconds * 1000), -1)

@@ -5,19 +5,24 @@ overwrite, which leaves every other partition alone. That drops a partition just
 one in place, so the new rows are first stored beside the table, in ``<table>.journal``, and whoever
 changes the table next finishes a change that was stopped.
 
-One process at a time may change a table. A read that overlaps an overwrite may have to be repeated.
+One process at a time may change a table. ``read`` finds all rows at every moment of a change; a program
+that lists the folder itself can miss a partition just then.
 """
 
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starsift.frames import conform, empty_table
 from starsift.sources.folders import Folder, Numbered, OwnFolders
 from starsift.sources.tables import TableFormat, read_table
 
+READ_ATTEMPTS = 10
+
 _APPLIED = "_APPLIED"
 # Markers in a partition describe its files, and go with them when it is overwritten.
 _COMPACTED = "_COMPACTED"
@@ -33,16 +38,46 @@ class PartitionedTable:
         self._spark, self._schema, self._format = spark, schema, table_format
         self._column, self._sorted_by, self._stored_schema = column, sorted_by, f"{schema}, {column} bigint"
         self.folder = Folder(spark, path)
-        self.journal = Folder(spark, f"{self.folder.path}.journal")
-        self._partitions = Numbered(self.folder, column)
+        self.journal = Folder(spark, f"{self.folder.path}.journal", self.folder)
+        self._partitions, self._changes = Numbered(self.folder, column), self.journal / "changes"
 
     def read(self) -> DataFrame:
-        """What any reader of the folder sees. A table that was written in one piece, or not yet, can be read too."""
-        return read_table(self._spark, self.folder.path, self._schema, True, self._format)
+        """What any reader of the folder sees. A table that was written in one piece, or not yet, can be read too.
+
+        A change that is being put in place, or was stopped there, is seen whole. The files are listed now,
+        so the rows fail rather than shrink if a change removes one before they are computed.
+        """
+        for _ in range(READ_ATTEMPTS):
+            before = self._change_stamp()
+            try:
+                rows = self._listed()
+            except (PySparkException, Py4JJavaError):
+                if self._change_stamp() == before:
+                    raise
+            else:
+                if self._change_stamp() == before:
+                    return rows
+        raise TimeoutError(f"{self.folder.path} changes faster than it can be listed")
+
+    def summarise(self, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Fetch the few rows of ``summary(rows)`` now, starting again if a change takes files away meanwhile."""
+        for _ in range(READ_ATTEMPTS):
+            before = self._change_stamp()
+            result = summary(self.read())
+            try:
+                return self._spark.createDataFrame(result.toArrow(), result.schema)
+            except (PySparkException, Py4JJavaError):
+                if self._change_stamp() == before:
+                    raise
+        raise TimeoutError(f"{self.folder.path} changes faster than it can be read")
 
     def partitions(self) -> list[int]:
         return self._partitions.numbers()
 
+    def has_partitions(self) -> bool:
+        """Whether there is one of this table's kind, be it only among the rows of a stopped change."""
+        return any(self._waiting(change).numbers() for change in self._unfinished_changes()) or bool(self.partitions())
+
     def is_foreign(self) -> bool:
         """Whether another writer laid the table out. It can then be read, but not changed."""
         prefix = f"{self._column}="
@@ -70,6 +105,7 @@ class PartitionedTable:
         This table is only read, so its writer may go on. A table with a change half made is refused.
         """
         copy = PartitionedTable(self._spark, path, self._schema, self._column, self._sorted_by, table_format)
+        self._check_layout()
         if self._unfinished_changes():
             raise RuntimeError(f"a change to {self.folder.path} is under way, or was stopped and must be run again")
         if copy.is_foreign() or not set(copy.partitions()) <= set(self.partitions()):
@@ -81,15 +117,35 @@ class PartitionedTable:
         for number in stale:
             copy._partitions[number].mark(marks[number])
 
-    def _unfinished_changes(self) -> list[Folder]:
+    def _check_layout(self) -> None:
         if self.is_foreign():
             raise ValueError(f"{self.folder.path} is not partitioned by {self._column}")
-        root = self.journal / "changes"
-        changes = (root / name for name in root.data_names())
+
+    def _unfinished_changes(self) -> list[Folder]:
+        """The change whose rows are complete but not all in place, if there is one."""
+        changes = (self._changes / name for name in self._changes.data_names())
         return [change for change in changes if (change / "rows").is_marked() and not change.is_marked(_APPLIED)]
 
+    def _waiting(self, change: Folder) -> Numbered:
+        return Numbered(change / "rows", self._column)
+
+    def _change_stamp(self) -> tuple:
+        """Differs from an earlier one if a change has since begun, moved a partition or ended."""
+        applied = {name for name in self._changes.data_names() if (self._changes / name).is_marked(_APPLIED)}
+        waiting = [self._waiting(change).numbers() for change in self._unfinished_changes()]
+        return applied, waiting, self._changes.modified()
+
+    def _listed(self) -> DataFrame:
+        if not (changes := self._unfinished_changes()):
+            return read_table(self._spark, self.folder.path, self._schema, True, self._format)
+        waiting = self._waiting(changes[0])
+        changed = waiting.numbers()
+        others = sorted(set(self.partitions()) - set(changed))
+        return conform(self._read(changed, waiting).union(self._read(others)), self._schema)
+
     def _prepare(self) -> None:
         """Before changing the table, finish any change that was stopped."""
+        self._check_layout()
         for change in self._unfinished_changes():
             self._apply(change)
 
@@ -108,7 +164,7 @@ class PartitionedTable:
     def _replace(self, rows: DataFrame) -> None:
         """Put the rows in place of the partitions that they fall in: all of them or, after a stop, none."""
         own = OwnFolders()
-        change = own.claim(self.journal / f"changes/{uuid.uuid4().hex}")
+        change = own.claim(self._changes / uuid.uuid4().hex)
         new_rows = own.claim(change / "rows")
         self._writer(rows).save(new_rows.path)
         new_rows.mark()
@@ -118,7 +174,7 @@ class PartitionedTable:
         own.remove(change)
 
     def _apply(self, change: Folder) -> None:
-        waiting, present = Numbered(change / "rows", self._column), set(self.partitions())
+        waiting, present = self._waiting(change), set(self.partitions())
         numbers = waiting.numbers()
         if replacing := [number for number in numbers if number in present]:
             self._overwrite(self._read(replacing, waiting))

@@ -25,4 +25,4 @@ def current_predictions_table(spark: SparkSession, path: str, table_format: Tabl
 def open_predictions(spark: SparkSession, path: str, table_format: TableFormat = PARQUET) -> BatchTable | KeyedTable:
     """Whichever of the two is at ``path``."""
     keyed = current_predictions_table(spark, path, table_format)
-    return keyed if keyed.partitions() else predictions_table(spark, path, table_format)
+    return keyed if keyed.has_partitions() else predictions_table(spark, path, table_format)

@@ -15,7 +15,7 @@ from starsift.jobs.score import compact_predictions
 from starsift.plans import exports, scoring
 from starsift.sources import batches
 from starsift.sources.folders import Folder
-from starsift.sources.predictions import predictions_table
+from starsift.sources.predictions import current_predictions_table, open_predictions, predictions_table
 from starsift.sources.tables import TableFormat, open_table, table_path
 from starsift.sources.topics import open_topic
 from tests import awkward
@@ -68,6 +68,63 @@ def test_a_stop_in_mid_compaction_loses_and_doubles_no_row(spark, path, moment):
     assert _copies(spark, path) == COPIES and len(data_files(path)) == 2
 
 
+@pytest.mark.parametrize("moment", STOPS)
+def test_the_page_and_the_rows_are_whole_between_a_stop_and_its_rerun(spark, path, moment):
+    table = _append(spark, path, range(2))
+    table.compact()
+    _append(spark, path, range(2, 4))
+    before = tuples(table.read()), tuples(pages.build_live_page(spark, path))
+    with stopped(moment):
+        table.compact()
+    assert (tuples(table.read()), tuples(pages.fetch_live_page(spark, path))) == before
+
+
+def test_a_summary_starts_again_if_a_compaction_takes_its_files_but_not_for_its_own_errors(spark, path):
+    table, attempts = _append(spark, path, range(2)), []
+    expected = table.read().count()
+
+    def overtaken(rows):
+        attempts.append(table.compact())
+        return rows.agg(F.count("*"))
+
+    assert tuples(table.summarise(overtaken)) == [(expected,)] and attempts == [True, False]
+    with pytest.raises(Exception, match="no such summary"):
+        table.summarise(lambda rows: rows.select(F.raise_error("no such summary").cast("int")))
+
+
+def test_a_reader_beside_running_rewrites_always_counts_one_whole_version(spark, path):
+    table = _append(spark, path, range(2))
+    table.compact()
+    _append(spark, path, [2])
+    expected = table.read().count()
+
+    def rewrite_repeatedly() -> None:
+        for version in range(4):
+            table.rewrite(lambda rows: rows.withColumn("model_version", F.lit(version)))
+
+    with ThreadPoolExecutor(1) as pool:
+        rewriting = pool.submit(rewrite_repeatedly)
+        while not rewriting.done():
+            versions = predictions_table(spark, path).summarise(lambda rows: rows.groupBy("model_version").count())
+            assert [count for _, count in tuples(versions)] == [expected]
+        rewriting.result()
+
+
+@pytest.mark.parametrize("moment", STOPS)
+def test_a_stopped_rewrite_of_the_current_predictions_can_be_run_again(spark, path, moment):
+    def relabel() -> None:
+        open_predictions(spark, path).rewrite(lambda rows: rows.withColumn("predicted_sentiment", F.lit("neutre")))
+
+    rows = frame(spark, PREDICTIONS, schemas.STREAMING_PREDICTIONS).withColumn("n_versions", F.lit(1))
+    current_predictions_table(spark, path).merge(rows, 0)
+    keys = sorted({row[0] for row in PREDICTIONS})
+    with stopped(moment):
+        relabel()
+    assert open_predictions(spark, path).read().count() == len(keys)
+    relabel()
+    assert read_from_outside(spark, path, ("seq_no", "predicted_sentiment")) == [(key, "neutre") for key in keys]
+
+
 @pytest.mark.parametrize("stream_stops", [False, True], ids=["race", "stop"])
 def test_a_compaction_between_two_files_of_a_batch_loses_and_doubles_no_row(spark, path, monkeypatch, stream_stops):
     _append(spark, path, range(5))
