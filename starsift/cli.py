@@ -26,6 +26,7 @@ from starsift.sources.review_csv import read_delivery, read_review_csv
 from starsift.sources.tables import TableFormat, open_table, replace_table, table_path
 from starsift.sources.topics import open_topic
 from starsift.streaming import views
+from starsift.streaming.followers import Followers
 from starsift.streaming.learning import IncrementalLearner
 from starsift.streaming.runner import DRAIN, EVERY_FIVE_SECONDS
 
@@ -160,6 +161,11 @@ def _compact(spark, args) -> None:
     print("compacted" if score.compact_predictions(spark, args.table, _format(args)) else "nothing to compact")
 
 
+def _retire(spark, args) -> None:
+    """Shorten the log that a table's views list, by the batches that they and the feed have passed."""
+    print(f"retired {score.retire_batches(spark, args.table)} batches")
+
+
 def _copy_results(spark, args) -> DataFrame:
     """Bring a store's tables into a folder of another format, and check every column."""
     source = released_results(spark, args.store, TableFormat(args.from_format))
@@ -214,7 +220,7 @@ def _view(spark, args) -> DataFrame:
         if args.name in _TOPIC_VIEWS:
             stream = open_topic(spark, args.follow).stream()
         else:
-            stream = predictions_table(spark, args.follow, _format(args)).stream()
+            stream = Followers(predictions_table(spark, args.follow, _format(args))).stream_for(args.path)
         view.start(stream, args.interval).awaitTermination()
     return view.read()
 
@@ -287,6 +293,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(_catch_up, "table feed", store)
     command(_score_table, "model", source, cleaner, output)
     command(_compact, "table", store)
+    command(_retire, "table")
     command(_copy_results, "store to", store, output).add_argument("--from-format", default="parquet")
     command(_learn, "topic model path", cleaner, pace, output)
     command(_promote, "model path", cleaner)

@@ -1,4 +1,4 @@
-"""The predictions tables through compactions, a backfill and a move."""
+"""The predictions tables through compactions, the retiring of their log, a backfill and a move."""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,12 @@ from starsift.functions.labels import CLASS_NAMES
 from starsift.functions.numbers import total
 from starsift.jobs.export import ResultStore
 from starsift.jobs.rehearsals.arrivals import Arrivals
-from starsift.jobs.score import backfill, compact_predictions, start_feed
+from starsift.jobs.score import backfill, compact_predictions, retire_batches, start_feed
 from starsift.jobs.stores import CURRENT, STREAMED, copy_results
 from starsift.operators.replay import count_copies
 from starsift.sources.predictions import open_predictions, predictions_table
 from starsift.sources.tables import TableFormat, read_table
+from starsift.streaming.followers import Followers
 from starsift.streaming.runner import DRAIN, append_to_table
 from starsift.streaming.views import CurrentPredictions
 
@@ -59,6 +60,36 @@ def rehearse_compaction(predictions: DataFrame, folder: str, batches: int = 12)
     return copies.withColumns({name: F.lit(count).cast("long") for name, count in files.items()})
 
 
+def rehearse_log_retention(predictions: DataFrame, folder: str, batches: int = 4) -> DataFrame:
+    """Append the predictions and retire their batches, with a follower that falls behind and one that starts late.
+
+    Each distinct row comes with its copies in the table (``n_stored``) and at the two followers
+    (``n_followed``, ``n_followed_late``), and with the batches that are left to list at the end.
+    """
+    spark = predictions.sparkSession
+    arrivals = Arrivals(predictions, ["stored_at", "seq_no"], f"{folder}/arrivals", batches)
+    table = predictions_table(spark, f"{folder}/streaming_predictions")
+
+    def append(count: int | None = None) -> None:
+        arrivals.deliver(count)
+        start_feed(arrivals.stream(), table.folder.path, interval=DRAIN).awaitTermination()
+        retire_batches(spark, table.folder.path)
+
+    def follow(name: str) -> DataFrame:
+        output = f"{folder}/{name}"
+        append_to_table(Followers(table).stream_for(output), output, DRAIN).awaitTermination()
+        retire_batches(spark, table.folder.path)
+        return read_table(spark, output, schemas.STREAMING_PREDICTIONS)
+
+    append(batches // 2)
+    follow("early")
+    append()
+    followed = {"n_followed": follow("early"), "n_followed_late": follow("late")}
+    left = table.log.read().select("batch_no").distinct().count()
+    copies = count_copies(predictions.columns, n_stored=table.read(), **followed)
+    return copies.withColumn("batches_left", F.lit(left).cast("long"))
+
+
 def _seen_from_outside(spark: SparkSession, path: str, table_format: TableFormat) -> tuple:
     """The figures of a reader that knows only the location and the format, and how many rows differ from ours."""
     ours = open_predictions(spark, path, table_format).read()

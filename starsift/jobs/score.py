@@ -17,6 +17,7 @@ from starsift.sources.models import ModelStore
 from starsift.sources.predictions import open_predictions, predictions_table
 from starsift.sources.tables import PARQUET, TableFormat
 from starsift.sources.topics import Topic, open_topic
+from starsift.streaming.followers import Followers
 from starsift.streaming.outbox import Outbox, RelayedQuery
 from starsift.streaming.runner import EVERY_FIVE_SECONDS, for_each_batch
 from starsift.streaming.scoring import score_messages
@@ -113,6 +114,14 @@ def catch_up_feed(spark: SparkSession, table_path: str, feed: str | Topic, table
     return Outbox(predictions_table(spark, table_path, table_format)).catch_up(open_topic(spark, feed))
 
 
+def retire_batches(spark: SparkSession, table_path: str) -> int:
+    """Take the batches that all followers and the feed have passed out of the log they list; return how many.
+
+    The table keeps every row, and nothing is deleted. Streams may go on meanwhile.
+    """
+    return Followers(predictions_table(spark, table_path)).retire_passed_batches()
+
+
 def score_reviews(reviews: DataFrame, model_path: str, cleaner: Cleaner | None = None) -> DataFrame:
     """Add ``predicted_sentiment`` and its ``confidence`` to every review, rated or not."""
     _, model = ModelStore(reviews.sparkSession, model_path, cleaner).load()

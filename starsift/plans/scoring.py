@@ -14,7 +14,7 @@ from starsift.functions.draws import DEFAULT_SEED
 from starsift.functions.text import cleaning
 from starsift.jobs.rehearsals.arrivals import in_arrival_order
 from starsift.jobs.rehearsals.streams import rehearse_model_swap, rehearse_restart, rehearse_retention
-from starsift.jobs.rehearsals.tables import rehearse_compaction, rehearse_sharing
+from starsift.jobs.rehearsals.tables import rehearse_compaction, rehearse_log_retention, rehearse_sharing
 from starsift.jobs.score import backfill, start_feed, start_scoring
 from starsift.jobs.train import fit_and_serve
 from starsift.model.classifier import DEFAULT_SETTINGS, counted_corpus, fit_counted, score, train_on_reviews
@@ -171,6 +171,12 @@ def compact_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse_compaction(predictions, scratch_folder(spark, "compaction"))
 
 
+def stream_log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the log of the predictions table short, for a slow and a late follower; count each row's copies."""
+    predictions = open_table(spark, data_dir, "streaming_predictions")
+    return rehearse_log_retention(predictions, scratch_folder(spark, "log-retention"))
+
+
 def backfill_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, then score a copy of the stored stream predictions again, in place."""
     folder = scratch_folder(spark, "backfill")

@@ -25,6 +25,12 @@ SHARE_PREDICTIONS_TABLE = f"""
            coalesce(sum(length(short_text)), 0)::BIGINT AS text_chars, 0::BIGINT AS n_differing
     FROM seen GROUP BY table_name, stage"""
 
+STREAM_LOG_RETENTION = """
+    SELECT seq_no, short_text, score, predicted_sentiment, sentiment_value,
+           make_timestamp(epoch_us(stored_at)) AS stored_at,
+           count(*) AS n_stored, count(*) AS n_followed, count(*) AS n_followed_late, 1::BIGINT AS batches_left
+    FROM streaming_predictions GROUP BY ALL"""
+
 # The part of ``stream_topic_retention`` that does not depend on how the messages fall into files.
 RETAINED_MESSAGES = f"""
     SELECT message_offset, make_timestamp(epoch_us(sent_at)) AS sent_at, octet_length(payload) AS payload_bytes,

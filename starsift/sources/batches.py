@@ -21,12 +21,24 @@ GENERATION_BYTES = 64 * 2**30
 _FIGURES = "_figures"
 
 
+def _move(source: Numbered, target: Numbered, numbers: Sequence[int]) -> int:
+    if numbers:
+        target.root.create()
+    for number in numbers:
+        source[number].rename(target[number], missing_ok=True)
+    return len(numbers)
+
+
 class BatchLog:
-    """A folder ``batch_no=N`` for each batch, which appears whole and never changes."""
+    """A folder ``batch_no=N`` for each batch, which appears whole and never changes.
+
+    Retired batches lie in ``_retired``, which neither readers nor streams list.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, table_format: TableFormat = PARQUET):
         self._spark, self._schema, self._format = spark, schema, table_format
         self._batches = Numbered(Folder(spark, path), "batch_no")
+        self._retired = Numbered(self._batches.root / "_retired", "batch_no")
 
     def append(self, rows: DataFrame, batch_no: int, **aggregates: Column) -> Figures | None:
         """Store a batch, unless it is there already, and return its figures; None if it has no rows.
@@ -46,8 +58,10 @@ class BatchLog:
 
     def figures(self, batch_no: int) -> Figures | None:
         """What ``append`` returned for the batch; None if it is not stored."""
-        file = self._batches[batch_no] / _FIGURES
-        return json.loads(file.read_text()) if self._batches[batch_no].is_marked() and file.exists() else None
+        for folder in (self._batches[batch_no], self._retired[batch_no]):
+            if folder.is_marked() and (folder / _FIGURES).exists():
+                return json.loads((folder / _FIGURES).read_text())
+        return None
 
     def last_batch(self) -> int | None:
         return self._batches.latest()
@@ -62,7 +76,22 @@ class BatchLog:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         self._batches.root.create()
-        return stream_files(self._spark, self._batches.root.path, self._format, self._schema, files_per_batch)
+        # Named by a pattern, a batch may be retired in mid-listing. As a subfolder it would fail the stream.
+        pattern = f"{self._batches.root.path}/{self._batches.label}=*"
+        return stream_files(self._spark, pattern, self._format, self._schema, files_per_batch)
+
+    def files(self) -> DataFrame:
+        """The ``path`` and ``batch_no`` of each file that a stream would read. None is opened."""
+        listing = self._spark.read.format("binaryFile").load(self._batches.root.path)
+        return listing.select("path", F.col("batch_no").cast("long"))
+
+    def retire(self, before: int) -> int:
+        """Set the batches below this number aside, and return how many."""
+        return _move(self._batches, self._retired, [number for number in self._batches.numbers() if number < before])
+
+    def restore(self) -> int:
+        """Bring all retired batches back, under the paths that they had."""
+        return _move(self._retired, self._batches, self._retired.numbers())
 
 
 class BatchTable(PartitionedTable):
@@ -71,7 +100,7 @@ class BatchTable(PartitionedTable):
     Batches go to the newest partition ``generation=N``. A compaction or rewrite first opens a new
     one, and so has all earlier ones to itself. As their files then change, streams do not follow the
     table but its ``log``, a copy of the batches in the journal. The table needs only the log's last
-    batch, so a retention rule may clear the others once every follower has passed them.
+    batch, so the others may be retired once every follower has passed them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, table_format: TableFormat = PARQUET):
@@ -100,7 +129,10 @@ class BatchTable(PartitionedTable):
         return figures
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Every appended row once, as it was appended. Another writer's table is followed file by file."""
+        """The rows of the log once, as they were appended. Another writer's table is followed file by file.
+
+        Where batches are retired, follow through ``Followers`` instead, so as to be waited for.
+        """
         if self.is_foreign():
             return stream_files(self._spark, self.folder.path, self._format, self._row_schema, files_per_batch)
         return self.log.stream(files_per_batch)

@@ -37,6 +37,11 @@ class Folder:
         paths, system = self._hadoop
         return system, paths(self.path)
 
+    def qualified_path(self) -> str:
+        """The path with its file system and from its root, which means the same to every process."""
+        system, location = self._located
+        return system.makeQualified(location).toString()
+
     def exists(self) -> bool:
         system, location = self._located
         return system.exists(location)

@@ -13,13 +13,15 @@ from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.frames import small_table
 from starsift.operators.messages import encode_feed
 from starsift.sources.batches import BatchTable
 from starsift.sources.tables import stream_files
 from starsift.sources.topics import Topic
-from starsift.streaming.runner import DRAIN, BatchHandler, for_each_batch, stream_id
+from starsift.streaming.runner import DRAIN, BatchHandler, finished_files, for_each_batch, stream_id
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +48,17 @@ class Outbox:
             draft.write_text(str(batch_no))
             draft.rename(ticket)
 
+    def has_feed(self) -> bool:
+        """Whether a relay has ever been started."""
+        return self._progress.exists()
+
+    def due_batches(self) -> list[int]:
+        """The batches that the feed has not confirmed. A sent ticket lies among theirs until the next delivery."""
+        spark = self._due.spark
+        tickets = small_table(spark, zip(self._due.data_names()), "ticket string")
+        sent = finished_files(spark, self._progress.path).select(F.substring_index("path", "/", -1).alias("ticket"))
+        return [int(ticket) for (ticket,) in tickets.join(sent, "ticket", "left_anti").collect()]
+
     def follow(self, feed: Topic, interval: str) -> StreamingQuery:
         """Send new rows until stopped. A refused delivery is offered again, after ever longer pauses."""
         return self._start(partial(self._send_patiently, feed), interval)
@@ -62,6 +75,9 @@ class Outbox:
     def _start(self, send: BatchHandler, interval: str | None) -> StreamingQuery:
         due = self._due
         due.create()
+        if not self._progress.names():
+            self._progress.create()
+            self._log.restore()
         tickets = stream_files(due.spark, due.path, "text", "value string", BATCHES_PER_DELIVERY, self._sent.path)
         return for_each_batch(tickets, send, self._progress.path, interval)
 

@@ -6,11 +6,13 @@ number, and the numbers start again with new progress, so the two must live and
 ``interval`` is the time between batches. ``DRAIN`` takes what has arrived so far and then stops.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starsift.frames import empty_table
 from starsift.session import settings
 from starsift.sources.folders import Folder
 from starsift.sources.tables import PARQUET, TableFormat
@@ -69,6 +71,22 @@ def for_each_result(
         return _start(writer, Folder(spark, output), interval)
 
 
+def finished_files(spark: SparkSession, output: str) -> DataFrame:
+    """The ``path`` of each file that the stream at ``output`` will not read again. It must have one source."""
+    progress = Folder(spark, output) / _PROGRESS
+    done = [int(name) for name in (progress / "commits").names() if name.isdigit()]
+    if not done:
+        return empty_table(spark, "path string")
+    reached = json.loads((progress / f"offsets/{max(done)}").read_text().splitlines()[-1])["logOffset"]
+
+    # Spark notes the files of each batch in a record of its own, and now and then folds all earlier ones into it.
+    source = progress / "sources/0"
+    records = {int(name.partition(".")[0]): name for name in source.data_names()}
+    folded = max((number for number, name in records.items() if name.endswith(".compact")), default=0)
+    paths = [(source / name).path for number, name in records.items() if number >= folded]
+    return spark.read.json(paths, "path string, batchId bigint").where(f"batchId <= {reached}").select("path")
+
+
 def stream_id(spark: SparkSession) -> str:
     """Inside a batch handler: the id of the stream, which it keeps across restarts."""
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -37,6 +37,8 @@ def test_training_publishing_scoring_and_reporting(spark, run, export, tmp_path,
 
     for view in ("counters", "latest"):
         run(f"view {view} --path @{view} --follow @predictions --drain")
+    run("retire --table @predictions")
+    assert "retired 0 batches" in capsys.readouterr().out
     run("live-page --views @counters @latest --out @quick_page")
     assert tuples(spark.read.parquet(f"{tmp_path}/quick_page")) == tuples(spark.read.parquet(f"{tmp_path}/page"))
 
