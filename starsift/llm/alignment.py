@@ -10,9 +10,11 @@ vocabulary stands for which of the other.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import NamedTuple, Protocol
 
@@ -46,7 +48,14 @@ COLUMNS = {
 
 _ID_BITS = 32
 _LINKS_AT_ONCE = 2**18
+_TOKENS_AT_ONCE = 2**16
+_STRETCH_CHARS = 4096
 _SPACE_MARK = "▁"
+# A protocol buffer that overrides the ``normalizer_spec`` of the model it is appended to: an empty
+# ``precompiled_charsmap``, and false for ``add_dummy_prefix`` and ``remove_extra_whitespaces``.
+_NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
+# A byte-level BPE always begins a piece at white space that follows any other character.
+_WORD_END = re.compile(r"\S(?=[ \n])")
 # What follows an id in ``groups``: within a side, after side A, after a group, and at the very end.
 _SEPARATORS = (",", "|", ";", "")
 _NO_TOKENS = np.empty(0, np.int32)
@@ -65,22 +74,57 @@ class Tokenizer(Protocol):
     def load(self) -> Encoder: ...
 
 
+def _cut_at_word_ends(text: str, length: int) -> Iterator[str]:
+    """Cut after ``length`` characters, or as soon after as a word ends."""
+    start = 0
+    while word_end := _WORD_END.search(text, start + length - 1):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]
+
+
 @dataclass(frozen=True)
 class ByteLevelTokenizer:
-    """A byte-level BPE, for which the spellings of special tokens are plain text."""
+    """A byte-level BPE, for which the spellings of special tokens are plain text.
+
+    A text is encoded in stretches of whole words, whose ``stretch_chars`` never changes the ids.
+    """
 
     vocabulary: Vocabulary
+    stretch_chars: int = _STRETCH_CHARS
 
     def load(self) -> Encoder:
         codec = Codec(self.vocabulary)
-        return Encoder(lambda text: codec.encode(f" {text}", special_tokens=False), codec.token_bytes)
+
+        def encode(text: str) -> np.ndarray:
+            stretches = _cut_at_word_ends(f" {text}", self.stretch_chars)
+            return np.concatenate([codec.encode(stretch, special_tokens=False) for stretch in stretches])
+
+        return Encoder(encode, codec.token_bytes)
+
+
+def _cut_between_pieces(text: str, joined: set[str], length: int) -> Iterator[str]:
+    """Cut after ``length`` characters, or as soon after as two neighbours are not among the ``joined`` pairs."""
+    start = 0
+    while start < len(text):
+        end = start + length
+        while text[end - 1 : end + 1] in joined:
+            end += 1
+        yield text[start:end]
+        start = end
 
 
 @dataclass(frozen=True)
 class PieceTokenizer:
-    """A SentencePiece model that puts the space before a text itself."""
+    """A SentencePiece model that puts the space before a text itself.
+
+    The library needs far more memory than the text it is given. So a text is normalised whole, and then
+    encoded in stretches that end between two characters which no piece has side by side. No token can
+    span such a cut, and so ``stretch_chars`` never changes the ids.
+    """
 
     model: bytes
+    stretch_chars: int = _STRETCH_CHARS
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "PieceTokenizer":
@@ -88,14 +132,19 @@ class PieceTokenizer:
         return cls(Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_FILE)).read_bytes())
 
     def load(self) -> Encoder:
-        pieces = SentencePieceProcessor(model_proto=self.model)
+        normaliser = SentencePieceProcessor(model_proto=self.model)
+        pieces = SentencePieceProcessor(model_proto=self.model + _NO_NORMALISATION)
+        joined = {left + right for n in range(len(pieces)) for left, right in pairwise(pieces.id_to_piece(n))}
+
+        def encode(text: str) -> np.ndarray:
+            stretches = _cut_between_pieces(normaliser.normalize(text), joined, self.stretch_chars)
+            return np.fromiter(chain.from_iterable(map(pieces.encode, stretches)), np.int32)
 
         def spelling(piece_id: int) -> bytes:
             piece = pieces.id_to_piece(piece_id)
             return bytes.fromhex(piece[3:5]) if pieces.is_byte(piece_id) else piece.replace(_SPACE_MARK, " ").encode()
 
-        spellings = OffsetTable([spelling(piece_id) for piece_id in range(len(pieces))])
-        return Encoder(lambda text: np.array(pieces.encode(text), np.int32), spellings)
+        return Encoder(encode, OffsetTable([spelling(piece_id) for piece_id in range(len(pieces))]))
 
 
 def label_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +159,20 @@ def label_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np
     return groups[: len(a_ends)], groups[len(a_ends) :]
 
 
+def label_in_stretches(a_ends: np.ndarray, b_ends: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same, for about this many tokens of side A at a time. A stretch ends where a group does."""
+    a_groups, b_groups = np.empty(len(a_ends), np.int32), np.empty(len(b_ends), np.int32)
+    a_start = b_start = earlier = 0
+    while a_start < len(a_ends):
+        a_stop = min(a_start + tokens, len(a_ends))
+        while b_ends[(b_stop := b_ends.searchsorted(a_ends[a_stop - 1]) + 1) - 1] != a_ends[a_stop - 1]:
+            a_stop += 1
+        a_found, b_found = label_groups(a_ends[a_start:a_stop], b_ends[b_start:b_stop])
+        a_groups[a_start:a_stop], b_groups[b_start:b_stop] = earlier + a_found, earlier + b_found
+        a_start, b_start, earlier = a_stop, b_stop, earlier + a_found[-1] + 1
+    return a_groups, b_groups
+
+
 def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
@@ -124,7 +187,7 @@ class _Side:
 
     @cached_property
     def group_offsets(self) -> np.ndarray:
-        return np.r_[0, np.cumsum(np.bincount(self.groups))]
+        return np.r_[0, np.cumsum(np.bincount(self.groups))].astype(np.int32)
 
     @property
     def last_of_groups(self) -> np.ndarray:
@@ -146,8 +209,8 @@ class Aligner:
 
     def _spell_groups(self, a: _Side, b: _Side) -> pa.Array:
         # In the written order, a token comes after those of the other side that precede it.
-        a_places = np.arange(len(a.ids)) + b.group_offsets[a.groups]
-        b_places = np.arange(len(b.ids)) + a.group_offsets[b.groups + 1]
+        a_places = np.arange(len(a.ids), dtype=np.int32) + b.group_offsets[a.groups]
+        b_places = np.arange(len(b.ids), dtype=np.int32) + a.group_offsets[b.groups + 1]
         numerals = np.empty(len(a.ids) + len(b.ids), np.int32)
         numerals[a_places], numerals[b_places] = a.ids * len(_SEPARATORS), b.ids * len(_SEPARATORS)
         numerals[a_places[a.last_of_groups]] += _SEPARATORS.index("|")
@@ -161,7 +224,8 @@ class Aligner:
         encoded = list(zip(*map(self._encode, texts)))
         ids = [np.concatenate(side) for side in encoded]
         ends = (np.cumsum(encoder.spellings.lengths[side]) for encoder, side in zip(self._encoders, ids))
-        a, b = map(_Side, ids, (np.cumsum([0, *map(len, side)]) for side in encoded), label_groups(*ends))
+        offsets = (np.cumsum([0, *map(len, side)]) for side in encoded)
+        a, b = map(_Side, ids, offsets, label_in_stretches(*ends, _TOKENS_AT_ONCE))
         first_groups = np.searchsorted(a.group_offsets, a.offsets)
 
         def groups_within_documents(side: _Side) -> pa.Array:
@@ -200,7 +264,8 @@ def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer, columns: Sequence[
 
     A text has no tokens, and so zeros and empty values, if it is null or empty, or if the tokens of
     either side do not spell exactly a space and the text. Repeated rows get the same result. Time is
-    nearly linear in a text's length, and a worker needs some 200 bytes for each byte of the longest.
+    nearly linear in a text's length. A worker needs some 40 bytes for each byte of the longest text,
+    and up to 200 for a run that cannot be cut between tokens, such as one of equals signs.
     """
     if unknown := set(columns) - set(COLUMNS):
         raise ValueError(f"unknown columns {sorted(unknown)}; choose from {list(COLUMNS)}")

@@ -1,11 +1,13 @@
 import os
 import re
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -13,11 +15,13 @@ from tokenizers import Tokenizer
 from starsift.llm import plans
 from starsift.llm.alignment import (
     DEFAULT_PIECE_FILE,
+    Aligner,
     ByteLevelTokenizer,
     PieceTokenizer,
     align_tokens,
     count_links,
     label_groups,
+    label_in_stretches,
     score_links,
 )
 from starsift.llm.bpe import DEFAULT_FILE, Vocabulary
@@ -94,6 +98,42 @@ def test_a_group_ends_wherever_both_sides_end(a_cuts, b_cuts):
         assert groups.tolist() == [sum(cut < end for cut in a_cuts & b_cuts) for end in side]
 
 
+@given(st.sets(st.integers(1, 60)), st.sets(st.integers(1, 60)), st.integers(1, 9))
+def test_labelling_in_stretches_changes_no_group(a_cuts, b_cuts, tokens):
+    ends = [np.array(sorted({*cuts, 61})) for cuts in (a_cuts, b_cuts)]
+    assert all(map(np.array_equal, label_in_stretches(*ends, tokens), label_groups(*ends)))
+
+
+@pytest.fixture(scope="module")
+def finely_cut(tokenizers):
+    """Both encoders, cutting wherever they may, each beside its library's encoding of a whole text."""
+    a = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+    a.encode_special_tokens = True
+    b = SentencePieceProcessor(model_proto=tokenizers[1].model)
+    whole = lambda text: a.encode(f" {text}", add_special_tokens=False).ids, b.encode
+    return [(replace(tokenizer, stretch_chars=1).load(), encode) for tokenizer, encode in zip(tokenizers, whole)]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*TRICKY, *" \n\t\r\x1c\x85\xa0\u3000", "'s", "the", "ing"]) | st.text(max_size=4)))
+def test_encoding_in_stretches_changes_no_id(finely_cut, parts):
+    for encoder, encode_whole in finely_cut:
+        assert encoder.encode("".join(parts)).tolist() == encode_whole("".join(parts))
+
+
+def test_a_long_text_gives_the_libraries_groups_in_little_memory(tokenizers, data_dir):
+    prose = [text for (text,) in sample_table(data_dir, "documents", "text") if text and "▁" not in text]
+    text, aligner = "\n".join(prose)[:20_000] * 25, Aligner(*tokenizers)
+    aligner.align([text[:20_000].encode()], ["n_groups"])
+    tracemalloc.start()
+    try:
+        found = aligner.align([text.encode()], ["n_groups"]).field("n_groups").to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [len(plain_groups([text])[0])] and peak < 35 * len(text.encode())
+
+
 def test_a_chain_of_a_million_overlaps_is_one_group():
     last = 2_000_001
     a_groups, b_groups = label_groups(np.r_[2:last:2, last], np.arange(1, last + 1, 2))
