@@ -1,5 +1,7 @@
 """Reading a fitted model: its weights, its strongest terms and the reasons for a prediction."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.frames import small_table
 from starsift.functions.labels import CLASS_NAMES, class_name
+from starsift.functions.numbers import total
 from starsift.functions.rows import as_rows
 from starsift.model.classifier import Stages
 from starsift.model.weights import INTERCEPT_BUCKET
@@ -16,6 +19,10 @@ from starsift.operators.vocabulary import terms_used
 
 WEIGHTS = "bucket_no int, idf double, " + ", ".join(f"w_{name} double" for name in CLASS_NAMES)
 
+# Ranking sorts a row for each word, which takes ten times the room of the text and more.
+BYTES_PER_TASK = 8 * 2**20
+_ID_BYTES = 8
+
 
 def weights_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Each bucket's ``idf`` and class weights. Bucket -1 holds the intercepts."""
@@ -74,14 +81,26 @@ def _word_rows(scored: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def explain_predictions(model: PipelineModel, documents: DataFrame, limit: int = 5) -> DataFrame:
+def _shared_out(documents: DataFrame, bytes_per_task: int) -> DataFrame:
+    """The reviews by id, in enough tasks to give each about ``bytes_per_task`` at most, and every core one."""
+    [size] = documents.agg(total(F.octet_length("clean_text") + _ID_BYTES)).first()
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(max(cores, math.ceil(size / bytes_per_task)), "review_id")
+
+
+def explain_predictions(
+    model: PipelineModel, documents: DataFrame, limit: int = 5, bytes_per_task: int = BYTES_PER_TASK
+) -> DataFrame:
     """For every review, the ``limit`` words that did most for its predicted class.
 
     ``contribution`` is what all uses of the word add to that class's score, against the mean of the
     three scores. A review without words that the model reads has one row with a null ``term``.
-    Words are counted within the row and ranked within the task, so only the answer is shuffled.
+
+    The texts are measured and shuffled once, before they are split into words. So more reviews make
+    more tasks and not larger ones, whatever the size of the files. ``bytes_per_task`` never changes
+    the result.
     """
-    scored = model.transform(documents).select(
+    scored = model.transform(_shared_out(documents, bytes_per_task)).select(
         "review_id", "prediction", F.array_max(vector_to_array("probability")).alias("confidence"), "kept_tokens"
     )
     words = _word_rows(scored, "review_id", "prediction", "confidence")
